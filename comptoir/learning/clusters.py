@@ -26,7 +26,10 @@ def _with_point(metrics: DataFrame) -> DataFrame:
 
 def fit_clusters(metrics: DataFrame, clusters: int, seed: int = 0) -> PipelineModel:
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    k_means = KMeans(k=clusters, seed=seed, predictionCol="groupe", maxIter=60, tol=5e-3)
+    # The default block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(
+        k=clusters, seed=seed, predictionCol="groupe", maxIter=60, tol=5e-3, solver="row"
+    )
     return Pipeline(stages=[scaler, k_means]).fit(_with_point(metrics))
 
 

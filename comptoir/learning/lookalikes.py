@@ -2,8 +2,8 @@
 
 Comparing everyone with every Champion would be quadratic. Instead a *theme* is a set of a
 buyer's leading categories, and an index lists the Champions who lie closest to each theme.
-A buyer is compared with those listed under their own themes, by the exact cosine of the whole
-mixes, so the work per buyer is constant.
+A buyer is compared only with those listed under their own themes, so the work per buyer is
+constant. The similarity that is reported is always the exact cosine of the two whole mixes.
 """
 
 from itertools import combinations
@@ -17,7 +17,9 @@ from comptoir.sources.scratch import stage
 from comptoir.sources.tables import open_tables
 
 LEADING_CATEGORIES = 4
-CHAMPIONS_PER_THEME = 4
+CHAMPIONS_PER_THEME = 6
+# Candidates are ranked on this many of the buyer's largest categories.
+RANKING_CATEGORIES = 10
 
 
 def category_mixes(purchases: DataFrame, links: DataFrame) -> DataFrame:
@@ -47,24 +49,25 @@ def _with_themes(buyers: DataFrame) -> DataFrame:
     leading = range(LEADING_CATEGORIES)
     subsets = [subset for size in range(len(leading) + 1) for subset in combinations(leading, size)]
     themes = ", ".join(
-        f"struct({' ^ '.join(['0L', *(f'hash{k}' for k in subset)])} AS theme,"
+        f"struct({' ^ '.join(['0L', *(f'xxhash64(group{k})' for k in subset)])} AS theme,"
         f" {' + '.join(['0D', *(f'weight{k}' for k in subset)])} AS closeness)"
         for subset in subsets
     )
+    largest = range(RANKING_CATEGORIES)
     return (
         buyers.selectExpr(
             "id_client",
             "mix",
-            *(f"xxhash64(get(mix, {k}).id_group) AS hash{k}" for k in leading),
-            *(f"get(mix, {k}).weight AS weight{k}" for k in leading),
+            *(f"ifnull(get(mix, {k}).id_group, 0) AS group{k}" for k in largest),
+            *(f"get(mix, {k}).weight AS weight{k}" for k in largest),
         )
-        .selectExpr("id_client", "mix", f"inline(array({themes}))")
+        .selectExpr("*", f"inline(array({themes}))")
         .where("closeness IS NOT NULL")
     )
 
 
-def nearest_champions(others: DataFrame, champions: DataFrame) -> DataFrame:
-    """Match two tables of :func:`category_mixes`."""
+def _choose_champions(others: DataFrame, champions: DataFrame) -> DataFrame:
+    """Each ``id_client`` with the most promising ``id_champion`` listed under their themes."""
     closest_first = Window.partitionBy("theme").orderBy(F.desc("closeness"), "id_client")
     index = stage(
         _with_themes(champions)
@@ -72,14 +75,13 @@ def nearest_champions(others: DataFrame, champions: DataFrame) -> DataFrame:
         .where(F.col("rang") <= CHAMPIONS_PER_THEME)
         .selectExpr("theme", "id_client AS id_champion", "map_from_entries(mix) AS champion")
     )
-    cosine = "aggregate(mix, 0D, (sum, m) -> sum + m.weight * coalesce(champion[m.id_group], 0D))"
-    best = F.max(F.struct("similarite", "id_champion")).alias("best")
+    # Written out term by term: Spark compiles this, whereas it interprets a loop over an array.
+    terms = (f"ifnull(weight{k} * champion[group{k}], 0D)" for k in range(RANKING_CATEGORIES))
     return (
-        join_lookup(_with_themes(others), index, "theme")
-        .selectExpr("id_client", "id_champion", f"least({cosine}, 1D) AS similarite")
+        join_lookup(_with_themes(others).drop("mix"), index, "theme")
+        .selectExpr("id_client", "id_champion", f"{' + '.join(terms)} AS product")
         .groupBy("id_client")
-        .agg(best)
-        .select("id_client", "best.id_champion", "best.similarite")
+        .agg(F.max_by("id_champion", "product").alias("id_champion"))
     )
 
 
@@ -87,7 +89,13 @@ def champion_lookalikes(purchases: DataFrame, links: DataFrame, segments: DataFr
     """Match each buyer with a linked purchase who is no Champion to one who is."""
     buyers = stage(category_mixes(purchases, links).join(segments, "id_client"))
     is_champion = F.col("segment") == "Champion"
-    return nearest_champions(buyers.where(~is_champion), buyers.where(is_champion))
+    others, champions = buyers.where(~is_champion), buyers.where(is_champion)
+
+    chosen = stage(_choose_champions(others, champions))
+    whole = champions.selectExpr("id_client AS id_champion", "map_from_entries(mix) AS champion")
+    cosine = "aggregate(mix, 0D, (sum, m) -> sum + m.weight * coalesce(champion[m.id_group], 0D))"
+    pairs = join_lookup(chosen.join(others, "id_client"), whole, "id_champion", keys_from=chosen)
+    return pairs.selectExpr("id_client", "id_champion", f"least({cosine}, 1D) AS similarite")
 
 
 def run_champion_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from comptoir.learning.models import FORECAST_START
 from comptoir.operators.joins import join_lookup
 from comptoir.operators.ranking import with_position
+from comptoir.operators.tables import union_all
 from comptoir.sources.scratch import stage
 from comptoir.sources.tables import open_warehouse
 from comptoir.sources.warehouse import Warehouse
@@ -20,10 +21,12 @@ PAIR = ["id_client", "id_article"]
 CONTEXT = 4
 # Related articles that the model keeps for each article.
 NEIGHBOURS = 12
-# Co-occurrences added to an article's total, so that thin evidence gives weak links.
-SHRINKAGE = 50
+# Buyers added to an article's own, so that thin evidence gives weak links.
+SHRINKAGE = 10
 # A longer history is dealt into strands of about this length, which separate tasks read.
 STRAND_LENGTH = 10_000
+# Weights are whole millionths, whose sum does not depend on the order of the rows.
+MILLION = 1_000_000
 
 
 def purchase_history(purchases: DataFrame) -> DataFrame:
@@ -31,53 +34,62 @@ def purchase_history(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy(*PAIR).agg(F.min("date_achat").alias("premier_achat"))
 
 
-def related_articles(history: DataFrame, owned: DataFrame) -> DataFrame:
+def related_articles(history: DataFrame, owned: DataFrame, chart: DataFrame) -> DataFrame:
     """The model: for each article its strongest neighbours ``voisin``, with a ``poids``.
 
     As in a skip-gram model, only articles close together in a history are paired, so the work
-    is linear in the history however much one buyer owns. ``owned`` counts each buyer's articles.
+    is linear in the history however much one buyer owns. A pair seen once is chance.
     """
     long_histories = owned.where(F.col("nb_articles") > STRAND_LENGTH)
     strand = F.pmod(F.xxhash64("id_article"), F.ceil(F.col("nb_articles") / STRAND_LENGTH))
     in_time = Window.partitionBy("id_client", "strand").orderBy("premier_achat", F.xxhash64(*PAIR))
     following = F.array(*(F.lead("id_article", k).over(in_time) for k in range(1, CONTEXT + 1)))
-    counts = stage(
+    weight = f"count / (nb_clients + {SHRINKAGE})"
+    strongest_first = Window.partitionBy("id_article").orderBy(F.desc("count"), "voisin")
+    return (
         join_lookup(history, long_histories, "id_client", "left")
         .withColumn("strand", strand)
-        .select(F.col("id_article").alias("a"), following.alias("following"))
-        .select("a", F.explode("following").alias("b"))
-        .where("b IS NOT NULL")
-        .selectExpr("stack(2, a, b, b, a) AS (id_article, voisin)")
-        .groupBy("id_article", "voisin")
+        .select(F.col("id_article").alias("x"), following.alias("following"))
+        .select("x", F.explode("following").alias("y"))
+        .where("y IS NOT NULL")
+        .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .count()
-    )
-    totals = counts.groupBy("id_article").agg(F.sum("count").alias("total"))
-    strongest_first = Window.partitionBy("id_article").orderBy(F.desc("count"), "voisin")
-    return (
-        counts.withColumn("rang", F.row_number().over(strongest_first))
+        .where("count > 1")
+        .selectExpr("stack(2, a, b, b, a) AS (id_article, voisin)", "count")
+        .withColumn("rang", F.row_number().over(strongest_first))
         .where(F.col("rang") <= NEIGHBOURS)
-        .join(totals, "id_article")
-        .selectExpr("id_article", "voisin", f"count / (total + {SHRINKAGE}) AS poids")
+        .join(chart, "id_article")
+        .selectExpr("id_article", "voisin", f"ceil({weight} * {MILLION}) AS poids")
     )
 
 
-def popular_candidates(history: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
-    """Enough of the most popular articles to fill each buyer's list, whatever they own.
+def popularity_chart(history: DataFrame) -> DataFrame:
+    """Each article's ``nb_clients`` and its ``place`` by that number."""
+    buyers = stage(history.groupBy("id_article").agg(F.count("*").alias("nb_clients")))
+    ordered = buyers.withColumn("most_first", -F.col("nb_clients"))
+    return with_position(ordered, ["most_first", "id_article"], "place").drop("most_first")
 
-    Scores are negative, so these only ever follow articles that the model found.
-    """
-    buyers = stage(history.groupBy("id_article").agg((-F.count("*")).alias("most_first")))
-    chart = with_position(buyers, ["most_first", "id_article"], "place").drop("most_first")
+
+def popular_candidates(owned: DataFrame, chart: DataFrame, limit: int) -> DataFrame:
+    """Enough of the most popular articles to fill each buyer's list, whatever they own."""
     places = F.explode(F.sequence(F.lit(1), F.col("nb_articles") + limit)).alias("place")
-    offered = join_lookup(owned.select("id_client", places), chart, "place")
-    return offered.selectExpr(*PAIR, "1 / (place + 1) - 1 AS score")
+    return join_lookup(owned.select("id_client", places), chart, "place").select(*PAIR, "place")
 
 
-def best_unbought(candidates: DataFrame, history: DataFrame, limit: int) -> DataFrame:
-    """Each buyer's ``limit`` best candidates that are not in their history."""
+def best_unbought(candidates: list[DataFrame], history: DataFrame, limit: int) -> DataFrame:
+    """Each buyer's ``limit`` best candidates that are not in their history.
+
+    Votes, with a ``poids``, add up to a positive score. Articles that only have a ``place``
+    in the chart get a negative one, and so fill the list from the end.
+    """
+    bought = history.selectExpr(*PAIR, "true AS bought", "0L AS poids")
+    score = F.coalesce(F.sum("poids") / MILLION, 1 / (F.max("place") + 1) - 1)
     best_first = Window.partitionBy("id_client").orderBy(F.desc("score"), "id_article")
     return (
-        candidates.join(history, PAIR, "left_anti")
+        union_all([bought, *candidates])
+        .groupBy(*PAIR)
+        .agg(score.alias("score"), F.bool_or("bought").alias("bought"))
+        .where("bought IS NULL")
         .withColumn("rang", F.row_number().over(best_first))
         .where(F.col("rang") <= limit)
         .select("id_client", "rang", "id_article", "score")
@@ -89,23 +101,20 @@ def recommend(warehouse: Warehouse, start: date = FORECAST_START, limit: int = 1
     purchases = warehouse["purchases"]
     history = stage(purchase_history(purchases.where(F.col("date_achat") < start)))
     owned = stage(history.groupBy("id_client").agg(F.count("*").alias("nb_articles")))
-    popular = popular_candidates(history, owned, limit)
-    votes = join_lookup(history, related_articles(history, owned), "id_article").selectExpr(
+    chart = stage(popularity_chart(history))
+    popular = popular_candidates(owned, chart, limit)
+    votes = join_lookup(history, related_articles(history, owned, chart), "id_article").selectExpr(
         "id_client", "voisin AS id_article", "poids"
     )
-    candidates = (
-        votes.unionByName(popular, allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(F.coalesce(F.round(F.sum("poids"), 9), F.max("score")).alias("score"))
-    )
-    warehouse.publish(replace={"recommendations": best_unbought(candidates, history, limit)})
+    warehouse.publish(replace={"recommendations": best_unbought([votes, popular], history, limit)})
 
     later = purchases.where(F.col("date_achat") >= start).select(*PAIR).distinct()
-    lists = {
-        "hits": warehouse["recommendations"],
-        "hits_of_popularity": best_unbought(popular, history, limit),
-    }
-    quality = {name: rows.join(later, PAIR, "left_semi").count() for name, rows in lists.items()}
+    baseline = best_unbought([popular], history, limit).withColumn("is_baseline", F.lit(True))
+    hits = union_all([warehouse["recommendations"], baseline]).join(later, PAIR, "left_semi")
+    counts = hits.selectExpr(
+        "count_if(is_baseline IS NULL) AS hits", "count(is_baseline) AS hits_of_popularity"
+    )
+    quality = counts.collect()[0].asDict()
     log.info("Recommendations bought from %s on: %s", start, quality)
     warehouse.publish(notes={"recommendation_quality": quality})
     return warehouse["recommendations"]

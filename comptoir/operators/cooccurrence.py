@@ -5,6 +5,7 @@ basket is never held or paired whole. It is cut into tiles, and two exact filter
 items that cannot reach the minimum count through it before the rest is paired tile by tile.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -25,22 +26,28 @@ class Baskets:
     n_large: int
 
     @classmethod
-    def of(cls, members: DataFrame, tile_size: int = TILE_SIZE) -> "Baskets":
-        """Gather rows of ``basket`` and ``item``, which may repeat."""
-        crowded = stage(members.groupBy("basket").count().where(F.col("count") > tile_size))
+    def of(
+        cls, rows: DataFrame, basket: Sequence[str], item: str, tile_size: int = TILE_SIZE
+    ) -> "Baskets":
+        """Gather the ``item`` column, repeats allowed, by the ``basket`` columns."""
+        keys, members = list(basket), rows.select(*basket, item)
+        crowded = stage(members.groupBy(*keys).count().where(F.col("count") > tile_size))
         n_large, sized = 0, members.withColumn("n_tiles", F.lit(1).cast("bigint"))
         if not crowded.isEmpty():
             large = stage(
-                join_lookup(members, crowded, "basket", "left_semi")
-                .groupBy("basket")
-                .agg(F.ceil(F.count_distinct("item") / tile_size).alias("n_tiles"))
+                join_lookup(members, crowded, keys, "left_semi")
+                .groupBy(*keys)
+                .agg(F.ceil(F.count_distinct(item) / tile_size).alias("n_tiles"))
                 .where("n_tiles > 1")
             )
             n_large = large.count()
-            sized = join_lookup(members, large, "basket", "left").fillna(1, ["n_tiles"])
-        tile = F.pmod(F.xxhash64("item"), "n_tiles").alias("tile")
-        items = F.sort_array(F.collect_set("item")).alias("items")
-        return cls(stage(sized.groupBy("basket", "n_tiles", tile).agg(items)), n_large)
+            sized = join_lookup(members, large, keys, "left").fillna(1, ["n_tiles"])
+        tiles = (
+            sized.groupBy(*keys, "n_tiles", F.pmod(F.xxhash64(item), "n_tiles").alias("tile"))
+            .agg(F.sort_array(F.collect_set(item)).alias("items"))
+            .select(F.struct(*keys).alias("basket"), "n_tiles", "tile", "items")
+        )
+        return cls(stage(tiles), n_large)
 
     def count(self) -> int:
         return self.tiles.where("n_tiles = 1").count() + self.n_large
@@ -101,7 +108,7 @@ def _pairs_within(tiles: DataFrame) -> DataFrame:
 
 
 def _pairs_across(tiles: DataFrame) -> DataFrame:
-    """Pairs from two tiles of one basket, each such meeting in a task of its own choosing.
+    """Pairs from two tiles of one basket, with these meetings spread over all partitions.
 
     The partition count is explicit, because Spark would otherwise merge these small inputs
     into few tasks without knowing how much they expand.

@@ -1,7 +1,8 @@
 """Multinomial naive Bayes in which no item is judged by a model that saw its label.
 
 The model is a table of counts, so it needs no bound on the vocabulary, and the models of all
-folds come from one pass: a fold's counts are those of the other folds added up.
+folds come from one pass: a fold's counts are those of the other folds added up. Unlabelled
+items form one more fold, whose model has therefore seen every label.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ def cross_fitted_labels(items: DataFrame) -> DataFrame:
     rows = items.selectExpr(
         "id",
         "labels",
-        f"int(pmod(xxhash64(id), {FOLDS})) AS fold",
+        f"if(size(labels) > 0, int(pmod(xxhash64(id), {FOLDS})), {FOLDS}) AS fold",
         "inline(concat(features, array("
         f" named_struct('feature', '{_PRIOR}', 'weight', 1D),"
         f" named_struct('feature', '{_LENGTH}', 'weight',"
@@ -42,7 +43,7 @@ def cross_fitted_labels(items: DataFrame) -> DataFrame:
         rows.withColumn("label", F.explode("labels"))
         .groupBy("feature", "label", "fold")
         .agg(F.sum("weight").alias("count"))
-        .withColumn("fold", F.explode(F.expr(f"array_remove(sequence(0, {FOLDS - 1}), fold)")))
+        .withColumn("fold", F.explode(F.expr(f"array_remove(sequence(0, {FOLDS}), fold)")))
         .groupBy("feature", "fold", "label")
         .agg(gain.alias("gain"))
     )

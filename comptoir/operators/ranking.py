@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from comptoir.operators.joins import join_lookup
 from comptoir.session import shuffle_partitions
 
-BUCKETS_PER_PARTITION = 4
+# Buckets aim at this many rows. Their number stays between 16 and the larger of 1,024 and four
+# per shuffle partition, which bounds the sample, the cuts and the table of bucket sizes.
+BUCKET_ROWS = 2_000
+MIN_BUCKETS, MAX_BUCKETS, BUCKETS_PER_PARTITION = 16, 1_024, 4
 SAMPLES_PER_BUCKET = 20
 _BUCKET = "_bucket"
 
@@ -90,7 +93,7 @@ def keys_at_positions(
     wanted = spans.withColumn("positions", F.array(*positions(F.col("group_size")))).where(
         "exists(positions, position -> position - before BETWEEN 1 AND count)"
     )
-    place = F.row_number().over(Window.partitionBy(*by, _BUCKET).orderBy(*order_by))
+    place = F.row_number().over(Window.partitionBy(_BUCKET, *by).orderBy(*order_by))
     return (
         join_lookup(bucketed, wanted, [*by, _BUCKET])
         .withColumn("position", F.col("before") + place)
@@ -102,18 +105,28 @@ def keys_at_positions(
 
 
 def _with_bucket(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Add a bucket number that never decreases along the sort key."""
-    buckets = BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    key = F.struct(*order_by)
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / max(rows.count(), 1))
-    sample = rows.select(key.alias("key")).sample(fraction, seed=0)
-    evenly_spaced = f"(key, index) -> (index + 1) % {SAMPLES_PER_BUCKET} = 0"
-    cuts = sample.selectExpr(f"filter(sort_array(collect_list(key)), {evenly_spaced}) AS cuts")
-
-    # A binary search over the cuts, unrolled so that it stays inside generated code.
-    rows = rows.withColumns({"_key": key, "_cuts": as_constant(cuts)["cuts"], _BUCKET: F.lit(0)})
-    for power in reversed(range(buckets.bit_length())):
-        further = f"{_BUCKET} + {2**power}"
-        step = f"if(_key > get(_cuts, {further} - 1), {further}, {_BUCKET})"
-        rows = rows.withColumn(_BUCKET, F.expr(step))
-    return rows.drop("_key", "_cuts")
+    """Add a bucket number that never decreases along the sort key.
+
+    The cuts form a binary search tree: level 0 is the sample's median, level 1 its outer
+    quartiles, and so on. Each level is one projection, so the search stays in generated code.
+    """
+    count = max(rows.count(), 1)
+    most = max(MAX_BUCKETS, BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    buckets = min(max(count // BUCKET_ROWS, MIN_BUCKETS), most)
+    levels = range((buckets - 1).bit_length())
+
+    def cuts_of(level: int) -> str:
+        parts = 2 ** (level + 1)
+        cut = f"get(keys, int(i / {parts} * size(keys)))"
+        return f"transform(sequence(1, {parts}, 2), i -> {cut}) AS level{level}"
+
+    sample = rows.select(*order_by).sample(min(1.0, SAMPLES_PER_BUCKET * buckets / count), seed=0)
+    key = F.struct(*order_by).cast(sample.schema.simpleString())
+    keys = sample.select(F.sort_array(F.collect_list(key)).alias("keys"))
+    tree = as_constant(keys.selectExpr(*map(cuts_of, levels)))
+
+    rows = rows.withColumns({"_key": key, "_tree": tree, _BUCKET: F.lit(0)})
+    for level in levels:
+        branch = f"if(_key > get(_tree.level{level}, {_BUCKET}), 1, 0)"
+        rows = rows.withColumn(_BUCKET, F.expr(f"2 * {_BUCKET} + {branch}"))
+    return rows.drop("_key", "_tree")

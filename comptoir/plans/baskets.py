@@ -20,9 +20,7 @@ DAMPING = 0.85
 
 
 def article_baskets(purchases: DataFrame) -> Baskets:
-    return Baskets.of(
-        purchases.selectExpr("struct(id_client, date_achat) AS basket", "id_article AS item")
-    )
+    return Baskets.of(purchases, basket=["id_client", "date_achat"], item="id_article")
 
 
 def _with_own_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:

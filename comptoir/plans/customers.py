@@ -82,13 +82,14 @@ def segment_profile(scores: DataFrame, customers: DataFrame) -> DataFrame:
 
 def segment_category_affinity(tables: Tables, segments: DataFrame) -> DataFrame:
     """Sales per segment and category; a ``lift`` above 1 means the segment favours it."""
-    per_buyer = (
-        with_categories(tables["purchases"].drop("date_achat", "quantite", "canal"), tables)
-        .groupBy("id_client", "categorie")
+    purchases = tables["purchases"].drop("date_achat", "quantite", "canal")
+    per_article = (
+        join_lookup(purchases, segments, "id_client")
+        .groupBy("id_article", "segment")
         .agg(F.count("*").alias("nb_ventes"), total("prix_total").alias("ca_total"))
     )
     cells = (
-        per_buyer.join(segments, "id_client")
+        with_categories(per_article, tables)
         .groupBy("segment", "categorie")
         .agg(F.sum("nb_ventes").alias("nb_ventes"), total("ca_total").alias("ca_total"))
     )

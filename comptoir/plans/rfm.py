@@ -35,6 +35,10 @@ class TiedQuintilesError(ValueError):
     """Strict scoring met so many equal values that a quintile would be empty."""
 
 
+def segment_of(score: int) -> str:
+    return next(name for name, lowest in SEGMENTS if score >= lowest)
+
+
 def buyer_totals(purchases: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     """Per buyer: the last purchase day, the number of purchases and their summed amount."""
     return purchases.groupBy("id_client", *by).agg(
@@ -74,7 +78,8 @@ def with_segment(metrics: DataFrame, is_beyond: Callable[[str, int], str]) -> Da
         " + ".join(f"int({is_beyond(measure, index)})" for index in range(QUINTILES - 1))
         for measure in MEASURES
     )
-    bands = " ".join(f"WHEN score_rfm >= {lowest} THEN '{name}'" for name, lowest in SEGMENTS)
+    scores = range(len(MEASURES), len(MEASURES) * QUINTILES + 1)
+    names = ", ".join(f"'{segment_of(score)}'" for score in scores)
     return (
         metrics.selectExpr(
             "*",
@@ -83,7 +88,7 @@ def with_segment(metrics: DataFrame, is_beyond: Callable[[str, int], str]) -> Da
             f"1 + {spend} AS score_m",
         )
         .selectExpr("*", "score_r + score_f + score_m AS score_rfm")
-        .selectExpr("*", f"CASE {bands} END AS segment")
+        .selectExpr("*", f"get(array({names}), score_rfm - {scores.start}) AS segment")
     )
 
 

@@ -149,43 +149,46 @@ def sales_cube(tables: Tables) -> DataFrame:
     """Revenue and exact distinct buyers for one or all values of each of the four filters.
 
     ``niveau`` adds 8 for all seasons, 4 for all channels, 2 for all countries and 1 for all
-    segments. A buyer has one country and one segment, so buyer counts add up along those two.
-    Only season and channel are rolled up per buyer: 4 copies of its sums rather than 16.
+    segments. A buyer has one country and one segment, so only season and channel can count a
+    buyer twice. Marking one row per buyer for each way of dropping those two turns all 16
+    distinct counts into plain sums, and no per-buyer row is ever copied.
     """
     purchases = tables["purchases"].drop("date_achat", "quantite")
     seasons = tables["articles"].select("id_article", "saison")
     buyers = tables["customers"].join(current_segments(tables), "id_client")
+
+    def is_first(kept: tuple[str, ...], dropped: tuple[str, ...]) -> Column:
+        return F.row_number().over(Window.partitionBy("id_client", *kept).orderBy(*dropped)) == 1
+
+    # In the order of niveau div 4: both kept, season alone, channel alone, neither.
+    marks = {
+        "in_both": F.lit(True),
+        "in_season": is_first(("saison",), ("canal",)),
+        "in_channel": is_first(("canal",), ("saison",)),
+        "overall": is_first((), ("canal", "saison")),
+    }
     sums = [F.sum("nb_ventes").alias("nb_ventes"), total("ca_total").alias("ca_total")]
-    per_buyer = (
+    cube = (
         join_lookup(purchases, seasons, "id_article")
         .groupBy("id_client", "saison", "canal")
         .agg(F.count("*").alias("nb_ventes"), total("prix_total").alias("ca_total"))
-        .groupingSets(
-            [("id_client", *kept) for kept in ((), ("saison",), ("canal",), ("saison", "canal"))],
-            "id_client",
-            "saison",
-            "canal",
-        )
-        .agg((4 * F.grouping_id()).alias("niveau"), *sums)
-    )
-    sale = ("niveau", "saison", "canal")
-    cube = (
-        per_buyer.join(buyers, "id_client")
-        .groupBy("niveau", *CELL)
-        .agg(*sums, F.count("*").alias("nb_clients"))
-        .groupingSets(
-            [(*sale, *kept) for kept in ((), ("pays",), ("segment",), ("pays", "segment"))],
-            "niveau",
-            *CELL,
+        .withColumns(marks)
+        .join(buyers, "id_client")
+        .groupBy(*CELL)
+        .agg(*sums, *(F.count_if(mark).alias(mark) for mark in marks))
+        .cube(*CELL)
+        .agg(
+            F.grouping_id().cast("int").alias("niveau"),
+            *sums,
+            F.array(*map(F.sum, marks)).alias("buyer_counts"),
         )
-        .agg(F.grouping_id().alias("niveau_client"), *sums, F.sum("nb_clients").alias("nb_clients"))
     )
     return cube.select(
-        F.expr("int(niveau + niveau_client) AS niveau"),
+        "niveau",
         *CELL,
         "nb_ventes",
         "ca_total",
-        "nb_clients",
+        F.expr("buyer_counts[niveau div 4] AS nb_clients"),
         mean_amount("ca_total", "nb_ventes").alias("panier_moyen"),
     )
 
