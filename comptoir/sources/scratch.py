@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comptoir.session import is_local
 from comptoir.sources import storage
 
 
@@ -14,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="comptoir-"))
     return context.getCheckpointDir()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from comptoir.model import PURCHASE_FEED
+from comptoir.session import is_local, shuffle_partitions, temporary_settings
 from comptoir.sources import storage
 from comptoir.sources.feed import sound_sales
 from comptoir.sources.tables import open_warehouse
@@ -16,6 +17,7 @@ from comptoir.sources.warehouse import Warehouse
 # A backlog is worked off in batches of this size, so no batch grows with the outage before it.
 MAX_BATCH_BYTES = 16 * 2**30
 REPLAY_DELIVERIES = 3
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed(spark: SparkSession, inbox: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
@@ -32,6 +34,19 @@ def unique_sales(feed: DataFrame) -> DataFrame:
     return sound_sales(feed).dropDuplicates(["id_message"])
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep state in RocksDB, since message ids without a watermark outgrow any heap."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Each partition is a store to open and commit, and Spark never merges small ones.
+        stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(stores)
+    return settings
+
+
 class FeedJob(ABC):
     """A streaming query whose batches each become one release of a warehouse.
 
@@ -61,14 +76,15 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress. Without an interval, stop once the backlog is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(feed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._publish_once)
             .trigger(**trigger)
-            .start()
         )
+        with temporary_settings(feed.sparkSession, _state_settings(feed.sparkSession)):
+            return writer.start()
 
     def _publish_once(self, batch: DataFrame, batch_id: int) -> None:
         progress = f"{self.name}_batch"

@@ -45,3 +45,8 @@ SELECT id_client, min(moment) AS debut, max(moment) AS fin, count(*) AS nb_ligne
        sum(quantite)::BIGINT AS quantite, {REVENUE} AS montant
 FROM numbered GROUP BY id_client, session
 """
+
+DAILY_SALES = f"""
+SELECT date_achat AS jour, count(*) AS nb_ventes, {REVENUE} AS ca_total
+FROM ({SOUND_SALES}) GROUP BY ALL
+"""
