@@ -27,16 +27,21 @@ def reset_database(
     """
     schemas = {table.name: table.schema for table in DATABASE_TABLES}
     warehouse.publish(reset=schemas, replace=contents, notes={AWAITING_SCORES: source})
-    register_sql_names(warehouse)
+    register_database(warehouse)
 
 
-def register_sql_names(tables: Tables) -> None:
-    """Let SQL in this session query the stored tables and both views by name."""
-    for name in (table.name for table in DATABASE_TABLES if table.name in tables):
+def register_tables(tables: Tables, names: Iterable[str]) -> None:
+    """Let SQL in this session query the named tables."""
+    for name in names:
         rows = tables[name]
         rows.createOrReplaceTempView(name)
         if name in FORMER_NAMES:
             rows.createOrReplaceTempView(FORMER_NAMES[name])
+
+
+def register_database(tables: Tables) -> None:
+    """Let SQL in this session query the six tables and both views."""
+    register_tables(tables, (table.name for table in DATABASE_TABLES))
     publish_views(tables)
 
 

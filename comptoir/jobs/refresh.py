@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.jobs.database import AWAITING_SCORES, load_counts, register_sql_names
+from comptoir.jobs.database import AWAITING_SCORES, load_counts, register_database, register_tables
 from comptoir.jobs.load import load_all_or_nothing, load_with_quarantine
 from comptoir.model import DELIVERED_TABLES, RFM_SCORES, TABLES
 from comptoir.plans import rfm
@@ -67,6 +67,7 @@ def refresh_from_csv(
     source = csv_files.fingerprint(spark, list(paths.values())) if paths else None
     if source is not None and warehouse.notes.get(AWAITING_SCORES) == source:
         log.info("The files in %s are loaded already; resuming with the scores", csv_dir)
+        register_database(warehouse)
     else:
 
         def read(name: str) -> tuple[str, DataFrame]:
@@ -96,7 +97,7 @@ def _enrich_and_score(warehouse: Warehouse, weather: DataFrame, as_of: date) ->
         replace={TEMPERATURES: series, RFM_SCORES.name: scores}, notes={AWAITING_SCORES: None}
     )
     series, scores = warehouse[TEMPERATURES], warehouse[RFM_SCORES.name]
-    register_sql_names(warehouse)
+    register_tables(warehouse, [TEMPERATURES, RFM_SCORES.name])
     # A view, because a stored copy would double the largest table to add one column.
     with_month_temperature(purchases, series).createOrReplaceTempView(WEATHER_VIEW)
 
