@@ -1,6 +1,8 @@
 """Comparing a Spark result with what DuckDB computes from the same Parquet files."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -35,6 +37,16 @@ def tuples(result: DataFrame) -> list[tuple]:
     return [tuple(map(plain, row)) for row in result.collect()]
 
 
+def column(result: DataFrame, name: str) -> list:
+    return [row[name] for row in result.collect()]
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as bags of rows. Only floats may differ, by rounding error."""
 
