@@ -10,7 +10,7 @@ from comptoir.model import DATABASE_TABLES, FORMER_NAMES, Table
 from comptoir.operators.tables import union_all
 from comptoir.plans.reports import publish_views
 from comptoir.sources.tables import Tables, open_tables
-from comptoir.sources.warehouse import Warehouse
+from comptoir.sources.warehouse import Draft, Warehouse
 
 # The column whose sum serves as a table's control total.
 CONTROL_AMOUNTS = {"articles": "prix", "purchases": "prix_total", "rfm_scores": "montant"}
@@ -19,7 +19,7 @@ AWAITING_SCORES = "awaiting_scores"
 
 
 def reset_database(
-    warehouse: Warehouse, contents: Mapping[str, DataFrame], source: str | None = None
+    warehouse: Warehouse, contents: Mapping[str, DataFrame | Draft], source: str | None = None
 ) -> None:
     """Recreate the six tables with their declared types, holding ``contents`` and nothing else.
 

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 
 from comptoir.jobs.database import load_counts, reset_database
 from comptoir.model import DELIVERED_TABLES, Table
-from comptoir.operators.constraints import missing_parents, record_fault, repeated_keys
+from comptoir.operators.constraints import (
+    count_faults,
+    missing_parents,
+    record_fault,
+    repeated_keys,
+)
 from comptoir.operators.joins import join_lookup, with_presence
 from comptoir.operators.tables import union_all
 from comptoir.session import side_by_side
 from comptoir.sources.csv_lines import read_records
 from comptoir.sources.scratch import stage
 from comptoir.sources.tables import open_warehouse
-from comptoir.sources.warehouse import Warehouse, empty_table
+from comptoir.sources.warehouse import Draft, Warehouse, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -25,53 +30,36 @@ LOADED = "loaded"
 
 def load_all_or_nothing(
     warehouse: Warehouse, delivered: Mapping[str, DataFrame], source: str | None = None
-) -> DataFrame:
+) -> tuple[bool, DataFrame]:
     """Load typed records only if all five tables came and no record is faulty.
 
-    Otherwise every table is left empty. Returns, per table, ``n_records``, ``n_faulty`` and
-    whether the delivery was ``published``. ``source`` identifies the input for a restart.
+    Otherwise every table is left empty. Records are parsed and written once, as drafts, and
+    audited where they lie. Returns whether they were published and, per table, ``n_records``
+    and ``n_faulty``. ``source`` identifies the input for a restart.
     """
     spark = warehouse.spark
 
-    def parse(table: Table) -> tuple[str, DataFrame]:
-        if table.name not in delivered:
-            return table.name, empty_table(spark, table.schema).withColumn("bad_columns", F.lit(""))
-        return table.name, stage(delivered[table.name].select(*table.columns, "bad_columns"))
+    def write(table: Table) -> tuple[str, Draft]:
+        parsed = delivered.get(table.name)
+        if parsed is None:
+            parsed = empty_table(spark, table.schema).withColumn("bad_columns", F.lit(""))
+        return table.name, warehouse.draft(table.name, parsed.select(*table.columns, "bad_columns"))
 
-    records = dict(side_by_side(spark, parse, DELIVERED_TABLES))
-    audit = union_all(
-        side_by_side(spark, lambda table: stage(_count_faults(records, table)), DELIVERED_TABLES)
-    )
+    drafts = dict(side_by_side(spark, write, DELIVERED_TABLES))
+    records = {name: draft.rows for name, draft in drafts.items()}
+
+    def audit(table: Table) -> DataFrame:
+        return stage(count_faults(records, table, record_fault(table)))
+
+    counts = union_all(side_by_side(spark, audit, DELIVERED_TABLES))
     absent = [name for name in records if name not in delivered]
-    faulty = {row.entity: row.n_faulty for row in audit.collect() if row.n_faulty}
-    published = not absent and not faulty
-    if published:
-        contents = {name: rows.drop("bad_columns") for name, rows in records.items()}
-        reset_database(warehouse, contents, source)
-    else:
+    faulty = {row.entity: row.n_faulty for row in counts.collect() if row.n_faulty}
+    if absent or faulty:
         log.warning("Nothing loaded. Missing inputs: %s. Faulty records: %s", absent, faulty)
         reset_database(warehouse, {})
-    return audit.withColumn("published", F.lit(published))
-
-
-def _count_faults(records: Mapping[str, DataFrame], table: Table) -> DataFrame:
-    own = records[table.name]
-    offenders = [(key, repeated_keys(own, key)) for key in table.keys] + [
-        ((column,), missing_parents(own, column, records[parent]))
-        for column, parent in table.parents.items()
-    ]
-    marked = own.withColumn("faulty", record_fault(table).isNotNull())
-    for key, values in offenders:
-        marked = (
-            join_lookup(marked, values, key, "left", keys_from=own)
-            .withColumn("faulty", F.expr("faulty OR n_records IS NOT NULL"))
-            .drop("n_records")
-        )
-    return marked.agg(
-        F.lit(table.name).alias("entity"),
-        F.count("*").alias("n_records"),
-        F.count_if("faulty").alias("n_faulty"),
-    )
+        return False, counts
+    reset_database(warehouse, drafts, source)
+    return True, counts
 
 
 def load_with_quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -152,9 +140,9 @@ def run_csv_load_all_or_nothing(
     tables = {table.name: table for table in DELIVERED_TABLES}
     entities = lines.where(F.col("entity").isin(*tables)).select("entity").distinct().collect()
     delivered = {name: read_records(lines, tables[name]) for (name,) in entities}
-    audit = load_all_or_nothing(warehouse, delivered)
+    published, counts = load_all_or_nothing(warehouse, delivered)
     stored = load_counts(warehouse, DELIVERED_TABLES).selectExpr("entity", "n_rows AS n_stored")
-    return audit.join(stored, "entity")
+    return counts.withColumn("published", F.lit(published)).join(stored, "entity")
 
 
 def run_csv_load_quarantine(

@@ -44,8 +44,8 @@ def merge_changes(
 
 def merge_purchases(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Apply sales, corrections and cancellations from the tills to the stored purchases."""
-    checked = stage(till.with_reason(feed.distinct(), known=warehouse))
-    rejected = checked.where("reason IS NOT NULL")
+    checked = stage(till.with_reason(feed, known=warehouse))
+    rejected = checked.where("reason IS NOT NULL").distinct()
     return merge_changes(warehouse, PURCHASES, till.as_changes(checked), "id_message", rejected)
 
 

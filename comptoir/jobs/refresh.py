@@ -73,8 +73,8 @@ def refresh_from_csv(
         def read(name: str) -> tuple[str, DataFrame]:
             return name, csv_files.read_csv(spark, paths[name], TABLES[name])
 
-        audit = load_all_or_nothing(warehouse, dict(side_by_side(spark, read, paths)), source)
-        if not audit.first().published:
+        published, _ = load_all_or_nothing(warehouse, dict(side_by_side(spark, read, paths)), source)
+        if not published:
             return RefreshReport(warehouse, published=False)
     if stop_after_load:
         return RefreshReport(warehouse, published=True)
@@ -104,15 +104,14 @@ def _enrich_and_score(warehouse: Warehouse, weather: DataFrame, as_of: date) ->
     sizes = load_counts(warehouse, DELIVERED_TABLES).select("entity", "n_rows")
     spend = scores.selectExpr("id_client", "montant AS depense_totale", "frequence AS nb_achats")
     best = top_spenders(spend, warehouse["customers"], HOME_COUNTRY, TOP_CUSTOMERS)
-    report = RefreshReport(
-        warehouse,
-        published=True,
-        rows_loaded=dict(sizes.collect()),
-        used_fallback_weather=used_fallback,
-        preview=report_preview(purchases, series),
-        segment_sizes=rfm.report_segment_sizes(scores),
-        top_customers=best.collect(),
-    )
+    summaries = {
+        "rows_loaded": lambda: dict(sizes.collect()),
+        "preview": lambda: report_preview(purchases, series),
+        "segment_sizes": lambda: rfm.report_segment_sizes(scores),
+        "top_customers": best.collect,
+    }
+    found = side_by_side(warehouse.spark, lambda name: (name, summaries[name]()), summaries)
+    report = RefreshReport(warehouse, True, used_fallback_weather=used_fallback, **dict(found))
     log.info("Rows loaded: %s", report.rows_loaded)
     for rank, row in enumerate(report.top_customers, start=1):
         log.info("%s no. %d: customer %d, %s €", row.pays, rank, row.id_client, row.depense_totale)

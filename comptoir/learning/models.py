@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 
-from comptoir.sources import storage
 from comptoir.sources.warehouse import Warehouse
 
 # Forecasts start here unless told otherwise, which leaves 2023 to test them on.
@@ -13,7 +12,7 @@ FORECAST_START = date(2023, 1, 1)
 
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> dict[str, str]:
     """Write a model to a new folder. Publishing the returned note makes it the current one."""
-    folder = storage.unused_path(name, f"{warehouse.release + 1:08d}")
+    folder = warehouse.new_folder(name)
     model.save(f"{warehouse.root}/{folder}")
     return {name: folder}
 

@@ -5,7 +5,7 @@ then marked by a lookup, so a sound delivery is never shuffled whole and a key t
 repeated millions of times shrinks to one row per task before any shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 
 from comptoir.functions.fields import strict_cast
 from comptoir.model import Table
+from comptoir.operators.joins import join_lookup
 
 
 def with_types(text: DataFrame, table: Table) -> DataFrame:
@@ -53,3 +54,27 @@ def missing_parents(records: DataFrame, column: str, parents: DataFrame) -> Data
     """Ids in ``column`` that no parent carries under the same name, with ``n_records``."""
     used = records.groupBy(column).agg(F.count("*").alias("n_records"))
     return used.join(parents.select(column).distinct(), column, "left_anti").dropna()
+
+
+def count_faults(records: Mapping[str, DataFrame], table: Table, fault: Column) -> DataFrame:
+    """One row with a table's ``n_records`` and how many of them are faulty.
+
+    A record is faulty if it has a ``fault`` of its own, shares a key or lacks a parent.
+    """
+    own = records[table.name]
+    offenders = [(key, repeated_keys(own, key)) for key in table.keys] + [
+        ((column,), missing_parents(own, column, records[parent]))
+        for column, parent in table.parents.items()
+    ]
+    marked = own.withColumn("fault", fault)
+    for key, values in offenders:
+        marked = (
+            join_lookup(marked, values, key, "left", keys_from=own)
+            .withColumn("fault", F.expr("coalesce(fault, if(n_records > 0, 'bad_key', NULL))"))
+            .drop("n_records")
+        )
+    return marked.agg(
+        F.lit(table.name).alias("entity"),
+        F.count("*").alias("n_records"),
+        F.count("fault").alias("n_faulty"),
+    )

@@ -46,10 +46,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     nodes = stage(
         directed.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
     )
+    # Stored in the order of the receiving node, what a task passes on sums to very few rows.
     links = stage(
-        join_lookup(directed, nodes, "node").selectExpr(
-            "node", "neighbour", "weight / strength AS share"
-        )
+        join_lookup(directed, nodes, "node")
+        .selectExpr("node", "neighbour", "weight / strength AS share")
+        .orderBy("neighbour", "node")
     )
     count = max(nodes.count(), 1)
     scores_fit = count * SCORE_ROW_BYTES <= broadcast_limit(spark)

@@ -10,9 +10,11 @@ Each function scans its input a few times; stage an input that is costly to comp
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from comptoir.operators.joins import join_lookup
 from comptoir.session import shuffle_partitions
@@ -52,15 +54,19 @@ def with_running_totals(
 ) -> DataFrame:
     """Add, for each entry of ``totals``, the sum of a value over all rows up to this one."""
     bucketed = _with_bucket(rows, order_by)
-    # One row per bucket: the size follows the partition count, not the data.
     sums = bucketed.groupBy(_BUCKET).agg(*(F.sum(v).alias(name) for name, v in totals.items()))
-    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select(
-        _BUCKET, *(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in totals)
-    )
-    so_far = Window.partitionBy(_BUCKET).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    running = [(F.col(name) + F.sum(v).over(so_far)).alias(name) for name, v in totals.items()]
-    return bucketed.join(F.broadcast(starts), _BUCKET).select(*rows.columns, *running)
+    by_bucket = {row[_BUCKET]: row.asDict() for row in sums.collect()}
+    in_order = [by_bucket.get(bucket, {}) for bucket in range(max(by_bucket, default=0))]
+    in_bucket = Window.partitionBy(_BUCKET).orderBy(*order_by)
+
+    def running(name: str) -> Column:
+        starts = accumulate((bucket.get(name) or 0 for bucket in in_order), initial=0)
+        listed = F.lit(f"[{', '.join(map(str, starts))}]")
+        start = F.from_json(listed, ArrayType(sums.schema[name].dataType))[F.col(_BUCKET)]
+        so_far = F.sum(totals[name]).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+        return (start + so_far).alias(name)
+
+    return bucketed.select(*rows.columns, *map(running, totals))
 
 
 def with_position(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:

@@ -77,18 +77,21 @@ def frequent_category_sets(tables: Tables, one_in: int = 200) -> DataFrame:
     baskets = stage(
         with_categories(lines, tables)
         .groupBy("id_client", "date_achat")
-        .agg(F.collect_set("categorie").alias("items"))
+        .agg(F.collect_set("id_group").alias("items"))
         .select("items")
     )
     count = max(baskets.count(), 1)
     # Half a basket below the minimum, so that rounding the share back up lands exactly on it.
     support = (math.ceil(count / one_in) - 0.5) / count
     miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets.sparkSession))
-    return miner.fit(baskets).freqItemsets.select(
-        F.sort_array("items").alias("categories"),
-        F.size("items").alias("taille"),
-        F.col("freq").alias("nb_paniers"),
-        (F.col("freq") / count).alias("support"),
+    members = miner.fit(baskets).freqItemsets.withColumn("id_group", F.explode("items"))
+    return (
+        join_lookup(members, tables["product_groups"], "id_group")
+        .groupBy("items", "freq")
+        .agg(F.sort_array(F.collect_list("nom_group")).alias("categories"))
+        .selectExpr(
+            "categories", "size(items) AS taille", "freq AS nb_paniers", f"freq / {count} AS support"
+        )
     )
 
 

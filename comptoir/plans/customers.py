@@ -10,6 +10,7 @@ from comptoir.functions.money import or_zero, total
 from comptoir.operators.joins import join_lookup
 from comptoir.plans import rfm
 from comptoir.plans.catalog import with_categories
+from comptoir.sources.scratch import stage
 from comptoir.sources.tables import Tables, open_tables
 
 AGE_BAND_YEARS = 10
@@ -88,18 +89,15 @@ def segment_category_affinity(tables: Tables, segments: DataFrame) -> DataFrame:
         .groupBy("id_article", "segment")
         .agg(F.count("*").alias("nb_ventes"), total("prix_total").alias("ca_total"))
     )
-    cells = (
+    cells = stage(
         with_categories(per_article, tables)
         .groupBy("segment", "categorie")
         .agg(F.sum("nb_ventes").alias("nb_ventes"), total("ca_total").alias("ca_total"))
     )
-
-    def sales_of(*keys: str) -> Column:
-        return F.sum("nb_ventes").over(Window.partitionBy(*keys))
-
-    # These windows see five rows per category, whatever the number of purchases.
-    share_in_segment = F.col("nb_ventes") / sales_of("segment")
-    return cells.withColumn("lift", share_in_segment / (sales_of("categorie") / sales_of()))
+    sales = F.sum("nb_ventes")
+    share_in_segment = F.col("nb_ventes") / sales.over(Window.partitionBy("segment"))
+    share_overall = sales.over(Window.partitionBy("categorie")) / cells.agg(sales).scalar()
+    return cells.withColumn("lift", share_in_segment / share_overall)
 
 
 def profile_top_categories(tables: Tables, limit: int = 3) -> DataFrame:

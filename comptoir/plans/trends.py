@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.dates import month_label, month_number
 from comptoir.functions.money import AMOUNT, or_zero, total
-from comptoir.operators.tables import fill_periods
+from comptoir.operators.tables import fill_periods, union_all
 from comptoir.sources.scratch import stage
 from comptoir.sources.tables import open_tables
 
@@ -39,6 +39,8 @@ def rolling_active_buyers(purchases: DataFrame, days: int = 90) -> DataFrame:
 
     A visit keeps its buyer active until the window has passed or the buyer returns. So each
     visit is one step up and one step down, and no purchase is copied into ``days`` windows.
+    Steps are added up per block of ``days``, which only visits of that block and of the one
+    before can reach.
     """
     visits = Window.partitionBy("id_client").orderBy("jour")
     spells = stage(
@@ -57,30 +59,32 @@ def rolling_active_buyers(purchases: DataFrame, days: int = 90) -> DataFrame:
             F.count_if("nouveau").alias("nouveaux"),
         )
     )
-    steps = spells.selectExpr(
+    block = F.floor(F.col("jour") / days)
+    steps = spells.withColumn("bloc", F.explode(F.array(block, block + 1))).selectExpr(
+        "bloc",
         "stack(3,"
         " jour, clients, ca, nouveaux,"
         " fin, -clients, NULL, NULL,"
-        f" jour + {days}, NULL, -ca, NULL) AS (jour, clients, ca, nouveaux)"
+        f" jour + {days}, NULL, -ca, NULL) AS (jour, clients, ca, nouveaux)",
     )
-    calendar = spells.agg(F.sequence(F.min("jour"), F.max("jour")).alias("jours")).select(
-        F.explode("jours").alias("jour"), F.lit(True).alias("affiche")
+    calendar = (
+        spells.agg(F.sequence(F.min("jour"), F.max("jour")).alias("jours"))
+        .select(F.explode("jours").alias("jour"))
+        .withColumns({"bloc": block, "affiche": F.lit(True)})
     )
-    daily = (
-        steps.unionByName(calendar, allowMissingColumns=True)
-        .groupBy("jour")
+    so_far = Window.partitionBy("bloc").orderBy("jour")
+    return (
+        union_all([steps, calendar])
+        .groupBy("bloc", "jour")
         .agg(
-            *(F.zeroifnull(F.sum(step)).alias(step) for step in ("clients", "ca", "nouveaux")),
+            F.zeroifnull(F.sum(F.sum("clients")).over(so_far)).alias("nb_clients"),
+            or_zero(F.sum(total("ca")).over(so_far)).alias("ca_total"),
+            F.zeroifnull(F.sum("nouveaux")).alias("nb_nouveaux"),
             F.bool_or("affiche").alias("affiche"),
         )
-    )
-    # One row per calendar day, however many purchases there are.
-    so_far = Window.orderBy("jour")
-    return daily.where("affiche").select(
-        F.date_from_unix_date("jour").alias("jour"),
-        F.sum("clients").over(so_far).alias("nb_clients"),
-        F.sum("ca").over(so_far).cast(AMOUNT).alias("ca_total"),
-        F.col("nouveaux").alias("nb_nouveaux"),
+        .where("affiche")
+        .drop("bloc", "affiche")
+        .withColumn("jour", F.date_from_unix_date("jour"))
     )
 
 

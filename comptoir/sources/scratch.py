@@ -2,12 +2,17 @@
 
 import functools
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.session import is_local
 from comptoir.sources import storage
 
+_scoped_area: ContextVar[storage.TemporaryFolder | None] = ContextVar("area", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. Only a local session may go without one."""
@@ -27,8 +32,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def temporary_path(spark: SparkSession) -> str:
-    """An unused path for data that is dropped when the application ends."""
-    return storage.unused_path(_staging_area(spark, shared_folder(spark)), "table")
+    """An unused path for data that is dropped when the application or the scope ends."""
+    area = _scoped_area.get() or _application_area(spark, shared_folder(spark))
+    return storage.unused_path(area.path, "table")
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Drop what this thread stages inside the block when it ends, for jobs that run for long."""
+    area = storage.TemporaryFolder(spark, shared_folder(spark))
+    token = _scoped_area.set(area)
+    try:
+        yield
+    finally:
+        _scoped_area.reset(token)
+        area.remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -44,5 +62,5 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @functools.lru_cache(maxsize=8)
-def _staging_area(spark: SparkSession, parent: str) -> str:
-    return storage.make_temporary_folder(spark, parent, "staging")
+def _application_area(spark: SparkSession, parent: str) -> storage.TemporaryFolder:
+    return storage.TemporaryFolder(spark, parent)

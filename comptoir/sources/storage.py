@@ -32,13 +32,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(target)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new folder under ``parent`` that is removed when the application ends."""
-    folder = unused_path(parent, prefix)
-    file_system, target = _resolve(spark, folder)
-    file_system.mkdirs(target)
-    file_system.deleteOnExit(target)
-    return folder
+class TemporaryFolder:
+    """A new folder under ``parent``, removed on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = unused_path(parent, "staging")
+        self._file_system, self._made = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:

@@ -5,8 +5,10 @@ and one small release file, written last, says which folders make up each table.
 stops half-way leaves the previous release in force.
 """
 
+import copy
 import json
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,14 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows written into a warehouse that no release includes yet."""
+
+    folder: str
+    rows: DataFrame
+
+
 class Warehouse(Mapping[str, DataFrame]):
     """The tables under ``root``, as of the release that was current when it was opened.
 
@@ -88,48 +98,52 @@ class Warehouse(Mapping[str, DataFrame]):
     def table_or_empty(self, name: str, schema: StructType) -> DataFrame:
         return self[name] if name in self else empty_table(self.spark, schema)
 
+    def draft(self, name: str, rows: DataFrame) -> Draft:
+        """Write rows where they can be audited, and then published without a second write."""
+        folder = self.new_folder(name)
+        path = f"{self.root}/{folder}"
+        rows.write.parquet(path)
+        return Draft(folder, self.spark.read.schema(rows.schema).parquet(path))
+
+    def new_folder(self, name: str) -> str:
+        """An unused folder, relative to the root, for the next release of ``name``."""
+        return storage.unused_path(name, f"{self.release + 1:08d}")
+
     def publish(
         self,
-        replace: Mapping[str, DataFrame] | None = None,
+        replace: Mapping[str, DataFrame | Draft] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         reset: Mapping[str, StructType] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Make one release that empties, replaces and extends tables, in that order.
 
+        A table that is ``reset`` has the columns declared there; any others are not read.
         ``notes`` are small JSON values, such as a job's progress, that must change together
         with the tables. Earlier notes stay unless they are given a new value.
         """
-        tables = dict(self._tables)
-        writes: list[tuple[DataFrame, str]] = []
-
-        def start(name: str, schema: StructType) -> None:
-            tables[name] = {"schema": schema.jsonValue(), "folders": []}
-
-        def add(name: str, rows: DataFrame) -> None:
-            folder = storage.unused_path(name, f"{self.release + 1:08d}")
-            _require_columns(name, rows, StructType.fromJson(tables[name]["schema"]))
-            tables[name] = {**tables[name], "folders": [*tables[name]["folders"], folder]}
-            writes.append((rows, f"{self.root}/{folder}"))
-
-        for name, schema in (reset or {}).items():
-            start(name, schema)
-        for name, rows in (replace or {}).items():
-            start(name, (reset or {}).get(name, rows.schema))
-            add(name, rows)
-        for name, rows in (append or {}).items():
-            if name not in tables:
-                start(name, rows.schema)
-                if name in self._base:
-                    add(name, self._base[name])
-            add(name, rows)
-
-        side_by_side(self.spark, lambda write: write[0].write.parquet(write[1]), writes)
+        replace, append, reset = replace or {}, append or {}, reset or {}
+        unpublished = [name for name in append if name not in {**self._tables, **reset, **replace}]
+        schemas = {name: append[name].schema for name in unpublished}
+        schemas |= {name: _schema_of(part) for name, part in replace.items()} | dict(reset)
+        tables = copy.deepcopy(self._tables)
+        tables |= {name: {"schema": s.jsonValue(), "folders": []} for name, s in schemas.items()}
+
+        copied = [(name, self._base[name]) for name in unpublished if name in self._base]
+        parts = [*replace.items(), *copied, *append.items()]
+        for name, part in parts:
+            _require_columns(name, _schema_of(part), StructType.fromJson(tables[name]["schema"]))
+        for name, folder in side_by_side(self.spark, lambda part: self._written(*part), parts):
+            tables[name]["folders"].append(folder)
+
         content = {"tables": tables, "notes": {**self.notes, **(notes or {})}}
         path = self._release_path(self.release + 1)
         storage.write_new_text(self.spark, path, json.dumps(content))
         self.release, self._tables, self.notes = self.release + 1, tables, content["notes"]
 
+    def _written(self, name: str, part: DataFrame | Draft) -> tuple[str, str]:
+        return name, (part if isinstance(part, Draft) else self.draft(name, part)).folder
+
     def _latest_release(self) -> int:
         names = storage.names_in(self.spark, f"{self.root}/{RELEASES}")
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
@@ -139,7 +153,13 @@ class Warehouse(Mapping[str, DataFrame]):
         return f"{self.root}/{RELEASES}/{number:08d}.json"
 
 
-def _require_columns(name: str, rows: DataFrame, schema: StructType) -> None:
-    given, declared = rows.schema.simpleString(), schema.simpleString()
-    if given != declared:
-        raise ValueError(f"Table '{name}' is {declared}, but the new rows are {given}")
+def _schema_of(part: DataFrame | Draft) -> StructType:
+    return part.rows.schema if isinstance(part, Draft) else part.schema
+
+
+def _require_columns(name: str, given: StructType, declared: StructType) -> None:
+    present = {column.simpleString() for column in given}
+    if not all(column.simpleString() in present for column in declared):
+        raise ValueError(
+            f"Table '{name}' is {declared.simpleString()}, the new rows are {given.simpleString()}"
+        )

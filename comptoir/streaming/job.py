@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from comptoir.model import PURCHASE_FEED
 from comptoir.session import is_local, shuffle_partitions, temporary_settings
-from comptoir.sources import storage
+from comptoir.sources import scratch, storage
 from comptoir.sources.feed import sound_sales
 from comptoir.sources.tables import open_warehouse
 from comptoir.sources.warehouse import Warehouse
@@ -88,12 +88,16 @@ class FeedJob(ABC):
 
     def _publish_once(self, batch: DataFrame, batch_id: int) -> None:
         progress = f"{self.name}_batch"
+        published = self.warehouse.notes.get(progress, -1)
+        if batch_id < published:
+            raise RuntimeError(f"The checkpoint in {self.folder} is older than the job's tables")
         batch.persist()
         try:
             # Spark commits its state only for a batch that was computed, even a repeated one.
             batch.count()
-            if batch_id > self.warehouse.notes.get(progress, -1):
-                self.publish(batch, {progress: batch_id})
+            if batch_id > published:
+                with scratch.scope(self.warehouse.spark):
+                    self.publish(batch, {progress: batch_id})
         finally:
             batch.unpersist()
 

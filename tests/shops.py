@@ -218,6 +218,7 @@ def _odd_weather(chance: random.Random) -> list[tuple]:
         good.replace('"', "'"),
         good.replace("1.5", '"1.5"'),
         good.replace("1.5", "true"),
+        weather_body([("2022-05-01", 1), ("2022-05-02", "n/a"), ("2022-05-03", [1, 2, 3])]),
         good.replace("1.5", "1.5, 2"),
         good.replace("05-01", "02-30"),
         good.replace("05-01", "5-1"),

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from comptoir.sources import scratch
+from comptoir.sources import scratch, storage
 from comptoir.sources.tables import open_tables
 from comptoir.sources.warehouse import MissingTableError, Warehouse
 from tests.compare import column
@@ -39,6 +39,14 @@ def test_one_failed_write_publishes_nothing(spark, tmp_path):
         assert sizes(view) == {"a": 1} and view.notes == {}
 
 
+def test_a_draft_is_invisible_until_published_and_is_not_written_again(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    draft = warehouse.draft("a", spark.range(4))
+    assert draft.rows.count() == 4 and "a" not in Warehouse(spark, str(tmp_path))
+    warehouse.publish(replace={"a": draft})
+    assert sorted(warehouse["a"].inputFiles()) == sorted(draft.rows.inputFiles())
+
+
 def test_a_writer_that_missed_a_release_cannot_undo_it(spark, tmp_path):
     first, second = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
     first.publish(replace={"a": spark.range(1)})
@@ -66,6 +74,14 @@ def test_staged_tables_lie_in_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_drops_only_what_was_staged_inside_it(spark):
+    kept = scratch.stage(spark.range(3))
+    with scratch.scope(spark):
+        (dropped,) = scratch.stage(spark.range(1).coalesce(1)).inputFiles()
+        assert storage.exists(spark, dropped)
+    assert not storage.exists(spark, dropped) and kept.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     session = spark.newSession()
     monkeypatch.setattr(type(session.conf), "get", lambda self, key, default: default)
