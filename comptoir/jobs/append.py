@@ -36,7 +36,8 @@ def append_sales(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         .where("claims > 1")
     )
     outcome = F.expr(f"coalesce(reason, if(id_message > first, 'repeat', '{APPENDED}')) AS outcome")
-    judged = join_lookup(checked, contested, "id_transaction", "left").select(*feed.columns, outcome)
+    claims = join_lookup(checked, contested, "id_transaction", "left")
+    judged = claims.select(*feed.columns, outcome)
     is_new = F.col("outcome") == APPENDED
     warehouse.publish(
         append={PURCHASES.name: judged.where(is_new).select(*PURCHASES.columns)},

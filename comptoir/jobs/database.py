@@ -1,4 +1,4 @@
-"""The six tables and two views as one unit: resetting them, naming them in SQL, sizing them."""
+"""The six tables and two views as one unit: resetting them, naming them in SQL, auditing them."""
 
 from collections.abc import Iterable, Mapping
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.money import or_zero, total
-from comptoir.model import DATABASE_TABLES, FORMER_NAMES, Table
+from comptoir.model import DATABASE_TABLES, DELIVERED_TABLES, FORMER_NAMES, Table
+from comptoir.operators.constraints import count_faults, value_fault
 from comptoir.operators.tables import union_all
 from comptoir.plans.reports import publish_views
 from comptoir.sources.tables import Tables, open_tables
@@ -61,6 +62,19 @@ def load_counts(tables: Tables, counted: Iterable[Table] = DATABASE_TABLES) -> D
     )
 
 
+def audit_tables(tables: Tables) -> DataFrame:
+    """Per stored table, how many rows break a declared constraint.
+
+    Loads check what they write, but nothing stops another tool from writing Parquet files.
+    """
+    return union_all(count_faults(tables, table, value_fault(table)) for table in DELIVERED_TABLES)
+
+
+def run_audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break a required value, a range, a key or a link to a parent."""
+    return audit_tables(open_tables(spark, data_dir))
+
+
 def run_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the rows and control total of each stored table, to tie a load to its source."""
     return load_counts(open_tables(spark, data_dir))

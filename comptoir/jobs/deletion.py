@@ -45,8 +45,12 @@ def _verdicts(tables: Tables, requests: DataFrame, table: Table) -> DataFrame:
             targets = targets.join(uses, key, "left").fillna(0, [count])
         else:
             targets = targets.withColumn(count, F.lit(0).cast("bigint"))
-    outcome = "CASE WHEN NOT known THEN 'unknown' WHEN purchases > 0 THEN 'refused' ELSE 'deleted' END"
-    return targets.withColumn("outcome", F.expr(outcome)).selectExpr(
+    outcome = (
+        F.when(~F.col("known"), "unknown")
+        .when(F.col("purchases") > 0, "refused")
+        .otherwise("deleted")
+    )
+    return targets.withColumn("outcome", outcome).selectExpr(
         f"'{table.name}' AS entity",
         f"{key} AS target_id",
         "outcome",

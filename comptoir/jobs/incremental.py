@@ -119,10 +119,9 @@ def update_scores(warehouse: Warehouse, feed: DataFrame, as_of: date) -> DataFra
     sales = sales.distinct()
     if COUNTED_SALES in warehouse:
         sales = sales.join(warehouse[COUNTED_SALES], "id_message", "left_anti")
-    totals = rfm.combine_totals(warehouse[BUYER_TOTALS].unionByName(rfm.buyer_totals(sales)))
-    warehouse.publish(
-        replace={BUYER_TOTALS: totals}, append={COUNTED_SALES: sales.select("id_message")}
-    )
+    counted = warehouse.draft(COUNTED_SALES, sales)
+    totals = rfm.combine_totals(warehouse[BUYER_TOTALS].unionByName(rfm.buyer_totals(counted.rows)))
+    warehouse.publish(replace={BUYER_TOTALS: totals}, append={COUNTED_SALES: counted})
     scores = rfm.score_buyers(rfm.with_recency(warehouse[BUYER_TOTALS], as_of))
     return rfm.store_scores(warehouse, scores)
 

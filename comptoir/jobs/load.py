@@ -79,8 +79,8 @@ def load_with_quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         table.name: records.where("outcome IS NULL").select(*table.columns)
         for table, records in zip(DELIVERED_TABLES, judged, strict=True)
     }
-    rejected = (rows.where("outcome IS NOT NULL").select(*lines.columns, "outcome") for rows in judged)
-    reset_database(warehouse, {**contents, QUARANTINE: union_all(rejected)})
+    everything = union_all(records.select(*lines.columns, "outcome") for records in judged)
+    reset_database(warehouse, {**contents, QUARANTINE: everything.where("outcome IS NOT NULL")})
 
     loaded = (
         warehouse[name].select(F.lit(name).alias("entity"), F.lit(LOADED).alias("outcome"))

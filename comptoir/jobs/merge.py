@@ -28,7 +28,8 @@ def merge_changes(
     winners = latest_per_key(changes, key, version)
     if history in warehouse:
         applied = warehouse[history].groupBy(*key).agg(F.max(version).alias("applied"))
-        winners = winners.join(applied, key, "left").where(f"applied IS NULL OR {version} > applied")
+        is_news = f"applied IS NULL OR {version} > applied"
+        winners = winners.join(applied, key, "left").where(is_news)
     winners = stage(with_presence(winners, stored, key, "was_stored"))
 
     untouched = join_lookup(stored, winners.select(*key), key, "left_anti")

@@ -73,7 +73,8 @@ def refresh_from_csv(
         def read(name: str) -> tuple[str, DataFrame]:
             return name, csv_files.read_csv(spark, paths[name], TABLES[name])
 
-        published, _ = load_all_or_nothing(warehouse, dict(side_by_side(spark, read, paths)), source)
+        delivered = dict(side_by_side(spark, read, paths))
+        published, _ = load_all_or_nothing(warehouse, delivered, source)
         if not published:
             return RefreshReport(warehouse, published=False)
     if stop_after_load:

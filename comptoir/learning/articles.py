@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.operators.naive_bayes import cross_fitted_labels
@@ -17,6 +17,8 @@ SEASONS = ("Printemps", "Été", "Automne", "Hiver")
 # An article's evidence is scaled down to this weight, so that neither one best seller nor one
 # very long name decides what its whole class looks like.
 FULL_EVIDENCE = 20
+# Season and price band say less about a group than a word of the name does.
+ATTRIBUTE_WEIGHT = 0.3
 
 
 def predict_seasons(articles: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -26,7 +28,10 @@ def predict_seasons(articles: DataFrame, purchases: DataFrame) -> DataFrame:
         purchases.groupBy("id_article", F.month("date_achat").alias("month"))
         .count()
         .groupBy("id_article")
-        .agg(F.collect_list(F.struct("month", "count")).alias("months"), F.sum("count").alias("ventes"))
+        .agg(
+            F.collect_list(F.struct("month", "count")).alias("months"),
+            F.sum("count").alias("ventes"),
+        )
     )
     items = months.join(articles, "id_article").select(
         F.col("id_article").alias("id"),
@@ -44,26 +49,27 @@ def predict_seasons(articles: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def suggest_groups(tables: Tables) -> DataFrame:
-    """A group for each article, learned from the words of its name, its season and its price."""
+    """A group for each article, learned from its name less the colour, its season and price."""
     articles = tables["articles"]
     groups = (
         with_categories(articles.select("id_article"), tables)
         .groupBy("id_article")
-        .agg(F.collect_list("categorie").alias("labels"))
+        .agg(F.collect_set("categorie").alias("labels"))
     )
-    words = F.regexp_extract_all(F.lower(F.upper("nom")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    attributes = F.array(
-        F.concat_ws(":", F.lit("saison"), F.lower("saison"), F.lit("")),
-        F.concat_ws(":", F.lit("prix"), F.floor(F.log2("prix")), F.lit("")),
+    terms = F.array_except(_words("nom"), _words("couleur"))
+    weight = f"least(1, {FULL_EVIDENCE} / size(terms))"
+    attributes = ", ".join(
+        f"struct(concat_ws('', '{name}:', {value}) AS feature, {ATTRIBUTE_WEIGHT}D AS weight)"
+        for name, value in (("saison", "lower(saison)"), ("prix", "floor(log2(prix))"))
     )
-    weight = f"double(least(1, {FULL_EVIDENCE} / size(terms)))"
     items = (
-        articles.withColumn("terms", F.array_union(words, attributes))
+        articles.withColumn("terms", terms)
         .join(groups, "id_article", "left")
         .selectExpr(
             "id_article AS id",
             "coalesce(labels, array()) AS labels",
-            f"transform(terms, term -> struct(term AS feature, {weight} AS weight)) AS features",
+            f"transform(terms, term -> struct(term AS feature, {weight} AS weight))"
+            f" || array({attributes}) AS features",
         )
     )
     return _predict(items, "Group suggestion").selectExpr(
@@ -71,6 +77,12 @@ def suggest_groups(tables: Tables) -> DataFrame:
     )
 
 
+def _words(column: str) -> Column:
+    """The words of a text in one case; upper case comes first so that ß and SS end up equal."""
+    folded = F.lower(F.upper(F.coalesce(column, F.lit(""))))
+    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
 def _predict(items: DataFrame, title: str) -> DataFrame:
     """Add the predicted ``label``, and log how often it is right for held-out articles."""
     items = stage(items)

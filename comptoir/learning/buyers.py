@@ -111,7 +111,7 @@ def churn_prediction(warehouse: Warehouse, start: date = FORECAST_START) -> Data
 
 
 def _with_pace(buyers: DataFrame) -> DataFrame:
-    """Add ``rythme``, a yearly spend midway between lifetime and last year, and the buyer's cell."""
+    """Add ``rythme``, a yearly spend midway between lifetime and last year, and the cell."""
     lifetime = "double(depense) * 365 / greatest(anciennete + 60, 180)"
     return buyers.selectExpr(
         "*",

@@ -36,7 +36,7 @@ def category_mixes(purchases: DataFrame, links: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "id_client",
-            "transform(counts, c -> struct(c.id_group AS id_group, c.count / norm AS weight)) AS mix",
+            "transform(counts, c -> struct(c.id_group, c.count / norm AS weight)) AS mix",
         )
     )
 
@@ -101,5 +101,5 @@ def champion_lookalikes(purchases: DataFrame, links: DataFrame, segments: DataFr
 def run_champion_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot high-potential customers by finding a Champion who shops most like each of them."""
     tables = open_tables(spark, data_dir)
-    purchases = tables["purchases"]
-    return champion_lookalikes(purchases, tables["article_product_groups"], buyer_segments(purchases))
+    purchases, links = tables["purchases"], tables["article_product_groups"]
+    return champion_lookalikes(purchases, links, buyer_segments(purchases))

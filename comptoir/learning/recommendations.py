@@ -10,6 +10,7 @@ from comptoir.learning.models import FORECAST_START
 from comptoir.operators.joins import join_lookup
 from comptoir.operators.ranking import with_position
 from comptoir.operators.tables import union_all
+from comptoir.session import shuffle_partitions
 from comptoir.sources.scratch import stage
 from comptoir.sources.tables import open_warehouse
 from comptoir.sources.warehouse import Warehouse
@@ -72,8 +73,14 @@ def popularity_chart(history: DataFrame) -> DataFrame:
 
 def popular_candidates(owned: DataFrame, chart: DataFrame, limit: int) -> DataFrame:
     """Enough of the most popular articles to fill each buyer's list, whatever they own."""
-    places = F.explode(F.sequence(F.lit(1), F.col("nb_articles") + limit)).alias("place")
-    return join_lookup(owned.select("id_client", places), chart, "place").select(*PAIR, "place")
+    depth = f"nb_articles + {limit}"
+    places = (
+        owned.selectExpr("*", f"explode(sequence(1, {depth}, {STRAND_LENGTH})) AS first")
+        .repartition(shuffle_partitions(owned.sparkSession), "id_client", "first")
+        .withColumn("last", F.expr(f"least(first + {STRAND_LENGTH} - 1, {depth})"))
+        .selectExpr("id_client", "explode(sequence(first, last)) AS place")
+    )
+    return join_lookup(places, chart, "place").select(*PAIR, "place")
 
 
 def best_unbought(candidates: list[DataFrame], history: DataFrame, limit: int) -> DataFrame:

@@ -107,14 +107,22 @@ def revenue_anomalies(
     def mean_by(*parts: Column) -> Column:
         return F.avg("ordinary").over(Window.partitionBy(*series, *parts))
 
-    around = whole.orderBy("numero").rowsBetween(-LEVEL_DAYS, LEVEL_DAYS)
-    level = F.try_divide(F.sum("ordinary").over(around), F.sum("pattern").over(around))
+    in_time = whole.orderBy("numero")
+
+    def around(so_far: str) -> Column:
+        """The sum over the surrounding year, from running totals rather than a sliding frame."""
+        until = F.coalesce(F.lead(so_far, LEVEL_DAYS).over(in_time), F.max(so_far).over(whole))
+        return until - F.lag(so_far, LEVEL_DAYS + 1, 0).over(in_time)
+
+    running = {f"{name}_so_far": F.sum(name).over(in_time) for name in ("ordinary", "pattern")}
+    level = F.try_divide(*map(around, running))
     departure = F.signum(revenue) * F.sqrt(F.abs(revenue)) - F.sqrt("ca_attendu")
     # A series that rarely sells is at least as noisy as the chance arrival of its lines.
     line_noise = F.sqrt(F.sum("ordinary").over(whole) / F.sum("nb_ventes").over(whole))
     spread = F.greatest(F.percentile(F.abs(departure), 0.9).over(whole) / NORMAL_90, line_noise)
     return (
         days.withColumn("pattern", mean_by(F.dayofweek("jour")) * mean_by(F.month("jour")))
+        .withColumns(running)
         .withColumn("ca_attendu", F.zeroifnull(F.col("pattern") * level))
         .withColumn("score", F.zeroifnull(F.try_divide(departure, spread)))
         .select(*series, "jour", "ca_total", "ca_attendu", "score")

@@ -36,7 +36,7 @@ def value_fault(table: Table) -> Column:
     """'missing' or 'out_of_range' for a typed row that breaks such a constraint, else null."""
     missing = " OR ".join(f"{name} IS NULL" for name in table.required)
     in_range = " AND ".join(table.ranges.values()) or "true"
-    return F.expr(f"CASE WHEN {missing} THEN 'missing' WHEN NOT ({in_range}) THEN 'out_of_range' END")
+    return F.when(F.expr(missing), "missing").when(~F.expr(in_range), "out_of_range")
 
 
 def record_fault(table: Table) -> Column:

@@ -30,18 +30,18 @@ class Baskets:
         cls, rows: DataFrame, basket: Sequence[str], item: str, tile_size: int = TILE_SIZE
     ) -> "Baskets":
         """Gather the ``item`` column, repeats allowed, by the ``basket`` columns."""
-        keys, members = list(basket), rows.select(*basket, item)
-        crowded = stage(members.groupBy(*keys).count().where(F.col("count") > tile_size))
-        n_large, sized = 0, members.withColumn("n_tiles", F.lit(1).cast("bigint"))
+        keys = list(basket)
+        crowded = stage(rows.groupBy(*keys).count().where(F.col("count") > tile_size))
+        n_large, sized = 0, rows.withColumn("n_tiles", F.lit(1).cast("bigint"))
         if not crowded.isEmpty():
             large = stage(
-                join_lookup(members, crowded, keys, "left_semi")
+                join_lookup(rows, crowded, keys, "left_semi")
                 .groupBy(*keys)
                 .agg(F.ceil(F.count_distinct(item) / tile_size).alias("n_tiles"))
                 .where("n_tiles > 1")
             )
             n_large = large.count()
-            sized = join_lookup(members, large, keys, "left").fillna(1, ["n_tiles"])
+            sized = join_lookup(rows, large, keys, "left").fillna(1, ["n_tiles"])
         tiles = (
             sized.groupBy(*keys, "n_tiles", F.pmod(F.xxhash64(item), "n_tiles").alias("tile"))
             .agg(F.sort_array(F.collect_set(item)).alias("items"))
@@ -86,11 +86,12 @@ class Baskets:
             .groupBy("basket", "tile")
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
         )
-        found = stage(_count(ordinary_pairs.union(_pairs_within(tiles)).union(_pairs_across(tiles))))
+        large_pairs = _pairs_within(tiles).union(_pairs_across(tiles))
+        found = stage(_count(ordinary_pairs.union(large_pairs)))
 
         probes = join_lookup(found, held_back.toDF("a", "held_a"), "a")
         probes = join_lookup(probes, held_back.toDF("b", "held_b"), "b", keys_from=found)
-        probes = probes.select("a", "b", F.explode(F.array_union("held_a", "held_b")).alias("basket"))
+        probes = probes.selectExpr("a", "b", "explode(array_union(held_a, held_b)) AS basket")
         for side in ("a", "b"):
             holders = members.select("basket", F.col("item").alias(side))
             probes = join_lookup(probes, holders, ["basket", side], "left_semi")

@@ -1,6 +1,6 @@
 """Connected components and PageRank over undirected edges with columns ``a`` and ``b``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.operators.joins import broadcast_limit, commonest_keys, join_lookup, salted_join
@@ -14,6 +14,11 @@ def _both_ways(edges: DataFrame, *columns: str) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", *columns)
 
 
+def _shuffled(node: str, seed: int) -> Column:
+    """A node's ``id`` in a struct that sorts in an order decided by ``seed``."""
+    return F.struct(F.xxhash64(F.lit(seed), node), F.col(node).alias("id"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of ``edges`` with a ``component`` label that only its component has.
 
@@ -23,8 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
-        seed = F.lit(len(merges))
-        ends = [F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in ("node", "neighbour")]
+        ends = [_shuffled(end, seed=len(merges)) for end in ("node", "neighbour")]
         lowest = F.min(F.least(*ends))["id"].alias("component")
         merged = stage(_both_ways(edges).groupBy("node").agg(lowest))
         merges.append(merged)
@@ -44,7 +48,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     spark = edges.sparkSession
     directed = _both_ways(edges, "weight")
     nodes = stage(
-        directed.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+        directed.groupBy("node").agg(
+            F.count("*").alias("degree"), F.sum("weight").alias("strength")
+        )
     )
     # Stored in the order of the receiving node, what a task passes on sums to very few rows.
     links = stage(

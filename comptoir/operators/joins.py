@@ -10,6 +10,7 @@ from comptoir.sources.scratch import stage
 
 SPREAD_KEYS = 200
 KEY_SAMPLE_FRACTION = 0.01
+TINY_FILE = 16 * 2**10
 _SALT = "_salt"
 
 
@@ -20,8 +21,22 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size for ``rows`` is within the session's limit for a broadcast."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= broadcast_limit(rows.sparkSession)
+    return _size(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def _size(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _measured(lookup: DataFrame) -> DataFrame:
+    """Stage a lookup that looks too large, since Spark overestimates every derived table."""
+    if broadcast_limit(lookup.sparkSession) < 0 or fits_broadcast(lookup):
+        return lookup
+    staged = stage(lookup)
+    # A sparse result of a wide scan is mostly file footers, which say nothing about its size.
+    if not fits_broadcast(staged) and _size(staged) < TINY_FILE * len(staged._jdf.inputFiles()):
+        return stage(staged.hint("rebalance"))
+    return staged
 
 
 def join_lookup(
@@ -33,18 +48,16 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key.
 
-    A lookup of checked size is broadcast, so that ``rows`` are not shuffled at all. Spark
-    overestimates derived tables, so one that looks too large is staged and measured. If it
-    really is too large the join is salted. ``how`` is inner, left, left_semi or left_anti.
-    ``keys_from`` names a table with the same keys as ``rows`` that is cheaper to sample.
+    A lookup of checked size is broadcast, so that ``rows`` are not shuffled at all; a larger
+    one takes a salted join. ``how`` is inner, left, left_semi or left_anti. ``keys_from``
+    names a table with the same keys as ``rows`` that is cheaper to sample.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(lookup):
-        lookup = stage(lookup)
-        if not fits_broadcast(lookup):
-            common = commonest_keys(rows if keys_from is None else keys_from, keys)
-            return salted_join(rows, lookup, keys, common, how)
-    return rows.join(F.broadcast(lookup), keys, how)
+    lookup = _measured(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    common = commonest_keys(rows if keys_from is None else keys_from, keys)
+    return salted_join(rows, lookup, keys, common, how)
 
 
 def salted_join(

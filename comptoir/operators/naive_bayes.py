@@ -12,6 +12,8 @@ from comptoir.operators.joins import join_lookup
 from comptoir.sources.scratch import stage
 
 FOLDS = 5
+# The weight with which every feature is assumed to have been seen under every label.
+SMOOTHING = 0.3
 # Two features that every item has. They carry a label's prior and its cost per unit of weight,
 # so an item meets every label, yet features unseen with a label need no row.
 _PRIOR, _LENGTH = "#prior", "#length"
@@ -21,7 +23,8 @@ def cross_fitted_labels(items: DataFrame) -> DataFrame:
     """The most likely ``label`` for each ``id``; none if no other fold has a labelled item.
 
     ``items`` has ``id``, ``labels`` (an array, empty if unknown) and ``features`` (an array of
-    ``feature`` and ``weight``). It is read several times.
+    ``feature`` and ``weight``). An item with several labels is shared evenly among them.
+    The table is read several times.
     """
     rows = items.selectExpr(
         "id",
@@ -33,7 +36,7 @@ def cross_fitted_labels(items: DataFrame) -> DataFrame:
         "  aggregate(features.weight, 0D, (sum, weight) -> sum + weight)))))",
     )
     vocabulary = rows.agg(F.approx_count_distinct("feature")).scalar()
-    count = F.sum("count")
+    count = F.sum("count") / SMOOTHING
     gain = (
         F.when(F.col("feature") == _PRIOR, F.ln(count))
         .when(F.col("feature") == _LENGTH, -F.ln(count + vocabulary))
@@ -42,7 +45,7 @@ def cross_fitted_labels(items: DataFrame) -> DataFrame:
     model = stage(
         rows.withColumn("label", F.explode("labels"))
         .groupBy("feature", "label", "fold")
-        .agg(F.sum("weight").alias("count"))
+        .agg(F.sum(F.col("weight") / F.size("labels")).alias("count"))
         .withColumn("fold", F.explode(F.expr(f"array_remove(sequence(0, {FOLDS}), fold)")))
         .groupBy("feature", "fold", "label")
         .agg(gain.alias("gain"))

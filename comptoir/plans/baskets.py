@@ -14,13 +14,18 @@ from comptoir.session import shuffle_partitions
 from comptoir.sources.scratch import stage
 from comptoir.sources.tables import Tables, open_tables
 
+BASKET = ("id_client", "date_achat")
 # Baskets that two articles must share to count as connected at all.
 CONNECTING_BASKETS = 2
 DAMPING = 0.85
 
 
+def _lines(purchases: DataFrame) -> DataFrame:
+    return purchases.select("id_transaction", *BASKET, "id_article")
+
+
 def article_baskets(purchases: DataFrame) -> Baskets:
-    return Baskets.of(purchases, basket=["id_client", "date_achat"], item="id_article")
+    return Baskets.of(_lines(purchases), BASKET, "id_article")
 
 
 def _with_own_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -56,7 +61,9 @@ def article_families(purchases: DataFrame, min_percent: int = 5) -> DataFrame:
     ties = stage(pairs.where(100 * F.col("together") >= min_percent * either).select("a", "b"))
 
     members = stage(connected_components(ties))
-    families = members.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("n"))
+    families = members.groupBy("component").agg(
+        F.min("node").alias("lowest"), F.count("*").alias("n")
+    )
     tied = join_lookup(members, families, "component").withColumnRenamed("node", "item")
     return counts.join(tied, "item", "left").selectExpr(
         "item AS id_article", "coalesce(lowest, item) AS id_famille", "coalesce(n, 1) AS taille"
@@ -72,11 +79,10 @@ def article_centrality(purchases: DataFrame, iterations: int = 20) -> DataFrame:
 
 def frequent_category_sets(tables: Tables, one_in: int = 200) -> DataFrame:
     """All sets of categories that at least one basket in ``one_in`` contains."""
-    lines = tables["purchases"].select("id_client", "date_achat", "id_article")
     # A basket's set cannot outgrow the list of categories, however many lines it has.
     baskets = stage(
-        with_categories(lines, tables)
-        .groupBy("id_client", "date_achat")
+        with_categories(_lines(tables["purchases"]), tables)
+        .groupBy(*BASKET)
         .agg(F.collect_set("id_group").alias("items"))
         .select("items")
     )
@@ -90,7 +96,10 @@ def frequent_category_sets(tables: Tables, one_in: int = 200) -> DataFrame:
         .groupBy("items", "freq")
         .agg(F.sort_array(F.collect_list("nom_group")).alias("categories"))
         .selectExpr(
-            "categories", "size(items) AS taille", "freq AS nb_paniers", f"freq / {count} AS support"
+            "categories",
+            "size(items) AS taille",
+            "freq AS nb_paniers",
+            f"freq / {count} AS support",
         )
     )
 

@@ -25,7 +25,8 @@ CENTILES = (25, 50, 75, 90, 99)
 
 def monthly_buyer_sketches(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Per country and month, the number of purchases and a sketch of the buyers."""
-    sales = purchases.select("id_transaction", "id_client", month_number("date_achat").alias("mois"))
+    month = month_number("date_achat").alias("mois")
+    sales = purchases.select("id_transaction", "id_client", month)
     return (
         join_lookup(sales, customers.select("id_client", "pays"), "id_client")
         .groupBy("pays", "mois")

@@ -1,8 +1,9 @@
-"""Analyses that keep one row per purchase."""
+"""Analyses of single purchase lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comptoir.functions.money import AMOUNT
 from comptoir.operators.ranking import quantile_bin, with_position
 from comptoir.plans.rfm import QUINTILES
 from comptoir.sources.tables import open_tables
@@ -16,6 +17,25 @@ def purchase_amount_rank(purchases: DataFrame) -> DataFrame:
     return ranked.withColumn("quintile", quantile_bin(F.col("rang"), count, QUINTILES))
 
 
+def double_scans(purchases: DataFrame) -> DataFrame:
+    """Lines that are equal but for their id, as when a till scans an article twice.
+
+    Every report counts them all. ``ca_en_trop`` is the revenue beyond that of the first line.
+    """
+    line = [name for name in purchases.columns if name != "id_transaction"]
+    return (
+        purchases.groupBy(*line)
+        .agg(F.min("id_transaction").alias("premiere_transaction"), F.count("*").alias("nb_lignes"))
+        .where("nb_lignes > 1")
+        .withColumn("ca_en_trop", F.expr("(nb_lignes - 1) * prix_total").cast(AMOUNT))
+    )
+
+
+def run_double_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List purchase lines that look scanned twice, and the revenue that they add."""
+    return double_scans(open_tables(spark, data_dir)["purchases"])
+
+
 def run_purchase_amount_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every purchase its exact position and quintile by amount."""
     return purchase_amount_rank(open_tables(spark, data_dir)["purchases"])

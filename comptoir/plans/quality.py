@@ -4,7 +4,7 @@ Each check looks at every record, whatever its other faults, so that the sender
 everything in one go. Nothing is loaded here.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.money import AMOUNT
@@ -13,6 +13,7 @@ from comptoir.operators.constraints import is_ill_typed, missing_parents, repeat
 from comptoir.operators.joins import join_lookup
 from comptoir.operators.tables import union_all
 from comptoir.sources.csv_lines import read_records
+from comptoir.sources.scratch import stage
 from comptoir.sources.tables import open_tables
 
 
@@ -56,18 +57,23 @@ def check_range(lines: DataFrame) -> DataFrame:
 def check_unique(lines: DataFrame) -> DataFrame:
     """Keys that several records carry. One version means copies; more mean a conflict."""
 
-    def repeats(table: Table, key: tuple[str, ...]) -> DataFrame:
-        records = read_records(lines, table).select("id_file", "line_no", *table.columns)
-        return join_lookup(records, repeated_keys(records, key), key, "left_semi").select(
-            F.lit(table.name).alias("entity"),
-            F.lit(",".join(key)).alias("key_name"),
-            F.concat_ws(",", *key).alias("key_value"),
+    def spelled(key: tuple[str, ...]) -> Column:
+        value = " || ',' || ".join(f"string({part})" for part in key)
+        return F.expr(f"struct('{','.join(key)}' AS key_name, {value} AS key_value)")
+
+    def keyed(table: Table) -> DataFrame:
+        return read_records(lines, table).select(
+            "entity",
+            F.inline(F.array(*map(spelled, table.keys))),
             F.to_json(F.struct(*table.columns)).alias("version"),
+            "line_no",
         )
 
+    key = ["entity", "key_name", "key_value"]
+    records = stage(union_all(map(keyed, DELIVERED_TABLES)))
     return (
-        union_all(repeats(table, key) for table in DELIVERED_TABLES for key in table.keys)
-        .groupBy("entity", "key_name", "key_value")
+        join_lookup(records, repeated_keys(records, key), key, "left_semi")
+        .groupBy(*key)
         .agg(F.count("*").alias("n_records"), F.count_distinct("version").alias("n_versions"))
     )
 

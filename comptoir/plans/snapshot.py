@@ -50,7 +50,8 @@ def _choices(selections: DataFrame, has_scores: bool) -> DataFrame:
     anything = F.array(F.lit(None).cast("string"))
 
     def listed(values: Column) -> Column:
-        return F.when(F.size(values) > 0, F.array_distinct(F.array_compact(values))).otherwise(anything)
+        accepted = F.array_distinct(F.array_compact(values))
+        return F.when(F.size(values) > 0, accepted).otherwise(anything)
 
     return selections.select(
         "id_filter",

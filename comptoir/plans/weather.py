@@ -98,8 +98,8 @@ def with_month_temperature(purchases: DataFrame, series: DataFrame) -> DataFrame
 def report_preview(purchases: DataFrame, series: DataFrame) -> list[Row]:
     """Log and return the purchases with the lowest ids, with their temperature."""
     first = purchases.orderBy("id_transaction").limit(PREVIEW_ROWS)
-    shown = with_month_temperature(first, series).select("id_transaction", "date_achat", "temp_mois")
-    rows = sorted(shown.collect())
+    enriched = with_month_temperature(first, series)
+    rows = sorted(enriched.select("id_transaction", "date_achat", "temp_mois").collect())
     for row in rows:
         log.info("Purchase %s on %s: %s °C", *row)
     return rows

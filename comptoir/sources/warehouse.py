@@ -112,7 +112,7 @@ class Warehouse(Mapping[str, DataFrame]):
     def publish(
         self,
         replace: Mapping[str, DataFrame | Draft] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame | Draft] | None = None,
         reset: Mapping[str, StructType] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
@@ -124,7 +124,7 @@ class Warehouse(Mapping[str, DataFrame]):
         """
         replace, append, reset = replace or {}, append or {}, reset or {}
         unpublished = [name for name in append if name not in {**self._tables, **reset, **replace}]
-        schemas = {name: append[name].schema for name in unpublished}
+        schemas = {name: _schema_of(append[name]) for name in unpublished}
         schemas |= {name: _schema_of(part) for name, part in replace.items()} | dict(reset)
         tables = copy.deepcopy(self._tables)
         tables |= {name: {"schema": s.jsonValue(), "folders": []} for name, s in schemas.items()}

@@ -70,7 +70,7 @@ def daily_temperatures(parsed: DataFrame) -> DataFrame:
     """One row per array position of every good response, in whole ``tenths`` of a degree."""
     return (
         parsed.where("reason IS NULL")
-        .select("id_response", "station", "pays", F.posexplode(F.arrays_zip("days", "temperatures")))
+        .select("*", F.posexplode(F.arrays_zip("days", "temperatures")))
         .select(
             "id_response",
             (F.col("pos") + 1).alias("rang"),

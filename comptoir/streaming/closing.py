@@ -66,10 +66,10 @@ class DailyClose(FeedJob):
     def result(self) -> DataFrame:
         """Per day: whether it is closed, what was booked in time, and the adjustments since."""
         warehouse = self.warehouse
-        adjustments = _daily(warehouse[ADJUSTMENTS]).toDF("jour", "nb_ajustements", "ca_ajustements")
+        late = _daily(warehouse[ADJUSTMENTS]).toDF("jour", "nb_ajustements", "ca_ajustements")
         first_open = F.lit(warehouse.notes[FIRST_OPEN_DAY]).cast("date")
         return (
-            union_all([warehouse[CLOSED_DAYS], warehouse[OPEN_DAYS], adjustments])
+            union_all([warehouse[CLOSED_DAYS], warehouse[OPEN_DAYS], late])
             .groupBy("jour", (F.col("jour") < first_open).alias("cloture"))
             .agg(
                 F.zeroifnull(F.sum("nb_ventes")).alias("nb_ventes"),

@@ -13,6 +13,7 @@ class PurchaseIngest(FeedJob):
     """Appends sales to ``accepted_sales``, or with a reason to ``rejected_sales``."""
 
     name = "accepted_sales"
+    rejects = "rejected_sales"
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return till.sales(feed).dropDuplicates(["id_message"])
@@ -21,7 +22,7 @@ class PurchaseIngest(FeedJob):
         checked = till.with_reason(batch, known=self.warehouse)
         accepted = checked.where("reason IS NULL").select("id_message", *PURCHASES.columns)
         rejected = checked.where("reason IS NOT NULL")
-        self.warehouse.publish(append={self.name: accepted, "rejected_sales": rejected}, notes=notes)
+        self.warehouse.publish(append={self.name: accepted, self.rejects: rejected}, notes=notes)
 
     def result(self) -> DataFrame:
         return self.warehouse[self.name]

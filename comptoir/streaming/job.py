@@ -110,7 +110,8 @@ class FeedJob(ABC):
         spark, inbox = self.warehouse.spark, f"{self.folder}/inbox"
         landing = storage.unused_path(self.folder, "landing")
         numbered = archive.withColumn("position", F.monotonically_increasing_id())
-        ends = numbered.approxQuantile("position", [k / deliveries for k in range(1, deliveries)], 0.01)
+        shares = [k / deliveries for k in range(1, deliveries)]
+        ends = numbered.approxQuantile("position", shares, relativeError=0.01)
         delivery = sum(((F.col("position") > end).cast("int") for end in ends), F.lit(0))
         split = numbered.withColumn("delivery", delivery).drop("position")
         split.write.partitionBy("delivery").parquet(landing)

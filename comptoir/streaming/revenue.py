@@ -82,10 +82,11 @@ class SlidingKpis(FeedJob):
             earliest = sales.agg(F.min("debut")).collect()[0][0]
             seen = self.warehouse[self.buyers].where(F.col("debut") >= F.lit(earliest))
             visits = visits.join(seen, ["debut", "id_client"], "left_anti")
+        fresh = self.warehouse.draft(self.buyers, visits)
         added = union_all(
             [
                 sales.selectExpr("debut", "1L AS nb_ventes", "prix_total AS ca_total"),
-                visits.selectExpr("debut", "1L AS nb_clients"),
+                fresh.rows.selectExpr("debut", "1L AS nb_clients"),
             ]
         )
         totals = (
@@ -98,7 +99,9 @@ class SlidingKpis(FeedJob):
                 F.sum("nb_clients").alias("nb_clients"),
             )
         )
-        self.warehouse.publish(replace={self.name: totals}, append={self.buyers: visits}, notes=notes)
+        self.warehouse.publish(
+            replace={self.name: totals}, append={self.buyers: fresh}, notes=notes
+        )
 
     def result(self) -> DataFrame:
         return self.warehouse[self.name].withColumns(

@@ -111,8 +111,8 @@ COUNTRIES = ["France", "France", "france", "Côte d'Orlune", 'Le "Cap"', ""]
 def odd_shop() -> dict[str, list[tuple]]:
     """Everything that the tables allow but tidy data lacks.
 
-    There are unknown customers, articles and groups, ties, refunds and negative ids. Customer 1
-    has a third of the purchases, mostly in a few huge baskets, and so has article 1.
+    There are unknown customers, articles and groups, a repeated link, ties, refunds and negative
+    ids. Article 1 has a third of the purchases, and so has customer 1, in a few huge baskets.
     """
     chance = random.Random(7)
     pick = chance.choice
@@ -150,6 +150,8 @@ def odd_shop() -> dict[str, list[tuple]]:
             pick([None, [], [None], [1, 1, 2], [3, None, 99]]),
         )
 
+    ages = [-1, 0, 19, 20, 120]
+    groups = ["Tops", "tops", "Été", 'A, "b"', "😀", "\uff21", "Vide"]
     prices = [Decimal(price) for price in ("9.99", "19.99", "19.99", "19.99", "45.01", "999999.99")]
     names = ["Pull", 'Robe "été"', "Sac, grand", "C:\\jupe\\", "Deux\nlignes", " ", "😀" * 900]
     messages = [some_message(number) for number in range(500)]
@@ -159,12 +161,12 @@ def odd_shop() -> dict[str, list[tuple]]:
     chance.shuffle(messages)
     return {
         "customers": [
-            (number, pick([-1, 0, 19, 20, 120]), pick(["Active", "active"]), pick(COUNTRIES), some_day())
+            (number, pick(ages), pick(["Active", "active"]), pick(COUNTRIES), some_day())
             for number in (*range(-2, 60), 2**40)
         ],
         "product_groups": [
             (number, name, pick([None, "", "Un\r\ndeux"]))
-            for number, name in enumerate(["Tops", "tops", "Été", 'A, "b"', "😀", "\uff21", "Vide"], 1)
+            for number, name in enumerate(groups, start=1)
         ],
         "articles": [
             (number, pick(names), pick(["Bleu", "", None]), pick(prices), pick(SEASONS), None)
@@ -174,7 +176,8 @@ def odd_shop() -> dict[str, list[tuple]]:
             (article, group)
             for article in (*range(1, 163), 900)
             for group in chance.sample([1, 2, 3, 4, 5, 6, 98, 99], pick([0, 1, 1, 2, 4]))
-        ],
+        ]
+        + [(2, 5), (2, 5)],
         "purchases": [some_purchase(number) for number in range(-3, 2000)],
         "purchase_feed": messages,
         "catalog_feed": changes,
@@ -203,7 +206,8 @@ def odd_shop() -> dict[str, list[tuple]]:
 def _odd_weather(chance: random.Random) -> list[tuple]:
     def series() -> str:
         days = [day("2020-03-01") + timedelta(days=chance.randrange(900)) for _ in range(700)]
-        readings = [(str(when), chance.choice([None, -0.1, 0, 4.9, 5, 25.5, -7.4])) for when in days]
+        degrees = [None, -0.1, 0, 4.9, 5, 25.5, -7.4]
+        readings = [(str(when), chance.choice(degrees)) for when in days]
         return weather_body([*readings, ("2023-07-01", None)])
 
     good = weather_body([("2022-05-01", 1.5)])
@@ -263,11 +267,17 @@ ODD_DELIVERY = (
         "9223372036854775808,+3,Active,France,2020-01-01 \n"
         "٣,30",
     ),
-    ("customers", '"pays",note,"id_client",age,date_inscription,Statut_Membre\n"A, ""b""",x,9,44,2021-01-01,y'),
+    (
+        "customers",
+        '"pays",note,"id_client",age,date_inscription,Statut_Membre\n'
+        '"A, ""b""",x,9,44,2021-01-01,y',
+    ),
     (
         "product_groups",
-        "id_group,nom_group,description\n1,Tops,\n1,Tops,\"\"\n2,tops,a\\\n3,Sacs,a\n4,Sacs,a\n5,Pulls,a\n"
-        "5,Gilets,a\n6,,a\n,Tops,a",
+        "id_group,nom_group,description\n"
+        '1,Tops,\n1,Tops,""\n2,tops,a\\\n'
+        "3,Sacs,a\n4,Sacs,a\n5,Pulls,a\n5,Gilets,a\n"
+        "6,,a\n,Tops,a",
     ),
     (
         "articles",
@@ -299,7 +309,10 @@ ODD_DELIVERY = (
         "5,99,98,2023-01-05,1.5,8.90 €,appli\n"
         "6,3,4,2023-01-06,1,1,appli\n" + "-7,9,1,2024-01-05,2,0,online \n" * 40,
     ),
-    ("purchases", "prix_total,quantite,date_achat,id_article,id_client,id_transaction\n3,1,2022-01-01,2,3,8"),
+    (
+        "purchases",
+        "prix_total,quantite,date_achat,id_article,id_client,id_transaction\n3,1,2022-01-01,2,3,8",
+    ),
     ("purchases", "canal"),
     ("purchases", "\n1,2,3"),
     ("suppliers", "id_client\n99"),

@@ -18,10 +18,11 @@ from tests.compare import tuples
 from tests.shops import day
 
 FIELDS = st.lists(st.text('a ,"\\é😀\t#', max_size=6), min_size=1, max_size=5)
+QUOTING = st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(st.lists(FIELDS, min_size=1, max_size=20), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(st.lists(FIELDS, min_size=1, max_size=20), QUOTING)
 def test_splitting_undoes_the_standard_csv_writer(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)
@@ -61,7 +62,8 @@ def test_fields_must_be_spelled_exactly_as_their_type(spark, data_type, accepted
     assert typed == accepted | dict.fromkeys(refused)
 
 
-ONE_LINE = [" a ", '"', '""', "\\", 'a\\"', "#x", ",", "NULL", "\x00", "\ufeffa", "\u2028", "😀", " "]
+UNUSUAL_CHARACTERS = ["\x00", "\ufeffa", "\u2028", "😀", " "]
+ONE_LINE = [" a ", '"', '""', "\\", 'a\\"', "#x", ",", "NULL", *UNUSUAL_CHARACTERS]
 BROKEN_LINES = ["a\nb", "a\r\nb", "\r", '"\n"', "\n\n"]
 
 

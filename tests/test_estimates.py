@@ -53,7 +53,8 @@ def test_category_overlap_is_within_five_percent_of_the_union(spark, data_dir):
 
 
 def test_percentiles_are_real_amounts_near_the_right_position(spark, data_dir):
-    amounts = grouped(sql_rows(data_dir, "SELECT canal, year(date_achat), prix_total FROM purchases"))
+    lines = "SELECT canal, year(date_achat), prix_total FROM purchases"
+    amounts = grouped(sql_rows(data_dir, lines))
     rows = tuples(estimates.run_approx_amount_percentiles(spark, data_dir))
     assert grouped(row[:3] for row in rows) == dict.fromkeys(amounts, [25, 50, 75, 90, 99])
     for channel, year, centile, count, value in rows:
@@ -66,7 +67,7 @@ def test_percentiles_are_real_amounts_near_the_right_position(spark, data_dir):
 def test_best_sellers_are_found_in_a_catalogue_larger_than_the_sketch(spark):
     article = """CASE WHEN id % 3 = 0 THEN -1 WHEN id % 498 = 1 THEN -2
                       WHEN id % 1002 = 2 THEN -3 ELSE id END AS id_article"""
-    purchases = spark.range(600_000, numPartitions=8).selectExpr(article, "date'2023' AS date_achat")
+    purchases = spark.range(600_000).selectExpr(article, "date'2023' AS date_achat")
     found = dict(estimates.best_sellers(purchases).select("id_article", "nb_ventes").collect())
     assert found == pytest.approx({-1: 200_000, -2: 1_205}, abs=600)
 

@@ -50,6 +50,7 @@ ANSWERS = {
     load.run_csv_load_all_or_nothing: load_sql.ALL_OR_NOTHING_AUDIT,
     load.run_csv_load_quarantine: load_sql.RECORD_OUTCOMES,
     database.run_load_counts: database_sql.LOAD_COUNTS,
+    database.run_audit_tables: database_sql.TABLE_AUDIT,
     export.run_csv_export: export_sql.EXPORT_MEASURES,
     export.run_report_pack: export_sql.REPORT_SIZES,
     quality.run_csv_purchases_ingest: quality_sql.TYPED_PURCHASES,
@@ -103,6 +104,7 @@ ANSWERS = {
     catalog.run_article_abc: catalog_sql.ARTICLE_ABC,
     catalog.run_price_lines: catalog_sql.PRICE_LINES,
     purchases.run_purchase_amount_rank: purchases_sql.PURCHASE_AMOUNT_RANK,
+    purchases.run_double_scans: purchases_sql.DOUBLE_SCANS,
     trends.run_monthly_growth: trends_sql.MONTHLY_GROWTH,
     trends.run_rolling_active_buyers: trends_sql.ROLLING_ACTIVE_BUYERS,
     baskets.run_basket_pairs: baskets_sql.BASKET_PAIRS,

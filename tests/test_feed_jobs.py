@@ -13,7 +13,8 @@ from tests.shops import NOON, cancellation, message, purchase, small_shop
 
 
 def sale(number, id_transaction, amount=10, client=1, quantity=1, kind="sale"):
-    return message(number, kind, purchase(id_transaction, client, 1, "2024-01-10", amount, quantity))
+    row = purchase(id_transaction, client, 1, "2024-01-10", amount, quantity)
+    return message(number, kind, row)
 
 
 def test_appending_keeps_stored_rows_and_a_replay_adds_nothing(shop_with):

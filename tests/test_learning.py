@@ -99,7 +99,9 @@ def test_anomalies_are_the_planted_days_and_not_the_usual_peaks(shop_with):
     shop = shop_with(purchases=rows)
     flagged = seasonality.revenue_anomalies(shop["purchases"], shop["customers"]).where("anomalie")
     assert sorted(tuples(flagged.select("valeur", "jour", F.col("score") > 0))) == [
-        (series, when, factor > 1) for series in ("France", "online") for when, factor in planted.items()
+        (series, when, factor > 1)
+        for series in ("France", "online")
+        for when, factor in planted.items()
     ]
 
 
@@ -138,7 +140,8 @@ def test_lookalikes_are_nearly_the_most_similar_champions(spark, request, shop):
     assert sorted(row[0] for row in rows) == sorted(mixes.keys() - champions)
     shortfalls = []
     for client, champion, similarity in rows:
-        assert champion in champions and similarity == pytest.approx(mixes[client] @ mixes[champion])
+        assert champion in champions
+        assert similarity == pytest.approx(mixes[client] @ mixes[champion])
         shortfalls.append((all_champions @ mixes[client]).max() - similarity)
     assert np.quantile(shortfalls, 0.98) < 0.1
 
@@ -184,7 +187,7 @@ def test_seasons_are_predicted_from_when_articles_sell(spark, sample_dir):
     rows = articles.run_article_season_prediction(spark, sample_dir).collect()
     labelled = [row for row in rows if row.saison in articles.SEASONS]
     assert {row.saison_prevue for row in rows} == set(articles.SEASONS)
-    assert [(len(rows),)] == sql_rows(sample_dir, "SELECT count(DISTINCT id_article) FROM purchases")
+    assert len(rows) == len(sql_rows(sample_dir, "SELECT DISTINCT id_article FROM purchases"))
     assert np.mean([row.saison == row.saison_prevue for row in labelled]) > 0.8
 
 

@@ -40,6 +40,13 @@ def test_a_small_lookup_is_broadcast_and_nothing_is_shuffled(spark):
     assert "BroadcastHashJoin" in plan_of(joined) and "hashpartitioning" not in plan_of(joined)
 
 
+def test_a_lookup_that_only_looks_large_is_measured_and_broadcast(without_broadcast):
+    without_broadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "5k")
+    rows = without_broadcast.range(40_000, numPartitions=40)
+    assert "BroadcastHashJoin" in plan_of(join_lookup(rows, rows.where("id % 1000 = 0"), "id"))
+    assert "Broadcast" not in plan_of(join_lookup(rows, rows.where("id % 2 = 0"), "id"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(without_broadcast, how):
     rows = without_broadcast.range(5_000).selectExpr(
@@ -81,7 +88,8 @@ def test_ranking_splits_a_value_that_nearly_all_rows_share(unmerged):
 
 def test_keys_at_positions_in_one_huge_and_many_tiny_groups(spark):
     chance = random.Random(2)
-    rows = [(f"g{max(0, chance.randint(-900, 300))}", chance.randint(0, 5), n) for n in range(2_000)]
+    names = [f"g{max(0, chance.randint(-900, 300))}" for _ in range(2_000)]
+    rows = [(name, chance.randint(0, 5), number) for number, name in enumerate(names)]
     found = keys_at_positions(
         frame(spark, rows, "name", "value", "id"),
         ["value", "id"],
@@ -89,7 +97,7 @@ def test_keys_at_positions_in_one_huge_and_many_tiny_groups(spark):
         by=["name"],
     )
     expected = []
-    for name in {row[0] for row in rows}:
+    for name in set(names):
         keys = sorted(row[1:] for row in rows if row[0] == name)
         picked = (keys[0], keys[(len(keys) - 1) // 2], keys[-1])
         expected += [(name, slot, len(keys), *key) for slot, key in enumerate(picked)]
@@ -99,7 +107,7 @@ def test_keys_at_positions_in_one_huge_and_many_tiny_groups(spark):
 @pytest.mark.parametrize("values", [[4], [1, 8], [3, 3, 3, 1, 20, 7, 7]])
 def test_quantile_edges_are_interpolated(spark, values):
     edges = quantile_edges(frame(spark, list(enumerate(values)), "id", "value"), "value", "id", 5)
-    assert [float(edge) for edge in edges] == pytest.approx(np.quantile(values, np.linspace(0, 1, 6)))
+    assert list(map(float, edges)) == pytest.approx(np.quantile(values, np.linspace(0, 1, 6)))
 
 
 @pytest.mark.parametrize("minimum", [1, 2, 3])
@@ -126,8 +134,8 @@ def test_two_giant_baskets_are_not_paired_out(spark):
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(n, n + 1) for n in range(150)]
     star = [(500, n) for n in range(200, 400)]
-    components = {}
-    for node, label in connected_components(frame(spark, [*chain, *star, (-1, -2)], "a", "b")).collect():
+    edges, components = frame(spark, [*chain, *star, (-1, -2)], "a", "b"), {}
+    for node, label in connected_components(edges).collect():
         components.setdefault(label, []).append(node)
     expected = [[-2, -1], list(range(151)), [*range(200, 400), 500]]
     assert sorted(map(sorted, components.values())) == expected

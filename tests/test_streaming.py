@@ -32,7 +32,8 @@ def deliver(spark, small_dir, tmp_path):
 
     def run(job_type, *messages):
         if messages:
-            pq.write_table(arrow_table("purchase_feed", messages), inbox / f"{next(numbers)}.parquet")
+            path = inbox / f"{next(numbers)}.parquet"
+            pq.write_table(arrow_table("purchase_feed", messages), path)
         job = job_type(open_warehouse(spark, small_dir, str(tmp_path / "warehouse")))
         job.start(read_feed(spark, str(inbox))).awaitTermination()
         return job
@@ -66,7 +67,8 @@ def test_a_cancellation_that_overtakes_its_sale_still_removes_it(deliver):
     moved = message(9, "correction", purchase(8, 5, 2, "2024-03-01", 45, 1, "appli"))
     deliver(MonthlyRevenue, cancellation(5, 101), moved)
     months = deliver(MonthlyRevenue, sale(1), moved).result()
-    assert tuples(months.where("mois >= '2024' OR mois = '2020-02'")) == [("2024-03", "appli", 1, 45)]
+    touched = months.where("mois >= '2024' OR mois = '2020-02'")
+    assert tuples(touched) == [("2024-03", "appli", 1, 45)]
 
 
 def test_a_window_excludes_its_end_and_counts_a_buyer_once_across_batches(deliver):
