@@ -9,6 +9,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", help="Follow till messages as they land in a folder.")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--data", required=True, help="warehouse or folder of Parquet tables")
+    _add_result_options(stream)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet messages land")
     stream.add_argument("--output", required=True, help="warehouse folder of this stream")
     stream.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
@@ -94,6 +95,13 @@ def _add_result_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print if not saving")
 
 
+def amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation as error:
+        raise ValueError(text) from error
+
+
 def _own_parameters(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return list(inspect.signature(query).parameters.values())[2:]
 
@@ -112,7 +120,7 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., Dat
         elif default is None:
             parser.add_argument(option, help="default: a new folder under spark.checkpoint.dir")
         else:
-            convert = date.fromisoformat if isinstance(default, date) else type(default)
+            convert = {date: date.fromisoformat, Decimal: amount}.get(type(default), type(default))
             parser.add_argument(option, type=convert, default=default, help="default: %(default)s")
 
 
@@ -149,7 +157,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     job = STREAMS[args.job](open_warehouse(spark, args.data, args.output))
     job.start(read_feed(spark, args.inbox), args.every).awaitTermination()
-    return 0
+    return _deliver(job.result(), args) if job.last_batch >= 0 else 0
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> int:

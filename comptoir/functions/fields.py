@@ -4,14 +4,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
 
-# A comma and the field after it. Possessive quantifiers keep long fields off the regex stack.
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# A quoted or a plain field. Possessive quantifiers keep long fields off the regex stack.
+_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
+
+
+def is_badly_quoted(line: Column) -> Column:
+    """Whether a field opens a quote that does not close at its end, as when a line was cut."""
+    return line.contains('"') & ~line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of one CSV line. Inner quotes are doubled; a backslash is plain text."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+    """The fields of one CSV line, or null if its quoting leaves them in doubt.
+
+    Inner quotes are doubled; a backslash is plain text.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        ~is_badly_quoted(line), F.transform(quoted, _unquote)
+    )
 
 
 def _unquote(field: Column) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comptoir.functions.fields import is_badly_quoted
 from comptoir.jobs.database import load_counts, reset_database
 from comptoir.model import DELIVERED_TABLES, Table
 from comptoir.operators.constraints import (
@@ -65,10 +66,10 @@ def load_all_or_nothing(
 def load_with_quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Load the records that keep every constraint and put all others in ``quarantine``.
 
-    A record gets the first outcome that applies: bad_type, missing, out_of_range, conflict
-    (it shares a key with a different record), repeat (of an earlier equal record), orphan
-    (its parent was not loaded) or loaded. Returns the number of records per table and outcome,
-    counted on what was written.
+    A record is one line, and gets the first outcome that applies: bad_quoting, bad_type,
+    missing, out_of_range, conflict (it shares a key with a different record), repeat (of an
+    earlier equal record), orphan (its parent was not loaded) or loaded. Returns the number of
+    records per table and outcome, counted on what was written.
     """
     spark = warehouse.spark
     screened = dict(
@@ -92,7 +93,8 @@ def load_with_quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def _screen(lines: DataFrame, table: Table) -> DataFrame:
     """Records with the ``outcome`` that their own table decides, null if they pass so far."""
-    parsed = read_records(lines, table).withColumn("outcome", record_fault(table))
+    fault = F.when(is_badly_quoted(F.col("raw_line")), "bad_quoting").otherwise(record_fault(table))
+    parsed = read_records(lines, table).withColumn("outcome", fault)
     records = stage(parsed.select(*lines.columns, *table.columns, "outcome"))
     sound = records.where("outcome IS NULL").select("id_file", "line_no", *table.columns)
     content, place = F.struct(*table.columns), F.struct("id_file", "line_no")

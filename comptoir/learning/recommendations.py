@@ -10,7 +10,6 @@ from comptoir.learning.models import FORECAST_START
 from comptoir.operators.joins import join_lookup
 from comptoir.operators.ranking import with_position
 from comptoir.operators.tables import union_all
-from comptoir.session import shuffle_partitions
 from comptoir.sources.scratch import stage
 from comptoir.sources.tables import open_warehouse
 from comptoir.sources.warehouse import Warehouse
@@ -76,7 +75,7 @@ def popular_candidates(owned: DataFrame, chart: DataFrame, limit: int) -> DataFr
     depth = f"nb_articles + {limit}"
     places = (
         owned.selectExpr("*", f"explode(sequence(1, {depth}, {STRAND_LENGTH})) AS first")
-        .repartition(shuffle_partitions(owned.sparkSession), "id_client", "first")
+        .repartition("id_client", "first")
         .withColumn("last", F.expr(f"least(first + {STRAND_LENGTH} - 1, {depth})"))
         .selectExpr("id_client", "explode(sequence(first, last)) AS place")
     )

@@ -60,6 +60,12 @@ class FeedJob(ABC):
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.folder = f"{warehouse.root}/_streams/{self.name}"
+        self._progress = f"{self.name}_batch"
+
+    @property
+    def last_batch(self) -> int:
+        """The id of the last published batch, or -1 before the first."""
+        return self.warehouse.notes.get(self._progress, -1)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream and may keep state."""
@@ -87,17 +93,15 @@ class FeedJob(ABC):
             return writer.start()
 
     def _publish_once(self, batch: DataFrame, batch_id: int) -> None:
-        progress = f"{self.name}_batch"
-        published = self.warehouse.notes.get(progress, -1)
-        if batch_id < published:
+        if batch_id < self.last_batch:
             raise RuntimeError(f"The checkpoint in {self.folder} is older than the job's tables")
         batch.persist()
         try:
             # Spark commits its state only for a batch that was computed, even a repeated one.
             batch.count()
-            if batch_id > published:
+            if batch_id > self.last_batch:
                 with scratch.scope(self.warehouse.spark):
-                    self.publish(batch, {progress: batch_id})
+                    self.publish(batch, {self._progress: batch_id})
         finally:
             batch.unpersist()
 

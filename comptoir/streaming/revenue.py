@@ -23,7 +23,7 @@ class MonthlyRevenue(FeedJob):
     summary = SalesSummary(
         name,
         keys=("mois", "canal"),
-        label=lambda purchases, _: purchases.withColumn("mois", month_number("date_achat")),
+        label=lambda purchases, _: purchases.withColumn("mois", F.trunc("date_achat", "month")),
     )
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -37,7 +37,7 @@ class MonthlyRevenue(FeedJob):
         self.summary.apply(self.warehouse, batch, notes)
 
     def result(self) -> DataFrame:
-        return self.warehouse[self.name].withColumn("mois", month_label(F.col("mois")))
+        return self.warehouse[self.name].withColumn("mois", month_label(month_number("mois")))
 
 
 class CategoryRevenue(FeedJob):
@@ -88,9 +88,10 @@ class SlidingKpis(FeedJob):
                 sales.selectExpr("debut", "1L AS nb_ventes", "prix_total AS ca_total"),
                 fresh.rows.selectExpr("debut", "1L AS nb_clients"),
             ]
-        )
+        ).withColumn("debut", F.timestamp_seconds("debut"))
         totals = (
             self.warehouse.table_or_empty(self.name, added.schema)
+            .select(*added.columns)
             .unionByName(added)
             .groupBy("debut")
             .agg(
@@ -98,18 +99,14 @@ class SlidingKpis(FeedJob):
                 total("ca_total").alias("ca_total"),
                 F.sum("nb_clients").alias("nb_clients"),
             )
+            .withColumn("panier_moyen", mean_amount("ca_total", "nb_ventes"))
         )
         self.warehouse.publish(
             replace={self.name: totals}, append={self.buyers: fresh}, notes=notes
         )
 
     def result(self) -> DataFrame:
-        return self.warehouse[self.name].withColumns(
-            {
-                "debut": F.timestamp_seconds("debut"),
-                "panier_moyen": mean_amount("ca_total", "nb_ventes"),
-            }
-        )
+        return self.warehouse[self.name]
 
 
 def run_stream_monthly_revenue(

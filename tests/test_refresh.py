@@ -99,6 +99,15 @@ def test_a_sound_delivery_is_published_unless_a_file_is_missing(spark, csv_dir,
         assert {row.entity: row.n_stored for row in audit} == expected
 
 
+def test_no_part_of_a_record_that_spans_lines_is_loaded(shop_with):
+    text = 'id_group,nom_group,description\n1,Tops,"first\nsecond"\n2,"Sa"cs,\n3,Talons,5" high'
+    warehouse = shop_with(csv_lines=shops.csv_lines(("product_groups", text)))
+    load_with_quarantine(warehouse, warehouse["csv_lines"])
+    assert tuples(warehouse["product_groups"]) == [(3, "Talons", '5" high')]
+    outcomes = dict(warehouse[QUARANTINE].select("line_no", "outcome").collect())
+    assert outcomes == {2: "bad_quoting", 3: "bad_type", 4: "bad_quoting"}
+
+
 def test_quarantine_keeps_the_text_and_place_of_each_rejected_record(shop_with):
     warehouse = shop_with(csv_lines=shops.csv_lines(*shops.ODD_DELIVERY))
     for _ in range(2):
