@@ -121,18 +121,27 @@ def _with_bucket(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     buckets = min(max(count // BUCKET_ROWS, MIN_BUCKETS), most)
     levels = range((buckets - 1).bit_length())
 
-    def cuts_of(level: int) -> str:
-        parts = 2 ** (level + 1)
-        cut = f"get(keys, int(i / {parts} * size(keys)))"
-        return f"transform(sequence(1, {parts}, 2), i -> {cut}) AS level{level}"
-
     sample = rows.select(*order_by).sample(min(1.0, SAMPLES_PER_BUCKET * buckets / count), seed=0)
-    key = F.struct(*order_by).cast(sample.schema.simpleString())
-    keys = sample.select(F.sort_array(F.collect_list(key)).alias("keys"))
-    tree = as_constant(keys.selectExpr(*map(cuts_of, levels)))
-
-    rows = rows.withColumns({"_key": key, "_tree": tree, _BUCKET: F.lit(0)})
+    keys = sample.selectExpr("sort_array(collect_list(struct(*))) AS keys")
+    cuts = keys.selectExpr(*(_cuts(level, name) for level in levels for name in order_by))
+    rows = rows.withColumns({"_cuts": as_constant(cuts), _BUCKET: F.lit(0)})
     for level in levels:
-        branch = f"if(_key > get(_tree.level{level}, {_BUCKET}), 1, 0)"
-        rows = rows.withColumn(_BUCKET, F.expr(f"2 * {_BUCKET} + {branch}"))
-    return rows.drop("_key", "_tree")
+        step = f"2 * {_BUCKET} + if({_is_beyond_cut(level, order_by)}, 1, 0)"
+        rows = rows.withColumn(_BUCKET, F.expr(step))
+    # Spark traces a join key back by inlining projections, at a cost exponential in the number
+    # of levels. It stops at a generator.
+    return rows.drop("_cuts").withColumn(_BUCKET, F.explode(F.array(_BUCKET)))
+
+
+def _cuts(level: int, name: str) -> str:
+    """One column of a level's cuts. Plain arrays compare several times faster than structs."""
+    parts = 2 ** (level + 1)
+    cut = f"get(keys, int(i / {parts} * size(keys))).{name}"
+    return f"transform(sequence(1, {parts}, 2), i -> {cut}) AS {name}_{level}"
+
+
+def _is_beyond_cut(level: int, order_by: Sequence[str]) -> str:
+    name, *rest = order_by
+    cut = f"get(_cuts.{name}_{level}, {_BUCKET})"
+    on_tie = _is_beyond_cut(level, rest) if rest else "false"
+    return f"if({name} = {cut}, {on_tie}, {name} > {cut})"

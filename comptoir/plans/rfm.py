@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 SCORING_DATE = date(2024, 1, 1)
 QUINTILES = 5
 MEASURES = ("recence", "frequence", "montant")
+# The whole number by which each measure is ranked; wide decimals are slow to compare.
+_RANKED_BY = {"recence": "recence", "frequence": "frequence", "montant": "centimes"}
 
 # Segment names with the lowest total score that earns them.
 SEGMENTS = (("Champion", 13), ("Fidèle", 10), ("Potentiel", 7), ("À risque", 5), ("Inactif", 3))
@@ -99,7 +101,7 @@ def score_buyers(metrics: DataFrame, by: Sequence[str] = (), strict: bool = Fals
     and to count how many of those four a buyer comes after. With ``strict``, scoring stops
     if two quintile edges of recency, over all rows, coincide.
     """
-    metrics = stage(metrics)
+    metrics = stage(metrics.withColumn("centimes", cents("montant")))
     if strict:
         _require_distinct_edges(metrics)
     cuts = _quintile_cuts(metrics, by)
@@ -107,19 +109,19 @@ def score_buyers(metrics: DataFrame, by: Sequence[str] = (), strict: bool = Fals
         rows = join_lookup(metrics, stage(cuts.select(*by, F.struct(*MEASURES).alias("cuts"))), by)
     else:
         rows = metrics.withColumn("cuts", as_constant(cuts))
-    return with_segment(rows, _follows_last_buyer).drop("cuts")
+    return with_segment(rows, _follows_last_buyer).drop("cuts", "centimes")
 
 
 def _quintile_cuts(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and measure, the value and id of the last buyer in quintiles 1 to 4."""
-    hundredths = F.posexplode(F.array(*map(cents, MEASURES))).alias("measure", "hundredths")
+    values = F.posexplode(F.array(*map(_RANKED_BY.get, MEASURES))).alias("measure", "value")
     last_buyers = keys_at_positions(
-        metrics.select(*by, hundredths, "id_client"),
-        order_by=["hundredths", "id_client"],
+        metrics.select(*by, values, "id_client"),
+        order_by=["value", "id_client"],
         positions=lambda n: [last_position_of_bin(k, n, QUINTILES) for k in range(1, QUINTILES)],
         by=[*by, "measure"],
     )
-    cut = "struct(hundredths * 0.01 AS value, id_client)"
+    cut = "struct(value, id_client)"
     return last_buyers.groupBy(*by).agg(
         *(
             F.expr(f"sort_array(collect_list(if(measure = {index}, {cut}, NULL))) AS {name}")
@@ -129,10 +131,9 @@ def _quintile_cuts(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _follows_last_buyer(measure: str, index: int) -> str:
-    last = f"get(cuts.{measure}, {index})"
-    if measure == "recence":
-        return f"recence > {last}.value"
-    return f"if({measure} = {last}.value, id_client > {last}.id_client, {measure} > {last}.value)"
+    value, last = _RANKED_BY[measure], f"get(cuts.{measure}, {index})"
+    on_tie = "false" if measure == "recence" else f"id_client > {last}.id_client"
+    return f"if({value} = {last}.value, {on_tie}, {value} > {last}.value)"
 
 
 def _require_distinct_edges(metrics: DataFrame) -> None:

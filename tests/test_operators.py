@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from comptoir.operators import ranking
 from comptoir.operators.cooccurrence import Baskets
 from comptoir.operators.graph import connected_components, page_rank
 from comptoir.operators.joins import join_lookup, with_presence
@@ -104,6 +105,14 @@ def test_keys_at_positions_in_one_huge_and_many_tiny_groups(spark):
     assert_same_rows(tuples(found), expected)
 
 
+def test_the_search_is_still_planned_with_the_buckets_of_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "BUCKET_ROWS", 1)
+    monkeypatch.setattr(ranking, "MAX_BUCKETS", 32_000)
+    rows = spark.range(40_000).selectExpr("id % 2 AS half", "-id AS value", "id")
+    found = keys_at_positions(rows, ["value", "id"], lambda size: [size - 1], by=["half"])
+    assert sorted(tuples(found.select("half", "id"))) == [(0, 2), (1, 3)]
+
+
 @pytest.mark.parametrize("values", [[4], [1, 8], [3, 3, 3, 1, 20, 7, 7]])
 def test_quantile_edges_are_interpolated(spark, values):
     edges = quantile_edges(frame(spark, list(enumerate(values)), "id", "value"), "value", "id", 5)
