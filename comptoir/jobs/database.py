@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.money import or_zero, total
-from comptoir.model import DATABASE_TABLES, DELIVERED_TABLES, FORMER_NAMES, Table
+from comptoir.jobs.incremental import BUYER_TOTALS, COUNTED_SALES, SEASON_SUMMARY
+from comptoir.jobs.merge import history_of
+from comptoir.model import (
+    ARTICLES,
+    DATABASE_TABLES,
+    DELIVERED_TABLES,
+    FORMER_NAMES,
+    PURCHASES,
+    Table,
+)
 from comptoir.operators.constraints import count_faults, value_fault
 from comptoir.operators.tables import union_all
 from comptoir.plans.reports import publish_views
@@ -17,6 +26,17 @@ from comptoir.sources.warehouse import Draft, Warehouse
 CONTROL_AMOUNTS = {"articles": "prix", "purchases": "prix_total", "rfm_scores": "montant"}
 # The note that identifies a loaded input until its buyers are scored.
 AWAITING_SCORES = "awaiting_scores"
+QUARANTINE = "quarantine"
+# What jobs remember about one load of the database, and must not carry over to the next.
+LOAD_HISTORY = (
+    QUARANTINE,
+    history_of(PURCHASES),
+    history_of(ARTICLES),
+    SEASON_SUMMARY.name,
+    SEASON_SUMMARY.log,
+    BUYER_TOTALS,
+    COUNTED_SALES,
+)
 
 
 def reset_database(
@@ -27,7 +47,8 @@ def reset_database(
     Readers go straight from the old database to the new one and never see it half filled.
     """
     schemas = {table.name: table.schema for table in DATABASE_TABLES}
-    warehouse.publish(reset=schemas, replace=contents, notes={AWAITING_SCORES: source})
+    notes = {AWAITING_SCORES: source}
+    warehouse.publish(drop=LOAD_HISTORY, reset=schemas, replace=contents, notes=notes)
     register_database(warehouse)
 
 

@@ -28,19 +28,24 @@ class SalesSummary:
     """A table of ``nb_ventes`` and ``ca_total`` per ``keys`` that follows the till messages.
 
     ``label`` adds the key columns to purchases. The summary starts from the purchases as they
-    were when it was first stored, and keeps its own log of the changes since then.
+    were when it was first stored, and keeps its own log of the changes since then. It does not
+    notice when a label changes, as when an article moves to another season.
     """
 
     name: str
     keys: tuple[str, ...]
     label: Callable[[DataFrame, Tables], DataFrame]
 
+    @property
+    def log(self) -> str:
+        return f"{self.name}_changes"
+
     def initialise(self, warehouse: Warehouse) -> None:
         """Store the summary of the purchases, unless an earlier run did."""
-        if self._origin not in warehouse.notes:
+        if self._origin not in warehouse.notes or self.name not in warehouse:
             purchases = warehouse[PURCHASES.name].withColumn("sign", F.lit(1))
             summary = self._sum(self._contributions(purchases, warehouse))
-            warehouse.publish(replace={self.name: summary}, notes={self._origin: warehouse.release})
+            warehouse.publish(replace={self.name: summary}, notes={self._origin: warehouse.version})
 
     def apply(
         self, warehouse: Warehouse, changes: DataFrame, notes: Mapping[str, Any] | None = None
@@ -50,8 +55,8 @@ class SalesSummary:
         A change counts only if it is newer than any seen for its purchase, so messages may be
         split over runs, repeated and reordered freely.
         """
-        origin = warehouse.at(warehouse.notes[self._origin])
-        log = warehouse.table_or_empty(f"{self.name}_changes", changes.schema)
+        origin = warehouse.at(*warehouse.notes[self._origin])
+        log = warehouse.table_or_empty(self.log, changes.schema)
         stored = origin[PURCHASES.name].withColumn("removes", F.lit(False))
         touched = changes.select("id_transaction").distinct()
         earlier = join_lookup(union_all([stored, log]), touched, "id_transaction", "left_semi")
@@ -66,10 +71,10 @@ class SalesSummary:
         )
         signed = moves.selectExpr("stack(2, -1, old, 1, new) AS (sign, purchase)")
         purchases = signed.select("sign", "purchase.*").where("NOT removes")
-        parts = warehouse[self.name].unionByName(self._contributions(purchases, origin))
+        parts = warehouse[self.name].unionByName(self._contributions(purchases, warehouse))
         warehouse.publish(
             replace={self.name: self._sum(parts)},
-            append={f"{self.name}_changes": moves.select("new.*").select(*changes.columns)},
+            append={self.log: moves.select("new.*").select(*changes.columns)},
             notes=notes,
         )
 

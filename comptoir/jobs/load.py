@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.fields import is_badly_quoted
-from comptoir.jobs.database import load_counts, reset_database
+from comptoir.jobs.database import QUARANTINE, load_counts, reset_database
 from comptoir.model import DELIVERED_TABLES, Table
 from comptoir.operators.constraints import (
     count_faults,
@@ -25,7 +25,6 @@ from comptoir.sources.warehouse import Draft, Warehouse, empty_table
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = "quarantine"
 LOADED = "loaded"
 
 

@@ -14,6 +14,11 @@ from comptoir.sources.tables import open_tables, open_warehouse
 from comptoir.sources.warehouse import Warehouse
 
 
+def history_of(table: Table) -> str:
+    """The name of the table that lists the changes merged into ``table``."""
+    return f"{table.name}_versions"
+
+
 def merge_changes(
     warehouse: Warehouse, table: Table, changes: DataFrame, version: str, rejected: DataFrame
 ) -> DataFrame:
@@ -24,7 +29,7 @@ def merge_changes(
     in this run: kept, updated or inserted.
     """
     key, stored = list(table.keys[0]), warehouse[table.name]
-    history = f"{table.name}_versions"
+    history = history_of(table)
     winners = latest_per_key(changes, key, version)
     if history in warehouse:
         applied = warehouse[history].groupBy(*key).agg(F.max(version).alias("applied"))

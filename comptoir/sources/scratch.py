@@ -1,6 +1,7 @@
 """Working space in the folder that the cluster shares, named by ``spark.checkpoint.dir``."""
 
 import functools
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from comptoir.session import is_local
 from comptoir.sources import storage
 
+log = logging.getLogger(__name__)
+
 _scoped_area: ContextVar[storage.TemporaryFolder | None] = ContextVar("area", default=None)
 
 
@@ -28,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path for output that should outlive the application."""
-    return storage.unused_path(shared_folder(spark), label)
+    folder = storage.unused_path(shared_folder(spark), label)
+    log.info("No output folder was given; writing to %s", folder)
+    return folder
 
 
 def temporary_path(spark: SparkSession) -> str:

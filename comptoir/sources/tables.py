@@ -12,16 +12,23 @@ Tables = Mapping[str, DataFrame]
 
 
 class TableFolder(Tables):
-    """A folder with one ``<table>.parquet`` per table, read with the declared types."""
+    """A folder with one ``<table>.parquet`` per table, read with the declared types.
+
+    A table's files are listed once, on first use.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._scans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
-            raise MissingTableError(name, self.folder)
-        return self.spark.read.schema(TABLES[name].schema).parquet(f"{self.folder}/{name}.parquet")
+        if name not in self._scans:
+            if name not in self:
+                raise MissingTableError(name, self.folder)
+            reader = self.spark.read.schema(TABLES[name].schema)
+            self._scans[name] = reader.parquet(f"{self.folder}/{name}.parquet")
+        return self._scans[name]
 
     def __contains__(self, name: object) -> bool:
         return name in TABLES and storage.exists(self.spark, f"{self.folder}/{name}.parquet")

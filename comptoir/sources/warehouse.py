@@ -7,7 +7,7 @@ stops half-way leaves the previous release in force.
 
 import copy
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -62,6 +62,7 @@ class Warehouse(Mapping[str, DataFrame]):
         self._base = {} if base is None else base
         self.release = self._latest_release() if release is None else release
         self._tables: dict[str, dict] = {}
+        self._scans: dict[str, DataFrame] = {}
         self.notes: dict[str, Any] = {}
         if self.release:
             content = json.loads(storage.read_text(spark, self._release_path(self.release)))
@@ -69,11 +70,9 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._tables:
-            schema = StructType.fromJson(self._tables[name]["schema"])
-            folders = self.folders(name)
-            if not folders:
-                return empty_table(self.spark, schema)
-            return self.spark.read.schema(schema).parquet(*folders)
+            if name not in self._scans:
+                self._scans[name] = self._scan(name)
+            return self._scans[name]
         if name in self._base:
             return self._base[name]
         raise MissingTableError(name, self.root)
@@ -87,9 +86,15 @@ class Warehouse(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
-    def at(self, release: int) -> "Warehouse":
-        """The tables as they were in an earlier release."""
-        return Warehouse(self.spark, self.root, self._base, release)
+    @property
+    def version(self) -> list[int]:
+        """The current release, followed by those of any warehouses beneath this one."""
+        return [self.release, *(self._base.version if isinstance(self._base, Warehouse) else [])]
+
+    def at(self, release: int, *beneath: int) -> "Warehouse":
+        """The tables as they were in an earlier :attr:`version`."""
+        base = self._base.at(*beneath) if beneath else self._base
+        return Warehouse(self.spark, self.root, base, release)
 
     def folders(self, name: str) -> list[str]:
         """The folders that currently hold a published table."""
@@ -114,9 +119,10 @@ class Warehouse(Mapping[str, DataFrame]):
         replace: Mapping[str, DataFrame | Draft] | None = None,
         append: Mapping[str, DataFrame | Draft] | None = None,
         reset: Mapping[str, StructType] | None = None,
+        drop: Collection[str] = (),
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Make one release that empties, replaces and extends tables, in that order.
+        """Make one release that drops, empties, replaces and extends tables, in that order.
 
         A table that is ``reset`` has the columns declared there; any others are not read.
         ``notes`` are small JSON values, such as a job's progress, that must change together
@@ -126,7 +132,7 @@ class Warehouse(Mapping[str, DataFrame]):
         unpublished = [name for name in append if name not in {**self._tables, **reset, **replace}]
         schemas = {name: _schema_of(append[name]) for name in unpublished}
         schemas |= {name: _schema_of(part) for name, part in replace.items()} | dict(reset)
-        tables = copy.deepcopy(self._tables)
+        tables = {name: copy.deepcopy(t) for name, t in self._tables.items() if name not in drop}
         tables |= {name: {"schema": s.jsonValue(), "folders": []} for name, s in schemas.items()}
 
         copied = [(name, self._base[name]) for name in unpublished if name in self._base]
@@ -139,8 +145,16 @@ class Warehouse(Mapping[str, DataFrame]):
         content = {"tables": tables, "notes": {**self.notes, **(notes or {})}}
         path = self._release_path(self.release + 1)
         storage.write_new_text(self.spark, path, json.dumps(content))
+        unchanged = [name for name in self._scans if tables.get(name) == self._tables[name]]
+        self._scans = {name: self._scans[name] for name in unchanged}
         self.release, self._tables, self.notes = self.release + 1, tables, content["notes"]
 
+    def _scan(self, name: str) -> DataFrame:
+        schema, folders = StructType.fromJson(self._tables[name]["schema"]), self.folders(name)
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def _written(self, name: str, part: DataFrame | Draft) -> tuple[str, str]:
         return name, (part if isinstance(part, Draft) else self.draft(name, part)).folder
 

@@ -5,7 +5,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from comptoir.jobs import append, feeds_sql, incremental, merge
+from comptoir.jobs.database import reset_database
 from comptoir.jobs.deletion import cascade_delete
+from comptoir.model import DELIVERED_TABLES
 from comptoir.sources.tables import open_warehouse
 from comptoir.sources.warehouse import Warehouse
 from tests.compare import assert_equals_sql, column, tuples
@@ -58,6 +60,17 @@ def test_an_old_message_in_a_later_run_undoes_nothing(shop_with):
     assert tuples(rejected) == [(5, "unknown_kind")]
 
 
+def test_a_reloaded_database_takes_the_same_feed_again(shop_with):
+    warehouse = shop_with(purchase_feed=[sale(1, 20)])
+    feed = warehouse["purchase_feed"]
+    delivery = {table.name: warehouse[table.name] for table in DELIVERED_TABLES}
+    for stored in (11, 4):
+        reset_database(warehouse, delivery | {"purchases": delivery["purchases"].limit(stored)})
+        summary = incremental.update_season_sales(warehouse, feed)
+        assert sum(column(summary, "nb_ventes")) == stored + 1
+        assert merge.merge_purchases(warehouse, feed).count() == stored + 1
+
+
 def test_catalogue_changes_replace_whole_articles_once(shop_with):
     warehouse = shop_with(
         catalog_feed=[
@@ -99,12 +112,13 @@ def overlapping_parts(feed):
     return feed.where(F.col("id_message") >= 250), feed.where(F.col("id_message") < 350)
 
 
-def test_the_season_summary_is_right_however_the_feed_is_split_or_merged(spark, odd_dir):
-    warehouse = open_warehouse(spark, odd_dir, None)
-    first, second = overlapping_parts(warehouse["purchase_feed"])
-    incremental.update_season_sales(warehouse, first)
-    merge.merge_purchases(warehouse, warehouse["purchase_feed"])
-    summary = incremental.update_season_sales(warehouse, second)
+def test_the_season_summary_is_right_however_the_feed_is_split_or_merged(spark, odd_dir, tmp_path):
+    database = open_warehouse(spark, odd_dir, None)
+    summaries = Warehouse(spark, str(tmp_path), base=database)
+    first, second = overlapping_parts(database["purchase_feed"])
+    incremental.update_season_sales(summaries, first)
+    merge.merge_purchases(database, database["purchase_feed"])
+    summary = incremental.update_season_sales(summaries, second)
     assert_equals_sql(summary, feeds_sql.UPDATED_SEASON_SALES, odd_dir)
 
 

@@ -6,8 +6,8 @@ from decimal import Decimal
 import pytest
 
 from comptoir.jobs import refresh
-from comptoir.jobs.database import load_counts
-from comptoir.jobs.load import QUARANTINE, load_with_quarantine, run_csv_load_all_or_nothing
+from comptoir.jobs.database import QUARANTINE, load_counts
+from comptoir.jobs.load import load_with_quarantine, run_csv_load_all_or_nothing
 from comptoir.model import DELIVERED_TABLES
 from comptoir.plans import rfm
 from comptoir.sources.warehouse import Warehouse
