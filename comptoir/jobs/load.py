@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from comptoir.operators.joins import join_lookup, with_presence
 from comptoir.operators.tables import union_all
 from comptoir.session import side_by_side
 from comptoir.sources.csv_lines import read_records
-from comptoir.sources.scratch import stage
+from comptoir.sources.scratch import scope, stage
 from comptoir.sources.tables import open_warehouse
 from comptoir.sources.warehouse import Draft, Warehouse, empty_table
 
@@ -70,21 +71,21 @@ def load_with_quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     earlier equal record), orphan (its parent was not loaded) or loaded. Returns the number of
     records per table and outcome, counted on what was written.
     """
-    spark = warehouse.spark
-    screened = dict(
-        side_by_side(spark, lambda table: (table.name, _screen(lines, table)), DELIVERED_TABLES)
-    )
-    judged = side_by_side(spark, lambda table: _mark_orphans(screened, table), DELIVERED_TABLES)
-    contents = {
-        table.name: records.where("outcome IS NULL").select(*table.columns)
-        for table, records in zip(DELIVERED_TABLES, judged, strict=True)
-    }
-    everything = union_all(records.select(*lines.columns, "outcome") for records in judged)
-    reset_database(warehouse, {**contents, QUARANTINE: everything.where("outcome IS NOT NULL")})
+    spark, names = warehouse.spark, [table.name for table in DELIVERED_TABLES]
+    with scope(spark):
+        parsed = side_by_side(spark, partial(_screen, lines), DELIVERED_TABLES)
+        screened = dict(zip(names, parsed, strict=True))
+        judged = side_by_side(spark, partial(_mark_orphans, screened), DELIVERED_TABLES)
+        contents = {
+            table.name: records.where("outcome IS NULL").select(*table.columns)
+            for table, records in zip(DELIVERED_TABLES, judged, strict=True)
+        }
+        everything = union_all(records.select(*lines.columns, "outcome") for records in judged)
+        reset_database(warehouse, {**contents, QUARANTINE: everything.where("outcome IS NOT NULL")})
 
     loaded = (
         warehouse[name].select(F.lit(name).alias("entity"), F.lit(LOADED).alias("outcome"))
-        for name in contents
+        for name in names
     )
     outcomes = union_all([warehouse[QUARANTINE].select("entity", "outcome"), *loaded])
     return outcomes.groupBy("entity", "outcome").agg(F.count("*").alias("n_records"))

@@ -41,6 +41,13 @@ def category_mixes(purchases: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _theme(ranks: tuple[int, ...]) -> str:
+    """The theme of a buyer's categories at these ranks; XOR makes their order irrelevant."""
+    identity = " ^ ".join(f"xxhash64(group{k})" for k in ranks) or "0L"
+    closeness = " + ".join(f"weight{k}" for k in ranks) or "0D"
+    return f"struct({identity} AS theme, {closeness} AS closeness)"
+
+
 def _with_themes(buyers: DataFrame) -> DataFrame:
     """One row per buyer and ``theme``, with the buyer's summed weight in it as ``closeness``.
 
@@ -48,11 +55,7 @@ def _with_themes(buyers: DataFrame) -> DataFrame:
     """
     leading = range(LEADING_CATEGORIES)
     subsets = [subset for size in range(len(leading) + 1) for subset in combinations(leading, size)]
-    themes = ", ".join(
-        f"struct({' ^ '.join(['0L', *(f'xxhash64(group{k})' for k in subset)])} AS theme,"
-        f" {' + '.join(['0D', *(f'weight{k}' for k in subset)])} AS closeness)"
-        for subset in subsets
-    )
+    themes = ", ".join(map(_theme, subsets))
     largest = range(RANKING_CATEGORIES)
     return (
         buyers.selectExpr(

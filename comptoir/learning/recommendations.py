@@ -10,7 +10,7 @@ from comptoir.learning.models import FORECAST_START
 from comptoir.operators.joins import join_lookup
 from comptoir.operators.ranking import with_position
 from comptoir.operators.tables import union_all
-from comptoir.sources.scratch import stage
+from comptoir.sources.scratch import scope, stage
 from comptoir.sources.tables import open_warehouse
 from comptoir.sources.warehouse import Warehouse
 
@@ -134,4 +134,5 @@ def run_article_recommendations(
     limit: int = 10,
 ) -> DataFrame:
     """Recommend articles that each buyer has not bought yet."""
-    return recommend(open_warehouse(spark, data_dir, output), start, limit)
+    with scope(spark):
+        return recommend(open_warehouse(spark, data_dir, output), start, limit)

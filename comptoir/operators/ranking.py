@@ -55,6 +55,7 @@ def with_running_totals(
     """Add, for each entry of ``totals``, the sum of a value over all rows up to this one."""
     bucketed = _with_bucket(rows, order_by)
     sums = bucketed.groupBy(_BUCKET).agg(*(F.sum(v).alias(name) for name, v in totals.items()))
+    # One row per bucket, however large the table.
     by_bucket = {row[_BUCKET]: row.asDict() for row in sums.collect()}
     in_order = [by_bucket.get(bucket, {}) for bucket in range(max(by_bucket, default=0))]
     in_bucket = Window.partitionBy(_BUCKET).orderBy(*order_by)
@@ -88,6 +89,7 @@ def keys_at_positions(
     position are shuffled and sorted.
     """
     bucketed = _with_bucket(rows.select(*by, *order_by), [*by, *order_by])
+    # This window sees one row per bucket, even if the whole table is one group.
     group = Window.partitionBy(*by)
     sizes = bucketed.groupBy(*by, _BUCKET).count()
     spans = sizes.withColumns(

@@ -215,10 +215,12 @@ def _category_revenue(tables: Tables, selection: Selection, keys: Sequence[str])
 
 
 def season_category_revenue(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
+    """Revenue per season and category; a purchase counts in full in each of its categories."""
     return _category_revenue(tables, selection, ["saison", "categorie"])
 
 
 def top_categories(tables: Tables, selection: Selection = EVERYTHING, limit: int = 10) -> DataFrame:
+    """The categories with the most revenue; the first name wins a tie."""
     return _category_revenue(tables, selection, ["categorie"]).limit(limit)
 
 

@@ -22,6 +22,7 @@ RECENT_DAYS = 14
 
 
 def priciest_articles(articles: DataFrame, season: str = "Été", limit: int = 10) -> DataFrame:
+    """The most expensive articles of one season, sold or not."""
     return (
         articles.where(F.col("saison") == season)
         .select("id_article", "nom", "couleur", "prix")
@@ -127,6 +128,7 @@ def above_season_average(articles: DataFrame) -> DataFrame:
 
 
 def channel_sales(purchases: DataFrame) -> DataFrame:
+    """Sales per channel. Every purchase counts once, so the rows add up to true revenue."""
     return (
         purchases.groupBy("canal")
         .agg(F.count("*").alias("nb_commandes"), total("prix_total").alias("ca_total"))
@@ -148,6 +150,7 @@ def season_group_sales(tables: Tables, sold: DataFrame | None = None) -> DataFra
 
 
 def top_group_per_season(tables: Tables, sold: DataFrame | None = None) -> DataFrame:
+    """The one group with the most revenue in each season; the first name wins a tie."""
     best_first = Window.partitionBy("saison").orderBy(F.desc("ca_total"), "nom_group")
     return (
         season_group_sales(tables, sold)
@@ -159,6 +162,7 @@ def top_group_per_season(tables: Tables, sold: DataFrame | None = None) -> DataF
 
 
 def season_sales(tables: Tables, sold: DataFrame | None = None) -> DataFrame:
+    """Sales, revenue and mean line amount per season of the known articles."""
     return (
         _sold_articles(tables, sold)
         .groupBy("saison")
@@ -173,7 +177,8 @@ def article_sales(tables: Tables, sold: DataFrame | None = None) -> DataFrame:
     Links to unknown groups share one row without a name, which counts once per such link.
     """
     links = (
-        join_lookup(tables["article_product_groups"], tables["product_groups"], "id_group", "left")
+        tables["article_product_groups"]
+        .join(tables["product_groups"], "id_group", "left")
         .groupBy("id_article", "nom_group")
         .count()
     )
@@ -205,6 +210,7 @@ def publish_views(tables: Tables) -> None:
 
 
 def season_ranking(seasons: DataFrame) -> DataFrame:
+    """:func:`season_sales` with the best season first."""
     return seasons.orderBy(F.desc("chiffre_affaires"), "saison")
 
 

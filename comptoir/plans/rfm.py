@@ -151,6 +151,7 @@ def rfm_segmentation(
 
 
 def buyer_segments(purchases: DataFrame, as_of: date = SCORING_DATE) -> DataFrame:
+    """Just the ``segment`` of every buyer."""
     return rfm_segmentation(purchases, as_of).select("id_client", "segment")
 
 

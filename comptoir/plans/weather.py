@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from comptoir.functions.money import or_zero, total
 from comptoir.plans.catalog import with_categories
 from comptoir.plans.dashboard import join_dimensions
-from comptoir.sources.scratch import stage
+from comptoir.sources.scratch import scope, stage
 from comptoir.sources.tables import Tables, open_tables, open_warehouse
+from comptoir.sources.warehouse import Warehouse
 from comptoir.sources.weather import (
     HOME_STATION,
     daily_temperatures,
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 FALLBACK_TEMPERATURES = (3, 4, 8, 12, 17, 21, 23, 22, 18, 13, 7, 4)
 FALLBACK_YEARS = (2020, 2021, 2022, 2023)
 
+DAILY, REJECTED = "daily_temperatures", "rejected_responses"
 TEMPERATURE = "decimal(4,1)"
 BAND_DEGREES = 5
 PREVIEW_ROWS = 5
@@ -60,6 +62,16 @@ def _measured_series(parsed: DataFrame) -> DataFrame:
     )
 
 
+def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Publish the days of all good responses, and the other responses with their ``reason``."""
+    with scope(warehouse.spark):
+        parsed = stage(parse_responses(responses))
+        daily = daily_temperatures(parsed).withColumn("temperature", _degrees(F.col("tenths")))
+        rejected = parsed.where("reason IS NOT NULL").drop("days", "temperatures")
+        warehouse.publish(replace={DAILY: daily.drop("pays", "tenths"), REJECTED: rejected})
+    return warehouse[DAILY]
+
+
 def monthly_temperatures(responses: DataFrame) -> DataFrame:
     """Monthly means from each station's last response, or the fallback if that one is unusable.
 
@@ -174,13 +186,7 @@ def run_weather_json_ingest(
 ) -> DataFrame:
     """Unpack all weather responses into daily temperatures and list the broken ones."""
     warehouse = open_warehouse(spark, data_dir, output)
-    parsed = stage(parse_responses(warehouse["weather_responses"]))
-    daily = daily_temperatures(parsed).withColumn("temperature", _degrees(F.col("tenths")))
-    rejected = parsed.where("reason IS NOT NULL").drop("days", "temperatures")
-    warehouse.publish(
-        replace={"daily_temperatures": daily.drop("pays", "tenths"), "rejected_responses": rejected}
-    )
-    return warehouse["daily_temperatures"]
+    return ingest_responses(warehouse, warehouse["weather_responses"])
 
 
 def run_weather_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

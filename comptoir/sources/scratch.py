@@ -44,7 +44,7 @@ def temporary_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
-    """Drop what this thread stages inside the block when it ends, for jobs that run for long."""
+    """Drop what is staged inside the block when it ends. Publish results before leaving it."""
     area = storage.TemporaryFolder(spark, shared_folder(spark))
     token = _scoped_area.set(area)
     try:

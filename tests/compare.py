@@ -1,8 +1,6 @@
 """Comparing a Spark result with what DuckDB computes from the same Parquet files."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -42,9 +40,9 @@ def column(result: DataFrame, name: str) -> list:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """What ``explain`` would print, without sharing standard output between threads."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

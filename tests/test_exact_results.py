@@ -1,5 +1,6 @@
 """Every query with an exact answer, against that answer stated independently in SQL."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -43,7 +44,7 @@ from comptoir.plans import (
     weather_sql,
 )
 from comptoir.streaming import ingest, results_sql, revenue, shoppers
-from tests.compare import assert_equals_sql
+from tests.compare import assert_equals_sql, plan_of
 
 ANSWERS = {
     refresh.run_delivery_refresh: load_sql.DELIVERY_SCORES,
@@ -144,7 +145,9 @@ def comparisons(request, spark, samples, odd_dir, empty_dir):
         if shop == "odd":
             for key, value in UNUSUAL_SESSION.items():
                 session.conf.set(key, value)
-        assert_equals_sql(query(session, folders[shop]), ANSWERS[query], folders[shop])
+        result = query(session, folders[shop])
+        assert_equals_sql(result, ANSWERS[query], folders[shop])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
     selected = [test.callspec.params for test in request.session.items if test.path == request.path]
     pool = ThreadPoolExecutor(max_workers=5)

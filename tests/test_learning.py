@@ -212,6 +212,25 @@ def test_an_article_is_never_judged_by_a_model_that_saw_it(shop_with):
     assert suggested == {1: None, 2: "Kids", 3: "Kids", 4: "Kids", 5: "Kids"}
 
 
+@pytest.mark.parametrize(
+    ("query", "key", "condition"),
+    [
+        (buyers.run_churn_prediction, 1, "probabilite BETWEEN 0 AND 1"),
+        (buyers.run_customer_spend_forecast, 1, "prevision BETWEEN 0 AND 1e9"),
+        (clusters.run_rfm_clusters, 1, "groupe BETWEEN 0 AND 4"),
+        (seasonality.run_category_demand_forecast, 2, "prevision BETWEEN 0 AND 1e9"),
+        (seasonality.run_revenue_anomalies, 3, "ca_attendu >= 0 AND abs(score) < 1e9"),
+        (articles.run_article_season_prediction, 1, f"saison_prevue IN {articles.SEASONS}"),
+        (articles.run_article_group_suggestion, 1, "categorie_prevue != 'Vide'"),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_models_give_one_usable_row_per_key_on_odd_data(spark, odd_dir, query, key, condition):
+    rows = query(spark, odd_dir).withColumn("usable", F.expr(condition)).collect()
+    assert rows and all(row.usable for row in rows)
+    assert len({row[:key] for row in rows}) == len(rows)
+
+
 @pytest.mark.parametrize(
     ("query", "rows_for_one_purchase"),
     [
