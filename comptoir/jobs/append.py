@@ -25,7 +25,7 @@ def append_sales(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     not rewritten, and a replayed sale finds itself already stored.
     """
     checked = till.with_reason(till.sales(feed).distinct(), known=warehouse)
-    checked = with_presence(checked, warehouse[PURCHASES.name], "id_transaction", "stored")
+    checked = with_presence(checked, warehouse[PURCHASES.name], "id_transaction", "stored", feed)
     reason = F.coalesce("reason", F.when(F.col("stored"), "already_stored"))
     checked = stage(checked.withColumn("reason", reason))
 

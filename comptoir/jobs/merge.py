@@ -28,23 +28,23 @@ def merge_changes(
     one from an earlier run, does nothing. Returns the merged table with each row's ``origin``
     in this run: kept, updated or inserted.
     """
-    key, stored = list(table.keys[0]), warehouse[table.name]
+    (key,), stored = table.keys[0], warehouse[table.name]
     history = history_of(table)
-    winners = latest_per_key(changes, key, version)
+    winners = latest_per_key(changes, [key], version)
     if history in warehouse:
-        applied = warehouse[history].groupBy(*key).agg(F.max(version).alias("applied"))
+        applied = warehouse[history].groupBy(key).agg(F.max(version).alias("applied"))
         is_news = f"applied IS NULL OR {version} > applied"
         winners = winners.join(applied, key, "left").where(is_news)
-    winners = stage(with_presence(winners, stored, key, "was_stored"))
+    winners = stage(with_presence(winners, stored, key, "was_stored", keys_from=changes))
 
-    untouched = join_lookup(stored, winners.select(*key), key, "left_anti")
+    untouched = join_lookup(stored, winners.select(key), key, "left_anti")
     merged = untouched.unionByName(winners.where("NOT removes").select(*table.columns))
     warehouse.publish(
         replace={table.name: merged, f"{table.name}_rejected_changes": rejected},
-        append={history: winners.select(*key, version)},
+        append={history: winners.select(key, version)},
     )
     origin = F.expr("CASE was_stored WHEN true THEN 'updated' WHEN false THEN 'inserted' END")
-    marked = join_lookup(warehouse[table.name], winners.select(*key, "was_stored"), key, "left")
+    marked = join_lookup(warehouse[table.name], winners.select(key, "was_stored"), key, "left")
     return marked.select(*table.columns, F.coalesce(origin, F.lit("kept")).alias("origin"))
 
 

@@ -94,15 +94,16 @@ def commonest_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def with_presence(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag: str
+    rows: DataFrame, table: DataFrame, key: str, flag: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``flag``: whether a row's key occurs in ``table``, where that key is unique.
+    """Add ``flag``: whether a row's ``key`` occurs in ``table``, where it is unique.
 
-    A large table is first cut down to the wanted keys, so a small batch never shuffles it.
+    A large table is first cut down to the wanted keys, so a small batch never moves it.
+    ``keys_from`` names a table with all the keys of ``rows`` that is cheaper to read.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    known = table.select(*keys)
-    if not fits_broadcast(known):
-        known = join_lookup(known, rows.select(*keys).distinct(), keys, "left_semi")
-    marked = join_lookup(rows, known.withColumn(flag, F.lit(True)), keys, "left")
+    source = rows if keys_from is None else keys_from
+    known, wanted = table.select(key), source.select(key).distinct()
+    if not fits_broadcast(known) or _size(wanted) < _size(known):
+        known = join_lookup(known, wanted, key, "left_semi")
+    marked = join_lookup(rows, known.withColumn(flag, F.lit(True)), key, "left", source)
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))

@@ -35,7 +35,7 @@ def with_reason(messages: DataFrame, known: Tables | None = None) -> DataFrame:
     checked = messages
     if known is not None:
         for column, parent in PURCHASES.parents.items():
-            checked = with_presence(checked, known[parent], column, f"in_{parent}")
+            checked = with_presence(checked, known[parent], column, f"in_{parent}", messages)
             reason = F.coalesce(reason, F.when((kind != CANCEL) & ~F.col(f"in_{parent}"), "orphan"))
     return checked.select(*messages.columns, reason.alias("reason"))
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from comptoir.sources.tables import open_warehouse
+from comptoir.sources.warehouse import Warehouse
 from comptoir.streaming import results_sql
 from comptoir.streaming.closing import CLOSED_DAYS, OPEN_DAYS, DailyClose, run_stream_daily_close
 from comptoir.streaming.ingest import PurchaseIngest
@@ -63,6 +64,28 @@ def test_totals_are_current_after_each_batch_and_the_session_is_left_as_it_was(s
     assert spark.conf.getAll == settings
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, small_dir, tmp_path):
+    inbox = tmp_path / "live"
+    inbox.mkdir()
+    job = PurchaseIngest(open_warehouse(spark, small_dir, None))
+    query = job.start(read_feed(spark, str(inbox)), every="100 milliseconds")
+    try:
+        for number in (1, 2):
+            pq.write_table(arrow_table("purchase_feed", [sale(1), sale(number)]), inbox / ".part")
+            (inbox / ".part").rename(inbox / f"{number}.parquet")
+            while job.last_batch < number - 1:
+                query.processAllAvailable()
+            assert job.result().count() == number
+    finally:
+        query.stop()
+
+
+def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_batches(spark, deliver, tmp_path):
+    Warehouse(spark, str(tmp_path / "warehouse")).publish(notes={"accepted_sales_batch": 5})
+    with pytest.raises(StreamingQueryException, match="older than the job's tables"):
+        deliver(PurchaseIngest, sale(1))
+
+
 def test_a_cancellation_that_overtakes_its_sale_still_removes_it(deliver):
     moved = message(9, "correction", purchase(8, 5, 2, "2024-03-01", 45, 1, "appli"))
     deliver(MonthlyRevenue, cancellation(5, 101), moved)
