@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType
 
 from comptoir.functions.fields import split_fields, strict_cast
-from comptoir.model import CUSTOMERS, PRODUCT_GROUPS, PURCHASES
+from comptoir.model import CUSTOMERS, LINKS, PRODUCT_GROUPS, PURCHASES
 from comptoir.sources.csv_files import read_csv, write_csv
 from comptoir.sources.csv_lines import land_lines, read_records
 from tests.compare import tuples
@@ -84,6 +84,13 @@ def test_a_file_binds_by_exact_header_name(spark, tmp_path):
     assert row[3].splitlines() == ["A,", "B"]
 
 
+def test_a_folder_of_differing_layouts_fails_instead_of_swapping_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id_article,id_group\n1,2\n")
+    (tmp_path / "b.csv").write_text("id_group,id_article\n3,4\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_csv(spark, str(tmp_path), LINKS).collect()
+
+
 def test_a_large_file_without_quoted_line_breaks_is_read_in_parallel(spark, tmp_path):
     path = tmp_path / "groups.csv"
     path.write_text("id_group,nom_group\n" + "".join(f'{n},"a ""{n}"""\n' for n in range(90_000)))

@@ -1,9 +1,11 @@
 """Weather responses, good and broken. The bodies are made up for the tests."""
 
+import os
 from datetime import timedelta
 from decimal import Decimal
 
 from comptoir.plans import weather
+from comptoir.sources.weather import read_responses
 from tests.compare import column, tuples
 from tests.shops import NOON, day, purchase, weather_body
 
@@ -52,3 +54,14 @@ def test_a_failed_last_call_brings_the_fallback_for_its_years_only(shop_with):
     series, used_fallback = weather.home_temperatures(shop["weather_responses"])
     assert used_fallback and series.count() == 48
     assert [row.temp_mois for row in weather.report_preview(shop["purchases"], series)] == [3, None]
+
+
+def test_responses_come_from_a_table_or_from_the_newest_saved_body(spark, small_dir, tmp_path):
+    stored = read_responses(spark, f"{small_dir}/weather_responses.parquet")
+    assert column(stored, "pays") == ["France"]
+
+    (tmp_path / "new.json").write_text(GOOD)
+    (tmp_path / "old.json").write_text("{}")
+    os.utime(tmp_path / "old.json", (1, 1))
+    series, used_fallback = weather.home_temperatures(read_responses(spark, str(tmp_path)))
+    assert not used_fallback and column(series, "temp_mois") == [Decimal("-0.5")]
