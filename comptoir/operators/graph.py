@@ -60,7 +60,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     count = max(nodes.count(), 1)
     scores_fit = count * SCORE_ROW_BYTES <= broadcast_limit(spark)
-    hubs = [] if scores_fit else commonest_keys(links, ["node"])
+    hubs = {} if scores_fit else commonest_keys(links, ["node"])
 
     received = (1 - damping) / count + damping * F.sum(F.col("score") * F.col("share"))
     scores = nodes.select("node", F.lit(1 / count).alias("score"))

@@ -1,17 +1,23 @@
 """Joins of a large table to a lookup table that stay balanced when one key is very common."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from comptoir.session import shuffle_partitions
 from comptoir.sources.scratch import stage
 
-SPREAD_KEYS = 200
+# Spark's limit for a broadcast counts compressed bytes. Decoded rows may take this many times more.
+DECODED_FACTOR = 4
+FILE_FOOTER_BYTES = 16 * 2**10
 KEY_SAMPLE_FRACTION = 0.01
-TINY_FILE = 16 * 2**10
+# A key is spread once it fills more than one such share of a shuffle partition.
+SHARES_PER_PARTITION = 2
 _SALT = "_salt"
+_SCAN = {"Project", "LogicalRelation", "LocalRelation"}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -20,23 +26,47 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size for ``rows`` is within the session's limit for a broadcast."""
-    return _size(rows) <= broadcast_limit(rows.sparkSession)
+    """Whether ``rows``, once decoded, are small enough to send to every executor.
+
+    A small file can hold huge repeated values, so the rows are read and measured, unless the
+    size of their files already rules a broadcast out.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    if limit < 0:
+        return False
+    if _size(rows) > limit and _operators(rows) <= _SCAN:
+        if _size(rows) > limit + FILE_FOOTER_BYTES * len(rows._jdf.inputFiles()):
+            return False
+    row_bytes = sum(map(_decoded_bytes, rows.schema), F.lit(8))
+    return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= DECODED_FACTOR * limit
+
+
+def _decoded_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+        return 8 + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return F.lit(8)
 
 
 def _size(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _measured(lookup: DataFrame) -> DataFrame:
-    """Stage a lookup that looks too large, since Spark overestimates every derived table."""
-    if broadcast_limit(lookup.sparkSession) < 0 or fits_broadcast(lookup):
+def _operators(rows: DataFrame) -> set[str]:
+    """The operators of a plan, down to its first leaf, join or union."""
+    node = rows._jdf.queryExecution().optimizedPlan()
+    names = {node.nodeName()}
+    while node.children().size() == 1:
+        node = node.children().head()
+        names.add(node.nodeName())
+    return names
+
+
+def _cheap_to_reread(lookup: DataFrame) -> DataFrame:
+    """Stage a large derived lookup, so that measuring it does not compute it twice."""
+    limit = broadcast_limit(lookup.sparkSession)
+    if limit < 0 or _size(lookup) <= limit or _operators(lookup) <= _SCAN | {"Filter"}:
         return lookup
-    staged = stage(lookup)
-    # A sparse result of a wide scan is mostly file footers, which say nothing about its size.
-    if not fits_broadcast(staged) and _size(staged) < TINY_FILE * len(staged._jdf.inputFiles()):
-        return stage(staged.hint("rebalance"))
-    return staged
+    return stage(lookup)
 
 
 def join_lookup(
@@ -53,7 +83,7 @@ def join_lookup(
     names a table with the same keys as ``rows`` that is cheaper to sample.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    lookup = _measured(lookup)
+    lookup = _cheap_to_reread(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     common = commonest_keys(rows if keys_from is None else keys_from, keys)
@@ -64,33 +94,43 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    common: list[int],
+    common: Mapping[int, int],
     how: str = "inner",
 ) -> DataFrame:
-    """A shuffle join that spreads the :func:`commonest_keys` of ``rows`` over all partitions.
+    """A shuffle join that spreads the :func:`commonest_keys` of ``rows`` over many partitions.
 
     Only the lookup rows of those keys are repeated. ``common`` decides balance, never the
     result. A row's salt is a hash of its content, so that a retried task sends it to the
     same place; keep an identifying column in ``rows`` to spread otherwise equal rows.
     """
-    salts = shuffle_partitions(rows.sparkSession)
-    is_common = F.xxhash64(*keys).isin(common)
-    row_salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int")
-    every_salt = F.sequence(F.lit(0), F.when(is_common, salts - 1).otherwise(0))
+    salts = F.lit(1)
+    for count in set(common.values()):
+        spread = [key for key in common if common[key] == count]
+        salts = F.when(F.xxhash64(*keys).isin(spread), count).otherwise(salts)
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+    row_salt = F.pmod(F.xxhash64(*hashable), salts).cast("int")
     # Equal keys hash alike only if both sides give them the same type.
-    aligned = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    aligned = lookup.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys})
+    repeated = aligned.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Without the hint, Spark would itself broadcast a lookup whose files are small.
     return (
-        rows.withColumn(_SALT, F.when(is_common, row_salt).otherwise(0))
-        .join(aligned.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how)
+        rows.withColumn(_SALT, F.when(salts > 1, row_salt).otherwise(0))
+        .join(repeated.hint("merge"), [*keys, _SALT], how)
         .drop(_SALT)
     )
 
 
-def commonest_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that occur most in a sample, ``SPREAD_KEYS`` of them at most."""
+def commonest_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that would crowd a partition, and over how many to spread it.
+
+    Shares are estimated from a sample. They sum to one, which bounds the number of such keys.
+    """
+    shares = SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(KEY_SAMPLE_FRACTION, seed=0)
-    commonest = sampled.groupBy("key").count().orderBy(F.desc("count"), "key").take(SPREAD_KEYS)
-    return [row.key for row in commonest]
+    counted = sampled.rollup("key").count().orderBy(F.desc("count"), "key")
+    counts = dict(counted.take(shares + 1))
+    share = max(counts.pop(None, 0) / shares, 2)
+    return {key: 2 ** math.ceil(math.log2(2 * n / share)) for key, n in counts.items() if n > share}
 
 
 def with_presence(
@@ -103,7 +143,7 @@ def with_presence(
     """
     source = rows if keys_from is None else keys_from
     known, wanted = table.select(key), source.select(key).distinct()
-    if not fits_broadcast(known) or _size(wanted) < _size(known):
+    if _size(known) > min(broadcast_limit(rows.sparkSession), _size(wanted)):
         known = join_lookup(known, wanted, key, "left_semi")
     marked = join_lookup(rows, known.withColumn(flag, F.lit(True)), key, "left", source)
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
