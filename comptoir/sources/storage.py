@@ -14,6 +14,12 @@ def unused_path(parent: str, prefix: str) -> str:
     return f"{parent}/{prefix}-{uuid.uuid4().hex}"
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would assume for it."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = _resolve(spark, path)
     return file_system.exists(target)
