@@ -1,4 +1,4 @@
-"""Working through Arrow batches of texts in slices, so that a task's memory stays bounded."""
+"""Array helpers for tasks, which take their texts in slices so that memory stays bounded."""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
+# Odd constants with well-mixed bits: the golden ratio's fraction and SplitMix64's first factor.
+GOLDEN, SCRAMBLE = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64).view(np.int64)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -19,6 +21,13 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
+def sliced(
+    batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut into the :func:`slices` of one column."""
+    return (batch[rows] for batch in batches for rows in slices(batch[column], max_bytes))
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
     """The column that ``function``, which maps texts to as many values, makes of ``text``."""
 
@@ -41,3 +50,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def as_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given ``lengths``."""
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), values)
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values, unsorted, and the place of each value among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
+def hash_pairs(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
+    """A 64-bit hash of each ordered pair of 64-bit integers."""
+    mixed = a * GOLDEN + b
+    mixed = (mixed ^ (mixed >> 31 & 2**33 - 1)) * SCRAMBLE
+    return mixed ^ (mixed >> 32 & 2**32 - 1)

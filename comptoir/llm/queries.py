@@ -1,12 +1,25 @@
-"""Each operator applied, with its production settings, to a folder of Parquet tables."""
+"""Each operator applied, with its production settings, to a folder of Parquet tables.
 
-from pyspark.sql import DataFrame, SparkSession
+Models learn from all documents but one fold, which results mark as ``held_out`` so that they
+can be judged on it. A document without an id is in no fold and is not learned from.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comptoir.llm.decontamination import find_contamination
 from comptoir.llm.embedding_dedup import near_duplicate_vectors
+from comptoir.llm.language import fit_languages, identify_languages
 from comptoir.llm.mixing import Mix, cycling_weights, plan_mix
+from comptoir.llm.ngram_model import score_texts, train_model
+from comptoir.llm.quality import QualityModel, fit_quality, score_quality
 from comptoir.llm.simhash import near_duplicate_groups
+from comptoir.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from comptoir.llm.warc import PAGE_ID_FIELD, read_archives, with_originals, write_archives
+from comptoir.sources.scratch import stage, temporary_path
 
+# For each model: the number of folds, and the one that is held out.
+TOXICITY_FOLD, LANGUAGE_FOLD, QUALITY_FOLD, NGRAM_FOLD = (5, 0), (4, 2), (4, 2), (10, 0)
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -14,10 +27,42 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out(folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    labels = read_table(spark, data_dir, "labels").where(~held_out(*TOXICITY_FOLD))
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels.select("doc_id", "toxic"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    labels = read_table(spark, data_dir, "labels").where(~held_out(*QUALITY_FOLD))
+    return fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
 def source_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS))
 
 
+def run_warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, storing repeated payloads once, and list what reads back."""
+    folder = output or temporary_path(spark)
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    index = read_archives(spark, folder).selectExpr(
+        *("record_id", "record_type", "refers_to", "payload_digest"),
+        f"bigint(fields['{PAGE_ID_FIELD.lower()}']) AS page_id",
+        "bigint(length(payload)) AS payload_bytes",
+    )
+    return with_originals(stage(index), ["page_id", "payload_bytes", "payload_digest"]).selectExpr(
+        "page_id",
+        "coalesce(payload_bytes, original.payload_bytes) AS payload_bytes",
+        "coalesce(payload_digest, original.payload_digest) AS payload_digest",
+        "record_type",
+        "original.page_id AS refers_to",
+    )
+
+
 def run_embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of each label that are nearly parallel, and keep one of each group."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
@@ -29,6 +74,50 @@ def run_simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and point at the offending spans."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, data_dir))
+    return scored.select("doc_id", held_out(*TOXICITY_FOLD), "score", "predicted", "spans")
+
+
+def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's main language, and where it switches to another."""
+    docs = read_table(spark, data_dir, "documents")
+    tagged = identify_languages(docs, fit_languages(docs.where(~held_out(*LANGUAGE_FOLD))))
+    return tagged.select("doc_id", held_out(*LANGUAGE_FOLD), "lang_pred", "score", "spans")
+
+
 def run_source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many words of each document a mix of the sources takes."""
     return source_mix(read_table(spark, data_dir, "documents")).usage()
+
+
+def run_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how likely every document is to be of good quality."""
+    scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return scored.select("doc_id", held_out(*QUALITY_FOLD), "score", "predicted")
+
+
+def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of every document repeats benchmark items."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items).selectExpr(
+        *("doc_id", "n_words", "n_hit"),
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def run_language_model_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Train a trigram model on the documents and give each its log10 probability."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_model(docs.where(~held_out(*NGRAM_FOLD)), output or temporary_path(spark))
+    return score_texts(docs, model).select(
+        *("doc_id", held_out(*NGRAM_FOLD), "n_tokens", "n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score"),
+    )
