@@ -107,8 +107,14 @@ def _tag(crf: Crf, texts: Sequence[bytes]) -> tuple[Tokens, np.ndarray]:
 
 
 def _evidence(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
-    """Squares count the toxic words of a text, while the faint doubts of a long one vanish."""
-    return np.log1p(np.bincount(tokens.text, np.square(toxic), len(tokens.counts)))
+    """The expected number of toxic words inside a text's spans, or else its highest marginal.
+
+    Summing over all words would let the faint doubts of a very long clean text add up.
+    """
+    expected = np.zeros(len(tokens.counts))
+    np.add.at(expected, tokens.text, toxic * (toxic >= THRESHOLD))
+    np.maximum.at(expected, tokens.text, toxic)
+    return np.log1p(expected)
 
 
 def _fit(examples: list[dict]) -> tuple:
