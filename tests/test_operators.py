@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from comptoir.operators import ranking
 from comptoir.operators.cooccurrence import Baskets
 from comptoir.operators.graph import connected_components, page_rank
-from comptoir.operators.joins import join_lookup, with_presence
+from comptoir.operators.joins import commonest_keys, join_lookup, with_presence
 from comptoir.operators.quantiles import quantile_edges
 from comptoir.operators.ranking import keys_at_positions, with_position, with_running_totals
 from comptoir.sources.scratch import stage
@@ -48,6 +48,29 @@ def test_a_lookup_that_only_looks_large_is_measured_and_broadcast(without_broadc
     assert "Broadcast" not in plan_of(join_lookup(rows, rows.where("id % 2 = 0"), "id"))
 
 
+def test_a_small_file_of_long_repeated_names_is_neither_broadcast_nor_copied(spark, tmp_path):
+    names = spark.range(20_000, numPartitions=1).selectExpr("id", "repeat('name', 2000) AS name")
+    names.write.parquet(str(tmp_path / "names"))
+    lookup = spark.read.parquet(str(tmp_path / "names"))
+    joined = join_lookup(spark.range(10**7), lookup, "id")
+    assert "Broadcast" not in plan_of(joined) and joined.inputFiles() == lookup.inputFiles()
+
+
+def test_a_large_plain_scan_is_not_copied_to_learn_its_size(without_broadcast, tmp_path):
+    without_broadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "5k")
+    without_broadcast.range(100_000).write.parquet(str(tmp_path / "ids"))
+    lookup = without_broadcast.read.parquet(str(tmp_path / "ids"))
+    joined = join_lookup(without_broadcast.range(10_000), lookup, "id")
+    assert sorted(joined.inputFiles()) == sorted(lookup.inputFiles())
+
+
+def test_keys_are_salted_by_their_share_however_many_are_common(without_broadcast):
+    without_broadcast.conf.set("spark.sql.shuffle.partitions", "1000")
+    key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id div 3 % 300 ELSE id + 300 END AS key"
+    salts = sorted(commonest_keys(without_broadcast.range(10**7).selectExpr(key), ["key"]).values())
+    assert len(salts) == 301 and salts[-2] <= 8 and salts[-1] >= 1000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(without_broadcast, how):
     rows = without_broadcast.range(5_000).selectExpr(
