@@ -13,7 +13,7 @@ from comptoir.sources.warehouse import empty_table
 HOME_STATION = "home"
 FIRST_ERROR_STATUS = 400
 
-_BODY = "struct<daily struct<time array<string>, temperature_2m_mean array<double>>>"
+_BODY = "struct<daily struct<time array<string>, temperature_2m_mean array<double>>, _seal long>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -46,14 +46,17 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace the body by its arrays and ``reason``: why it is unusable, or null if it is good."""
-    # Spark stops reading after the first JSON value; a marker behind it exposes trailing text.
-    marked = F.concat(F.lit('{"body":'), "payload", F.lit(',"complete":true}'))
-    parsed = F.from_json(marked, f"body {_BODY}, complete boolean", _STRICT_JSON)
+    # Spark stops reading after the first JSON value. A body is exactly one value only if a seal,
+    # which it cannot foresee, follows it as the second element of an array.
+    seal = F.xxhash64("payload")
+    sealed = F.concat(F.lit('{"values":['), "payload", F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    parsed = F.from_json(sealed, f"values array<{_BODY}>", _STRICT_JSON)
+    is_one_value = (F.size("values") == 2) & (F.get("values", 1)["_seal"] == seal)
     days, temperatures = F.col("body.daily.time"), F.col("body.daily.temperature_2m_mean")
     reason = (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") >= FIRST_ERROR_STATUS, "http_error")
-        .when(F.col("complete").isNull() | F.col("body").isNull(), "not_a_json_object")
+        .when(F.col("body").isNull(), "not_a_json_object")
         .when(days.isNull() | temperatures.isNull(), "no_daily_series")
         .when(F.size(days) != F.size(temperatures), "unequal_arrays")
         .when(F.exists(days, lambda day: strict_cast(day, DateType()).isNull()), "bad_date")
@@ -61,8 +64,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # As a generator's output the body is parsed once, not again in every filter on it.
     return (
         responses.select("*", F.inline(F.array(parsed)))
+        .withColumn("body", F.when(is_one_value, F.get("values", 0)))
         .withColumns({"days": days, "temperatures": temperatures, "reason": reason})
-        .drop("payload", "body", "complete")
+        .drop("payload", "body", "values")
     )
 
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from decimal import Decimal
 
 from comptoir.plans import weather
-from comptoir.sources.weather import read_responses
+from comptoir.sources.weather import parse_responses, read_responses
 from tests.compare import column, tuples
 from tests.shops import NOON, day, purchase, weather_body
 
@@ -38,6 +38,14 @@ def test_each_broken_response_is_listed_with_its_reason(shop_with):
     assert column(warehouse[weather.REJECTED].orderBy("id_response"), "reason") == list(broken)
 
 
+def test_a_body_must_be_exactly_one_json_object(shop_with):
+    endings = [',"x":1', ",{}", "}", "]}", ',{"_seal":1}]}', " x", GOOD]
+    bodies = [f" {GOOD}\n", f"[{GOOD}]", "", *(GOOD + ending for ending in endings)]
+    shop = shop_with(weather_responses=calls(*((200, body) for body in bodies)))
+    good = parse_responses(shop["weather_responses"]).where("reason IS NULL")
+    assert column(good, "id_response") == [0]
+
+
 def test_monthly_means_round_half_to_even_and_an_empty_month_stays_null(shop_with):
     months = {1: (2.0, 2.5), 2: (2.2, 2.5), 3: (-0.1, 0), 4: (None, None)}
     readings = [(f"2022-0{month}-01", value) for month, pair in months.items() for value in pair]
