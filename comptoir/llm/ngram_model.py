@@ -35,7 +35,9 @@ BOUNDARY = 0
 SHORT_KEYS = 2**22
 # Likewise per shard, for the words so frequent that their n-grams are spread over all shards.
 SPREAD_WORDS_PER_SHARD = 16
-TEXT_BYTES_PER_SLICE, PARCEL_BYTES_PER_LOAD = 6 * 2**20, 8 * 2**20
+TEXT_BYTES_PER_SLICE, PARCEL_BYTES_PER_LOAD = 3 * 2**20, 4 * 2**20
+# Counting handles several times more n-grams than a trie keeps, so it works in smaller shards.
+COUNTING_SHARDS_PER_TRIE = 3
 _NO_ID = -(2**63)
 _GRAM = ["word", "second", "first"]
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -179,9 +181,13 @@ def _new_model(vocabulary: DataFrame, folder: str, tokens_per_shard: int) -> Ngr
 
 def _summed(counted: np.ndarray) -> np.ndarray:
     """Merge the rows (word, second, first, count) of equal trigrams."""
-    table = pa.table(list(counted.T), [*_GRAM, "count"])
-    summed = table.group_by(_GRAM, use_threads=False).aggregate([("count", "sum")])
-    return np.array([summed[name].to_numpy() for name in [*_GRAM, "count_sum"]]).T
+    word, second, first, _ = counted.T
+    ordered = counted[np.argsort(hash_pairs(hash_pairs(word, second), first))]
+    opens = np.ones(len(ordered), bool)
+    opens[1:] = (ordered[1:, :3] != ordered[:-1, :3]).any(1)
+    summed = ordered[opens]
+    summed[:, 3] = np.add.reduceat(ordered[:, 3], np.flatnonzero(opens))
+    return summed
 
 
 def _send_counts(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,11 +195,12 @@ def _send_counts(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterat
 
     Every token is the middle of one trigram, so these also add up to the count of that pair.
     """
+    shards = COUNTING_SHARDS_PER_TRIE * model.shards
     for docs in sliced(batches, "text", TEXT_BYTES_PER_SLICE):
         keys, _ = model.stream(docs["text"])
         following = np.roll(keys, -1) * (keys != BOUNDARY)
         counted = _summed(np.array([following, keys, np.roll(keys, 1), np.ones_like(keys)]).T)
-        groups = by_shard(model.shard_of(counted[:, 1], counted[:, 2]))
+        groups = by_shard(hash_pairs(counted[:, 1], counted[:, 2]) % shards)
         yield pa.RecordBatch.from_pylist(
             [{"shard": shard, "grams": pack(counted[rows])} for shard, rows in groups]
         )
