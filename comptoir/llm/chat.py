@@ -89,6 +89,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     replaces, piece = F.col("replaces"), F.struct("seq", "text")
     replaced_at = F.max(F.when(replaces, F.col("seq"))).over(Window.partitionBy(*_MESSAGE))
     # Superseded deltas are never gathered, so a group is no larger than the final message.
+    is_live_delta = ~replaces & F.col("current")
     return (
         log.repartition(*_PART)
         .withColumn("current", F.coalesce(F.col("seq") >= replaced_at, F.lit(True)))
@@ -96,7 +97,7 @@ def fold_events(events: DataFrame) -> DataFrame:
         .agg(
             F.max(F.when(F.isnotnull("role"), F.struct("seq", "role"))).alias("speaker"),
             F.max(F.when(replaces, piece)).alias("opening"),
-            F.sort_array(F.collect_set(F.when(~replaces & F.col("current"), piece))).alias("deltas"),
+            F.sort_array(F.collect_set(F.when(is_live_delta, piece))).alias("deltas"),
         )
         .select(
             *_MESSAGE,

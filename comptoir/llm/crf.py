@@ -70,7 +70,7 @@ class Crf:
         return _normalised(from_left * own * from_right)
 
     def gradient(self, chain: Chain, truth: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The features used, and the log-likelihood's slope in their weights and the transitions."""
+        """The features used, and the log-likelihood's slope in their weights and transitions."""
         from_left, own, from_right = self._forward_backward(chain)
         observed = np.eye(len(self.transitions))[:, truth]
         surprise = observed - _normalised(from_left * own * from_right)

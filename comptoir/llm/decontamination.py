@@ -123,7 +123,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def _prefixes(corpus: DataFrame, windows: DataFrame, sizes: list[int]) -> DataFrame:
     """The rarest ``shingle`` and its ``offset``, for windows whose shingles all occur somewhere."""
-    members = windows.select("words", "item_ids", F.posexplode("shingles").alias("offset", "shingle"))
+    members = windows.selectExpr("words", "item_ids", "posexplode(shingles) AS (offset, shingle)")
     count = partial(_count, BloomFilter.of(members, "shingle"), sizes)
     counts = corpus.select("text").mapInArrow(count, "shingle long, count long")
     frequencies = counts.groupBy("shingle").agg(F.sum("count").alias("frequency"))

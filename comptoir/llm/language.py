@@ -80,7 +80,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only ``text`` decides; see :meth:`LanguageModel.verdict`. No rows give no rows.
     """
     tagged = docs.select("doc_id", model.verdict(F.col("text")).alias("verdict"))
-    return tagged.selectExpr("doc_id", "verdict.lang AS lang_pred", "verdict.score", "verdict.spans")
+    return tagged.select("doc_id", "verdict.*").withColumnRenamed("lang", "lang_pred")
 
 
 def _words(texts: list[bytes]) -> Tokens:

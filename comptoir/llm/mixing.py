@@ -136,7 +136,8 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int
     # The level if all scarcer sources are capped. It rises for as long as they really are.
     level = F.try_divide(budget - capped_words, F.sum("weight").over(everything) - capped_weight)
     target = F.least(F.col("cap"), F.col("weight") * F.max("level").over(everything))
-    return sources.withColumn("level", level).select("origin", "source_size", target.alias("target"))
+    levelled = sources.withColumn("level", level)
+    return levelled.select("origin", "source_size", target.alias("target"))
 
 
 def _with_blocks(targets: DataFrame, block_words: int) -> DataFrame:

@@ -15,6 +15,7 @@ def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
     """Each ``key`` with one whole ``row``, the same in every run. Shuffles ``docs`` by key."""
     others = docs.drop("text").columns
     rest = F.to_json(F.struct(*(docs["`" + name.replace("`", "``") + "`"] for name in others)))
-    packed = docs.select(key.alias("key"), F.xxhash64(rest).alias("tie"), F.struct("*").alias("row"))
+    row = F.struct("*").alias("row")
+    packed = docs.select(key.alias("key"), F.xxhash64(rest).alias("tie"), row)
     place = F.row_number().over(Window.partitionBy("key").orderBy("tie"))
     return packed.withColumn("place", place).where("place = 1").select("key", "row")

@@ -71,7 +71,8 @@ class Tokens:
 
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of stretches of characters, in lower case and with separators as spaces."""
-        return (self._sums[end - 1] - self._sums[start - 1]) * self._powers[-start - 1] * self._unscale
+        in_place = self._sums[end - 1] - self._sums[start - 1]
+        return in_place * self._powers[-start - 1] * self._unscale
 
     def offsets(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each token starts and ends in its own text."""

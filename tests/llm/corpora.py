@@ -36,8 +36,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def vocabulary(syllables: str, size: int = 400) -> list[str]:
-    chance = random.Random(syllables)
-    words = ("".join(chance.choices(syllables.split(), k=chance.randint(1, 4))) for _ in range(size))
+    chance, parts = random.Random(syllables), syllables.split()
+    words = ("".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(size))
     return list(dict.fromkeys(words))
 
 

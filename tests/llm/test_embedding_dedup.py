@@ -70,7 +70,8 @@ def test_odd_vectors_have_defined_results(without_broadcast):
     alone = [(vector, 1) for vector in 2 * unusable] + [([1.0, 0.0], None)] * 2
     alone += [([1.0, 0.0], 2), ([1.0, 0.0, 0.0], 1), ([-1.0, 0.0], 1)]
     rows = [(100 + number, *row) for number, row in enumerate(alone)]
-    rows += [(7, [1.0, 0.0], 1), (7, [1.0, -0.0], 1), (8, [1e300, 1.0], 1), (None, [1e-300, 0.0], 1)]
+    rows += [(7, [1.0, 0.0], 1), (7, [1.0, -0.0], 1)]
+    rows += [(8, [1e300, 1.0], 1), (None, [1e-300, 0.0], 1)]
     vectors = with_clashing_columns(without_broadcast.createDataFrame(rows, VECTORS))
     assert bag(near_duplicate_vectors(vectors)) == Counter(
         [(vec_id, 0, vec_id, True) for vec_id in range(100, 100 + len(alone))]

@@ -20,7 +20,7 @@ def reshared_targets(sizes: dict, weights: dict) -> dict:
         free = {source: weight for source, weight in weights.items() if source not in capped}
         level = (sum(sizes.values()) - sum(capped.values())) / sum(free.values())
         targets = {source: level * weight for source, weight in free.items()}
-        above = {source: 3 * sizes[source] for source in free if targets[source] > 3 * sizes[source]}
+        above = {name: 3 * sizes[name] for name in free if targets[name] > 3 * sizes[name]}
         if not above:
             return targets | capped
         capped |= above
@@ -63,7 +63,8 @@ def test_slots_are_full_and_every_stretch_holds_the_sources_in_proportion(mix):
     assert list(slots) == list(range(len(slots)))
     sources = [pieces[0].source for pieces in slots.values()]
     filled = [sum(piece.words for piece in pieces) for pieces in slots.values()]
-    assert max(filled) == BLOCK_WORDS and filled.count(BLOCK_WORDS) >= len(slots) - len(set(sources))
+    assert max(filled) == BLOCK_WORDS
+    assert filled.count(BLOCK_WORDS) >= len(slots) - len(set(sources))
     for source, count in Counter(sources).items():
         drift = accumulate((name == source) - count / len(slots) for name in sources)
         assert max(map(abs, drift)) < 4

@@ -74,7 +74,7 @@ def test_annotated_spans_teach_a_word_from_a_single_document(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)], [(1, "fine words", 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     docs = spark.createDataFrame(rows, LABELLED)
-    scored = score_toxicity(spark.createDataFrame([(1, "splug")], DOCUMENTS), fit_toxicity(docs, docs))
+    scored = score_toxicity(spark.sql("SELECT 1 doc_id, 'splug' text"), fit_toxicity(docs, docs))
     assert list(scored.first()) == [1, 0, 0, []]
 
 
