@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from comptoir.operators.tables import quoted, unused_name
 from comptoir.session import shuffle_partitions
 from comptoir.sources.scratch import stage
 
@@ -16,7 +17,6 @@ FILE_FOOTER_BYTES = 16 * 2**10
 KEY_SAMPLE_FRACTION = 0.01
 # A key is spread once it fills more than one such share of a shuffle partition.
 SHARES_PER_PARTITION = 2
-_SALT = "_salt"
 _SCAN = {"Project", "LogicalRelation", "LocalRelation"}
 
 
@@ -103,20 +103,20 @@ def salted_join(
     result. A row's salt is a hash of its content, so that a retried task sends it to the
     same place; keep an identifying column in ``rows`` to spread otherwise equal rows.
     """
-    salts = F.lit(1)
+    salt, salts = unused_name(rows, "_salt"), F.lit(1)
     for count in set(common.values()):
         spread = [key for key in common if common[key] == count]
         salts = F.when(F.xxhash64(*keys).isin(spread), count).otherwise(salts)
-    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
     row_salt = F.pmod(F.xxhash64(*hashable), salts).cast("int")
     # Equal keys hash alike only if both sides give them the same type.
     aligned = lookup.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys})
-    repeated = aligned.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    repeated = aligned.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     # Without the hint, Spark would itself broadcast a lookup whose files are small.
     return (
-        rows.withColumn(_SALT, F.when(salts > 1, row_salt).otherwise(0))
-        .join(repeated.hint("merge"), [*keys, _SALT], how)
-        .drop(_SALT)
+        rows.withColumn(salt, F.when(salts > 1, row_salt).otherwise(0))
+        .join(repeated.hint("merge"), [*keys, salt], how)
+        .drop(salt)
     )
 
 

@@ -12,6 +12,19 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until ``rows`` has no such column."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it, should it hold dots or backticks."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Each key's row with the highest ``version``.
 
