@@ -21,9 +21,11 @@ FULL_EVIDENCE = 20
 ATTRIBUTE_WEIGHT = 0.3
 
 
-def predict_seasons(articles: DataFrame, purchases: DataFrame) -> DataFrame:
+def predict_seasons(
+    articles: DataFrame, purchases: DataFrame, full_evidence: int = FULL_EVIDENCE
+) -> DataFrame:
     """A season for each sold article, learned from the calendar months in which it sells."""
-    weight = f"double(m.count * least(1, {FULL_EVIDENCE} / ventes))"
+    weight = f"double(m.count * least(1, {full_evidence} / ventes))"
     months = (
         purchases.groupBy("id_article", F.month("date_achat").alias("month"))
         .count()
@@ -48,7 +50,7 @@ def predict_seasons(articles: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def suggest_groups(tables: Tables) -> DataFrame:
+def suggest_groups(tables: Tables, full_evidence: int = FULL_EVIDENCE) -> DataFrame:
     """A group for each article, learned from its name less the colour, its season and price."""
     articles = tables["articles"]
     groups = (
@@ -57,7 +59,7 @@ def suggest_groups(tables: Tables) -> DataFrame:
         .agg(F.collect_set("categorie").alias("labels"))
     )
     terms = F.array_except(_words("nom"), _words("couleur"))
-    weight = f"least(1, {FULL_EVIDENCE} / size(terms))"
+    weight = f"least(1, {full_evidence} / size(terms))"
     attributes = ", ".join(
         f"struct(concat_ws('', '{name}:', {value}) AS feature, {ATTRIBUTE_WEIGHT}D AS weight)"
         for name, value in (("saison", "lower(saison)"), ("prix", "floor(log2(prix))"))
@@ -94,12 +96,16 @@ def _predict(items: DataFrame, title: str) -> DataFrame:
     return predicted
 
 
-def run_article_season_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_article_season_prediction(
+    spark: SparkSession, data_dir: str, full_evidence: int = FULL_EVIDENCE
+) -> DataFrame:
     """Propose a season for articles with a missing or misspelled one."""
     tables = open_tables(spark, data_dir)
-    return predict_seasons(tables["articles"], tables["purchases"])
+    return predict_seasons(tables["articles"], tables["purchases"], full_evidence)
 
 
-def run_article_group_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_article_group_suggestion(
+    spark: SparkSession, data_dir: str, full_evidence: int = FULL_EVIDENCE
+) -> DataFrame:
     """Suggest a group for each article, so that none vanishes from the category reports."""
-    return suggest_groups(open_tables(spark, data_dir))
+    return suggest_groups(open_tables(spark, data_dir), full_evidence)

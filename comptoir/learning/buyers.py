@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 # The 90 days added to a buyer's time span keep a first visit from looking like a daily habit.
 CHURN_FEATURES = {
     "log_recency": "log1p(recence)",
-    "years_silent": "least(recence, 730) / 365",
+    "silence": "tanh(recence / 730)",
     "log_visit_rate": "ln(visites / (anciennete + 90))",
     "log_recent_visits": "log1p(visites_an)",
     "log_missed_visits": "log1p(recence * visites / (anciennete - recence + 90))",
@@ -124,15 +124,15 @@ def _with_pace(buyers: DataFrame) -> DataFrame:
 def fit_spend_model(training: DataFrame) -> DataFrame:
     """Per cell of recency and visits, the ``facteur`` that turns pace into next year's spend.
 
-    The pace-weighted median ratio minimises the absolute error. Ratios are rounded and kept
-    within 0 to 10, so the median is exact while it tracks at most 1,001 values per cell.
+    The pace-weighted median ratio minimises the absolute error. Ratios are rounded to about
+    a hundredth on a logarithmic scale, so the median tracks few values per cell however large.
     """
-    ratio = F.expr("round(least(greatest(depense_suivante / rythme, 0D), 10D), 2)")
+    ratio = F.expr("sinh(round(asinh(depense_suivante / rythme), 2))")
     return (
         _with_pace(training)
         .where("rythme > 0")
         .groupBy(*SPEND_CELL)
-        .agg(F.percentile(ratio, 0.5, F.ceil("rythme")).alias("facteur"))
+        .agg(F.greatest(F.percentile(ratio, 0.5, F.ceil("rythme")), F.lit(0.0)).alias("facteur"))
     )
 
 

@@ -1,14 +1,14 @@
 """For each other buyer, a Champion with nearly the most similar mix of categories.
 
-Comparing everyone with every Champion would be quadratic. Instead a *theme* is a set of a
-buyer's leading categories, and an index lists the Champions who lie closest to each theme.
-A buyer is compared only with those listed under their own themes, so the work per buyer is
-constant. The similarity that is reported is always the exact cosine of the two whole mixes.
+Comparing everyone with every Champion would be quadratic. Instead, random hyperplanes through the
+average Champion cut the whole mixes into buckets, in several independent tables. Buckets grow in
+number with the Champions, and within one, every buyer meets every Champion by exact cosine. Equal
+mixes are searched once, and a crowded bucket is cut into tiles for separate tasks.
 """
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.operators.joins import join_lookup
@@ -16,14 +16,14 @@ from comptoir.plans.rfm import buyer_segments
 from comptoir.sources.scratch import stage
 from comptoir.sources.tables import open_tables
 
-LEADING_CATEGORIES = 4
-CHAMPIONS_PER_THEME = 6
-# Candidates are ranked on this many of the buyer's largest categories.
-RANKING_CATEGORIES = 10
+# The average bucket holds between half this many Champions and this many.
+BUCKET_CHAMPIONS = 128
+TABLES_PER_HYPERPLANE = 2
+TILE_SIZE = 2_048
 
 
 def category_mixes(purchases: DataFrame, links: DataFrame) -> DataFrame:
-    """Per buyer, ``mix``: the ``weight`` of each ``id_group``, largest first, at unit length."""
+    """Per buyer, ``mix``: the ``weight`` of each ``id_group``, at unit length."""
     lines = purchases.select("id_transaction", "id_client", "id_article")
     return (
         join_lookup(lines, links, "id_article")
@@ -31,7 +31,7 @@ def category_mixes(purchases: DataFrame, links: DataFrame) -> DataFrame:
         .count()
         .groupBy("id_client")
         .agg(
-            F.sort_array(F.collect_list(F.struct("count", "id_group")), asc=False).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("id_group", "count"))).alias("counts"),
             F.sqrt(F.sum(F.pow("count", 2))).alias("norm"),
         )
         .selectExpr(
@@ -41,64 +41,84 @@ def category_mixes(purchases: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _theme(ranks: tuple[int, ...]) -> str:
-    """The theme of a buyer's categories at these ranks; XOR makes their order irrelevant."""
-    identity = " ^ ".join(f"xxhash64(group{k})" for k in ranks) or "0L"
-    closeness = " + ".join(f"weight{k}" for k in ranks) or "0D"
-    return f"struct({identity} AS theme, {closeness} AS closeness)"
-
+def champion_lookalikes(
+    purchases: DataFrame, links: DataFrame, segments: DataFrame, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """Match each buyer with a linked purchase who is no Champion to one who is."""
+    roles = segments.selectExpr("id_client", "segment = 'Champion' AS is_champion")
+    buyers = stage(category_mixes(purchases, links).join(roles, "id_client"))
+    mixes = stage(buyers.groupBy("mix", "is_champion").agg(F.min("id_client").alias("id")))
+    count, standby = mixes.where("is_champion").selectExpr("count(*)", "min((id, mix))").first()
+    if not count:
+        return buyers.selectExpr("id_client", "id_client id_champion", "0D similarite").limit(0)
+
+    hyperplanes = (count // BUCKET_CHAMPIONS).bit_length()
+    found = _best_in_tiles(_with_tiles(_with_buckets(mixes, hyperplanes), tile_size), standby)
+    match = F.struct("similarite", -F.col("id_champion"), "id_champion")
+    best = found.groupBy("id").agg(F.max(match).alias("best"))
+    matches = best.join(mixes, "id").select("mix", "best.id_champion", "best.similarite")
+    return join_lookup(buyers.where("NOT is_champion"), matches, "mix").select(
+        "id_client", "id_champion", "similarite"
+    )
 
-def _with_themes(buyers: DataFrame) -> DataFrame:
-    """One row per buyer and ``theme``, with the buyer's summed weight in it as ``closeness``.
 
-    Everyone has the empty theme, so a buyer who shares nothing still gets a Champion.
-    """
-    leading = range(LEADING_CATEGORIES)
-    subsets = [subset for size in range(len(leading) + 1) for subset in combinations(leading, size)]
-    themes = ", ".join(map(_theme, subsets))
-    largest = range(RANKING_CATEGORIES)
+def _with_buckets(mixes: DataFrame, hyperplanes: int) -> DataFrame:
+    """One row per mix and ``table``, with its sides of the hyperplanes as ``bucket``."""
+    tables = max(TABLES_PER_HYPERPLANE * hyperplanes, 1)
+    height = "aggregate(mix, 0D, (sum, m) -> sum + m.weight * xxhash64(plane, m.id_group) / 1e19)"
+    heights = F.expr(f"transform(sequence(0, {tables * hyperplanes}), plane -> {height})")
+    placed = stage(mixes.withColumn("heights", heights))
+    by_plane = placed.where("is_champion").select(F.posexplode("heights")).groupBy("pos")
+    centres = [centre for _, centre in sorted(by_plane.agg(F.round(F.avg("col"), 6)).collect())]
+    bits = "array_join(zip_with(heights, centres, (height, centre) -> int(height > centre)), '')"
     return (
-        buyers.selectExpr(
-            "id_client",
-            "mix",
-            *(f"ifnull(get(mix, {k}).id_group, 0) AS group{k}" for k in largest),
-            *(f"get(mix, {k}).weight AS weight{k}" for k in largest),
-        )
-        .selectExpr("*", f"inline(array({themes}))")
-        .where("closeness IS NOT NULL")
+        placed.withColumn("centres", F.from_json(F.lit(str(centres)), "array<double>"))
+        .selectExpr("id", "mix", "is_champion", f"{bits} AS bits")
+        .withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))))
+        .withColumn("bucket", F.expr(f"substr(bits, table * {hyperplanes} + 1, {hyperplanes})"))
+        .drop("bits")
     )
 
 
-def _choose_champions(others: DataFrame, champions: DataFrame) -> DataFrame:
-    """Each ``id_client`` with the most promising ``id_champion`` listed under their themes."""
-    closest_first = Window.partitionBy("theme").orderBy(F.desc("closeness"), "id_client")
-    index = stage(
-        _with_themes(champions)
-        .withColumn("rang", F.row_number().over(closest_first))
-        .where(F.col("rang") <= CHAMPIONS_PER_THEME)
-        .selectExpr("theme", "id_client AS id_champion", "map_from_entries(mix) AS champion")
+def _with_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Repeat each entry for every ``meeting`` of its tile with one from the bucket's other side."""
+    tiles = entries.groupBy("table", "bucket").agg(
+        F.expr(f"count_if(is_champion) div {tile_size} + 1 AS of_champions"),
+        F.expr(f"count_if(NOT is_champion) div {tile_size} + 1 AS of_others"),
     )
-    # Written out term by term: Spark compiles this, whereas it interprets a loop over an array.
-    terms = (f"ifnull(weight{k} * champion[group{k}], 0D)" for k in range(RANKING_CATEGORIES))
     return (
-        join_lookup(_with_themes(others).drop("mix"), index, "theme")
-        .selectExpr("id_client", "id_champion", f"{' + '.join(terms)} AS product")
-        .groupBy("id_client")
-        .agg(F.max_by("id_champion", "product").alias("id_champion"))
+        join_lookup(entries, tiles, ["table", "bucket"])
+        .selectExpr(
+            "*",
+            "pmod(xxhash64(id), if(is_champion, of_champions, of_others)) AS own",
+            "explode(sequence(0, if(is_champion, of_others, of_champions) - 1)) AS met",
+        )
+        .withColumn("meeting", F.expr("if(is_champion, array(own, met), array(met, own))"))
+        .select("table", "bucket", "meeting", "id", "mix", "is_champion")
     )
 
 
-def champion_lookalikes(purchases: DataFrame, links: DataFrame, segments: DataFrame) -> DataFrame:
-    """Match each buyer with a linked purchase who is no Champion to one who is."""
-    buyers = stage(category_mixes(purchases, links).join(segments, "id_client"))
-    is_champion = F.col("segment") == "Champion"
-    others, champions = buyers.where(~is_champion), buyers.where(is_champion)
-
-    chosen = stage(_choose_champions(others, champions))
-    whole = champions.selectExpr("id_client AS id_champion", "map_from_entries(mix) AS champion")
-    cosine = "aggregate(mix, 0D, (sum, m) -> sum + m.weight * coalesce(champion[m.id_group], 0D))"
-    pairs = join_lookup(chosen.join(others, "id_client"), whole, "id_champion", keys_from=chosen)
-    return pairs.selectExpr("id_client", "id_champion", f"least({cosine}, 1D) AS similarite")
+def _best_in_tiles(entries: DataFrame, standby: Row) -> DataFrame:
+    """Each other buyer's best Champion per meeting. ``standby`` attends all, so there is one."""
+    everywhere = standby.asDict(recursive=True) | {"is_champion": True}
+
+    def best(meeting: pa.Table) -> pa.Table:
+        meeting = meeting.select(list(everywhere))
+        meeting = pa.concat_tables([meeting, pa.Table.from_pylist([everywhere], meeting.schema)])
+        ids, mixes, is_champion = (c.combine_chunks() for c in meeting.sort_by("id").columns)
+        groups, weights = (part.to_numpy() for part in mixes.flatten().flatten())
+        present, group = np.unique(groups, return_inverse=True)
+        vectors = np.zeros((len(ids), len(present)))
+        vectors[mixes.value_parent_indices().to_numpy(), group] = weights
+
+        ids, champions = ids.to_numpy(), is_champion.to_numpy(zero_copy_only=False)
+        cosines = (vectors[~champions] @ vectors[champions].T).round(12)
+        chosen = ids[champions][cosines.argmax(1)]
+        columns = [ids[~champions], chosen, cosines.max(1)]
+        return pa.table(columns, ["id", "id_champion", "similarite"])
+
+    meetings = entries.groupBy("table", "bucket", "meeting")
+    return meetings.applyInArrow(best, "id long, id_champion long, similarite double")
 
 
 def run_champion_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:

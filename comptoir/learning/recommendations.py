@@ -1,4 +1,4 @@
-"""Articles to recommend to each buyer, from what others bought around the same articles."""
+"""Articles to recommend to each buyer, from what others bought together with theirs."""
 
 import logging
 from datetime import date
@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.learning.models import FORECAST_START
+from comptoir.operators.cooccurrence import Baskets
 from comptoir.operators.joins import join_lookup
 from comptoir.operators.ranking import with_position
 from comptoir.operators.tables import union_all
+from comptoir.plans.baskets import CONNECTING_BASKETS, article_baskets
 from comptoir.sources.scratch import scope, stage
 from comptoir.sources.tables import open_warehouse
 from comptoir.sources.warehouse import Warehouse
@@ -17,49 +19,29 @@ from comptoir.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 PAIR = ["id_client", "id_article"]
-# An article's context: this many articles that the same buyer took up before and after it.
-CONTEXT = 4
-# Related articles that the model keeps for each article.
-NEIGHBOURS = 12
-# Buyers added to an article's own, so that thin evidence gives weak links.
+# An article leads to another if at least this percentage of its baskets hold that one too.
+LINK_PERCENT = 2
+# Baskets added to an article's own, so that thin evidence gives weak links.
 SHRINKAGE = 10
-# A longer history is dealt into strands of about this length, which separate tasks read.
-STRAND_LENGTH = 10_000
+# A buyer who owns very much has the popularity chart searched in stretches of this length.
+PLACES_PER_TASK = 10_000
 # Weights are whole millionths, whose sum does not depend on the order of the rows.
 MILLION = 1_000_000
 
 
-def purchase_history(purchases: DataFrame) -> DataFrame:
-    """Each pair of buyer and article once, with the day it was first bought."""
-    return purchases.groupBy(*PAIR).agg(F.min("date_achat").alias("premier_achat"))
+def related_articles(baskets: Baskets, link_percent: int = LINK_PERCENT) -> DataFrame:
+    """The model: each article's links to a ``voisin``, with its share of baskets as ``poids``.
 
-
-def related_articles(history: DataFrame, owned: DataFrame, chart: DataFrame) -> DataFrame:
-    """The model: for each article its strongest neighbours ``voisin``, with a ``poids``.
-
-    As in a skip-gram model, only articles close together in a history are paired, so the work
-    is linear in the history however much one buyer owns. A pair seen once is chance.
+    All pairs are counted exactly, in baskets of any size. Since a link needs a share of the
+    article's own baskets, one that goes with everything, like the carrier bag, leads nowhere.
     """
-    long_histories = owned.where(F.col("nb_articles") > STRAND_LENGTH)
-    strand = F.pmod(F.xxhash64("id_article"), F.ceil(F.col("nb_articles") / STRAND_LENGTH))
-    in_time = Window.partitionBy("id_client", "strand").orderBy("premier_achat", F.xxhash64(*PAIR))
-    following = F.array(*(F.lead("id_article", k).over(in_time) for k in range(1, CONTEXT + 1)))
-    weight = f"count / (nb_clients + {SHRINKAGE})"
-    strongest_first = Window.partitionBy("id_article").orderBy(F.desc("count"), "voisin")
+    pairs = stage(baskets.pair_counts(CONNECTING_BASKETS))
+    directed = pairs.selectExpr("stack(2, a, b, b, a) AS (item, voisin)", "together")
+    weight = f"ceil(together / (baskets + {SHRINKAGE}) * {MILLION})"
     return (
-        join_lookup(history, long_histories, "id_client", "left")
-        .withColumn("strand", strand)
-        .select(F.col("id_article").alias("x"), following.alias("following"))
-        .select("x", F.explode("following").alias("y"))
-        .where("y IS NOT NULL")
-        .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .count()
-        .where("count > 1")
-        .selectExpr("stack(2, a, b, b, a) AS (id_article, voisin)", "count")
-        .withColumn("rang", F.row_number().over(strongest_first))
-        .where(F.col("rang") <= NEIGHBOURS)
-        .join(chart, "id_article")
-        .selectExpr("id_article", "voisin", f"ceil({weight} * {MILLION}) AS poids")
+        join_lookup(directed, baskets.item_counts(), "item")
+        .where(f"100 * together >= {link_percent} * baskets")
+        .selectExpr("item AS id_article", "voisin", f"{weight} AS poids")
     )
 
 
@@ -74,9 +56,9 @@ def popular_candidates(owned: DataFrame, chart: DataFrame, limit: int) -> DataFr
     """Enough of the most popular articles to fill each buyer's list, whatever they own."""
     depth = f"nb_articles + {limit}"
     places = (
-        owned.selectExpr("*", f"explode(sequence(1, {depth}, {STRAND_LENGTH})) AS first")
+        owned.selectExpr("*", f"explode(sequence(1, {depth}, {PLACES_PER_TASK})) AS first")
         .repartition("id_client", "first")
-        .withColumn("last", F.expr(f"least(first + {STRAND_LENGTH} - 1, {depth})"))
+        .withColumn("last", F.expr(f"least(first + {PLACES_PER_TASK} - 1, {depth})"))
         .selectExpr("id_client", "explode(sequence(first, last)) AS place")
     )
     return join_lookup(places, chart, "place").select(*PAIR, "place")
@@ -105,17 +87,20 @@ def best_unbought(candidates: list[DataFrame], history: DataFrame, limit: int) -
 def recommend(warehouse: Warehouse, start: date = FORECAST_START, limit: int = 10) -> DataFrame:
     """Publish recommendations from the purchases before ``start``, and count later hits."""
     purchases = warehouse["purchases"]
-    history = stage(purchase_history(purchases.where(F.col("date_achat") < start)))
-    owned = stage(history.groupBy("id_client").agg(F.count("*").alias("nb_articles")))
-    chart = stage(popularity_chart(history))
-    popular = popular_candidates(owned, chart, limit)
-    votes = join_lookup(history, related_articles(history, owned, chart), "id_article").selectExpr(
+    earlier = purchases.where(F.col("date_achat") < start)
+    history = stage(earlier.select(*PAIR).distinct())
+    owned = history.groupBy("id_client").agg(F.count("*").alias("nb_articles"))
+    popular = popular_candidates(stage(owned), stage(popularity_chart(history)), limit)
+    baseline = stage(best_unbought([popular], history, limit))
+    links = related_articles(article_baskets(earlier))
+    votes = join_lookup(history, links, "id_article").selectExpr(
         "id_client", "voisin AS id_article", "poids"
     )
-    warehouse.publish(replace={"recommendations": best_unbought([votes, popular], history, limit)})
+    fill = baseline.selectExpr(*PAIR, "rang AS place")
+    warehouse.publish(replace={"recommendations": best_unbought([votes, fill], history, limit)})
 
     later = purchases.where(F.col("date_achat") >= start).select(*PAIR).distinct()
-    baseline = best_unbought([popular], history, limit).withColumn("is_baseline", F.lit(True))
+    baseline = baseline.withColumn("is_baseline", F.lit(True))
     hits = union_all([warehouse["recommendations"], baseline]).join(later, PAIR, "left_semi")
     counts = hits.selectExpr(
         "count_if(is_baseline IS NULL) AS hits", "count(is_baseline) AS hits_of_popularity"

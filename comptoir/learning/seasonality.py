@@ -23,16 +23,21 @@ log = logging.getLogger(__name__)
 
 # Units added to every month, which flattens the seasons of a category that rarely sells.
 PRIOR_UNITS = 2
+MAX_GROWTH = 2.0
+PEAK_QUANTILE = 0.98
 LEVEL_DAYS = 182
 # The 90th percentile of the absolute value of a standard normal variable.
 NORMAL_90 = 1.645
 
 
-def demand_forecast(tables: Tables, start: date = FORECAST_START) -> DataFrame:
+def demand_forecast(
+    tables: Tables, start: date = FORECAST_START, max_growth: float = MAX_GROWTH
+) -> DataFrame:
     """Twelve months of units per category, from the month of ``start``, beside the true units.
 
     The forecast is the category's level over the last twelve months, times its usual weight of
-    that calendar month, times the last yearly growth of all categories (kept within a factor 2).
+    that calendar month, times the last yearly growth of all categories. Growth or decline beyond
+    a factor of ``max_growth`` is not expected to repeat.
     """
     first = start.year * 12 + start.month - 1
     ahead = (month_number("date_achat") - first).alias("ahead")
@@ -59,7 +64,8 @@ def demand_forecast(tables: Tables, start: date = FORECAST_START) -> DataFrame:
         " sum(units) FILTER (WHERE ahead BETWEEN -12 AND -1),"
         " sum(units) FILTER (WHERE ahead BETWEEN -24 AND -13)), NULL)"
     ).scalar()
-    growth = F.least(F.greatest(F.coalesce(growth, F.lit(1.0)), F.lit(0.5)), F.lit(2.0))
+    growth = F.coalesce(growth, F.lit(1.0))
+    growth = F.least(F.greatest(growth, F.lit(1 / max_growth)), F.lit(max_growth))
     category = Window.partitionBy("categorie")
     mean_month = F.avg("usual").over(category)
     weight = (F.coalesce("usual", mean_month) + PRIOR_UNITS) / (mean_month + PRIOR_UNITS)
@@ -84,13 +90,17 @@ def report_demand_error(forecast: DataFrame) -> dict[str, float]:
 
 
 def revenue_anomalies(
-    purchases: DataFrame, customers: DataFrame, threshold: float = 4.0
+    purchases: DataFrame,
+    customers: DataFrame,
+    threshold: float = 4.0,
+    peak_quantile: float = PEAK_QUANTILE,
 ) -> DataFrame:
     """Every day of every country and channel, with its expected revenue and an ``anomalie`` flag.
 
     The expectation is the series' weekday weight times its month weight times its level over the
     surrounding year. ``score`` is the departure in standard deviations, measured on square roots
     so that quiet and busy days are equally noisy, and with a spread that outliers cannot inflate.
+    Days above the ``peak_quantile`` of their series teach the pattern only up to that amount.
     """
     series = ["dimension", "valeur"]
     daily = stage(_daily_revenue(purchases, customers))
@@ -101,7 +111,7 @@ def revenue_anomalies(
     revenue = F.col("ca_total").cast("double")
 
     # The pattern is learned without refunds and peaks, which are what it should expose.
-    ceiling = F.percentile(F.when(revenue > 0, revenue), 0.98).over(whole)
+    ceiling = F.percentile(F.when(revenue > 0, revenue), peak_quantile).over(whole)
     days = days.withColumn("ordinary", F.least(F.greatest(revenue, F.lit(0.0)), ceiling))
 
     def mean_by(*parts: Column) -> Column:
@@ -145,15 +155,17 @@ def _daily_revenue(purchases: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def run_category_demand_forecast(
-    spark: SparkSession, data_dir: str, start: date = FORECAST_START
+    spark: SparkSession, data_dir: str, start: date = FORECAST_START, max_growth: float = MAX_GROWTH
 ) -> DataFrame:
     """Forecast twelve months of seasonal unit demand per category."""
-    forecast = stage(demand_forecast(open_tables(spark, data_dir), start))
+    forecast = stage(demand_forecast(open_tables(spark, data_dir), start, max_growth))
     report_demand_error(forecast)
     return forecast.drop("prevision_plate")
 
 
-def run_revenue_anomalies(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
+def run_revenue_anomalies(
+    spark: SparkSession, data_dir: str, threshold: float = 4.0, peak_quantile: float = PEAK_QUANTILE
+) -> DataFrame:
     """Flag days on which a country's or channel's revenue departs from its usual pattern."""
     tables = open_tables(spark, data_dir)
-    return revenue_anomalies(tables["purchases"], tables["customers"], threshold)
+    return revenue_anomalies(tables["purchases"], tables["customers"], threshold, peak_quantile)

@@ -6,12 +6,16 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from comptoir.learning import articles, buyers, clusters, lookalikes, recommendations, seasonality
 from comptoir.learning.models import FORECAST_START, load_model
+from comptoir.operators.cooccurrence import Baskets
 from comptoir.plans import rfm_sql
+from comptoir.plans.baskets import BASKET
+from comptoir.plans.rfm import buyer_segments
 from comptoir.sources.tables import open_tables
 from comptoir.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, sql_rows, tuples
@@ -146,6 +150,33 @@ def test_lookalikes_are_nearly_the_most_similar_champions(spark, request, shop):
     assert np.quantile(shortfalls, 0.98) < 0.1
 
 
+@pytest.mark.parametrize("categories", [6, 10, 14, 25])
+def test_lookalikes_of_broad_random_mixes_match_brute_force(spark, categories):
+    chance = np.random.default_rng(categories)
+    bought = chance.random((20_000, 30)).argsort(1) < categories
+    counts = bought * chance.integers(1, 3, bought.shape)
+    clients, groups = (np.repeat(index, counts[bought]) for index in np.nonzero(bought))
+    lines = {"id_transaction": np.arange(len(groups)), "id_client": clients, "id_article": groups}
+    found = lookalikes.champion_lookalikes(
+        spark.createDataFrame(pa.table(lines)),
+        spark.range(30).selectExpr("id AS id_article", "id AS id_group"),
+        spark.range(20_000).selectExpr("id AS id_client", "if(id < 3000, 'Champion', '') segment"),
+    )
+    client, champion, similarity = (c.to_numpy() for c in found.toArrow().sort_by("id_client"))
+    mixes = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    assert (client == np.arange(3000, 20_000)).all() and champion.max() < 3000
+    np.testing.assert_allclose(similarity, (mixes[client] * mixes[champion]).sum(1), atol=1e-9)
+    assert np.quantile((mixes[client] @ mixes[:3000].T).max(1) - similarity, 0.97) < 0.1
+
+
+def test_splitting_crowded_buckets_changes_no_lookalike(spark, sample_dir):
+    tables = open_tables(spark, sample_dir)
+    purchases = tables["purchases"]
+    inputs = purchases, tables["article_product_groups"], buyer_segments(purchases)
+    whole, split = (lookalikes.champion_lookalikes(*inputs, size) for size in (10_000, 50))
+    assert_same_rows(tuples(split), tuples(whole))
+
+
 def check_recommendations(rows, data_dir) -> tuple[int, int]:
     """Assert that the lists are well formed; return their hits and those of popularity."""
     pairs = "SELECT DISTINCT id_client, id_article FROM purchases WHERE year(date_achat) {} 2023"
@@ -176,8 +207,21 @@ def test_recommendations_beat_popularity_and_say_by_how_much(spark, sample_dir,
     assert reported == {"hits": hits, "hits_of_popularity": popular_hits}
 
 
+def test_later_purchases_change_no_recommendation(spark, sample_dir, without_future):
+    informed = recommendations.run_article_recommendations(spark, sample_dir)
+    assert_same_rows(tuples(recommendations.recommend(without_future)), tuples(informed))
+
+
+def test_splitting_huge_baskets_changes_no_link(spark, odd_dir):
+    purchases = open_tables(spark, odd_dir)["purchases"]
+    whole, split = (Baskets.of(purchases, BASKET, "id_article", size) for size in (10_000, 5))
+    links = tuples(recommendations.related_articles(whole))
+    assert links and split.n_large and not whole.n_large
+    assert_same_rows(tuples(recommendations.related_articles(split)), links)
+
+
 def test_a_buyer_who_owns_nearly_everything_gets_what_is_left(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(recommendations, "STRAND_LENGTH", 20)
+    monkeypatch.setattr(recommendations, "PLACES_PER_TASK", 20)
     rows = tuples(recommendations.run_article_recommendations(spark, odd_dir))
     check_recommendations(rows, odd_dir)
     assert 0 < sum(row[0] == 1 for row in rows) < 10
