@@ -21,8 +21,7 @@ from comptoir.plans.dashboard import Selection
 from comptoir.plans.reports import publish_views
 from comptoir.plans.rfm import SCORING_DATE, TiedQuintilesError
 from comptoir.session import local_session
-from comptoir.sources.csv_files import write_csv
-from comptoir.sources.csv_lines import land_lines
+from comptoir.sources.csv_files import land_lines, write_csv
 from comptoir.sources.tables import open_tables, open_warehouse
 from comptoir.sources.warehouse import MissingTableError, Warehouse
 from comptoir.sources.weather import read_responses
@@ -156,7 +155,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     job = STREAMS[args.job](open_warehouse(spark, args.data, args.output))
-    job.start(read_feed(spark, args.inbox), args.every).awaitTermination()
+    job.start(read_feed(spark, args.inbox, job.source), args.every).awaitTermination()
     return _deliver(job.result(), args) if job.last_batch >= 0 else 0
 
 

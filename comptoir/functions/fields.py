@@ -13,6 +13,11 @@ def is_badly_quoted(line: Column) -> Column:
     return line.contains('"') & ~line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line's last field is quoted and still open. A quote in a plain field is text."""
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{_FIELD})[^,]*+,)*+"(?:[^"]++|"")*+\z')
+
+
 def split_fields(line: Column) -> Column:
     """The fields of one CSV line, or null if its quoting leaves them in doubt.
 

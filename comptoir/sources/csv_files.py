@@ -1,11 +1,18 @@
 """Tables as CSV files with a header: UTF-8, ISO dates, doubled quotes, empty for null."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.model import DELIVERED_TABLES, FORMER_NAMES, Table
+from comptoir.functions.fields import ends_inside_quotes
+from comptoir.model import CSV_LINES, DELIVERED_TABLES, FORMER_NAMES, Table
 from comptoir.operators.constraints import with_types
+from comptoir.operators.joins import join_lookup
+from comptoir.operators.tables import union_all
 from comptoir.sources import storage
+from comptoir.sources.csv_blocks import whole_records
+from comptoir.sources.csv_lines import read_records
+from comptoir.sources.scratch import stage
+from comptoir.sources.warehouse import empty_table
 
 _DIALECT = {
     "header": True,
@@ -23,11 +30,13 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The table's typed columns and ``bad_columns``, bound by exact header name.
 
-    The files of a folder must share one layout, or the read fails; ``csv_lines`` reads
-    deliveries whose layouts differ from file to file.
+    Large files are read in parallel blocks, also if records span lines. The files of a folder
+    should share one layout, or the read may fail; :func:`land_lines` takes mixed layouts.
     """
-    multi_line = _has_quoted_line_break(spark, path)
-    raw = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_DIALECT)
+    if not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty():
+        lines = whole_records(spark, path).withColumn("entity", F.lit(table.name))
+        return read_records(lines, table).select(*table.columns, "bad_columns")
+    raw = spark.read.csv(path, enforceSchema=False, **_DIALECT)
     fields = {name: f"field{position}" for position, name in enumerate(raw.columns)}
     text = [
         (F.col(fields[name]) if name in fields else F.lit(table.defaults.get(name)).cast("string"))
@@ -36,12 +45,6 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return with_types(raw.toDF(*fields.values()).select(*text).toDF(*table.columns), table)
 
 
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Only such input needs Spark's multi-line mode, in which one task reads a whole file."""
-    lines = spark.read.text(path).where(F.col("value").contains('"'))
-    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
 def find_inputs(spark: SparkSession, csv_dir: str) -> dict[str, str]:
     """The path of each delivered table: ``<table>.csv`` or a folder ``<table>``."""
     present = set(storage.names_in(spark, csv_dir))
@@ -54,6 +57,36 @@ def find_inputs(spark: SparkSession, csv_dir: str) -> dict[str, str]:
     return paths
 
 
+def land_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Turn a folder of delivered files into numbered lines, with their ``file_path``.
+
+    Large files are read in parallel blocks; a line's number is its place in its block plus
+    the lines of the blocks before it.
+    """
+    texts = [
+        spark.read.text(path).select(
+            F.col("_metadata.file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("sequence"),
+            F.lit(name).alias("entity"),
+            F.col("value").alias("raw_line"),
+        )
+        for name, path in find_inputs(spark, csv_dir).items()
+    ]
+    if not texts:
+        return empty_table(spark, CSV_LINES.schema)
+    lines = stage(union_all(texts).withColumn("id_file", F.xxhash64("file_path")))
+    block = ["id_file", "block"]
+    lines_so_far = F.sum("size").over(Window.partitionBy("id_file").orderBy("block"))
+    shifts = (
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("size"), F.max("sequence").alias("last"))
+        .select(*block, (lines_so_far - F.col("last")).alias("shift"))
+    )
+    numbered = join_lookup(lines, shifts, block).withColumn("line_no", F.expr("sequence + shift"))
+    return numbered.select(*CSV_LINES.columns, "file_path")
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A value that changes when any file is added, removed or rewritten. No content is read."""
     files = spark.read.format("binaryFile").load(paths)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from decimal import Decimal
 
 import pytest
@@ -12,8 +13,8 @@ from pyspark.sql.types import DateType, DecimalType, IntegerType
 
 from comptoir.functions.fields import split_fields, strict_cast
 from comptoir.model import CUSTOMERS, LINKS, PRODUCT_GROUPS, PURCHASES
-from comptoir.sources.csv_files import read_csv, write_csv
-from comptoir.sources.csv_lines import land_lines, read_records
+from comptoir.sources.csv_files import land_lines, read_csv, write_csv
+from comptoir.sources.csv_lines import read_records
 from tests.compare import tuples
 from tests.shops import day
 
@@ -81,7 +82,7 @@ def test_a_file_binds_by_exact_header_name(spark, tmp_path):
     path.write_bytes(b'pays,a.b,id_client,AGE,date_inscription\r\n"A,\r\nB",x,1,30,soon\r\n')
     (row,) = tuples(read_csv(spark, str(path), CUSTOMERS))
     assert row[:3] == (1, None, "Active") and row[4:] == (None, "date_inscription")
-    assert row[3].splitlines() == ["A,", "B"]
+    assert row[3] == "A,\r\nB"
 
 
 def test_a_folder_of_differing_layouts_fails_instead_of_swapping_columns(spark, tmp_path):
@@ -91,10 +92,24 @@ def test_a_folder_of_differing_layouts_fails_instead_of_swapping_columns(spark,
         read_csv(spark, str(tmp_path), LINKS).collect()
 
 
-def test_a_large_file_without_quoted_line_breaks_is_read_in_parallel(spark, tmp_path):
-    path = tmp_path / "groups.csv"
-    path.write_text("id_group,nom_group\n" + "".join(f'{n},"a ""{n}"""\n' for n in range(90_000)))
+def test_records_are_rejoined_wherever_the_blocks_are_cut(without_broadcast, tmp_path):
+    chance, path = random.Random(0), tmp_path / "groups.csv"
+    pieces = ['"', '""', "\n", "\r\n", "\r", ",", ',"', '",', "1,a", "é", "\nplain line" * 60]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(100)]
+    rows = [(number, text, texts[number - 1]) for number, text in enumerate(texts)]
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([PRODUCT_GROUPS.columns, *rows])
+    without_broadcast.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    back = read_csv(without_broadcast, str(path), PRODUCT_GROUPS).drop("bad_columns")
+    assert sorted(tuples(back)) == rows
+
+
+@pytest.mark.parametrize("odd_field", ["plain", '5" high', '"two\nlines"'])
+def test_a_large_file_is_read_in_parallel(spark, tmp_path, odd_field):
+    path, records = tmp_path / "groups.csv", [f'{n},"a ""{n}"""\n' for n in range(90_000)]
+    path.write_text(f"id_group,nom_group\n-1,{odd_field}\n" + "".join(records))
     groups = read_csv(spark, str(path), PRODUCT_GROUPS)
+    assert groups.where("id_group = -1").first().nom_group == odd_field.strip('"')
     assert groups.select(F.spark_partition_id()).distinct().count() > 1
     assert groups.where("""nom_group = concat('a "', id_group, '"')""").count() == 90_000
 
