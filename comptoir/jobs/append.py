@@ -14,7 +14,14 @@ from comptoir.sources.warehouse import Warehouse
 APPENDED = "appended"
 NOT_APPENDED = "sales_not_appended"
 ASSIGNED_KEYS = "assigned_keys"
-HIGH_WATER_MARK = "highest_id_transaction"
+
+
+def high_water_note(key: str) -> str:
+    """The name of the note with the highest value that was ever given out for an id column."""
+    return f"highest_{key}"
+
+
+HIGH_WATER_MARK = high_water_note("id_transaction")
 
 
 def append_sales(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -59,7 +66,7 @@ def assign_keys(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
     used = warehouse[PURCHASES.name].select("id_transaction").union(feed.select("id_transaction"))
     highest = used.agg(F.max("id_transaction")).collect()[0][0]
-    mark = max(0, highest or 0, warehouse.notes.get(HIGH_WATER_MARK, 0))
+    mark = max(0, highest or 0, warehouse.note(HIGH_WATER_MARK) or 0)
     assigned = with_position(waiting, ["id_message"], "position").select(
         "id_message", (F.col("position") + mark).alias("id_transaction")
     )
@@ -69,6 +76,14 @@ def assign_keys(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return warehouse[ASSIGNED_KEYS]
 
 
+def with_assigned_keys(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """The feed with the ids of :func:`assign_keys` filled in, ready to be appended or merged."""
+    assigned = assign_keys(warehouse, feed).toDF("id_message", "assigned")
+    keyed = join_lookup(feed, assigned, "id_message", "left")
+    purchase_id = F.coalesce("id_transaction", "assigned")
+    return keyed.withColumn("id_transaction", purchase_id).select(*feed.columns)
+
+
 def run_purchases_append(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

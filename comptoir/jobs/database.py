@@ -11,12 +11,12 @@ from comptoir.jobs.merge import history_of
 from comptoir.model import (
     ARTICLES,
     DATABASE_TABLES,
-    DELIVERED_TABLES,
     FORMER_NAMES,
     PURCHASES,
+    RFM_SCORES,
     Table,
 )
-from comptoir.operators.constraints import count_faults, value_fault
+from comptoir.operators.constraints import count_faults, missing_parents, value_fault
 from comptoir.operators.tables import union_all
 from comptoir.plans.reports import publish_views
 from comptoir.sources.tables import Tables, open_tables
@@ -27,13 +27,15 @@ CONTROL_AMOUNTS = {"articles": "prix", "purchases": "prix_total", "rfm_scores":
 # The note that identifies a loaded input until its buyers are scored.
 AWAITING_SCORES = "awaiting_scores"
 QUARANTINE = "quarantine"
+TAKEN_OVER = "taken_over_records"
 # What jobs remember about one load of the database, and must not carry over to the next.
 LOAD_HISTORY = (
     QUARANTINE,
+    TAKEN_OVER,
     history_of(PURCHASES),
     history_of(ARTICLES),
     SEASON_SUMMARY.name,
-    SEASON_SUMMARY.log,
+    SEASON_SUMMARY.ledger,
     BUYER_TOTALS,
     COUNTED_SALES,
 )
@@ -87,8 +89,21 @@ def audit_tables(tables: Tables) -> DataFrame:
     """Per stored table, how many rows break a declared constraint.
 
     Loads check what they write, but nothing stops another tool from writing Parquet files.
+    The scores are audited too, once there are any.
     """
-    return union_all(count_faults(tables, table, value_fault(table)) for table in DELIVERED_TABLES)
+    stored = [table for table in DATABASE_TABLES if table is not RFM_SCORES or table.name in tables]
+    return union_all(count_faults(tables, table, value_fault(table)) for table in stored)
+
+
+def broken_references(tables: Tables) -> DataFrame:
+    """Each id that rows of one of the six tables refer to in vain, with their ``n_records``."""
+    return union_all(
+        missing_parents(tables[table.name], column, tables[parent]).selectExpr(
+            f"'{table.name}' AS entity", f"'{parent}' AS parent", f"{column} AS id", "n_records"
+        )
+        for table in DATABASE_TABLES
+        for column, parent in table.parents.items()
+    )
 
 
 def run_audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.model import ARTICLES, CUSTOMERS, LINKS, PRODUCT_GROUPS, PURCHASES, Table
+from comptoir.model import ARTICLES, CUSTOMERS, LINKS, PRODUCT_GROUPS, PURCHASES, RFM_SCORES, Table
 from comptoir.operators.joins import join_lookup, with_presence
 from comptoir.operators.tables import union_all
 from comptoir.session import side_by_side
@@ -15,7 +15,7 @@ DELETABLE = (CUSTOMERS, ARTICLES, PRODUCT_GROUPS)
 
 
 def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Delete the requested rows and their links, publishing the four tables together.
+    """Delete the requested rows with their links and scores, publishing all tables together.
 
     Returns each target's ``outcome``: unknown, refused because purchases still use it, or
     deleted. One refusal does not hold up the other targets.
@@ -23,14 +23,15 @@ def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     verdicts = side_by_side(
         warehouse.spark, lambda table: stage(_verdicts(warehouse, requests, table)), DELETABLE
     )
-    remaining = {LINKS.name: warehouse[LINKS.name]}
+    children = [child for child in (LINKS, RFM_SCORES) if child.name in warehouse]
+    remaining = {child.name: warehouse[child.name] for child in children}
     for table, targets in zip(DELETABLE, verdicts, strict=True):
         (key,) = table.keys[0]
         deleted = targets.where("outcome = 'deleted'").select(F.col("target_id").alias(key))
         remaining[table.name] = join_lookup(warehouse[table.name], deleted, key, "left_anti")
-        if key in LINKS.parents:
-            links = join_lookup(remaining[LINKS.name], deleted, key, "left_anti")
-            remaining[LINKS.name] = links.select(*LINKS.columns)
+        for child in (child for child in children if key in child.parents):
+            rows = join_lookup(remaining[child.name], deleted, key, "left_anti")
+            remaining[child.name] = rows.select(*child.columns)
     warehouse.publish(replace=remaining)
     return union_all(verdicts)
 

@@ -13,10 +13,10 @@ SELECT DISTINCT * FROM purchase_feed WHERE event_kind = 'sale' AND {IS_COMPLETE}
 """
 
 
-def merged_purchases_sql(condition: str) -> str:
+def merged_purchases_sql(condition: str, feed: str = "purchase_feed") -> str:
     return f"""
     WITH deciding AS (
-        FROM purchase_feed
+        FROM {feed}
         WHERE event_kind = 'cancel' AND id_transaction IS NOT NULL
            OR event_kind IN ('sale', 'correction') AND {IS_COMPLETE} AND quantite > 0
               AND {condition}

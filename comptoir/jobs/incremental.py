@@ -14,6 +14,7 @@ from comptoir.operators.joins import join_lookup
 from comptoir.operators.tables import union_all
 from comptoir.plans import rfm
 from comptoir.sources import feed as till
+from comptoir.sources.ranges import TouchedRanges
 from comptoir.sources.scratch import stage
 from comptoir.sources.tables import Tables, open_warehouse
 from comptoir.sources.warehouse import Warehouse
@@ -27,9 +28,9 @@ COUNTED_SALES = "buyer_totals_messages"
 class SalesSummary:
     """A table of ``nb_ventes`` and ``ca_total`` per ``keys`` that follows the till messages.
 
-    ``label`` adds the key columns to purchases. The summary starts from the purchases as they
-    were when it was first stored, and keeps its own log of the changes since then. It does not
-    notice when a label changes, as when an article moves to another season.
+    ``label`` adds the key columns to purchases. A ledger, in ranges of purchase ids, records what
+    each purchase was last counted as, so an update reads only the ranges that it changes. The
+    summary does not notice when a label changes, as when an article moves to another season.
     """
 
     name: str
@@ -37,15 +38,17 @@ class SalesSummary:
     label: Callable[[DataFrame, Tables], DataFrame]
 
     @property
-    def log(self) -> str:
-        return f"{self.name}_changes"
+    def ledger(self) -> str:
+        return f"{self.name}_ledger"
 
     def initialise(self, warehouse: Warehouse) -> None:
         """Store the summary of the purchases, unless an earlier run did."""
-        if self._origin not in warehouse.notes or self.name not in warehouse:
-            purchases = warehouse[PURCHASES.name].withColumn("sign", F.lit(1))
-            summary = self._sum(self._contributions(purchases, warehouse))
-            warehouse.publish(replace={self.name: summary}, notes={self._origin: warehouse.version})
+        if self.ledger not in warehouse:
+            stored = warehouse[PURCHASES.name].withColumn("id_message", F.lit(None).cast("long"))
+            entries = self._entries(stored, warehouse)
+            ledger = TouchedRanges(warehouse, self.ledger, "id_transaction", entries)
+            summary = self._sum(self._contributions(entries.withColumn("sign", F.lit(1))))
+            warehouse.publish({self.name: summary, self.ledger: ledger.replaced_by(entries)})
 
     def apply(
         self, warehouse: Warehouse, changes: DataFrame, notes: Mapping[str, Any] | None = None
@@ -55,36 +58,39 @@ class SalesSummary:
         A change counts only if it is newer than any seen for its purchase, so messages may be
         split over runs, repeated and reordered freely.
         """
-        origin = warehouse.at(*warehouse.notes[self._origin])
-        log = warehouse.table_or_empty(self.log, changes.schema)
-        stored = origin[PURCHASES.name].withColumn("removes", F.lit(False))
+        ledger = TouchedRanges(warehouse, self.ledger, "id_transaction", changes)
         touched = changes.select("id_transaction").distinct()
-        earlier = join_lookup(union_all([stored, log]), touched, "id_transaction", "left_semi")
-
-        # A stored row has no message id, and null sorts first.
-        version = F.struct("id_message", "removes", *PURCHASES.columns)
+        earlier = join_lookup(ledger.rows, touched, "id_transaction", "left_semi")
+        versions = [
+            earlier.withColumn("seen", F.lit(True)),
+            changes.select("id_transaction", "id_message"),
+            self._entries(changes.where("NOT removes"), warehouse),
+        ]
+        # Null sorts first: a stored row has no message id, and a removed one is not counted.
+        version = F.struct("id_message", "counted")
         moves = stage(
-            union_all([earlier.withColumn("seen", F.lit(True)), changes])
+            union_all(versions)
             .groupBy("id_transaction")
             .agg(F.max(F.when(F.col("seen"), version)).alias("old"), F.max(version).alias("new"))
             .where("old.id_message IS DISTINCT FROM new.id_message")
         )
-        signed = moves.selectExpr("stack(2, -1, old, 1, new) AS (sign, purchase)")
-        purchases = signed.select("sign", "purchase.*").where("NOT removes")
-        parts = warehouse[self.name].unionByName(self._contributions(purchases, warehouse))
-        warehouse.publish(
-            replace={self.name: self._sum(parts)},
-            append={self.log: moves.select("new.*").select(*changes.columns)},
-            notes=notes,
-        )
 
-    @property
-    def _origin(self) -> str:
-        return f"{self.name}_origin"
+        def newest(entries: DataFrame) -> DataFrame:
+            latest = entries.groupBy("id_transaction").agg(F.max(version).alias("new"))
+            return latest.select("id_transaction", "new.*")
+
+        signed = moves.selectExpr("stack(2, -1, old.counted, 1, new.counted) AS (sign, counted)")
+        summary = self._sum(warehouse[self.name].unionByName(self._contributions(signed)))
+        entries = ledger.extended_by(moves.select("id_transaction", "new.*"), compact=newest)
+        warehouse.publish(replace={self.name: summary, self.ledger: entries}, notes=notes)
+
+    def _entries(self, purchases: DataFrame, tables: Tables) -> DataFrame:
+        counted = F.struct(*self.keys, "prix_total").alias("counted")
+        return self.label(purchases, tables).select("id_transaction", "id_message", counted)
 
-    def _contributions(self, purchases: DataFrame, tables: Tables) -> DataFrame:
-        labelled = self.label(purchases, tables)
-        return labelled.selectExpr(*self.keys, "sign AS nb_ventes", "sign * prix_total AS ca_total")
+    def _contributions(self, entries: DataFrame) -> DataFrame:
+        counted = entries.where("counted IS NOT NULL").select("sign", "counted.*")
+        return counted.selectExpr(*self.keys, "sign AS nb_ventes", "sign * prix_total AS ca_total")
 
     def _sum(self, parts: DataFrame) -> DataFrame:
         return (

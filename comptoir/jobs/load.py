@@ -63,29 +63,37 @@ def load_all_or_nothing(
     return True, counts
 
 
+def sort_out(lines: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The records of each table that keep every constraint, and the lines of all others.
+
+    A record is one line. A rejected one has the first ``outcome`` that applies: bad_quoting,
+    bad_type, missing, out_of_range, conflict (it shares a key with a different record), repeat
+    (of an earlier equal record) or orphan (its parent is not among the sound records).
+    """
+    spark, names = lines.sparkSession, [table.name for table in DELIVERED_TABLES]
+    parsed = side_by_side(spark, partial(_screen, lines), DELIVERED_TABLES)
+    screened = dict(zip(names, parsed, strict=True))
+    judged = side_by_side(spark, partial(_mark_orphans, screened), DELIVERED_TABLES)
+    sound = {
+        table.name: records.where("outcome IS NULL").select(*table.columns)
+        for table, records in zip(DELIVERED_TABLES, judged, strict=True)
+    }
+    everything = union_all(records.select(*lines.columns, "outcome") for records in judged)
+    return sound, everything.where("outcome IS NOT NULL")
+
+
 def load_with_quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Load the records that keep every constraint and put all others in ``quarantine``.
+    """Load the records that :func:`sort_out` finds sound and put all others in ``quarantine``.
 
-    A record is one line, and gets the first outcome that applies: bad_quoting, bad_type,
-    missing, out_of_range, conflict (it shares a key with a different record), repeat (of an
-    earlier equal record), orphan (its parent was not loaded) or loaded. Returns the number of
-    records per table and outcome, counted on what was written.
+    Returns the number of records per table and outcome, counted on what was written.
     """
-    spark, names = warehouse.spark, [table.name for table in DELIVERED_TABLES]
-    with scope(spark):
-        parsed = side_by_side(spark, partial(_screen, lines), DELIVERED_TABLES)
-        screened = dict(zip(names, parsed, strict=True))
-        judged = side_by_side(spark, partial(_mark_orphans, screened), DELIVERED_TABLES)
-        contents = {
-            table.name: records.where("outcome IS NULL").select(*table.columns)
-            for table, records in zip(DELIVERED_TABLES, judged, strict=True)
-        }
-        everything = union_all(records.select(*lines.columns, "outcome") for records in judged)
-        reset_database(warehouse, {**contents, QUARANTINE: everything.where("outcome IS NOT NULL")})
+    with scope(warehouse.spark):
+        sound, rejected = sort_out(lines)
+        reset_database(warehouse, {**sound, QUARANTINE: rejected})
 
     loaded = (
         warehouse[name].select(F.lit(name).alias("entity"), F.lit(LOADED).alias("outcome"))
-        for name in names
+        for name in sound
     )
     outcomes = union_all([warehouse[QUARANTINE].select("entity", "outcome"), *loaded])
     return outcomes.groupBy("entity", "outcome").agg(F.count("*").alias("n_records"))

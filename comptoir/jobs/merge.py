@@ -9,8 +9,9 @@ from comptoir.operators.joins import join_lookup, with_presence
 from comptoir.operators.tables import latest_per_key
 from comptoir.sources import feed as till
 from comptoir.sources.csv_files import read_csv, write_csv
+from comptoir.sources.ranges import TouchedRanges
 from comptoir.sources.scratch import new_folder, stage
-from comptoir.sources.tables import open_tables, open_warehouse
+from comptoir.sources.tables import open_tables, open_warehouse, require_tables
 from comptoir.sources.warehouse import Warehouse
 
 
@@ -25,23 +26,30 @@ def merge_changes(
     """Let each key's change with the highest ``version`` insert, replace or remove its row.
 
     Applied versions are remembered, so that a change which arrives again, or after a newer
-    one from an earlier run, does nothing. Returns the merged table with each row's ``origin``
-    in this run: kept, updated or inserted.
+    one from an earlier run, does nothing. The first merge lays the table out in ranges of its key;
+    later ones read and rewrite only the ranges that they change. Returns the merged table with
+    each row's ``origin`` in this run: kept, updated or inserted.
     """
-    (key,), stored = table.keys[0], warehouse[table.name]
-    history = history_of(table)
+    require_tables(warehouse, [table.name])
+    (key,), history = table.keys[0], history_of(table)
     winners = latest_per_key(changes, [key], version)
+    versions = TouchedRanges(warehouse, history, key, changes.select(key, version))
     if history in warehouse:
-        applied = warehouse[history].groupBy(key).agg(F.max(version).alias("applied"))
+        earlier = join_lookup(versions.rows, changes.select(key).distinct(), key, "left_semi")
+        applied = earlier.groupBy(key).agg(F.max(version).alias("applied"))
         is_news = f"applied IS NULL OR {version} > applied"
-        winners = winners.join(applied, key, "left").where(is_news)
-    winners = stage(with_presence(winners, stored, key, "was_stored", keys_from=changes))
+        winners = stage(winners.join(applied, key, "left").where(is_news))
+    stored = TouchedRanges(warehouse, table.name, key, winners)
+    winners = stage(with_presence(winners, stored.rows, key, "was_stored", keys_from=changes))
 
-    untouched = join_lookup(stored, winners.select(key), key, "left_anti")
-    merged = untouched.unionByName(winners.where("NOT removes").select(*table.columns))
+    unchanged = join_lookup(stored.rows, winners.select(key), key, "left_anti")
+    merged = unchanged.unionByName(winners.where("NOT removes").select(*table.columns))
     warehouse.publish(
-        replace={table.name: merged, f"{table.name}_rejected_changes": rejected},
-        append={history: winners.select(key, version)},
+        replace={
+            table.name: stored.replaced_by(merged),
+            history: versions.extended_by(winners.select(key, version)),
+            f"{table.name}_rejected_changes": rejected,
+        }
     )
     origin = F.expr("CASE was_stored WHEN true THEN 'updated' WHEN false THEN 'inserted' END")
     marked = join_lookup(warehouse[table.name], winners.select(key, "was_stored"), key, "left")
@@ -55,10 +63,15 @@ def merge_purchases(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return merge_changes(warehouse, PURCHASES, till.as_changes(checked), "id_message", rejected)
 
 
-def upsert_catalog(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Insert or wholly replace articles, naming each by its base name and colour."""
+def check_catalog(feed: DataFrame) -> DataFrame:
+    """Add ``nom``, of base name and colour, and ``reason``: why a change is unusable, or null."""
     name = F.when(F.col("nom_base").isNotNull(), F.concat_ws(" ", "nom_base", "couleur"))
-    checked = feed.withColumn("nom", name).withColumn("reason", value_fault(ARTICLES))
+    return feed.withColumn("nom", name).withColumn("reason", value_fault(ARTICLES))
+
+
+def upsert_catalog(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Insert or wholly replace articles by the usable changes of the catalogue feed."""
+    checked = check_catalog(feed)
     changes = checked.where("reason IS NULL").select(
         *ARTICLES.columns, "id_change", F.lit(False).alias("removes")
     )

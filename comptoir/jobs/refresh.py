@@ -95,7 +95,8 @@ def _enrich_and_score(warehouse: Warehouse, weather: DataFrame, as_of: date) ->
     series, used_fallback = home_temperatures(weather)
     scores = rfm.rfm_segmentation(purchases, as_of).select(*RFM_SCORES.columns)
     warehouse.publish(
-        replace={TEMPERATURES: series, RFM_SCORES.name: scores}, notes={AWAITING_SCORES: None}
+        replace={TEMPERATURES: series, RFM_SCORES.name: scores},
+        notes={AWAITING_SCORES: None, **rfm.scored_from(purchases)},
     )
     series, scores = warehouse[TEMPERATURES], warehouse[RFM_SCORES.name]
     register_tables(warehouse, [TEMPERATURES, RFM_SCORES.name])

@@ -166,6 +166,15 @@ PURCHASE_FEED = Table(
     ),
 )
 
+PURCHASE_ARRIVALS = Table(
+    "purchase_arrivals",
+    (
+        _required("id_arrival", LongType()),
+        _required("arrived_at", TimestampType()),
+        *PURCHASE_FEED.fields,
+    ),
+)
+
 CATALOG_FEED = Table(
     "catalog_feed",
     (
@@ -209,6 +218,7 @@ RAW_INPUTS = (
     CSV_LINES,
     WEATHER_RESPONSES,
     PURCHASE_FEED,
+    PURCHASE_ARRIVALS,
     CATALOG_FEED,
     DELETE_REQUESTS,
     DASHBOARD_FILTERS,

@@ -80,13 +80,15 @@ def keys_at_positions(
     order_by: Sequence[str],
     positions: Callable[[Column], Sequence[Column]],
     by: Sequence[str] = (),
+    fixed_groups: bool = False,
 ) -> DataFrame:
     """The sort keys found at chosen positions of each group, however large the group.
 
     ``positions`` maps a group's size to the wanted positions, from 1. The result has the
     ``by`` columns, which must not be null, the ``order_by`` columns, ``group_size`` and
     ``slot``, the index of the position in that list. Only buckets that hold a wanted
-    position are shuffled and sorted.
+    position are shuffled and sorted. With ``fixed_groups``, the caller vouches that groups do not
+    multiply with the data, so the list of those buckets is broadcast without being measured.
     """
     bucketed = _with_bucket(rows.select(*by, *order_by), [*by, *order_by])
     # This window sees one row per bucket, even if the whole table is one group.
@@ -102,9 +104,12 @@ def keys_at_positions(
         "exists(positions, position -> position - before BETWEEN 1 AND count)"
     )
     place = F.row_number().over(Window.partitionBy(_BUCKET, *by).orderBy(*order_by))
+    if fixed_groups:
+        chosen = bucketed.join(F.broadcast(wanted), [*by, _BUCKET])
+    else:
+        chosen = join_lookup(bucketed, wanted, [*by, _BUCKET])
     return (
-        join_lookup(bucketed, wanted, [*by, _BUCKET])
-        .withColumn("position", F.col("before") + place)
+        chosen.withColumn("position", F.col("before") + place)
         .where("array_contains(positions, position)")
         .selectExpr("*", "posexplode(positions) AS (slot, wanted)")
         .where("position = wanted")

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.dates import month_label, month_number
 from comptoir.functions.money import euro_text, mean_amount, or_zero, percent_of, total
-from comptoir.model import RFM_SCORES
 from comptoir.operators.joins import join_lookup
 from comptoir.plans.catalog import article_totals, with_categories
-from comptoir.plans.rfm import buyer_segments
+from comptoir.plans.rfm import current_segments
 from comptoir.sources.tables import Tables, open_tables
 
 ALL_SEASONS = "Toutes"
@@ -90,13 +89,6 @@ def _keep_any_of(rows: DataFrame, column: str, values: Sequence[str] | None) ->
     return rows.where(F.col(column).isin(list(values))) if values else rows
 
 
-def current_segments(tables: Tables) -> DataFrame:
-    """Each buyer's segment: the stored one if scores were published, else scored now."""
-    if RFM_SCORES.name in tables:
-        return tables[RFM_SCORES.name].select("id_client", "segment")
-    return buyer_segments(tables["purchases"])
-
-
 def join_dimensions(
     purchases: DataFrame, customers: DataFrame, articles: DataFrame, how: str = "inner"
 ) -> DataFrame:
@@ -120,19 +112,21 @@ def sales_wide(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
     ).select(*WIDE_COLUMNS)
 
 
-def _linked_purchases(
-    tables: Tables, selection: Selection, columns: Sequence[Column | str], how: str = "inner"
-) -> DataFrame:
-    """Selected purchases with ``nb_liens``, so that both grains need no repeated rows."""
+def _linked_articles(tables: Tables, selection: Selection) -> DataFrame:
+    """Selected articles with ``nb_liens``, so that both grains need no repeated rows."""
     links = tables["article_product_groups"].groupBy("id_article").count()
     articles = selection.articles(tables).join(links, "id_article", "left")
+    return articles.select("id_article", "prix", F.zeroifnull("count").alias("nb_liens"))
+
+
+def _lines(tables: Tables, selection: Selection, *columns: Column | str) -> DataFrame:
     keys = ("id_transaction", "id_client", "id_article")
-    return join_dimensions(
-        selection.purchases(tables).select(*keys, "prix_total", *columns),
-        selection.customers(tables).select("id_client", F.lit(True).alias("client_connu")),
-        articles.select("id_article", "prix", F.zeroifnull("count").alias("nb_liens")),
-        how,
-    )
+    return selection.purchases(tables).select(*keys, "prix_total", *columns)
+
+
+def _of_selected_customers(lines: DataFrame, tables: Tables, selection: Selection) -> DataFrame:
+    buyers = selection.customers(tables).select("id_client")
+    return join_lookup(lines, buyers, "id_client", "left_semi")
 
 
 def _both_grains(measures: dict[str, list[Column]]) -> Column:
@@ -141,28 +135,42 @@ def _both_grains(measures: dict[str, list[Column]]) -> Column:
     return F.array(*structs).alias("grains")
 
 
-def _revenue_per_grain(lines: DataFrame, key: str) -> DataFrame:
+def _revenue_per_grain(tables: Tables, selection: Selection, key: str, value: Column) -> DataFrame:
+    """Lines are summed per article between the two joins, so they are shuffled once at most."""
+    lines = _of_selected_customers(_lines(tables, selection, value.alias(key)), tables, selection)
+    sold = lines.groupBy("id_article", key).agg(total("prix_total").alias("prix_total"))
     revenue = {
         grain: [total("prix_total", times=F.expr(count)).alias("prix_total")]
         for grain, count in LINES_PER_PURCHASE.items()
     }
-    return lines.groupBy(key).agg(_both_grains(revenue)).select(key, F.inline("grains"))
+    linked = sold.join(_linked_articles(tables, selection), "id_article")
+    return linked.groupBy(key).agg(_both_grains(revenue)).select(key, F.inline("grains"))
 
 
 def kpis(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
     """The headline cards and their display text, per grain; all 0 for an empty selection."""
-    sums = {
-        grain: [
-            or_zero(total("prix_total", times=F.expr(count))).alias("ca_total"),
-            F.zeroifnull(F.sum(F.expr(count))).alias("nb_lignes"),
-            total("prix", times=F.expr(count)).alias("somme_prix"),
+    per_buyer, sums = [F.count("*").alias("achats")], {}
+    for grain, count in LINES_PER_PURCHASE.items():
+        per_buyer += [
+            total("prix_total", times=F.expr(count)).alias(f"ca_{grain}"),
+            F.sum(F.expr(count)).alias(f"lignes_{grain}"),
+            total("prix", times=F.expr(count)).alias(f"prix_{grain}"),
         ]
-        for grain, count in LINES_PER_PURCHASE.items()
-    }
-    totals = _linked_purchases(tables, selection, []).agg(
-        _both_grains(sums),
-        F.count("*").alias("nb_transactions"),
-        F.count_distinct("id_client").alias("nb_clients"),
+        sums[grain] = [
+            or_zero(total(f"ca_{grain}")).alias("ca_total"),
+            F.zeroifnull(F.sum(f"lignes_{grain}")).alias("nb_lignes"),
+            total(f"prix_{grain}").alias("somme_prix"),
+        ]
+    totals = (
+        join_lookup(_lines(tables, selection), _linked_articles(tables, selection), "id_article")
+        .groupBy("id_client")
+        .agg(*per_buyer)
+        .join(selection.customers(tables), "id_client", "left_semi")
+        .agg(
+            _both_grains(sums),
+            F.zeroifnull(F.sum("achats")).alias("nb_transactions"),
+            F.count("*").alias("nb_clients"),
+        )
     )
     cards = totals.select("*", F.inline("grains")).select(
         "grain",
@@ -185,16 +193,15 @@ def kpis(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
 
 def channel_share(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
     """Each channel's revenue and percentage of the total, per grain."""
-    revenue = _revenue_per_grain(_linked_purchases(tables, selection, ["canal"]), "canal")
+    revenue = _revenue_per_grain(tables, selection, "canal", F.col("canal"))
     share = percent_of("prix_total", F.sum("prix_total").over(Window.partitionBy("grain")))
     return revenue.select("grain", "canal", "prix_total", share.alias("part_pct"))
 
 
 def monthly_revenue(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
     """Revenue per grain and month; months without a purchase are absent."""
-    lines = _linked_purchases(tables, selection, [month_number("date_achat").alias("mois")])
     return (
-        _revenue_per_grain(lines, "mois")
+        _revenue_per_grain(tables, selection, "mois", month_number("date_achat"))
         .select("grain", month_label(F.col("mois")).alias("mois"), "prix_total")
         .orderBy("mois", "grain")
     )
@@ -202,9 +209,7 @@ def monthly_revenue(tables: Tables, selection: Selection = EVERYTHING) -> DataFr
 
 def _category_revenue(tables: Tables, selection: Selection, keys: Sequence[str]) -> DataFrame:
     """Revenue per ``keys``, highest first. Charts have no bar for a null label."""
-    purchases = selection.purchases(tables).drop("date_achat", "quantite", "canal")
-    buyers = selection.customers(tables).select("id_client")
-    sold = article_totals(join_lookup(purchases, buyers, "id_client", "left_semi"))
+    sold = article_totals(_of_selected_customers(_lines(tables, selection), tables, selection))
     seasons = selection.articles(tables).select("id_article", "saison")
     return (
         sold.join(with_categories(seasons, tables).dropna(subset=keys), "id_article")
@@ -258,9 +263,12 @@ def revenue_reconciliation(tables: Tables) -> DataFrame:
     ``ca_sans_groupe`` as well.
     """
     month = month_number("date_achat").alias("mois")
-    lines = _linked_purchases(tables, EVERYTHING, [month], "left").withColumn(
-        "nb_liens", F.when(F.col("client_connu"), F.col("nb_liens"))
-    )
+    lines = join_dimensions(
+        _lines(tables, EVERYTHING, month),
+        tables["customers"].selectExpr("id_client", "true AS client_connu"),
+        _linked_articles(tables, EVERYTHING),
+        "left",
+    ).withColumn("nb_liens", F.when(F.col("client_connu"), F.col("nb_liens")))
     times_counted = {
         "ca_total": "1",
         "ca_orphelin": "int(nb_liens IS NULL)",

@@ -4,6 +4,7 @@ Each measure is scored 1 to 5 by exact quintiles, and the sum of the three names
 Equal recency always gets one score; ties in frequency and spend are split by customer id.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -17,7 +18,7 @@ from comptoir.operators.joins import join_lookup
 from comptoir.operators.quantiles import quantile_edges
 from comptoir.operators.ranking import as_constant, keys_at_positions, last_position_of_bin
 from comptoir.sources.scratch import stage
-from comptoir.sources.tables import open_tables
+from comptoir.sources.tables import Tables, open_tables
 from comptoir.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,7 @@ _RANKED_BY = {"recence": "recence", "frequence": "frequence", "montant": "centim
 # Segment names with the lowest total score that earns them.
 SEGMENTS = (("Champion", 13), ("Fidèle", 10), ("Potentiel", 7), ("À risque", 5), ("Inactif", 3))
 NEW_BUYER = "Nouveau"
+SCORED_PURCHASES = "scored_purchases"
 
 
 class TiedQuintilesError(ValueError):
@@ -120,6 +122,7 @@ def _quintile_cuts(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
         order_by=["value", "id_client"],
         positions=lambda n: [last_position_of_bin(k, n, QUINTILES) for k in range(1, QUINTILES)],
         by=[*by, "measure"],
+        fixed_groups=not by,
     )
     cut = "struct(value, id_client)"
     return last_buyers.groupBy(*by).agg(
@@ -150,6 +153,12 @@ def rfm_segmentation(
     return score_buyers(rfm_metrics(purchases, as_of), strict=strict)
 
 
+def customer_scores(tables: Tables, as_of: date = SCORING_DATE) -> DataFrame:
+    """Scores of the known customers alone, so that each refers to a stored customer."""
+    metrics = rfm_metrics(tables["purchases"], as_of)
+    return score_buyers(metrics.join(tables["customers"], "id_client", "left_semi"))
+
+
 def buyer_segments(purchases: DataFrame, as_of: date = SCORING_DATE) -> DataFrame:
     """Just the ``segment`` of every buyer."""
     return rfm_segmentation(purchases, as_of).select("id_client", "segment")
@@ -163,12 +172,35 @@ def report_segment_sizes(scores: DataFrame) -> dict[str, int]:
     return sizes
 
 
+def scored_from(purchases: DataFrame) -> dict[str, str]:
+    """The note that ties published scores to the files of the stored purchases."""
+    files = "\n".join(sorted(purchases.inputFiles()))
+    return {SCORED_PURCHASES: hashlib.sha256(files.encode()).hexdigest()}
+
+
 def store_scores(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
-    """Replace the table ``rfm_scores`` at once and return it as stored."""
-    warehouse.publish(replace={RFM_SCORES.name: scores.select(*RFM_SCORES.columns)})
+    """Replace the table ``rfm_scores`` at once, with scores of any origin, and return it."""
+    stored = scores.select(*RFM_SCORES.columns)
+    warehouse.publish(replace={RFM_SCORES.name: stored}, notes={SCORED_PURCHASES: None})
     return warehouse[RFM_SCORES.name]
 
 
+def current_segments(tables: Tables) -> DataFrame:
+    """Each buyer's segment: the stored one if it comes from these purchases, else scored now."""
+    if RFM_SCORES.name in tables and _has_current_scores(tables):
+        return tables[RFM_SCORES.name].select("id_client", "segment")
+    return buyer_segments(tables["purchases"])
+
+
+def _has_current_scores(tables: Tables) -> bool:
+    """Scores that were supplied together with the purchases are taken at their word."""
+    if not isinstance(tables, Warehouse):
+        return True
+    if tables.is_published("purchases") or tables.is_published(RFM_SCORES.name):
+        return scored_from(tables["purchases"]).items() <= tables.notes.items()
+    return _has_current_scores(tables.base)
+
+
 def rfm_by_country(
     purchases: DataFrame, customers: DataFrame, as_of: date = SCORING_DATE
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from comptoir.model import DELIVERED_TABLES
 from comptoir.operators.joins import join_lookup
 from comptoir.operators.tables import union_all
 from comptoir.plans.catalog import with_categories
-from comptoir.plans.dashboard import ALL_COUNTRIES, ALL_SEASONS, current_segments, join_dimensions
+from comptoir.plans.dashboard import ALL_COUNTRIES, ALL_SEASONS, join_dimensions
+from comptoir.plans.rfm import current_segments
 from comptoir.sources.scratch import stage
 from comptoir.sources.tables import Tables, open_tables, open_warehouse, require_tables
 

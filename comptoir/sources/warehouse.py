@@ -7,7 +7,8 @@ stops half-way leaves the previous release in force.
 
 import copy
 import json
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -36,9 +37,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows written into a warehouse that no release includes yet."""
+    """Written ``rows`` that no release includes yet, and the ``folders`` to publish for them."""
 
-    folder: str
+    folders: Sequence[str]
     rows: DataFrame
 
 
@@ -59,11 +60,12 @@ class Warehouse(Mapping[str, DataFrame]):
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._base = {} if base is None else base
+        self.base = {} if base is None else base
         self.release = self._latest_release() if release is None else release
         self._tables: dict[str, dict] = {}
         self._scans: dict[str, DataFrame] = {}
         self.notes: dict[str, Any] = {}
+        self._holding_back = False
         if self.release:
             content = json.loads(storage.read_text(spark, self._release_path(self.release)))
             self._tables, self.notes = content["tables"], content["notes"]
@@ -71,34 +73,49 @@ class Warehouse(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._tables:
             if name not in self._scans:
-                self._scans[name] = self._scan(name)
+                self._scans[name] = self.read(name, self.parts(name))
             return self._scans[name]
-        if name in self._base:
-            return self._base[name]
+        if name in self.base:
+            return self.base[name]
         raise MissingTableError(name, self.root)
 
     def __contains__(self, name: object) -> bool:
-        return name in self._tables or name in self._base
+        return name in self._tables or name in self.base
 
     def __iter__(self) -> Iterator[str]:
-        return iter(dict.fromkeys([*self._tables, *self._base]))
+        return iter(dict.fromkeys([*self._tables, *self.base]))
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
-    @property
-    def version(self) -> list[int]:
-        """The current release, followed by those of any warehouses beneath this one."""
-        return [self.release, *(self._base.version if isinstance(self._base, Warehouse) else [])]
+    def at(self, release: int) -> "Warehouse":
+        """The tables as they were in an earlier release."""
+        return Warehouse(self.spark, self.root, self.base, release)
 
-    def at(self, release: int, *beneath: int) -> "Warehouse":
-        """The tables as they were in an earlier :attr:`version`."""
-        base = self._base.at(*beneath) if beneath else self._base
-        return Warehouse(self.spark, self.root, base, release)
+    def note(self, key: str) -> Any:
+        """A note of this warehouse or else of those beneath it, or None."""
+        if key in self.notes or not isinstance(self.base, Warehouse):
+            return self.notes.get(key)
+        return self.base.note(key)
+
+    def is_published(self, name: str) -> bool:
+        """Whether a table comes from this warehouse rather than from ``base``."""
+        return name in self._tables
+
+    def parts(self, name: str) -> list[str]:
+        """The folders, relative to the root, that hold a table if it was published here."""
+        return list(self._tables[name]["folders"]) if name in self._tables else []
 
     def folders(self, name: str) -> list[str]:
         """The folders that currently hold a published table."""
-        return [f"{self.root}/{folder}" for folder in self._tables[name]["folders"]]
+        return [f"{self.root}/{part}" for part in self.parts(name)]
+
+    def read(self, name: str, parts: Sequence[str]) -> DataFrame:
+        """The rows in some :meth:`parts` of a published table."""
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        if not parts:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{part}" for part in parts))
 
     def table_or_empty(self, name: str, schema: StructType) -> DataFrame:
         return self[name] if name in self else empty_table(self.spark, schema)
@@ -108,7 +125,7 @@ class Warehouse(Mapping[str, DataFrame]):
         folder = self.new_folder(name)
         path = f"{self.root}/{folder}"
         rows.write.parquet(path)
-        return Draft(folder, self.spark.read.schema(rows.schema).parquet(path))
+        return Draft([folder], self.spark.read.schema(rows.schema).parquet(path))
 
     def new_folder(self, name: str) -> str:
         """An unused folder, relative to the root, for the next release of ``name``."""
@@ -135,28 +152,36 @@ class Warehouse(Mapping[str, DataFrame]):
         tables = {name: copy.deepcopy(t) for name, t in self._tables.items() if name not in drop}
         tables |= {name: {"schema": s.jsonValue(), "folders": []} for name, s in schemas.items()}
 
-        copied = [(name, self._base[name]) for name in unpublished if name in self._base]
+        copied = [(name, self.base[name]) for name in unpublished if name in self.base]
         parts = [*replace.items(), *copied, *append.items()]
         for name, part in parts:
             _require_columns(name, _schema_of(part), StructType.fromJson(tables[name]["schema"]))
-        for name, folder in side_by_side(self.spark, lambda part: self._written(*part), parts):
-            tables[name]["folders"].append(folder)
-
-        content = {"tables": tables, "notes": {**self.notes, **(notes or {})}}
-        path = self._release_path(self.release + 1)
-        storage.write_new_text(self.spark, path, json.dumps(content))
+        for name, folders in side_by_side(self.spark, lambda part: self._written(*part), parts):
+            tables[name]["folders"] += folders
+
+        notes = {**self.notes, **(notes or {})}
+        if not self._holding_back:
+            content = json.dumps({"tables": tables, "notes": notes})
+            storage.write_new_text(self.spark, self._release_path(self.release + 1), content)
+            self.release += 1
         unchanged = [name for name in self._scans if tables.get(name) == self._tables[name]]
         self._scans = {name: self._scans[name] for name in unchanged}
-        self.release, self._tables, self.notes = self.release + 1, tables, content["notes"]
-
-    def _scan(self, name: str) -> DataFrame:
-        schema, folders = StructType.fromJson(self._tables[name]["schema"]), self.folders(name)
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _written(self, name: str, part: DataFrame | Draft) -> tuple[str, str]:
-        return name, (part if isinstance(part, Draft) else self.draft(name, part)).folder
+        self._tables, self.notes = tables, notes
+
+    @contextmanager
+    def one_release(self) -> Iterator[None]:
+        """Let others see all that is published inside the block at its end, or none of it."""
+        before, self._holding_back = (self._tables, self.notes), True
+        try:
+            yield
+            self._holding_back = False
+            self.publish()
+        except BaseException:
+            (self._tables, self.notes), self._scans, self._holding_back = before, {}, False
+            raise
+
+    def _written(self, name: str, part: DataFrame | Draft) -> tuple[str, Sequence[str]]:
+        return name, (part if isinstance(part, Draft) else self.draft(name, part)).folders
 
     def _latest_release(self) -> int:
         names = storage.names_in(self.spark, f"{self.root}/{RELEASES}")

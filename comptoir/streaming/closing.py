@@ -1,49 +1,68 @@
 """Closing the books on each day's revenue, and booking later sales as adjustments."""
 
-from datetime import date, timedelta
+from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import utc_day
 from comptoir.functions.money import or_zero, total
+from comptoir.model import PURCHASE_ARRIVALS, PURCHASE_FEED
+from comptoir.operators.joins import with_presence
 from comptoir.operators.tables import union_all
 from comptoir.sources.feed import sound_sales
+from comptoir.sources.ranges import TouchedRanges
 from comptoir.sources.scratch import stage
-from comptoir.streaming.job import FeedJob, replay_feed
+from comptoir.sources.tables import open_warehouse
+from comptoir.streaming.job import FeedJob
 
 OPEN_DAYS, CLOSED_DAYS = "open_days", "closed_days"
-ADJUSTMENTS, BOOKED = "revenue_adjustments", "booked_messages"
+BOOKED, ADJUSTMENTS = "booked_sales", "revenue_adjustments"
 FIRST_OPEN_DAY = "first_open_day"
 
 
 class DailyClose(FeedJob):
-    """Closes a purchase day once the tills have sent sales over ``lateness`` days after it.
+    """Books a sale on its day if it first arrives within ``lateness_days`` after that day.
 
-    A closed day is appended once and never changes. The working state is one row per open
-    day. A Spark watermark would drop late sales unseen, so the job keeps its own, and tells
-    a late sale from a repeated one by reading back the ids booked on the same sending days.
+    A later sale is an adjustment. Each sale is judged by its own arrival, so batch boundaries
+    change nothing as long as batches come in order of arrival. A day closes for good once a
+    message is past the allowance by both the till's clock and the receiver's, so that one wrong
+    clock closes nothing.
+
+    The working state is one row per open day. A Spark watermark would drop late sales unseen;
+    repeats are instead found in the two output tables, of which only the batch's ranges are read.
     """
 
     name = "daily_close"
-    lateness = timedelta(days=3)
+    source = PURCHASE_ARRIVALS
+    lateness_days = 3
+
+    def arrival_order(self) -> Column:
+        return F.unix_micros("arrived_at")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return sound_sales(feed).withColumn("sent_on", utc_day("sent_at"))
+        return sound_sales(feed)
 
     def publish(self, batch: DataFrame, notes: dict[str, Any]) -> None:
         warehouse = self.warehouse
-        first_sent, last_sent = batch.agg(F.min("sent_on"), F.max("sent_on")).collect()[0]
-        was_open = date.fromisoformat(warehouse.notes.get(FIRST_OPEN_DAY, date.min.isoformat()))
-        stays_open = max(was_open, last_sent - self.lateness) if last_sent else was_open
+        was_open = F.lit(warehouse.notes.get(FIRST_OPEN_DAY, date.min.isoformat())).cast("date")
+
+        def first_open_day(now: Column) -> Column:
+            return F.greatest(was_open, utc_day(now) - self.lateness_days)
 
-        sales = batch.distinct()
-        if BOOKED in warehouse:
-            same_days = F.col("sent_on").between(F.lit(first_sent), F.lit(last_sent))
-            sales = sales.join(warehouse[BOOKED].where(same_days), "id_message", "left_anti")
-        sales = stage(sales)
-        is_late = F.col("date_achat") < F.lit(was_open.isoformat()).cast("date")
+        now = F.max(F.least("arrived_at", "sent_at"))
+        stays_open = batch.agg(first_open_day(now).cast("string")).collect()[0][0]
+
+        first = F.min_by(F.struct(*batch.columns), F.struct("arrived_at", "id_arrival"))
+        sales = batch.groupBy("id_message").agg(first.alias("first")).select("first.*")
+        booked, adjustments = (
+            TouchedRanges(warehouse, name, "id_message", batch) for name in (BOOKED, ADJUSTMENTS)
+        )
+        known = booked.rows.unionByName(adjustments.rows)
+        sales = with_presence(sales, known, "id_message", "repeated", keys_from=batch)
+        sales = stage(sales.where("NOT repeated").drop("repeated"))
+        is_late = F.col("date_achat") < first_open_day(F.col("arrived_at"))
 
         added = _daily(sales.where(~is_late))
         days = (
@@ -52,15 +71,16 @@ class DailyClose(FeedJob):
             .groupBy("jour")
             .agg(F.sum("nb_ventes").alias("nb_ventes"), total("ca_total").alias("ca_total"))
         )
-        closes = F.col("jour") < F.lit(stays_open.isoformat()).cast("date")
+        closes = F.col("jour") < F.lit(stays_open).cast("date")
+        closed = warehouse.table_or_empty(CLOSED_DAYS, days.schema)
         warehouse.publish(
-            replace={OPEN_DAYS: days.where(~closes)},
-            append={
-                CLOSED_DAYS: days.where(closes),
-                ADJUSTMENTS: sales.where(is_late).drop("sent_on"),
-                BOOKED: sales.select("id_message", "sent_on"),
+            replace={
+                OPEN_DAYS: days.where(~closes),
+                CLOSED_DAYS: closed.unionByName(days.where(closes)).hint("rebalance"),
+                BOOKED: booked.extended_by(sales.where(~is_late)),
+                ADJUSTMENTS: adjustments.extended_by(sales.where(is_late)),
             },
-            notes={**notes, FIRST_OPEN_DAY: stays_open.isoformat()},
+            notes={**notes, FIRST_OPEN_DAY: stays_open},
         )
 
     def result(self) -> DataFrame:
@@ -88,4 +108,9 @@ def run_stream_daily_close(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Close each day's revenue after a lateness allowance and divert later sales."""
-    return replay_feed(DailyClose, spark, data_dir, output)
+    warehouse = open_warehouse(spark, data_dir, output)
+    if PURCHASE_ARRIVALS.name in warehouse:
+        return DailyClose(warehouse).replay(warehouse[PURCHASE_ARRIVALS.name])
+    # Without a receiver's log, a message arrives when it is sent.
+    arrival = ("id_message AS id_arrival", "sent_at AS arrived_at")
+    return DailyClose(warehouse).replay(warehouse[PURCHASE_FEED.name].selectExpr(*arrival, "*"))

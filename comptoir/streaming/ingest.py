@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.model import PURCHASES
 from comptoir.sources import feed as till
+from comptoir.sources.ranges import TouchedRanges
+from comptoir.sources.scratch import stage
 from comptoir.streaming.job import FeedJob, replay_feed
 
 
@@ -19,10 +21,14 @@ class PurchaseIngest(FeedJob):
         return till.sales(feed).dropDuplicates(["id_message"])
 
     def publish(self, batch: DataFrame, notes: dict[str, Any]) -> None:
-        checked = till.with_reason(batch, known=self.warehouse)
+        checked = stage(till.with_reason(batch, known=self.warehouse))
         accepted = checked.where("reason IS NULL").select("id_message", *PURCHASES.columns)
         rejected = checked.where("reason IS NOT NULL")
-        self.warehouse.publish(append={self.name: accepted, self.rejects: rejected}, notes=notes)
+        tables = {
+            name: TouchedRanges(self.warehouse, name, "id_message", sales).extended_by(sales)
+            for name, sales in ((self.name, accepted), (self.rejects, rejected))
+        }
+        self.warehouse.publish(replace=tables, notes=notes)
 
     def result(self) -> DataFrame:
         return self.warehouse[self.name]

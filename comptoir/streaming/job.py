@@ -3,11 +3,11 @@
 from abc import ABC, abstractmethod
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from comptoir.model import PURCHASE_FEED
+from comptoir.model import PURCHASE_FEED, Table
 from comptoir.session import is_local, shuffle_partitions, temporary_settings
 from comptoir.sources import scratch, storage
 from comptoir.sources.feed import sound_sales
@@ -16,17 +16,21 @@ from comptoir.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of this size, so no batch grows with the outage before it.
 MAX_BATCH_BYTES = 16 * 2**30
-REPLAY_DELIVERIES = 3
+# An archive is replayed in this many batches, or in more if they would exceed this many rows.
+REPLAY_DELIVERIES, DELIVERY_ROWS = 3, 500_000_000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed(spark: SparkSession, inbox: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+def read_feed(
+    spark: SparkSession,
+    inbox: str,
+    source: Table = PURCHASE_FEED,
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
+) -> DataFrame:
     """The till messages that land as Parquet files anywhere under ``inbox``, as a stream."""
-    return (
-        spark.readStream.schema(PURCHASE_FEED.schema)
-        .options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True)
-        .parquet(inbox)
-    )
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    reader = spark.readStream.schema(source.schema)
+    return reader.options(recursiveFileLookup=True, **limit).parquet(inbox)
 
 
 def unique_sales(feed: DataFrame) -> DataFrame:
@@ -55,6 +59,7 @@ class FeedJob(ABC):
     """
 
     name: str
+    source = PURCHASE_FEED
     output_mode = "append"
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -67,6 +72,10 @@ class FeedJob(ABC):
         """The id of the last published batch, or -1 before the first."""
         return self.warehouse.notes.get(self._progress, -1)
 
+    def arrival_order(self) -> Column:
+        """A number that grows with the arrival of an archived message: its place in the archive."""
+        return F.monotonically_increasing_id()
+
     def transform(self, feed: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream and may keep state."""
         return unique_sales(feed)
@@ -106,16 +115,17 @@ class FeedJob(ABC):
             batch.unpersist()
 
     def replay(self, archive: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-        """Backfill from archived messages, in their stored order, and return the result.
+        """Backfill from archived messages, in their order of arrival, and return the result.
 
-        The archive reaches the job's inbox in equal deliveries. The query stops after each
-        and resumes from its checkpoint for the next, as a scheduled run would.
+        The archive reaches the job's inbox in equal deliveries, each one batch. The query stops
+        after each and resumes from its checkpoint for the next, as a scheduled run would.
         """
         spark, inbox = self.warehouse.spark, f"{self.folder}/inbox"
         landing = storage.unused_path(self.folder, "landing")
-        numbered = archive.withColumn("position", F.monotonically_increasing_id())
+        numbered = archive.withColumn("position", self.arrival_order())
+        deliveries = max(deliveries, archive.count() // DELIVERY_ROWS + 1)
         shares = [k / deliveries for k in range(1, deliveries)]
-        ends = numbered.approxQuantile("position", shares, relativeError=0.01)
+        ends = numbered.approxQuantile("position", shares, 0.03 / deliveries) if shares else []
         delivery = sum(((F.col("position") > end).cast("int") for end in ends), F.lit(0))
         split = numbered.withColumn("delivery", delivery).drop("position")
         split.write.partitionBy("delivery").parquet(landing)
@@ -127,7 +137,7 @@ class FeedJob(ABC):
                 storage.move(spark, source, target)
             else:
                 archive.limit(0).write.parquet(target)
-            self.start(read_feed(spark, inbox)).awaitTermination()
+            self.start(read_feed(spark, inbox, self.source, None)).awaitTermination()
         return self.result()
 
 

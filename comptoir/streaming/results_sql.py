@@ -1,6 +1,12 @@
 """What the streaming jobs must hold after the whole feed, as plain DuckDB SQL."""
 
-from comptoir.jobs.feeds_sql import HAS_PARENTS, PURCHASE_COLUMNS, SOUND_SALES, merged_purchases_sql
+from comptoir.jobs.feeds_sql import (
+    HAS_PARENTS,
+    IS_COMPLETE,
+    PURCHASE_COLUMNS,
+    SOUND_SALES,
+    merged_purchases_sql,
+)
 from comptoir.plans.catalog_sql import ARTICLE_CATEGORIES
 from comptoir.plans.reports_sql import MEAN_LINE, REVENUE
 
@@ -50,3 +56,20 @@ DAILY_SALES = f"""
 SELECT date_achat AS jour, count(*) AS nb_ventes, {REVENUE} AS ca_total
 FROM ({SOUND_SALES}) GROUP BY ALL
 """
+
+DAILY_CLOSE = f"""
+WITH arrivals AS (
+    SELECT *, make_timestamp(epoch_us(arrived_at))::DATE AS arrived_on,
+           make_timestamp(epoch_us(sent_at))::DATE AS sent_on, arrived_on > date_achat + 3 AS late
+    FROM purchase_arrivals WHERE event_kind = 'sale' AND {IS_COMPLETE} AND quantite > 0),
+sales AS (
+    FROM arrivals
+    QUALIFY row_number() OVER (PARTITION BY id_message ORDER BY arrived_at, id_arrival) = 1)
+SELECT date_achat AS jour,
+       date_achat + 3 < (SELECT max(least(arrived_on, sent_on)) FROM arrivals) AS cloture,
+       count(*) FILTER (NOT late) AS nb_ventes,
+       sum(if(late, 0, prix_total))::DECIMAL(20,2) AS ca_total,
+       count(*) FILTER (late) AS nb_ajustements,
+       sum(if(late, prix_total, 0))::DECIMAL(20,2) AS ca_ajustements
+FROM sales GROUP BY date_achat
+"""

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from comptoir.functions.dates import month_label, month_number
 from comptoir.functions.money import mean_amount, total
 from comptoir.jobs.incremental import SalesSummary
+from comptoir.operators.joins import join_lookup
 from comptoir.operators.tables import union_all
 from comptoir.plans.catalog import article_totals
 from comptoir.plans.reports import season_group_sales
 from comptoir.sources import feed as till
+from comptoir.sources.ranges import TouchedRanges
+from comptoir.sources.scratch import stage
 from comptoir.sources.warehouse import Warehouse
 from comptoir.streaming.job import FeedJob, replay_feed
 
@@ -67,7 +70,7 @@ class SlidingKpis(FeedJob):
     """Sales, revenue and exact distinct buyers of overlapping windows of sending time.
 
     A window's buyers are rows of a table, not one set in one task. A batch reads back only
-    the windows that it touches, and counts the buyers who are new to them.
+    the ranges of windows that it touches, and counts the buyers who are new to them.
     """
 
     name = "sliding_kpis"
@@ -78,15 +81,13 @@ class SlidingKpis(FeedJob):
         start = F.unix_seconds(F.window("sent_at", self.length, self.step)["start"])
         sales = batch.select(start.alias("debut"), "id_client", "prix_total")
         visits = sales.select("debut", "id_client").distinct()
-        if self.buyers in self.warehouse:
-            earliest = sales.agg(F.min("debut")).collect()[0][0]
-            seen = self.warehouse[self.buyers].where(F.col("debut") >= F.lit(earliest))
-            visits = visits.join(seen, ["debut", "id_client"], "left_anti")
-        fresh = self.warehouse.draft(self.buyers, visits)
+        windows = TouchedRanges(self.warehouse, self.buyers, "debut", sales.drop("prix_total"))
+        seen = join_lookup(windows.rows, visits.select("debut").distinct(), "debut", "left_semi")
+        fresh = stage(visits.join(seen, ["debut", "id_client"], "left_anti"))
         added = union_all(
             [
                 sales.selectExpr("debut", "1L AS nb_ventes", "prix_total AS ca_total"),
-                fresh.rows.selectExpr("debut", "1L AS nb_clients"),
+                fresh.selectExpr("debut", "1L AS nb_clients"),
             ]
         ).withColumn("debut", F.timestamp_seconds("debut"))
         totals = (
@@ -101,9 +102,8 @@ class SlidingKpis(FeedJob):
             )
             .withColumn("panier_moyen", mean_amount("ca_total", "nb_ventes"))
         )
-        self.warehouse.publish(
-            replace={self.name: totals}, append={self.buyers: fresh}, notes=notes
-        )
+        tables = {self.name: totals, self.buyers: windows.extended_by(fresh)}
+        self.warehouse.publish(replace=tables, notes=notes)
 
     def result(self) -> DataFrame:
         return self.warehouse[self.name]

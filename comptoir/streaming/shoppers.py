@@ -5,16 +5,21 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from comptoir.functions.dates import SECONDS_PER_DAY
 from comptoir.functions.money import AMOUNT, or_zero, total
 from comptoir.jobs.incremental import MID_YEAR_SCORING_DATE
 from comptoir.operators.joins import join_lookup
 from comptoir.operators.tables import latest_per_key
 from comptoir.plans.reports import BIG_SPEND
 from comptoir.plans.rfm import buyer_totals
+from comptoir.sources.ranges import TouchedRanges
+from comptoir.sources.scratch import stage
 from comptoir.sources.warehouse import Warehouse
 from comptoir.streaming.job import FeedJob, replay_feed, unique_sales
 
 MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
+_BUYER_DAY = ["id_client", "jour"]
 
 
 class RfmMetrics(FeedJob):
@@ -52,10 +57,16 @@ class RfmMetrics(FeedJob):
                 ((spent > BIG_SPEND) & (spent_before <= BIG_SPEND)).alias("nouveau_gros_client"),
             )
         )
-        self.warehouse.publish(append={self.name: changed}, notes=notes)
+        changed = stage(changed)
+        buyers = TouchedRanges(self.warehouse, self.name, "id_client", changed)
+        self.warehouse.publish({self.name: buyers.extended_by(changed, _newest)}, notes=notes)
 
     def result(self) -> DataFrame:
-        return latest_per_key(self.warehouse[self.name], ["id_client"], version="frequence")
+        return _newest(self.warehouse[self.name])
+
+
+def _newest(metrics: DataFrame) -> DataFrame:
+    return latest_per_key(metrics, ["id_client"], version="frequence")
 
 
 class BasketSessions(FeedJob):
@@ -63,15 +74,21 @@ class BasketSessions(FeedJob):
 
     A sale may come weeks late and join two old sessions, so none is ever closed. The table is
     a log in which a session is entered with ``sign`` 1 and struck out with -1 when it grows.
+    It is kept in ranges of days, with sessions cut at midnight, so that a sale affects its own
+    day alone; the pieces around midnight are joined when the result is read.
     """
 
     name = "basket_session_log"
     gap_minutes = 30
 
+    @property
+    def _gap(self) -> int:
+        return self.gap_minutes * MICROS_PER_MINUTE
+
     def publish(self, batch: DataFrame, notes: dict[str, Any]) -> None:
-        gap = self.gap_minutes * MICROS_PER_MINUTE
         sales = batch.selectExpr(
             "id_client",
+            f"floor(unix_seconds(sent_at) / {SECONDS_PER_DAY}) AS jour",
             "unix_micros(sent_at) AS debut",
             "unix_micros(sent_at) AS fin",
             "1 AS nb_lignes",
@@ -80,31 +97,32 @@ class BasketSessions(FeedJob):
         )
         # Sales in one slot as long as the gap always share a session. Merging them first leaves
         # even the busiest buyer with 48 rows a day.
-        slots = _merge(sales.withColumn("part", F.floor(F.col("debut") / gap)))
-        earliest = sales.agg(F.min("debut") - gap).collect()[0][0]
-        log = self.warehouse.table_or_empty(self.name, _signed(slots, 1).schema)
-        recent = log.where(F.col("fin") >= F.lit(earliest))
-        buyers = sales.select("id_client").distinct()
-        reopened = _net(join_lookup(recent, buyers, "id_client", "left_semi")).drop("sign")
-
-        in_time = Window.partitionBy("id_client").orderBy("debut", "fin")
-        end_so_far = F.max("fin").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        sessions = _merge(
-            reopened.unionByName(slots)
-            .withColumn("after_gap", F.col("debut") - end_so_far > gap)
-            .withColumn("part", F.count_if("after_gap").over(in_time))
-        )
-        entries = _net(_signed(reopened, -1).unionByName(_signed(sessions, 1)))
-        self.warehouse.publish(append={self.name: entries}, notes=notes)
+        slots = _merge(sales.withColumn("part", F.floor(F.col("debut") / self._gap)), _BUYER_DAY)
+        days = TouchedRanges(self.warehouse, self.name, "jour", _signed(slots, 1))
+        visits = sales.select(_BUYER_DAY).distinct()
+        reopened = _net(join_lookup(days.rows, visits, _BUYER_DAY, "left_semi")).drop("sign")
+        sessions = self._sessions(reopened.unionByName(slots), _BUYER_DAY)
+        entries = stage(_net(_signed(reopened, -1).unionByName(_signed(sessions, 1))))
+        self.warehouse.publish({self.name: days.extended_by(entries, compact=_net)}, notes=notes)
 
     def result(self) -> DataFrame:
-        moments = {name: F.timestamp_micros(name) for name in ("debut", "fin")}
-        return _net(self.warehouse[self.name]).drop("sign").withColumns(moments)
+        pieces = _net(self.warehouse[self.name])
+        midnight = F.col("jour") * MICROS_PER_DAY
+        to_midnight = F.least(F.col("debut") - midnight, midnight + MICROS_PER_DAY - F.col("fin"))
+        joined = self._sessions(pieces.where(to_midnight <= self._gap), ["id_client"])
+        sessions = joined.union(pieces.where(to_midnight > self._gap).select(joined.columns))
+        return sessions.withColumns({name: F.timestamp_micros(name) for name in ("debut", "fin")})
+
+    def _sessions(self, spans: DataFrame, keys: list[str]) -> DataFrame:
+        in_time = Window.partitionBy(*keys).orderBy("debut", "fin")
+        end_so_far = F.max("fin").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        marked = spans.withColumn("after_gap", F.col("debut") - end_so_far > self._gap)
+        return _merge(marked.withColumn("part", F.count_if("after_gap").over(in_time)), keys)
 
 
-def _merge(spans: DataFrame) -> DataFrame:
-    """One span for each ``part`` of a buyer's spans."""
-    merged = spans.groupBy("id_client", "part").agg(
+def _merge(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """One span for each ``part`` of the spans with equal ``keys``."""
+    merged = spans.groupBy(*keys, "part").agg(
         F.min("debut").alias("debut"),
         F.max("fin").alias("fin"),
         F.sum("nb_lignes").alias("nb_lignes"),

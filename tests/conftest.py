@@ -7,6 +7,7 @@ import pytest
 
 from comptoir.model import DELIVERED_TABLES, FORMER_NAMES
 from comptoir.session import local_session
+from comptoir.sources.ranges import TouchedRanges
 from comptoir.sources.tables import open_tables, open_warehouse
 from tests import shops
 
@@ -30,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -73,6 +76,19 @@ def without_broadcast(spark):
     return session
 
 
+@pytest.fixture
+def touched_rows(monkeypatch) -> dict:
+    """By table, the rows of the ranges that a job last opened."""
+    seen, open_ranges = {}, TouchedRanges.__init__
+
+    def watch(self, warehouse, name, *rest):
+        open_ranges(self, warehouse, name, *rest)
+        seen[name] = self.rows
+
+    monkeypatch.setattr(TouchedRanges, "__init__", watch)
+    return seen
+
+
 @pytest.fixture
 def csv_dir(tmp_path) -> Path:
     """The small shop as five CSV files, with the purchases under their former name."""

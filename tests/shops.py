@@ -39,6 +39,11 @@ def message(number, kind, row=(None,) * 7, minutes=0) -> tuple:
     return number, kind, NOON + timedelta(minutes=minutes), *row
 
 
+def arrival(number, delivered, minutes=0) -> tuple:
+    """The message ``delivered``, received ``minutes`` after noon on 10 January 2024."""
+    return number, NOON + timedelta(minutes=minutes), *delivered
+
+
 def cancellation(number, id_transaction, minutes=0) -> tuple:
     return message(number, "cancel", (id_transaction, *[None] * 6), minutes)
 
@@ -180,6 +185,7 @@ def odd_shop() -> dict[str, list[tuple]]:
         + [(2, 5), (2, 5)],
         "purchases": [some_purchase(number) for number in range(-3, 2000)],
         "purchase_feed": messages,
+        "purchase_arrivals": [arrival(n, row, n * 7919 % 20_000) for n, row in enumerate(messages)],
         "catalog_feed": changes,
         "delete_requests": [
             (1, 1, 1, 1),

@@ -14,10 +14,15 @@ from comptoir.jobs import (
     export_sql,
     feeds_sql,
     incremental,
+    labels,
     load,
     load_sql,
+    maintenance_sql,
     merge,
+    prices,
     refresh,
+    takeover,
+    update,
 )
 from comptoir.plans import (
     baskets,
@@ -43,7 +48,7 @@ from comptoir.plans import (
     weather,
     weather_sql,
 )
-from comptoir.streaming import ingest, results_sql, revenue, shoppers
+from comptoir.streaming import closing, ingest, results_sql, revenue, shoppers
 from tests.compare import assert_equals_sql, plan_of
 
 ANSWERS = {
@@ -68,6 +73,10 @@ ANSWERS = {
     deletion.run_cascade_delete: feeds_sql.DELETE_OUTCOMES,
     incremental.run_season_sales_incremental: feeds_sql.UPDATED_SEASON_SALES,
     incremental.run_rfm_incremental_refresh: feeds_sql.UPDATED_SCORES,
+    update.run_database_update: maintenance_sql.DATABASE_CHANGES,
+    takeover.run_delivery_takeover: maintenance_sql.TAKEN_OVER_IDS,
+    labels.run_unify_labels: maintenance_sql.LABEL_SPELLINGS,
+    prices.run_article_price_history: maintenance_sql.PRICE_HISTORY,
     reports.run_priciest_articles: reports_sql.PRICIEST_ARTICLES,
     reports.run_big_spenders: reports_sql.BIG_SPENDERS,
     reports.run_latest_sales: reports_sql.LATEST_SALES,
@@ -123,6 +132,7 @@ ANSWERS = {
     revenue.run_stream_sliding_kpis: results_sql.SLIDING_KPIS,
     shoppers.run_stream_rfm_metrics: results_sql.RFM_METRICS,
     shoppers.run_stream_basket_sessions: results_sql.BASKET_SESSIONS,
+    closing.run_stream_daily_close: results_sql.DAILY_CLOSE,
 }
 
 # The odd shop also takes the joins meant for tables too large to broadcast, in a session

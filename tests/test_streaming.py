@@ -2,11 +2,13 @@
 
 import itertools
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from comptoir.sources import ranges
 from comptoir.sources.tables import open_warehouse
 from comptoir.sources.warehouse import Warehouse
 from comptoir.streaming import results_sql
@@ -16,7 +18,7 @@ from comptoir.streaming.job import read_feed
 from comptoir.streaming.revenue import CategoryRevenue, MonthlyRevenue, SlidingKpis
 from comptoir.streaming.shoppers import BasketSessions, RfmMetrics
 from tests.compare import assert_equals_sql, column, tuples
-from tests.shops import arrow_table, cancellation, day, message, purchase
+from tests.shops import arrival, arrow_table, cancellation, day, message, purchase
 
 DAY = 24 * 60
 
@@ -34,9 +36,9 @@ def deliver(spark, small_dir, tmp_path):
     def run(job_type, *messages):
         if messages:
             path = inbox / f"{next(numbers)}.parquet"
-            pq.write_table(arrow_table("purchase_feed", messages), path)
+            pq.write_table(arrow_table(job_type.source.name, messages), path)
         job = job_type(open_warehouse(spark, small_dir, str(tmp_path / "warehouse")))
-        job.start(read_feed(spark, str(inbox))).awaitTermination()
+        job.start(read_feed(spark, str(inbox), job_type.source)).awaitTermination()
         return job
 
     return run
@@ -119,11 +121,36 @@ def test_a_late_sale_joins_two_sessions(deliver):
     ]
 
 
+def test_a_session_runs_on_over_midnight(deliver):
+    deliver(BasketSessions, sale(1, 12 * 60 - 30), sale(2, 12 * 60 + 30))
+    assert column(deliver(BasketSessions, sale(3, 12 * 60)).result(), "nb_lignes") == [3]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "log", "counted", "times"),
+    [
+        (BasketSessions, BasketSessions.name, "nb_lignes", 1),
+        (SlidingKpis, SlidingKpis.buyers, "nb_ventes", 4),
+    ],
+)
+def test_a_very_late_sale_counts_and_reads_only_the_days_around_it(
+    deliver, touched_rows, monkeypatch, job_type, log, counted, times
+):
+    monkeypatch.setattr(ranges, "RANGE_ROWS", 2 * times)
+    deliver(job_type, *(sale(n, n * 60, client=n) for n in range(1000)))
+    job = deliver(job_type, sale(2000, 3 * DAY))
+    assert 0 < touched_rows[log].count() < job.warehouse[log].count() / 6
+    assert sum(column(job.result(), counted)) == 1001 * times
+
+
 def test_a_closed_day_never_changes_and_later_sales_become_adjustments(deliver):
+    def receive(days, *sales):
+        return deliver(DailyClose, *(arrival(10 * days + row[0], row, days * DAY) for row in sales))
+
     on_time, third_day = sale(1), sale(2, 3 * DAY, when="2024-01-13")
-    assert deliver(DailyClose, on_time, third_day).warehouse[CLOSED_DAYS].isEmpty()
-    deliver(DailyClose, sale(3, amount=5), sale(4, 4 * DAY, when="2024-01-14"))
-    job = deliver(DailyClose, on_time, sale(5, amount=7), sale(6, 4 * DAY, when="2023-01-01"))
+    assert receive(3, on_time, third_day, sale(3, amount=5)).warehouse[CLOSED_DAYS].isEmpty()
+    receive(4, sale(4, 4 * DAY, when="2024-01-14"))
+    job = receive(5, on_time, sale(5, amount=7), sale(6, 4 * DAY, when="2023-01-01"))
 
     assert tuples(job.warehouse[CLOSED_DAYS]) == [(day("2024-01-10"), 2, 15)]
     assert job.warehouse[OPEN_DAYS].count() == 2
@@ -135,6 +162,26 @@ def test_a_closed_day_never_changes_and_later_sales_become_adjustments(deliver):
     ]
 
 
+@pytest.mark.parametrize(("sent", "arrived"), [(365 * DAY, 0), (0, 365 * DAY)])
+def test_a_clock_that_is_a_year_ahead_closes_no_day(deliver, sent, arrived):
+    deliver(DailyClose, arrival(1, sale(1, sent, when="2025-01-09"), arrived))
+    job = deliver(DailyClose, arrival(2, sale(2, DAY, when="2024-01-11"), DAY))
+    assert job.result().where("cloture OR nb_ajustements > 0").isEmpty()
+
+
+@pytest.mark.parametrize("deliveries", [1, 3, 10])
+def test_batches_change_neither_the_daily_close_nor_the_size_of_its_state(shop_with, deliveries):
+    sales = [sale(n, n // 10 * DAY, when=f"2024-01-{10 + n // 10}") for n in range(200)]
+    delays = [0, 0, 0, 3 * DAY + 719, 3 * DAY + 720, 9 * DAY, 0]
+    sent = enumerate(sales + sales[::3])
+    arrivals = [arrival(n, row, row[0] // 10 * DAY + delays[n % 7]) for n, row in sent]
+    shop = shop_with(purchase_arrivals=arrivals[::-1])
+    closed = DailyClose(shop).replay(shop["purchase_arrivals"], deliveries)
+    assert_equals_sql(closed, results_sql.DAILY_CLOSE, shop.base.folder)
+    assert sum(column(closed, "nb_ajustements")) > 20 and shop[OPEN_DAYS].count() == 4
+    assert not any(Path(shop.root).glob("_streams/*/checkpoint/state"))
+
+
 def test_the_daily_close_books_every_sale_exactly_once(spark, odd_dir):
     booked = run_stream_daily_close(spark, odd_dir).selectExpr(
         "jour", "nb_ventes + nb_ajustements AS nb_ventes", "ca_total + ca_ajustements AS ca_total"
