@@ -21,6 +21,7 @@ from comptoir.llm.batches import as_lists, hash_pairs, ranges, sliced
 from comptoir.llm.bloom import BloomFilter
 from comptoir.llm.tokens import Words
 from comptoir.operators.joins import join_lookup
+from comptoir.operators.tables import unused_name
 from comptoir.sources.scratch import stage
 
 WINDOW_WORDS = 13
@@ -66,9 +67,10 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`find_contamination` does not condemn."""
     _, findings = _search(docs, benchmark, window_words, percent)
-    rows = docs.select(_digest(), F.struct("*").alias("row"))
-    condemned = findings.where("contaminated").select("digest")
-    return join_lookup(rows, condemned, "digest", "left_anti").select("row.*")
+    digest = unused_name(docs, "digest")
+    condemned = findings.where("contaminated").select(F.col("digest").alias(digest))
+    rows = docs.withColumn(digest, _digest())
+    return join_lookup(rows, condemned, digest, "left_anti").drop(digest)
 
 
 def _digest() -> Column:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comptoir.llm.rows import document_key, one_row_per_key
+from comptoir.llm.rows import document_key, fetch_documents
 from comptoir.operators.joins import join_lookup
 from comptoir.session import shuffle_partitions
 from comptoir.sources.scratch import stage
@@ -48,14 +48,9 @@ class Mix:
         Adds or replaces ``epoch``, the ``slot`` and ``position`` at which the use begins, and
         the words ``taken``, which are fewer than the text has only where a source ends.
         """
-        uses = self.pieces.where("first_word = 0").selectExpr(
-            "key", "struct(epoch, slot, position, taken) AS use"
-        )
-        mixed = one_row_per_key(docs, document_key("source")).join(uses, "key")
-        row = F.col("row")
-        for name in uses.schema["use"].dataType.names:
-            row = row.withField(name, F.col("use")[name])
-        return mixed.select(row.alias("row")).select("row.*")
+        beginnings = self.pieces.where("first_word = 0")
+        uses = beginnings.select("key", "epoch", "slot", "position", "taken")
+        return fetch_documents(docs, document_key("source"), uses)
 
 
 def cycling_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comptoir.operators.tables import quoted, unused_name
+
 
 def document_key(*columns: str) -> Column:
     """Identifies a row by ``doc_id``, ``text`` and ``columns``; sorts by id, null last."""
@@ -11,11 +13,18 @@ def document_key(*columns: str) -> Column:
     )
 
 
-def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
-    """Each ``key`` with one whole ``row``, the same in every run. Shuffles ``docs`` by key."""
-    others = docs.drop("text").columns
-    rest = F.to_json(F.struct(*(docs["`" + name.replace("`", "``") + "`"] for name in others)))
-    row = F.struct("*").alias("row")
-    packed = docs.select(key.alias("key"), F.xxhash64(rest).alias("tie"), row)
-    place = F.row_number().over(Window.partitionBy("key").orderBy("tie"))
-    return packed.withColumn("place", place).where("place = 1").select("key", "row")
+def fetch_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """For each row of ``wanted``, one whole row of ``docs`` with that ``key``, the same every run.
+
+    The other columns of ``wanted`` are added, replacing namesakes. This shuffles ``docs`` once.
+    """
+    key_name, tie, place = (unused_name(docs, name) for name in ("key", "tie", "place"))
+    rest = F.to_json(F.struct(*map(quoted, docs.drop("text").columns)))
+    return (
+        docs.withColumns({key_name: key, tie: F.xxhash64(rest)})
+        .drop(*wanted.drop("key").columns)
+        .withColumn(place, F.row_number().over(Window.partitionBy(key_name).orderBy(tie)))
+        .where(F.col(place) == 1)
+        .join(wanted.withColumnRenamed("key", key_name), key_name)
+        .drop(key_name, tie, place)
+    )

@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from comptoir.llm.batches import per_text, utf8
 from comptoir.llm.components import lowest_reachable, spanning_stars
-from comptoir.llm.rows import document_key, one_row_per_key
+from comptoir.llm.rows import document_key, fetch_documents
 from comptoir.operators.joins import join_lookup
 from comptoir.sources.scratch import stage
 
@@ -92,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """
     groups = near_duplicate_groups(docs.select(document_key().alias("doc_id"), "text"), simhash)
     kept = groups.where("doc_id = component_id").selectExpr("doc_id AS key").distinct()
-    return one_row_per_key(docs, document_key()).join(kept, "key", "left_semi").select("row.*")
+    return fetch_documents(docs, document_key(), kept)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

@@ -29,7 +29,7 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     chance = random.Random(0)
     texts = {doc_id: prose(chance, 100) for doc_id in range(LEAKS.stop)}
     texts |= {doc_id: with_insults(chance, texts[doc_id]) for doc_id in TOXIC}
-    texts |= {doc_id: as_junk(chance, texts[doc_id]) for doc_id in JUNK}
+    texts |= {doc_id: as_junk(chance, f"no{doc_id} {texts[doc_id]}") for doc_id in JUNK}
     texts |= {doc_id: texts[doc_id % 3].replace(" ", "\n", doc_id % 5) for doc_id in COPIES}
     docs = [(doc_id, text, "ab"[doc_id % 10 > 0]) for doc_id, text in texts.items()]
     labels = [(n, int(n not in JUNK), int(n in TOXIC)) for n in range(JUNK.stop)]
@@ -44,12 +44,13 @@ def test_only_clean_documents_reach_the_mix_and_the_scarce_source_is_repeated(sp
 
 
 @pytest.mark.parametrize(
-    ("stage", "planted"), zip(dict(corpus_pipeline.STAGES).values(), [TOXIC, JUNK, COPIES, LEAKS])
+    ("stage", "planted"),
+    [("toxicity", TOXIC), ("quality", JUNK), ("near_dedup", COPIES), ("decontamination", LEAKS)],
 )
 def test_a_stage_drops_what_it_is_for_and_bears_odd_rows(spark, corpus_dir, stage, planted):
     odd = spark.createDataFrame([(*row, None) for row in ODD_DOCUMENTS], DOCUMENTS)
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").union(with_clashing_columns(odd))
-    kept = stage(spark, docs, corpus_dir)
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, corpus_dir)
     assert kept.dtypes == docs.dtypes
     assert set(range(LEAKS.stop)) - set(column(kept, "doc_id")) == set(planted)
 
