@@ -33,8 +33,11 @@ def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def lowest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each ``node`` that has a link ``a``-``b``, the ``lowest`` ``id`` in its component."""
-    links = stage(links.where("a != b").select("a", "b").distinct())
+    """For each ``node`` that has a link ``a``-``b``, the ``lowest`` ``id`` in its component.
+
+    ``links`` is written before any shuffle, since a retried task may find another spanning forest.
+    """
+    links = stage(links.where("a != b").select("a", "b"))
     if links.count() <= LINKS_PER_TASK:
         labels = links.coalesce(1).mapInArrow(_contract, "node long, component long")
     else:

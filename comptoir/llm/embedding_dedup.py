@@ -66,8 +66,9 @@ def near_duplicate_vectors(
     tiles = _tiles(nodes, lattice.probes, tile_size)
     found = stage(tiles.mapInArrow(verify, "a long, b long, partners long"))
     partners = found.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
+    groups = lowest_reachable(nodes, found.select("a", "b").distinct())
     linked = (
-        nodes.join(partners.join(lowest_reachable(nodes, found), "node"), "node", "left")
+        nodes.join(partners.join(groups, "node"), "node", "left")
         .selectExpr(
             "digest", "copies - 1 + nvl(partners, 0) AS n_links", "nvl(lowest, id) AS lowest"
         )
