@@ -34,7 +34,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     limit = broadcast_limit(rows.sparkSession)
     if limit < 0:
         return False
-    if _size(rows) > limit and _operators(rows) <= _SCAN:
+    if _size(rows) <= limit:
+        rows = rows.coalesce(1)
+    elif _operators(rows) <= _SCAN:
         if _size(rows) > limit + FILE_FOOTER_BYTES * len(rows._jdf.inputFiles()):
             return False
     row_bytes = sum(map(_decoded_bytes, rows.schema), F.lit(8))
