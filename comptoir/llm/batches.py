@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
 # Odd constants with well-mixed bits: the golden ratio's fraction and SplitMix64's first factor.
-GOLDEN, SCRAMBLE = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64).view(np.int64)
+GOLDEN, SCRAMBLE = np.uint64(0x9E3779B97F4A7C15).view(np.int64), np.uint64(0xBF58476D1CE4E5B9)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -60,6 +60,8 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_pairs(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of each ordered pair of 64-bit integers."""
-    mixed = a * GOLDEN + b
-    mixed = (mixed ^ (mixed >> 31 & 2**33 - 1)) * SCRAMBLE
-    return mixed ^ (mixed >> 32 & 2**32 - 1)
+    mixed = (a * GOLDEN + b).view(np.uint64)
+    mixed ^= mixed >> 31
+    mixed *= SCRAMBLE
+    mixed ^= mixed >> 32
+    return mixed.view(np.int64)

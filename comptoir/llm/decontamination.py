@@ -140,14 +140,14 @@ def _prefixes(corpus: DataFrame, windows: DataFrame, sizes: list[int]) -> DataFr
 
 def _shingles(words: Words, size: int) -> np.ndarray:
     """The hash of ``size`` words from each word on, which may run into the next text."""
-    hashes = singles = words.hashes[words.index]
+    hashes = singles = words.hashes
     for shift in range(1, size):
         hashes = hash_pairs(hashes[:-1], singles[shift:])
     return hashes
 
 
 def _passages(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return as_lists(words.spellings.take(words.index[ranges(starts, lengths)]), lengths)
+    return as_lists(words.spellings(ranges(starts, lengths)), lengths)
 
 
 def _cut_items(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

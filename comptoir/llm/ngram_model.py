@@ -7,7 +7,8 @@ token owes (Heafield, Koehn and Lavie, 2012), so a token's score is one look-up
 match, and a text's score is their sum.
 
 The model grows with the corpus, so it is never broadcast. It is a folder of Elias-Fano tries,
-each holding the n-grams that end in certain word pairs. Trigrams are shuffled to their trie.
+each holding the n-grams that end in certain word pairs. Trigrams are shuffled to their trie,
+and the sums that each trie finds are shuffled by text. Words are told apart by 63-bit hashes.
 """
 
 import math
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from comptoir.llm.batches import hash_pairs, sliced
 from comptoir.llm.parcels import by_shard, deliveries, loads, pack, unpack
 from comptoir.llm.tokens import Words
-from comptoir.llm.trie import QUANTUM, Trie, open_arrays, places_in, save_arrays
+from comptoir.llm.trie import QUANTUM, Trie, open_arrays, save_arrays
 from comptoir.session import temporary_settings
 from comptoir.sources import scratch, storage
 
@@ -40,6 +41,7 @@ TEXT_BYTES_PER_SLICE, PARCEL_BYTES_PER_LOAD = 3 * 2**20, 4 * 2**20
 COUNTING_SHARDS_PER_TRIE = 3
 _NO_ID = -(2**63)
 _GRAM = ["word", "second", "first"]
+_TEXT, _SUMS = ["id", "text_hash"], ["n_tokens", "copies", "n_known", "quanta"]
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -48,7 +50,8 @@ class NgramModel:
     """Where a model's tries are, and what routes an n-gram to the right one.
 
     ``tokens`` and ``types`` count the training tokens and the distinct ones. A word's key is its
-    rank by frequency if it is among the ``common`` hashes, and otherwise its negative hash.
+    place among the ``common`` hashes, most frequent first, if the hash table ``ranks`` has room
+    for it, and otherwise its negative hash.
     """
 
     folder: str
@@ -62,8 +65,8 @@ class NgramModel:
         return (counts + ADDED_COUNT) / (self.tokens + ADDED_COUNT * (self.types + 1))
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
-        place = places_in(self.common, hashes)
-        return np.where(place >= 0, self.ranks[place], hashes)
+        ranks = self.ranks.take(hashes & len(self.ranks) - 1)
+        return np.where(self.common.take(ranks) == hashes, ranks, hashes)
 
     def shard_of(self, words: np.ndarray, seconds: np.ndarray) -> np.ndarray:
         """The shard of the n-grams that end in ``second word``. It also knows ``word`` alone."""
@@ -76,7 +79,7 @@ class NgramModel:
     def stream(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The keys of all tokens, with a boundary after each text, and their number per text."""
         words = Words(texts)
-        keys = self.keys(_word_hashes(words))[words.index]
+        keys = self.keys(_word_hashes(words))
         return np.insert(keys, np.cumsum(words.counts), BOUNDARY), words.counts + 1
 
 
@@ -136,18 +139,14 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
         F.xxhash64("text").alias("text_hash"),
         F.col("text").cast("string"),
     )
-    sums = ["copies", "n_tokens", "n_known", "quanta", "base_score"]
+    totals = ", ".join(f"{name} long" for name in [*_TEXT, *_SUMS]) + ", base_score double"
     return (
         rows.mapInArrow(partial(_send_queries, model), "shard long, grams binary, texts binary")
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(
-            partial(_answer, model),
-            "id long, text_hash long, copies long, n_tokens long, n_known long, quanta long, "
-            "base_score double",
-        )
-        .groupBy("id", "text_hash")
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        .mapInArrow(partial(_answer, model), totals)
+        .groupBy(_TEXT)
+        .agg(*(F.sum(name).alias(name) for name in [*_SUMS, "base_score"]))
         # Equal rows were summed together; each of them has contributed one end token.
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .selectExpr(
@@ -166,27 +165,33 @@ def _word_hashes(words: Words) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in sliced(batches, "text", TEXT_BYTES_PER_SLICE):
-        words = Words(docs["text"])
-        counts = np.r_[len(docs), np.bincount(words.index)]
-        yield pa.record_batch({"hash": np.r_[BOUNDARY, _word_hashes(words)], "count": counts})
+        hashes, counts = np.unique(_word_hashes(Words(docs["text"])), return_counts=True)
+        yield pa.record_batch({"hash": np.r_[BOUNDARY, hashes], "count": np.r_[len(docs), counts]})
 
 
 def _new_model(vocabulary: DataFrame, folder: str, tokens_per_shard: int) -> NgramModel:
     tokens, types = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     frequent = vocabulary.where(f"count >= {tokens / SHORT_KEYS} AND hash != {BOUNDARY}").toArrow()
     by_rank = frequent.sort_by([("count", "descending"), ("hash", "ascending")])["hash"].to_numpy()
-    common, ranks = np.unique(np.r_[BOUNDARY, by_rank], return_index=True)
-    return NgramModel(folder, tokens, types, tokens // tokens_per_shard + 1, common, ranks)
+    common, shards = np.r_[BOUNDARY, by_rank], tokens // tokens_per_shard + 1
+    return NgramModel(folder, tokens, types, shards, common, _rank_table(common))
+
+
+def _rank_table(common: np.ndarray) -> np.ndarray:
+    """By the low bits of a hash, the rank of the most frequent word that has them."""
+    ranks = np.zeros(2 ** (4 * len(common)).bit_length(), np.int32)
+    slots, first = np.unique(common & len(ranks) - 1, return_index=True)
+    ranks[slots] = first
+    return ranks
 
 
 def _summed(counted: np.ndarray) -> np.ndarray:
-    """Merge the rows (word, second, first, count) of equal trigrams."""
-    word, second, first, _ = counted.T
-    ordered = counted[np.argsort(hash_pairs(hash_pairs(word, second), first))]
-    opens = np.ones(len(ordered), bool)
-    opens[1:] = (ordered[1:, :3] != ordered[:-1, :3]).any(1)
-    summed = ordered[opens]
-    summed[:, 3] = np.add.reduceat(ordered[:, 3], np.flatnonzero(opens))
+    """Merge equal trigrams in a matrix with the rows word, second, first and count."""
+    word, second, first, _ = counted
+    ordered = counted.take(np.argsort(hash_pairs(hash_pairs(word, second), first)), axis=1)
+    starts = np.flatnonzero(np.r_[True, (ordered[:3, 1:] != ordered[:3, :-1]).any(0)])
+    summed = ordered.take(starts, axis=1)
+    summed[3] = np.add.reduceat(ordered[3], starts)
     return summed
 
 
@@ -199,10 +204,10 @@ def _send_counts(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterat
     for docs in sliced(batches, "text", TEXT_BYTES_PER_SLICE):
         keys, _ = model.stream(docs["text"])
         following = np.roll(keys, -1) * (keys != BOUNDARY)
-        counted = _summed(np.array([following, keys, np.roll(keys, 1), np.ones_like(keys)]).T)
-        groups = by_shard(hash_pairs(counted[:, 1], counted[:, 2]) % shards)
+        counted = _summed(np.array([following, keys, np.roll(keys, 1), np.ones_like(keys)]))
+        groups = by_shard(hash_pairs(counted[1], counted[2]) % shards)
         yield pa.RecordBatch.from_pylist(
-            [{"shard": shard, "grams": pack(counted[rows])} for shard, rows in groups]
+            [{"shard": shard, "grams": pack(counted.take(rows, axis=1))} for shard, rows in groups]
         )
 
 
@@ -214,11 +219,11 @@ def _discount(
     A bigram has the count it ``kept`` and its ``backoff`` weight as a context. A trigram has
     what it kept as a multiple of what its context gave up.
     """
-    for _, rows in deliveries(batches):
-        counted = np.empty((0, 4), np.int64)
-        for load in loads(rows, PARCEL_BYTES_PER_LOAD):
-            counted = _summed(np.vstack([counted, *(unpack(row["grams"]) for row in load)]))
-        word, second, first, count = counted.T
+    for _, rows in deliveries(batches, "shard"):
+        counted = np.empty((4, 0), np.int64)
+        for load in loads(rows, "grams", PARCEL_BYTES_PER_LOAD):
+            counted = _summed(np.hstack([counted, *(unpack(row["grams"]) for row in load)]))
+        word, second, first, count = counted
         context, contexts = pd.factorize(hash_pairs(second, first))
         example = np.empty(len(contexts), np.int64)
         example[context] = np.arange(len(context))
@@ -231,7 +236,8 @@ def _discount(
         bigrams = (second[pairs], first[pairs], pa.nulls(len(pairs), pa.int64()))
         bigrams += (total[lasting] - discount, given_up[lasting] / total[lasting])
         trigrams = (word[triples], second[triples], first[triples])
-        trigrams += (kept[triples] / given_up[context[triples]], pa.nulls(len(triples), pa.float64()))
+        multiples = kept[triples] / given_up[context[triples]]
+        trigrams += (multiples, pa.nulls(len(triples), pa.float64()))
         for columns in (bigrams, trigrams):
             shards = model.shard_of(*columns[:2])
             yield pa.record_batch([shards, *columns], ["shard", *_GRAM, "kept", "backoff"])
@@ -297,35 +303,26 @@ def _send_queries(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Itera
     for docs in sliced(batches, "text", TEXT_BYTES_PER_SLICE):
         keys, lengths = model.stream(docs["text"])
         seconds = np.roll(keys, 1)
-        grams = np.c_[keys, seconds, np.roll(keys, 2) * (seconds != BOUNDARY)]
+        grams = np.array([keys, seconds, np.roll(keys, 2) * (seconds != BOUNDARY)])
         text = np.repeat(np.arange(len(docs)), lengths)
-        names = np.c_[docs["id"].to_numpy(), docs["text_hash"].to_numpy()]
+        names = np.array([docs[name].to_numpy() for name in _TEXT])
         parcels = []
-        for shard, rows in by_shard(model.shard_of(keys, seconds)):
-            texts, runs = np.unique(text[rows], return_counts=True)
-            parcels.append(
-                {"shard": shard, "grams": pack(grams[rows]), "texts": pack(np.c_[names[texts], runs])}
-            )
+        for shard, tokens in by_shard(model.shard_of(keys, seconds)):
+            texts, runs = np.unique(text[tokens], return_counts=True)
+            asked, owners = pack(grams.take(tokens, axis=1)), pack(np.r_[names[:, texts], [runs]])
+            parcels.append({"shard": shard, "grams": asked, "texts": owners})
         yield pa.RecordBatch.from_pylist(parcels)
 
 
 def _answer(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Look trigrams up in their shard's mapped trie, and sum the results by text."""
-    for shard, rows in deliveries(batches):
+    for shard, rows in deliveries(batches, "shard"):
         trie = Trie.open(model.trie_uri(shard))
-        for load in loads(rows, PARCEL_BYTES_PER_LOAD):
-            grams = np.vstack([unpack(row["grams"]) for row in load])
-            ids, text_hashes, runs = np.vstack([unpack(row["texts"]) for row in load]).T
-            counts, quanta = trie.longest_match(grams, math.log10(model.unigram(0)))
+        for load in loads(rows, "grams", PARCEL_BYTES_PER_LOAD):
+            grams = np.hstack([unpack(row["grams"]) for row in load])
+            *names, runs = np.hstack([unpack(row["texts"]) for row in load])
+            counts, quanta = trie.longest_match(grams.T, math.log10(model.unigram(0)))
             per_text = partial(np.add.reduceat, indices=np.cumsum(runs) - runs)
-            yield pa.record_batch(
-                {
-                    "id": ids,
-                    "text_hash": text_hashes,
-                    "copies": per_text(1 * (grams[:, 0] == BOUNDARY)),
-                    "n_tokens": runs,
-                    "n_known": per_text(1 * (counts > 0)),
-                    "quanta": per_text(quanta),
-                    "base_score": per_text(np.log10(model.unigram(counts))),
-                }
-            )
+            whole = map(per_text, (1 * (grams[0] == BOUNDARY), 1 * (counts > 0), quanta))
+            base = per_text(np.log10(model.unigram(counts)))
+            yield pa.record_batch([*names, runs, *whole, base], [*_TEXT, *_SUMS, "base_score"])

@@ -13,22 +13,22 @@ import pyarrow as pa
 _ESCAPE = 2**24 - 1
 
 
-def pack(rows: np.ndarray) -> bytes:
-    """Compress a matrix of 64-bit integers, with bytes of like significance side by side."""
-    values = rows.T.ravel()
+def pack(fields: np.ndarray) -> bytes:
+    """Compress 64-bit integers, one row per field, with bytes of like rank side by side."""
+    values = fields.ravel()
     short = np.minimum(values.view(np.uint64), _ESCAPE).astype("<u4")
     planes = short.view(np.uint8).reshape(-1, 4).T[:3]
     body = planes.tobytes() + values[short == _ESCAPE].tobytes()
-    return np.array([*rows.shape, len(body)], "<u4").tobytes() + pa.compress(body, "zstd", True)
+    return np.array([*fields.shape, len(body)], "<u4").tobytes() + pa.compress(body, "zstd", True)
 
 
 def unpack(parcel: bytes) -> np.ndarray:
-    count, width, size = np.frombuffer(parcel, "<u4", 3).tolist()
+    width, count, size = np.frombuffer(parcel, "<u4", 3).tolist()
     body = np.frombuffer(pa.decompress(parcel[12:], size, "zstd"), np.uint8)
     low, middle, high = body[: 3 * count * width].reshape(3, -1).astype(np.uint32)
     values = (low | middle << 8 | high << 16).astype(np.int64)
     values[values == _ESCAPE] = body[3 * count * width :].view(np.int64)
-    return values.reshape(width, count).T
+    return values.reshape(width, count)
 
 
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -38,18 +38,18 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip((ordered[starts] >> 32).tolist(), np.split(ordered & 2**32 - 1, starts[1:]))
 
 
-def deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
-    """Each ``shard`` of a partition that is sorted by it, with a stream of its rows."""
+def deliveries(batches: Iterator[pa.RecordBatch], to: str) -> Iterator[tuple[int, Iterator[dict]]]:
+    """Each address in a partition sorted by the column ``to``, with a stream of its rows."""
     rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-    return groupby(rows, lambda row: row["shard"])
+    return groupby(rows, lambda row: row[to])
 
 
-def loads(rows: Iterator[dict], max_bytes: int) -> Iterator[list[dict]]:
-    """Consecutive rows whose ``grams`` parcels come to about ``max_bytes``."""
+def loads(rows: Iterator[dict], column: str, max_bytes: int) -> Iterator[list[dict]]:
+    """Consecutive rows whose parcels in ``column`` come to about ``max_bytes``."""
     load, size = [], 0
     for row in rows:
         load.append(row)
-        size += len(row["grams"])
+        size += len(row[column])
         if size >= max_bytes:
             yield load
             load, size = [], 0

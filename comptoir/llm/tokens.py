@@ -1,34 +1,49 @@
 """Cutting a slice of texts into tokens, held as arrays with one entry per token."""
 
 from collections.abc import Callable, Sequence
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from xxhash import xxh64_intdigest
 
-from comptoir.llm.batches import GOLDEN, as_lists, utf8
+from comptoir.llm.batches import GOLDEN, as_lists, hash_pairs, ranges, utf8
 
 
 class Words:
     """The words between ASCII white space or other ``separators``, with A-Z in lower case.
 
-    Word ``i`` is ``spellings[index[i]]`` and lies in text ``text[i]``. ``hashes`` has a 64-bit
-    hash per spelling, and ``counts`` the number of words per text.
+    Word ``i`` lies in text ``text[i]`` and has the 64-bit hash ``hashes[i]``; ``counts`` has the
+    number of words per text.
     """
 
     def __init__(self, texts: pa.Array, separators: bytes = b"") -> None:
-        table = bytes.maketrans(separators, b" " * len(separators)).lower()
-        spaced = pa.array([text.translate(table) for text in utf8(texts)], pa.binary())
-        lists = pc.ascii_split_whitespace(spaced.view(pa.string()))
-        filled = pc.not_equal(lists.flatten(), "")
-        encoded = lists.flatten().filter(filled).dictionary_encode()
-        self.spellings = encoded.dictionary
-        self.index = encoded.indices.to_numpy()
-        hashes = np.fromiter(map(xxh64_intdigest, utf8(self.spellings)), np.uint64)
-        self.hashes = hashes.view(np.int64)
-        self.text = lists.value_parent_indices().filter(filled).to_numpy()
-        self.counts = np.bincount(self.text, minlength=len(texts))
+        blanks, encoded = whitespace.encode() + separators, utf8(texts)
+        table = bytes.maketrans(blanks, b" " * len(blanks)).lower()
+        self._bytes = np.frombuffer(b" ".join([b"", *encoded, b" " * 8]).translate(table), np.uint8)
+        changes = np.flatnonzero(np.diff(self._bytes != ord(" "))) + 1
+        self._start, self._length = changes[::2].copy(), changes[1::2] - changes[::2]
+        text_start = np.cumsum([1, *(len(text) + 1 for text in encoded)])
+        self.counts = np.diff(self._start.searchsorted(text_start))
+        self.text = np.repeat(np.arange(len(texts)), self.counts)
+
+        # A word's hash is the sum of those of its pieces of eight bytes.
+        self.hashes = self._piece_hashes(self._start, self._length)
+        long = np.flatnonzero(self._length > 8)
+        further = (self._length[long] - 1) // 8
+        word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
+        pieces = self._piece_hashes(self._start[word] + skipped, self._length[word] - skipped)
+        np.add.at(self.hashes, word, pieces)
+
+    def spellings(self, words: np.ndarray) -> pa.Array:
+        lengths = self._length[words]
+        offsets = np.r_[0, np.cumsum(lengths)].astype(np.int32)
+        content = self._bytes[ranges(self._start[words], lengths)]
+        return pa.StringArray.from_buffers(len(words), pa.py_buffer(offsets), pa.py_buffer(content))
+
+    def _piece_hashes(self, start: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        from_each_byte = np.ndarray(len(self._bytes) - 7, "<i8", self._bytes, strides=(1,))
+        pieces = from_each_byte[start] << 8 * np.maximum(8 - bytes_left, 0)
+        return hash_pairs(hash_pairs(bytes_left, pieces), 0)
 
 
 class Tokens:
