@@ -26,7 +26,7 @@ from comptoir.llm.batches import hash_pairs, sliced
 from comptoir.llm.parcels import by_shard, deliveries, loads, pack, unpack
 from comptoir.llm.tokens import Words
 from comptoir.llm.trie import QUANTUM, Trie, open_arrays, save_arrays
-from comptoir.session import temporary_settings
+from comptoir.session import shuffle_partitions, temporary_settings
 from comptoir.sources import scratch, storage
 
 ADDED_COUNT = 0.1
@@ -139,12 +139,16 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
         F.xxhash64("text").alias("text_hash"),
         F.col("text").cast("string"),
     )
+    answer = partial(_answer, model, shuffle_partitions(docs.sparkSession))
     totals = ", ".join(f"{name} long" for name in [*_TEXT, *_SUMS]) + ", base_score double"
     return (
         rows.mapInArrow(partial(_send_queries, model), "shard long, grams binary, texts binary")
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(partial(_answer, model), totals)
+        .mapInArrow(answer, "bucket long, sums binary")
+        .hint("rebalance", "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_add_up, totals)
         .groupBy(_TEXT)
         .agg(*(F.sum(name).alias(name) for name in [*_SUMS, "base_score"]))
         # Equal rows were summed together; each of them has contributed one end token.
@@ -314,8 +318,10 @@ def _send_queries(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.RecordBatch.from_pylist(parcels)
 
 
-def _answer(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Look trigrams up in their shard's mapped trie, and sum the results by text."""
+def _answer(
+    model: NgramModel, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Look trigrams up in their shard's mapped trie, and send the ``sums`` on by text."""
     for shard, rows in deliveries(batches, "shard"):
         trie = Trie.open(model.trie_uri(shard))
         for load in loads(rows, "grams", PARCEL_BYTES_PER_LOAD):
@@ -324,5 +330,18 @@ def _answer(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             counts, quanta = trie.longest_match(grams.T, math.log10(model.unigram(0)))
             per_text = partial(np.add.reduceat, indices=np.cumsum(runs) - runs)
             whole = map(per_text, (1 * (grams[0] == BOUNDARY), 1 * (counts > 0), quanta))
-            base = per_text(np.log10(model.unigram(counts)))
-            yield pa.record_batch([*names, runs, *whole, base], [*_TEXT, *_SUMS, "base_score"])
+            base = per_text(np.log10(model.unigram(counts))).view(np.int64)
+            sums = np.array([*names, runs, *whole, base])
+            groups = by_shard(hash_pairs(*names) % buckets)
+            yield pa.RecordBatch.from_pylist(
+                [{"bucket": bucket, "sums": pack(sums[:, texts])} for bucket, texts in groups]
+            )
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what the shards replied about each bucket of texts."""
+    for _, rows in deliveries(batches, "bucket"):
+        for load in loads(rows, "sums", PARCEL_BYTES_PER_LOAD):
+            *whole, base = np.hstack([unpack(row["sums"]) for row in load])
+            sums = pd.DataFrame(dict(zip([*_TEXT, *_SUMS], whole), base_score=base.view(float)))
+            yield pa.RecordBatch.from_pandas(sums.groupby(_TEXT, as_index=False).sum())
