@@ -14,7 +14,7 @@ and the sums that each trie finds are shuffled by text. Words are told apart by
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -59,7 +59,14 @@ class NgramModel:
     types: int
     shards: int
     common: np.ndarray
-    ranks: np.ndarray
+
+    @cached_property
+    def ranks(self) -> np.ndarray:
+        """By the low bits of a hash, the rank of the most frequent word that has them."""
+        ranks = np.zeros(2 ** (4 * len(self.common)).bit_length(), np.int32)
+        slots, first = np.unique(self.common & len(ranks) - 1, return_index=True)
+        ranks[slots] = first
+        return ranks
 
     def unigram(self, counts: np.ndarray | int) -> np.ndarray:
         return (counts + ADDED_COUNT) / (self.tokens + ADDED_COUNT * (self.types + 1))
@@ -178,15 +185,7 @@ def _new_model(vocabulary: DataFrame, folder: str, tokens_per_shard: int) -> Ngr
     frequent = vocabulary.where(f"count >= {tokens / SHORT_KEYS} AND hash != {BOUNDARY}").toArrow()
     by_rank = frequent.sort_by([("count", "descending"), ("hash", "ascending")])["hash"].to_numpy()
     common, shards = np.r_[BOUNDARY, by_rank], tokens // tokens_per_shard + 1
-    return NgramModel(folder, tokens, types, shards, common, _rank_table(common))
-
-
-def _rank_table(common: np.ndarray) -> np.ndarray:
-    """By the low bits of a hash, the rank of the most frequent word that has them."""
-    ranks = np.zeros(2 ** (4 * len(common)).bit_length(), np.int32)
-    slots, first = np.unique(common & len(ranks) - 1, return_index=True)
-    ranks[slots] = first
-    return ranks
+    return NgramModel(folder, tokens, types, shards, common)
 
 
 def _summed(counted: np.ndarray) -> np.ndarray:
