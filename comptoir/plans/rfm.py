@@ -178,10 +178,13 @@ def scored_from(purchases: DataFrame) -> dict[str, str]:
     return {SCORED_PURCHASES: hashlib.sha256(files.encode()).hexdigest()}
 
 
-def store_scores(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
-    """Replace the table ``rfm_scores`` at once, with scores of any origin, and return it."""
-    stored = scores.select(*RFM_SCORES.columns)
-    warehouse.publish(replace={RFM_SCORES.name: stored}, notes={SCORED_PURCHASES: None})
+def store_scores(warehouse: Warehouse, scores: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """Replace the table ``rfm_scores`` at once and return it as stored.
+
+    The dashboard uses these scores only while the purchases are the stored table named by ``of``.
+    """
+    notes = {SCORED_PURCHASES: None} if of is None else scored_from(of)
+    warehouse.publish(replace={RFM_SCORES.name: scores.select(*RFM_SCORES.columns)}, notes=notes)
     return warehouse[RFM_SCORES.name]
 
 

@@ -47,8 +47,7 @@ def test_an_update_is_one_release_that_survives_a_crash_and_a_rerun(shop_with, m
 
 def test_scores_are_audited_never_outlive_a_customer_and_are_not_used_when_stale(shop_with):
     shop = shop_with(purchase_feed=[cancellation(1, 11)], delete_requests=[(1, 7, None, None)])
-    scores = rfm.rfm_segmentation(shop["purchases"]).select(RFM_SCORES.columns)
-    shop.publish(replace={RFM_SCORES.name: scores}, notes=rfm.scored_from(shop["purchases"]))
+    rfm.store_scores(shop, rfm.rfm_segmentation(shop["purchases"]), of=shop["purchases"])
     assert rfm.current_segments(shop).inputFiles() == shop[RFM_SCORES.name].inputFiles()
 
     merge_purchases(shop, shop["purchase_feed"])
