@@ -1,5 +1,6 @@
 """A linear-chain conditional random field over hashed word features (Lafferty et al., 2001)."""
 
+import copy
 import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -32,6 +33,15 @@ class Chain:
         self.owner = np.concatenate(owners)
         self.feature = np.concatenate([hash_pairs(v, kind) for kind, v in enumerate(values)])
 
+    def excerpts(self, tokens: np.ndarray) -> "Chain":
+        """The chain of some ascending ``tokens``, in which each unbroken stretch is a text."""
+        part = copy.copy(self)
+        words, part.word = np.unique(self.word[tokens], return_inverse=True)
+        part.first = self.first[tokens] | (np.diff(tokens, prepend=-2) > 1)
+        used = np.isin(self.owner, words)
+        part.owner, part.feature = words.searchsorted(self.owner[used]), self.feature[used]
+        return part
+
 
 def affixes(tokens: Tokens, examples: np.ndarray, lengths: Iterable[int]) -> Iterable[Feature]:
     """The prefixes and suffixes of the given ``lengths``, for words that are long enough."""

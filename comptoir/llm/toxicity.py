@@ -20,17 +20,22 @@ from comptoir.llm.fitting import SampleBound, calibrate, fit_on_sample, sigmoid
 from comptoir.llm.tokens import Tokens
 
 THRESHOLD = 0.5
+PASSAGE_WORDS = 500
 FEATURES = 2**20
 # A word is hashed into several slots, so that it outweighs its affixes and any one collision.
 WORD_SLOTS = 4
 AFFIX_LENGTHS = (4, 5)
 MIN_STEPS, DOCUMENTS_PER_STEP, LEARNING_RATE = 150, 16, 0.5
+# Toxic words are too rare to be learned in one pass, so the stretches around them are repeated.
+REHEARSALS, CONTEXT_WORDS = 6, 4
 # What is assumed of toxic words before looking: how many times more common they are in toxic
 # documents, how many there are, and how far words with the same first letters go together.
 TOXIC_WORD_LIFT = 100
 EXPECTED_TOXIC_WORDS, MAX_TOXIC_WORD_SHARE = 20, 0.01
 STEM_LENGTH, STEM_PRIOR_WORDS, STEM_PASSES = 5, 5, 4
 TRIGRAM_SLOTS = 2**25
+# Marginals are summed as whole units, so that the texts before one cannot change its rounding.
+_UNITS = 2**20
 _VERDICT = "struct<score: double, spans: array<struct<start: int, end: int, score: double>>>"
 
 
@@ -45,9 +50,10 @@ class ToxicityModel:
     def verdict(self, text: Column) -> Column:
         """A struct with the ``score`` of a whole text and its offending ``spans``.
 
-        The score rises with the marginal probabilities that its words are toxic; it is 0 for a
-        null text or one without words. A span is a run of words that are toxic with probability
-        ``THRESHOLD`` or more, in code points from 0 with its end excluded.
+        The score rises with the marginal probabilities that words are toxic, in the worst of all
+        its passages of ``PASSAGE_WORDS``; it is 0 for a null text or one without words. A span is
+        a run of words that are toxic with probability ``THRESHOLD`` or more, in code points from
+        0 with its end excluded.
         """
         return per_text(self._verdicts, _VERDICT, text)
 
@@ -107,13 +113,16 @@ def _tag(crf: Crf, texts: Sequence[bytes]) -> tuple[Tokens, np.ndarray]:
 
 
 def _evidence(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
-    """The expected number of toxic words inside a text's spans, or else its highest marginal.
+    """The expected toxic words in the spans of a text's worst passage, or its highest marginal.
 
-    Summing over all words would let the faint doubts of a very long clean text add up.
+    A sum over the whole text would let the stray marks of a very long clean one add up, and a
+    mean would let a long text dilute a toxic passage.
     """
+    so_far = np.r_[0, np.cumsum(np.rint(toxic * (toxic >= THRESHOLD) * _UNITS))]
+    end = np.arange(1, len(tokens) + 1)
+    start = np.maximum(end - PASSAGE_WORDS, (np.cumsum(tokens.counts) - tokens.counts)[tokens.text])
     expected = np.zeros(len(tokens.counts))
-    np.add.at(expected, tokens.text, toxic * (toxic >= THRESHOLD))
-    np.maximum.at(expected, tokens.text, toxic)
+    np.maximum.at(expected, tokens.text, np.maximum((so_far[end] - so_far[start]) / _UNITS, toxic))
     return np.log1p(expected)
 
 
@@ -143,7 +152,8 @@ def _labelled_batches(examples: list[dict]) -> Iterator[tuple[Chain, np.ndarray]
     yield Chain(_words([b"0"]), _features), np.zeros(1, np.int64)
     batches = list(batched(examples, DOCUMENTS_PER_STEP))
     lexicon = _toxic_words(examples) if examples else ()
-    for batch in islice(cycle(batches), max(MIN_STEPS, len(batches))):
+    excerpts = []
+    for step, batch in enumerate(islice(cycle(batches), max(MIN_STEPS, len(batches)))):
         tokens = _words([example["text"] for example in batch])
         start, end = tokens.offsets()
         inferred = np.array([row["label"] and row.get("spans") is None for row in batch])
@@ -151,7 +161,15 @@ def _labelled_batches(examples: list[dict]) -> Iterator[tuple[Chain, np.ndarray]
         for number, example in enumerate(batch):
             for span in example.get("spans") or ():
                 truth |= (tokens.text == number) & (start < span["end"]) & (end > span["start"])
-        yield Chain(tokens, _features), truth.astype(np.int64)
+        chain, labels = Chain(tokens, _features), truth.astype(np.int64)
+        yield chain, labels
+        # Harmless uses of a word are repeated too, which keeps its probability true.
+        suspects = np.flatnonzero(truth | np.isin(tokens.hashes, lexicon))
+        if step < len(batches) and len(suspects):
+            around = suspects[:, None] + np.arange(-CONTEXT_WORDS, CONTEXT_WORDS + 1)
+            near = np.unique(around.clip(0, len(tokens) - 1))
+            excerpts.append((chain.excerpts(near), labels[near]))
+    yield from excerpts * REHEARSALS
 
 
 def _toxic_words(examples: list[dict]) -> np.ndarray:

@@ -54,6 +54,28 @@ def test_the_end_of_a_long_text_counts_and_mere_company_of_insults_does_not(spar
     assert [span[:2] for span in long.spans] == [(len(LONG_TEXT) + 2, len(rows[0][1]))]
 
 
+def test_length_neither_dilutes_a_toxic_passage_nor_adds_up_stray_marks(spark, model):
+    filler = prose(random.Random(4), 600)
+    stray, dense = f"{filler} splug {filler} ", f"{filler} splug ta splug ta splug {filler} "
+    texts = [stray, stray * 30, dense, f"{filler} " * 60 + dense]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+    once, scattered, passage, buried = column(score_toxicity(docs, model), "score")
+    assert scattered == pytest.approx(once, abs=1e-4) and buried == pytest.approx(passage, abs=1e-4)
+    assert scattered < buried and buried > 0.5
+
+
+def test_rare_insults_are_learned_although_a_clean_text_quotes_them(spark):
+    chance = random.Random(5)
+    rare = ["".join(chance.choices("bfghjkqwxyz", k=8)) for _ in range(20)]
+    rows = [(prose(chance, 30), 0) for _ in range(2400)]
+    for word in rare:
+        rows += [(f"{prose(chance, 15)} {word} {prose(chance, 15)}", int(n > 0)) for n in range(8)]
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], LABELLED)
+    unseen = spark.createDataFrame([(1, f"ta re {word} mo lin") for word in rare], DOCUMENTS)
+    spans = column(score_toxicity(unseen, fit_toxicity(docs, docs)), "spans")
+    assert [[span[:2] for span in of_text] for of_text in spans] == [[(6, 14)]] * len(rare)
+
+
 def test_odd_documents_are_scored_and_kept(spark, model):
     docs = with_clashing_columns(spark.createDataFrame(ODD_DOCUMENTS, DOCUMENTS))
     scores = column(score_toxicity(docs, model), "score")
