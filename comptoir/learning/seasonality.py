@@ -26,6 +26,7 @@ PRIOR_UNITS = 2
 MAX_GROWTH = 2.0
 PEAK_QUANTILE = 0.98
 LEVEL_DAYS = 182
+MAX_SILENT_DAYS = 366
 # The 90th percentile of the absolute value of a standard normal variable.
 NORMAL_90 = 1.645
 
@@ -94,6 +95,7 @@ def revenue_anomalies(
     customers: DataFrame,
     threshold: float = 4.0,
     peak_quantile: float = PEAK_QUANTILE,
+    max_silent_days: int = MAX_SILENT_DAYS,
 ) -> DataFrame:
     """Every day of every country and channel, with its expected revenue and an ``anomalie`` flag.
 
@@ -101,10 +103,12 @@ def revenue_anomalies(
     surrounding year. ``score`` is the departure in standard deviations, measured on square roots
     so that quiet and busy days are equally noisy, and with a spread that outliers cannot inflate.
     Days above the ``peak_quantile`` of their series teach the pattern only up to that amount.
+    Where nothing at all is sold for over ``max_silent_days``, the shop is taken not to trade and
+    those days have no rows. Every day with a purchase has one.
     """
     series = ["dimension", "valeur"]
     daily = stage(_daily_revenue(purchases, customers))
-    days = fill_periods(daily, series, "numero").withColumns(
+    days = fill_periods(daily, series, "numero", max_gap=max_silent_days).withColumns(
         {"jour": F.date_from_unix_date("numero"), "ca_total": or_zero("ca_total")}
     )
     whole = Window.partitionBy(*series)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,15 +36,34 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
 
 
 def fill_periods(
-    rows: DataFrame, series: Sequence[str], period: str, last: int | None = None
+    rows: DataFrame,
+    series: Sequence[str],
+    period: str,
+    last: int | None = None,
+    max_gap: int | None = None,
 ) -> DataFrame:
     """Give every series a row for each numbered day or month, null where it had none.
 
-    Periods run from the table's first to ``last``, or to the table's last.
+    Periods run from the table's first to ``last``, or to the table's last. A stretch of more than
+    ``max_gap`` periods in which no series has a row is left unfilled, so that one mistyped date
+    keeps its row without adding centuries of empty ones.
     """
     end = F.max(period) if last is None else F.lit(last)
-    periods = rows.agg(F.sequence(F.min(period), end)).scalar()
-    grid = rows.select(*series).distinct().withColumn("periods", periods)
+    periods = F.sequence(F.min(period), end)
+    if max_gap is not None:
+        used = F.sort_array(F.array_union(F.collect_set(period), F.array(end)))
+        periods = F.array_intersect(_bridged(used, max_gap), periods)
+    grid = rows.select(*series).distinct().withColumn("periods", rows.agg(periods).scalar())
     return grid.select(*series, F.explode("periods").alias(period)).join(
         rows, [*series, period], "left"
     )
+
+
+def _bridged(periods: Column, max_gap: int) -> Column:
+    """Ascending ``periods`` with those between them, where at most ``max_gap`` are missing."""
+
+    def until_next(period: Column, following: Column) -> Column:
+        is_short = following - period - 1 <= max_gap
+        return F.sequence(period, F.when(is_short, following - 1).otherwise(period))
+
+    return F.flatten(F.zip_with(periods, F.slice(periods, 2, F.size(periods)), until_next))

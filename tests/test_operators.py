@@ -15,6 +15,7 @@ from comptoir.operators.graph import connected_components, page_rank
 from comptoir.operators.joins import commonest_keys, join_lookup, with_presence
 from comptoir.operators.quantiles import quantile_edges
 from comptoir.operators.ranking import keys_at_positions, with_position, with_running_totals
+from comptoir.operators.tables import fill_periods
 from comptoir.sources.scratch import stage
 from tests.compare import assert_same_rows, plan_of, tuples
 
@@ -183,3 +184,11 @@ def test_page_rank_equals_the_power_iteration(spark):
         scores = 0.02 + 0.8 * weights @ (scores / weights.sum(axis=1))
     ranked = sorted(page_rank(frame(spark, edges, "a", "b", "weight"), 7, 0.8).collect())
     assert [row.score for row in ranked] == pytest.approx(scores)
+
+
+def test_short_gaps_are_filled_and_a_stray_period_only_keeps_its_place(spark):
+    known = {("a", -700_000): 1, ("a", 1): 2, ("b", 4): 3, ("a", 8): 4}
+    rows = frame(spark, [(*key, value) for key, value in known.items()], "name", "day", "value")
+    expected = [(n, d, known.get((n, d))) for n in "ab" for d in (-700_000, 1, 2, 3, 4, 8)]
+    assert_same_rows(tuples(fill_periods(rows, ["name"], "day", max_gap=2)), expected)
+    assert fill_periods(rows.where("value = 0"), ["name"], "day", max_gap=2).isEmpty()
