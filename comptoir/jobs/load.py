@@ -30,18 +30,21 @@ LOADED = "loaded"
 
 
 def load_all_or_nothing(
-    warehouse: Warehouse, delivered: Mapping[str, DataFrame], source: str | None = None
+    warehouse: Warehouse, delivered: Mapping[str, DataFrame | Draft], source: str | None = None
 ) -> tuple[bool, DataFrame]:
     """Load typed records only if all five tables came and no record is faulty.
 
     Otherwise every table is left empty. Records are parsed and written once, as drafts, and
-    audited where they lie. Returns whether they were published and, per table, ``n_records``
-    and ``n_faulty``. ``source`` identifies the input for a restart.
+    audited where they lie; a table may already come as such a draft. Returns whether they were
+    published and, per table, ``n_records`` and ``n_faulty``. ``source`` identifies the input for
+    a restart.
     """
     spark = warehouse.spark
 
     def write(table: Table) -> tuple[str, Draft]:
         parsed = delivered.get(table.name)
+        if isinstance(parsed, Draft):
+            return table.name, parsed
         if parsed is None:
             parsed = empty_table(spark, table.schema).withColumn("bad_columns", F.lit(""))
         return table.name, warehouse.draft(table.name, parsed.select(*table.columns, "bad_columns"))

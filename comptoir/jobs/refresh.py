@@ -7,6 +7,7 @@ is restarted by calling it again: an unchanged input is then not loaded a second
 import logging
 from dataclasses import dataclass, field
 from datetime import date
+from operator import call
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from comptoir.plans.weather import home_temperatures, report_preview, with_month
 from comptoir.session import side_by_side
 from comptoir.sources import csv_files
 from comptoir.sources.tables import open_warehouse
-from comptoir.sources.warehouse import Warehouse
+from comptoir.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -70,10 +71,10 @@ def refresh_from_csv(
         register_database(warehouse)
     else:
 
-        def read(name: str) -> tuple[str, DataFrame]:
-            return name, csv_files.read_csv(spark, paths[name], TABLES[name])
+        def parse(name: str) -> tuple[str, Draft]:
+            return name, warehouse.draft(name, csv_files.read_csv(spark, paths[name], TABLES[name]))
 
-        delivered = dict(side_by_side(spark, read, paths))
+        delivered = dict(side_by_side(spark, parse, paths))
         published, _ = load_all_or_nothing(warehouse, delivered, source)
         if not published:
             return RefreshReport(warehouse, published=False)
@@ -92,8 +93,17 @@ def refresh_from_delivery(
 
 def _enrich_and_score(warehouse: Warehouse, weather: DataFrame, as_of: date) -> RefreshReport:
     purchases = warehouse["purchases"]
-    series, used_fallback = home_temperatures(weather)
-    scores = rfm.rfm_segmentation(purchases, as_of).select(*RFM_SCORES.columns)
+
+    def write_temperatures() -> tuple[Draft, bool]:
+        months, is_fallback = home_temperatures(weather)
+        return warehouse.draft(TEMPERATURES, months), is_fallback
+
+    def write_scores() -> Draft:
+        buyers = rfm.rfm_segmentation(purchases, as_of)
+        return warehouse.draft(RFM_SCORES.name, buyers.select(*RFM_SCORES.columns))
+
+    steps = (write_temperatures, write_scores)
+    (series, used_fallback), scores = side_by_side(warehouse.spark, call, steps)
     warehouse.publish(
         replace={TEMPERATURES: series, RFM_SCORES.name: scores},
         notes={AWAITING_SCORES: None, **rfm.scored_from(purchases)},

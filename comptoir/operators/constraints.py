@@ -6,6 +6,7 @@ repeated millions of times shrinks to one row per task before any shuffle.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.types import StringType
 from comptoir.functions.fields import strict_cast
 from comptoir.model import Table
 from comptoir.operators.joins import join_lookup
+from comptoir.session import side_by_side
 
 
 def with_types(text: DataFrame, table: Table) -> DataFrame:
@@ -56,18 +58,28 @@ def missing_parents(records: DataFrame, column: str, parents: DataFrame) -> Data
     return used.join(parents.select(column).distinct(), column, "left_anti").dropna()
 
 
+def _offending_keys(
+    records: Mapping[str, DataFrame], table: Table
+) -> list[tuple[Sequence[str], DataFrame]]:
+    """The columns of each key and reference of a table, with the values that break it."""
+    own = records[table.name]
+    return [(key, repeated_keys(own, key)) for key in table.keys] + [
+        ((column,), missing_parents(own, column, records[parent]))
+        for column, parent in table.parents.items()
+    ]
+
+
 def count_faults(records: Mapping[str, DataFrame], table: Table, fault: Column) -> DataFrame:
     """One row with a table's ``n_records`` and how many of them are faulty.
 
-    A record is faulty if it has a ``fault`` of its own, shares a key or lacks a parent.
+    A record is faulty if it has a ``fault`` of its own, shares a key or lacks a parent. The
+    constraints are checked side by side, and only those that are broken are joined back.
     """
     own = records[table.name]
-    offenders = [(key, repeated_keys(own, key)) for key in table.keys] + [
-        ((column,), missing_parents(own, column, records[parent]))
-        for column, parent in table.parents.items()
-    ]
     marked = own.withColumn("fault", fault)
-    for key, values in offenders:
+    offenders = _offending_keys(records, table)
+    broken = side_by_side(own.sparkSession, lambda pair: not pair[1].isEmpty(), offenders)
+    for key, values in compress(offenders, broken):
         marked = (
             join_lookup(marked, values, key, "left", keys_from=own)
             .withColumn("fault", F.expr("coalesce(fault, if(n_records > 0, 'bad_key', NULL))"))
