@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.llm.batches import hash_pairs, sliced
-from comptoir.llm.parcels import by_shard, deliveries, loads, pack, unpack
+from comptoir.llm.parcels import by_shard, deliveries, loads, pack
 from comptoir.llm.tokens import Words
 from comptoir.llm.trie import QUANTUM, Trie, open_arrays, save_arrays
+from comptoir.operators.joins import join_lookup
 from comptoir.session import shuffle_partitions, temporary_settings
 from comptoir.sources import scratch, storage
 
@@ -36,7 +37,7 @@ BOUNDARY = 0
 SHORT_KEYS = 2**22
 # Likewise per shard, for the words so frequent that their n-grams are spread over all shards.
 SPREAD_WORDS_PER_SHARD = 16
-TEXT_BYTES_PER_SLICE, PARCEL_BYTES_PER_LOAD = 3 * 2**20, 4 * 2**20
+TEXT_BYTES_PER_SLICE = 3 * 2**20
 # Counting handles several times more n-grams than a trie keeps, so it works in smaller shards.
 COUNTING_SHARDS_PER_TRIE = 3
 _NO_ID = -(2**63)
@@ -51,7 +52,7 @@ class NgramModel:
 
     ``tokens`` and ``types`` count the training tokens and the distinct ones. A word's key is its
     place among the ``common`` hashes, most frequent first, if the hash table ``ranks`` has room
-    for it, and otherwise its negative hash.
+    for it, and otherwise its negative hash. ``counts`` belongs to the ``common`` words.
     """
 
     folder: str
@@ -59,6 +60,7 @@ class NgramModel:
     types: int
     shards: int
     common: np.ndarray
+    counts: np.ndarray
 
     @cached_property
     def ranks(self) -> np.ndarray:
@@ -141,11 +143,15 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     moves the latter by ``QUANTUM`` / 2 per token at most. A null text is empty, so it has one
     token. Rows with null or repeated ids each give a row, and other columns are ignored.
     """
-    rows = docs.select(
+    texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"),
-        F.xxhash64("text").alias("text_hash"),
         F.col("text").cast("string"),
     )
+    # A hash does not compress, so it only names the texts that their id cannot.
+    shared_ids = texts.groupBy("id").count().where("count > 1")
+    rows = join_lookup(texts, shared_ids, "id", "left").selectExpr(
+        "id", "if(count > 1, xxhash64(text), 0) AS text_hash", "text"
+    )
     answer = partial(_answer, model, shuffle_partitions(docs.sparkSession))
     totals = ", ".join(f"{name} long" for name in [*_TEXT, *_SUMS]) + ", base_score double"
     return (
@@ -181,11 +187,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _new_model(vocabulary: DataFrame, folder: str, tokens_per_shard: int) -> NgramModel:
-    tokens, types = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    tokens, types, ends = vocabulary.selectExpr(
+        "nvl(sum(count), 0)", "count(*)", f"nvl(sum(count) FILTER (WHERE hash = {BOUNDARY}), 0)"
+    ).first()
     frequent = vocabulary.where(f"count >= {tokens / SHORT_KEYS} AND hash != {BOUNDARY}").toArrow()
-    by_rank = frequent.sort_by([("count", "descending"), ("hash", "ascending")])["hash"].to_numpy()
-    common, shards = np.r_[BOUNDARY, by_rank], tokens // tokens_per_shard + 1
-    return NgramModel(folder, tokens, types, shards, common)
+    by_rank = frequent.sort_by([("count", "descending"), ("hash", "ascending")])
+    common = np.r_[BOUNDARY, by_rank["hash"].to_numpy()]
+    counts = np.r_[ends, by_rank["count"].to_numpy()]
+    return NgramModel(folder, tokens, types, tokens // tokens_per_shard + 1, common, counts)
 
 
 def _summed(counted: np.ndarray) -> np.ndarray:
@@ -224,8 +233,8 @@ def _discount(
     """
     for _, rows in deliveries(batches, "shard"):
         counted = np.empty((4, 0), np.int64)
-        for load in loads(rows, "grams", PARCEL_BYTES_PER_LOAD):
-            counted = _summed(np.hstack([counted, *(unpack(row["grams"]) for row in load)]))
+        for (arrived,) in loads(rows, "grams"):
+            counted = _summed(np.hstack([counted, arrived]))
         word, second, first, count = counted
         context, contexts = pd.factorize(hash_pairs(second, first))
         example = np.empty(len(contexts), np.int64)
@@ -301,15 +310,32 @@ def _build_trie(model: NgramModel, entries: pa.Table) -> pa.Table:
     return entries.select(["shard"])[:1]
 
 
+def _unigram_sums(
+    model: NgramModel, counts: np.ndarray, wanted: np.ndarray, runs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per run of tokens: how many of the ``wanted`` are known, and the bits of their base score."""
+    starts, scores = np.cumsum(runs) - runs, np.zeros(len(counts))
+    scores[wanted] = np.log10(model.unigram(counts[wanted]))
+    known = np.add.reduceat(wanted & (counts > 0), starts, dtype=np.int64)
+    return known, np.add.reduceat(scores, starts).view(np.int64)
+
+
 def _send_queries(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each token's trigram to its shard, with the ``texts`` that runs of them belong to."""
+    """Send each token's trigram to its shard, with the ``texts`` that runs of them belong to.
+
+    What needs no trie, a text's length and the base score of its common words, is summed here
+    and travels once per text, under a negative shard.
+    """
     for docs in sliced(batches, "text", TEXT_BYTES_PER_SLICE):
         keys, lengths = model.stream(docs["text"])
         seconds = np.roll(keys, 1)
         grams = np.array([keys, seconds, np.roll(keys, 2) * (seconds != BOUNDARY)])
         text = np.repeat(np.arange(len(docs)), lengths)
         names = np.array([docs[name].to_numpy() for name in _TEXT])
-        parcels = []
+        known, base = _unigram_sums(model, model.counts.take(keys, mode="clip"), keys >= 0, lengths)
+        own = np.array(np.broadcast_arrays(*names, lengths, 1, known, 0, base))
+        bypass = -1 - int(hash_pairs(*names)[0]) % model.shards
+        parcels = [{"shard": bypass, "grams": None, "texts": pack(own)}]
         for shard, tokens in by_shard(model.shard_of(keys, seconds)):
             texts, runs = np.unique(text[tokens], return_counts=True)
             asked, owners = pack(grams.take(tokens, axis=1)), pack(np.r_[names[:, texts], [runs]])
@@ -317,21 +343,24 @@ def _send_queries(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.RecordBatch.from_pylist(parcels)
 
 
+def _look_up(model: NgramModel, shard: int, rows: Iterator[dict]) -> Iterator[np.ndarray]:
+    """Per text, the quanta of its trigrams in a mapped trie and the sums of its rare words."""
+    trie = Trie.open(model.trie_uri(shard))
+    for grams, (*names, runs) in loads(rows, "grams", "texts"):
+        counts, quanta = trie.longest_match(grams.T, math.log10(model.unigram(0)))
+        known, base = _unigram_sums(model, counts, grams[0] < 0, runs)
+        quanta = np.add.reduceat(quanta, np.cumsum(runs) - runs)
+        yield np.array(np.broadcast_arrays(*names, 0, 0, known, quanta, base))
+
+
 def _answer(
     model: NgramModel, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Look trigrams up in their shard's mapped trie, and send the ``sums`` on by text."""
+    """Answer each shard's queries, and send the ``sums`` on by text."""
     for shard, rows in deliveries(batches, "shard"):
-        trie = Trie.open(model.trie_uri(shard))
-        for load in loads(rows, "grams", PARCEL_BYTES_PER_LOAD):
-            grams = np.hstack([unpack(row["grams"]) for row in load])
-            *names, runs = np.hstack([unpack(row["texts"]) for row in load])
-            counts, quanta = trie.longest_match(grams.T, math.log10(model.unigram(0)))
-            per_text = partial(np.add.reduceat, indices=np.cumsum(runs) - runs)
-            whole = map(per_text, (1 * (grams[0] == BOUNDARY), 1 * (counts > 0), quanta))
-            base = per_text(np.log10(model.unigram(counts))).view(np.int64)
-            sums = np.array([*names, runs, *whole, base])
-            groups = by_shard(hash_pairs(*names) % buckets)
+        bypassing = (sums for (sums,) in loads(rows, "texts"))
+        for sums in bypassing if shard < 0 else _look_up(model, shard, rows):
+            groups = by_shard(hash_pairs(*sums[:2]) % buckets)
             yield pa.RecordBatch.from_pylist(
                 [{"bucket": bucket, "sums": pack(sums[:, texts])} for bucket, texts in groups]
             )
@@ -340,7 +369,6 @@ def _answer(
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up what the shards replied about each bucket of texts."""
     for _, rows in deliveries(batches, "bucket"):
-        for load in loads(rows, "sums", PARCEL_BYTES_PER_LOAD):
-            *whole, base = np.hstack([unpack(row["sums"]) for row in load])
+        for ((*whole, base),) in loads(rows, "sums"):
             sums = pd.DataFrame(dict(zip([*_TEXT, *_SUMS], whole), base_score=base.view(float)))
             yield pa.RecordBatch.from_pandas(sums.groupby(_TEXT, as_index=False).sum())

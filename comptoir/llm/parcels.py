@@ -9,6 +9,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 
+LOAD_BYTES = 20 * 2**20
 # Values below this take three bytes. It marks the others, which follow in full.
 _ESCAPE = 2**24 - 1
 
@@ -44,14 +45,23 @@ def deliveries(batches: Iterator[pa.RecordBatch], to: str) -> Iterator[tuple[int
     return groupby(rows, lambda row: row[to])
 
 
-def loads(rows: Iterator[dict], column: str, max_bytes: int) -> Iterator[list[dict]]:
-    """Consecutive rows whose parcels in ``column`` come to about ``max_bytes``."""
+def loads(rows: Iterator[dict], *columns: str) -> Iterator[list[np.ndarray]]:
+    """Per column, the joined parcels of consecutive rows that unpack to about ``LOAD_BYTES``.
+
+    Packed sizes would bound nothing: the parcels of a much repeated n-gram are tiny.
+    """
     load, size = [], 0
+
+    def unload() -> list[np.ndarray]:
+        joined = [np.hstack(of_column) for of_column in zip(*load)]
+        load.clear()
+        return joined
+
     for row in rows:
-        load.append(row)
-        size += len(row[column])
-        if size >= max_bytes:
-            yield load
-            load, size = [], 0
+        load.append([unpack(row[column]) for column in columns])
+        size += sum(fields.nbytes for fields in load[-1])
+        if size >= LOAD_BYTES:
+            yield unload()
+            size = 0
     if load:
-        yield load
+        yield unload()

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from comptoir.llm import ngram_model
 from comptoir.llm.elias_fano import EliasFano
 from comptoir.llm.ngram_model import load_model, score_texts, train_model
-from comptoir.llm.parcels import pack, unpack
+from comptoir.llm.parcels import LOAD_BYTES, loads, pack, unpack
 from comptoir.llm.trie import QUANTUM, Trie
 from tests.compare import tuples
 from tests.llm.corpora import DOCUMENTS, ODD_DOCUMENTS, WORDS, prose, with_clashing_columns
@@ -127,3 +127,9 @@ def test_either_table_may_be_empty_and_a_model_is_never_overwritten(spark, tmp_p
     assert score_texts(docs.limit(0), model).isEmpty()
     with pytest.raises(FileExistsError):
         train_model(docs, str(tmp_path / "model"))
+
+
+def test_tiny_parcels_of_one_repeated_trigram_are_unpacked_in_bounded_loads():
+    grams = np.ones((3, 100_000), np.int64)
+    sizes = [load.nbytes for (load,) in loads(iter([{"grams": pack(grams)}] * 40), "grams")]
+    assert sum(sizes) == 40 * grams.nbytes and max(sizes) < LOAD_BYTES + grams.nbytes
