@@ -9,7 +9,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 
-LOAD_BYTES = 20 * 2**20
+LOAD_BYTES = 8 * 2**20
 # Values below this take three bytes. It marks the others, which follow in full.
 _ESCAPE = 2**24 - 1
 
