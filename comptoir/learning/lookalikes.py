@@ -4,40 +4,47 @@ Comparing everyone with every Champion would be quadratic. Instead, random hyper
 average Champion cut the whole mixes into buckets, in several independent tables. Buckets grow in
 number with the Champions, and within one, every buyer meets every Champion by exact cosine. Equal
 mixes are searched once, and a crowded bucket is cut into tiles for separate tasks.
+
+A mix is shuffled once per table, so it travels as a short text of groups and counts and becomes
+a vector only inside a task.
 """
 
+import sys
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from comptoir.operators.joins import join_lookup
+from comptoir.operators.partitions import partition_by
 from comptoir.plans.rfm import buyer_segments
 from comptoir.sources.scratch import stage
 from comptoir.sources.tables import open_tables
 
+# Tasks bring the helpers of this module along, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The average bucket holds between half this many Champions and this many.
 BUCKET_CHAMPIONS = 128
 TABLES_PER_HYPERPLANE = 2
 TILE_SIZE = 2_048
+# A hyperplane's slope along a group is their 64-bit hash, scaled to less than 1.
+HASH_SEED, HASH_SCALE = 42, 1e19
 
 
 def category_mixes(purchases: DataFrame, links: DataFrame) -> DataFrame:
-    """Per buyer, ``mix``: the ``weight`` of each ``id_group``, at unit length."""
+    """Per buyer, ``counts``: the ``count`` of purchases in each ``id_group``."""
     lines = purchases.select("id_transaction", "id_client", "id_article")
+    counted = join_lookup(lines, links, "id_article").groupBy("id_client", "id_group").count()
     return (
-        join_lookup(lines, links, "id_article")
-        .groupBy("id_client", "id_group")
-        .count()
+        partition_by(counted, ["id_client"], purchases.count())
         .groupBy("id_client")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("id_group", "count"))).alias("counts"),
-            F.sqrt(F.sum(F.pow("count", 2))).alias("norm"),
-        )
-        .selectExpr(
-            "id_client",
-            "transform(counts, c -> struct(c.id_group, c.count / norm AS weight)) AS mix",
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("id_group", "count"))).alias("counts"))
     )
 
 
@@ -46,70 +53,124 @@ def champion_lookalikes(
 ) -> DataFrame:
     """Match each buyer with a linked purchase who is no Champion to one who is."""
     roles = segments.selectExpr("id_client", "segment = 'Champion' AS is_champion")
+    text = "array_join(flatten(transform(counts, c -> array(c.id_group, c.count))), ' ', '')"
     buyers = stage(category_mixes(purchases, links).join(roles, "id_client"))
-    mixes = stage(buyers.groupBy("mix", "is_champion").agg(F.min("id_client").alias("id")))
-    count, standby = mixes.where("is_champion").selectExpr("count(*)", "min((id, mix))").first()
+    buyers = buyers.withColumn("mix", F.expr(text))
+    directions = stage(_directions(buyers.where("is_champion")))
+    count = directions.count()
     if not count:
         return buyers.selectExpr("id_client", "id_client id_champion", "0D similarite").limit(0)
 
     hyperplanes = (count // BUCKET_CHAMPIONS).bit_length()
-    found = _best_in_tiles(_with_tiles(_with_buckets(mixes, hyperplanes), tile_size), standby)
-    match = F.struct("similarite", -F.col("id_champion"), "id_champion")
-    best = found.groupBy("id").agg(F.max(match).alias("best"))
-    matches = best.join(mixes, "id").select("mix", "best.id_champion", "best.similarite")
-    return join_lookup(buyers.where("NOT is_champion"), matches, "mix").select(
-        "id_client", "id_champion", "similarite"
-    )
+    tables = max(TABLES_PER_HYPERPLANE * hyperplanes, 1)
+    centres = _centres(directions, count, tables * hyperplanes).reshape(tables, hyperplanes)
+    mixes = buyers.groupBy("mix", "is_champion").agg(F.min("id_client").alias("id"))
+    # In this order, neighbours begin alike and compress well.
+    mixes = stage(_with_buckets(mixes.sortWithinPartitions("mix"), centres))
+    standby = mixes.where("is_champion").selectExpr("min((id, mix))").first()[0]
 
+    entries = mixes.selectExpr("id", "mix", "is_champion", "explode(buckets) AS bucket")
+    found = _best_in_tiles(_with_tiles(entries, tile_size), standby, tables * mixes.count())
+    best = found.groupBy("id").agg(F.min(F.expr("(-similarite AS away, id_champion)")).alias("m"))
+    matches = best.join(mixes, "id").selectExpr("mix", "m.id_champion", "-m.away AS similarite")
+    others = buyers.where("NOT is_champion").select("id_client", "mix")
+    return join_lookup(others, matches, "mix").select("id_client", "id_champion", "similarite")
 
-def _with_buckets(mixes: DataFrame, hyperplanes: int) -> DataFrame:
-    """One row per mix and ``table``, with its sides of the hyperplanes as ``bucket``."""
-    tables = max(TABLES_PER_HYPERPLANE * hyperplanes, 1)
-    height = "aggregate(mix, 0D, (sum, m) -> sum + m.weight * xxhash64(plane, m.id_group) / 1e19)"
-    heights = F.expr(f"transform(sequence(0, {tables * hyperplanes}), plane -> {height})")
-    placed = stage(mixes.withColumn("heights", heights))
-    by_plane = placed.where("is_champion").select(F.posexplode("heights")).groupBy("pos")
-    centres = [centre for _, centre in sorted(by_plane.agg(F.round(F.avg("col"), 6)).collect())]
-    bits = "array_join(zip_with(heights, centres, (height, centre) -> int(height > centre)), '')"
-    return (
-        placed.withColumn("centres", F.from_json(F.lit(str(centres)), "array<double>"))
-        .selectExpr("id", "mix", "is_champion", f"{bits} AS bits")
-        .withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))))
-        .withColumn("bucket", F.expr(f"substr(bits, table * {hyperplanes} + 1, {hyperplanes})"))
-        .drop("bits")
-    )
+
+def _directions(buyers: DataFrame) -> DataFrame:
+    """The different mixes at unit length, as the ``weight`` of each ``id_group``."""
+    norm = "sqrt(aggregate(counts, 0D, (sum, c) -> sum + pow(c.count, 2))) AS norm"
+    weights = "transform(counts, c -> struct(c.id_group, c.count / norm AS weight)) AS weights"
+    return buyers.selectExpr("counts", norm).selectExpr(weights).distinct()
+
+
+def _centres(directions: DataFrame, count: int, planes: int) -> np.ndarray:
+    """For each hyperplane, the height of the average of the ``count`` directions."""
+
+    def heights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            height = batch["weight"].to_numpy() @ _slopes(batch["id_group"], planes)
+            yield pa.record_batch([np.arange(planes), height], ["plane", "height"])
+
+    by_group = directions.select(F.inline("weights")).groupBy("id_group")
+    average = by_group.agg((F.sum("weight") / count).alias("weight"))
+    by_plane = average.mapInArrow(heights, "plane long, height double").groupBy("plane")
+    return np.array([row[1] for row in sorted(by_plane.agg(F.round(F.sum("height"), 6)).collect())])
+
+
+def _slopes(groups: pa.Array, planes: int) -> np.ndarray:
+    """One row per group and one column per hyperplane, the same in every task."""
+
+    def hashed(group: int | None, seed: int) -> int:
+        if group is None:
+            return seed
+        return xxh64_intdigest(group.to_bytes(8, "little", signed=True), seed)
+
+    seeds = [xxh64_intdigest(plane.to_bytes(4, "little"), HASH_SEED) for plane in range(planes)]
+    hashes = [hashed(group, seed) for group in groups.to_pylist() for seed in seeds]
+    return np.array(hashes, np.uint64).view(np.int64).reshape(len(groups), planes) / HASH_SCALE
+
+
+def _vectors(mixes: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """One row of unit length per mix, and the group of each column."""
+    lists = pc.split_pattern(mixes, " ")
+    words = lists.flatten()
+    numbers = pc.if_else(pc.equal(words, ""), None, words).cast(pa.int64())
+    groups = numbers[::2].dictionary_encode(null_encoding="encode")
+    vectors = np.zeros((len(mixes), len(groups.dictionary)))
+    owners = lists.value_parent_indices().to_numpy()[::2]
+    vectors[owners, groups.indices.to_numpy()] = numbers[1::2].to_numpy()
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True), groups.dictionary
+
+
+def _with_buckets(mixes: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add ``buckets``: per table, its number followed by one bit for each of its hyperplanes."""
+    tables, hyperplanes = centres.shape
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, groups = _vectors(batch["mix"])
+            heights = vectors @ _slopes(groups, centres.size)
+            sides = heights.reshape(len(batch), tables, hyperplanes) > centres
+            buckets = (np.arange(tables) << hyperplanes) + sides @ (1 << np.arange(hyperplanes))
+            starts = np.arange(len(batch) + 1, dtype=np.int32) * tables
+            yield batch.append_column("buckets", pa.ListArray.from_arrays(starts, buckets.ravel()))
+
+    columns = ", ".join(f"{name} {kind}" for name, kind in mixes.dtypes)
+    return mixes.mapInArrow(place, f"{columns}, buckets array<long>")
 
 
 def _with_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Repeat each entry for every ``meeting`` of its tile with one from the bucket's other side."""
-    tiles = entries.groupBy("table", "bucket").agg(
+    """Repeat each entry for every ``meeting`` of its tile with one from the bucket's other side.
+
+    Only crowded buckets are looked up. They are few, so that entries need no shuffle for it.
+    """
+    tiles = entries.groupBy("bucket").agg(
         F.expr(f"count_if(is_champion) div {tile_size} + 1 AS of_champions"),
         F.expr(f"count_if(NOT is_champion) div {tile_size} + 1 AS of_others"),
     )
+    meeting = "if(is_champion, own * of_others + met, met * of_others + own) AS meeting"
     return (
-        join_lookup(entries, tiles, ["table", "bucket"])
+        join_lookup(entries, stage(tiles.where("of_champions + of_others > 2")), "bucket", "left")
+        .fillna(1, ["of_champions", "of_others"])
         .selectExpr(
             "*",
             "pmod(xxhash64(id), if(is_champion, of_champions, of_others)) AS own",
             "explode(sequence(0, if(is_champion, of_others, of_champions) - 1)) AS met",
         )
-        .withColumn("meeting", F.expr("if(is_champion, array(own, met), array(met, own))"))
-        .select("table", "bucket", "meeting", "id", "mix", "is_champion")
+        .selectExpr("bucket", meeting, "id", "mix", "is_champion")
     )
 
 
-def _best_in_tiles(entries: DataFrame, standby: Row) -> DataFrame:
+def _best_in_tiles(entries: DataFrame, standby: Row, n_entries: int) -> DataFrame:
     """Each other buyer's best Champion per meeting. ``standby`` attends all, so there is one."""
-    everywhere = standby.asDict(recursive=True) | {"is_champion": True}
+    everywhere = standby.asDict() | {"is_champion": True}
 
     def best(meeting: pa.Table) -> pa.Table:
         meeting = meeting.select(list(everywhere))
         meeting = pa.concat_tables([meeting, pa.Table.from_pylist([everywhere], meeting.schema)])
         ids, mixes, is_champion = (c.combine_chunks() for c in meeting.sort_by("id").columns)
-        groups, weights = (part.to_numpy() for part in mixes.flatten().flatten())
-        present, group = np.unique(groups, return_inverse=True)
-        vectors = np.zeros((len(ids), len(present)))
-        vectors[mixes.value_parent_indices().to_numpy(), group] = weights
+        vectors, _ = _vectors(mixes)
 
         ids, champions = ids.to_numpy(), is_champion.to_numpy(zero_copy_only=False)
         cosines = (vectors[~champions] @ vectors[champions].T).round(12)
@@ -117,7 +178,8 @@ def _best_in_tiles(entries: DataFrame, standby: Row) -> DataFrame:
         columns = [ids[~champions], chosen, cosines.max(1)]
         return pa.table(columns, ["id", "id_champion", "similarite"])
 
-    meetings = entries.groupBy("table", "bucket", "meeting")
+    keys = ["bucket", "meeting"]
+    meetings = partition_by(entries, keys, n_entries).groupBy(*keys)
     return meetings.applyInArrow(best, "id long, id_champion long, similarite double")
 
 
