@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.operators.joins import join_lookup
+from comptoir.operators.partitions import partition_by
+from comptoir.operators.tables import union_all
 from comptoir.sources.scratch import stage
 
 FOLDS = 5
@@ -17,6 +19,8 @@ SMOOTHING = 0.3
 # Two features that every item has. They carry a label's prior and its cost per unit of weight,
 # so an item meets every label, yet features unseen with a label need no row.
 _PRIOR, _LENGTH = "#prior", "#length"
+# The commonest features are broadcast, as many as fit in this many rows of the model.
+BROADCAST_GAINS = 100_000
 
 
 def cross_fitted_labels(items: DataFrame) -> DataFrame:
@@ -51,9 +55,30 @@ def cross_fitted_labels(items: DataFrame) -> DataFrame:
         .agg(gain.alias("gain"))
     )
     return (
-        join_lookup(rows.drop("labels"), model, ["feature", "fold"])
-        .groupBy("id", "label")
-        .agg(F.sum(F.col("weight") * F.col("gain")).alias("score"))
+        _scores(rows.drop("labels"), model, items.count())
         .groupBy("id")
         .agg(F.min(F.struct(-F.round("score", 9), "label"))["label"].alias("label"))
     )
+
+
+def _scores(rows: DataFrame, model: DataFrame, n_items: int) -> DataFrame:
+    """The ``score`` of each ``id`` and ``label``, partitioned by ``id``.
+
+    A common feature has a gain for nearly every label. It meets those gains only once the rows of
+    an item are together, so that they are added up without ever being shuffled.
+    """
+    keys = ["feature", "fold"]
+    n_labels = max(model.where(F.col("feature") == _PRIOR).select("label").distinct().count(), 1)
+    by_use = rows.groupBy("feature").count().orderBy(F.desc("count"), "feature")
+    fitting = BROADCAST_GAINS // (n_labels * (FOLDS + 1))
+    common = F.broadcast(stage(by_use.limit(fitting).select("feature")))
+    shared = model.join(common, "feature").select(*keys, F.struct("label", "gain").alias("shared"))
+    rare = join_lookup(rows.join(common, "feature", "left_anti"), model, keys).drop(*keys)
+    return (
+        partition_by(union_all([rows.join(common, "feature"), rare]), ["id"], n_items * n_labels)
+        .join(F.broadcast(shared), keys, "left")
+        .withColumns({name: F.coalesce(name, f"shared.{name}") for name in ("label", "gain")})
+        .where("label IS NOT NULL")
+        .groupBy("id", "label")
+        .agg(F.sum(F.col("weight") * F.col("gain")).alias("score"))
+    )

@@ -5,7 +5,8 @@ from pathlib import Path
 from pyspark.sql import DataFrameWriter
 
 from comptoir.learning.lookalikes import champion_lookalikes
-from tests.compare import tuples
+from comptoir.operators.naive_bayes import cross_fitted_labels
+from tests.compare import plan_of, tuples
 
 
 def test_lookalikes_store_little_per_buyer(spark, monkeypatch):
@@ -26,3 +27,15 @@ def test_lookalikes_store_little_per_buyer(spark, monkeypatch):
     )
     assert len(tuples(found)) == 1_000
     assert 0 < sum(sizes) < 200 * 6_000
+
+
+def test_naive_bayes_shuffles_no_row_per_item_and_label(spark):
+    items = spark.range(600).selectExpr(
+        "id",
+        "array(string(id % 20)) AS labels",
+        "array(struct(concat('word', id % 20) AS feature, 1D AS weight)) AS features",
+    )
+    labels = cross_fitted_labels(items)
+    shuffles = [line for line in plan_of(labels).splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("label" in line for line in shuffles)
+    assert sorted(tuples(labels)) == [(n, str(n % 20)) for n in range(600)]
