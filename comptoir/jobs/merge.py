@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comptoir.model import ARTICLES, LINKS, PURCHASES, Table
 from comptoir.operators.constraints import value_fault
-from comptoir.operators.joins import join_lookup, with_presence
+from comptoir.operators.joins import fits_broadcast, join_lookup, with_presence
 from comptoir.operators.tables import latest_per_key
 from comptoir.sources import feed as till
 from comptoir.sources.csv_files import read_csv, write_csv
@@ -42,8 +42,14 @@ def merge_changes(
     stored = TouchedRanges(warehouse, table.name, key, winners)
     winners = stage(with_presence(winners, stored.rows, key, "was_stored", keys_from=changes))
 
-    unchanged = join_lookup(stored.rows, winners.select(key), key, "left_anti")
-    merged = unchanged.unionByName(winners.where("NOT removes").select(*table.columns))
+    # New keys displace nothing. Leaving them out usually spares the stored rows a shuffle.
+    displaced = winners.where("was_stored").select(key)
+    if fits_broadcast(displaced):
+        unchanged = stored.rows.join(F.broadcast(displaced), key, "left_anti")
+    else:
+        unchanged = stage(join_lookup(stored.rows, displaced, key, "left_anti"))
+    written = winners.where("NOT removes")
+    merged = unchanged.unionByName(written.select(*table.columns))
     warehouse.publish(
         replace={
             table.name: stored.replaced_by(merged),
@@ -51,9 +57,9 @@ def merge_changes(
             f"{table.name}_rejected_changes": rejected,
         }
     )
-    origin = F.expr("CASE was_stored WHEN true THEN 'updated' WHEN false THEN 'inserted' END")
-    marked = join_lookup(warehouse[table.name], winners.select(key, "was_stored"), key, "left")
-    return marked.select(*table.columns, F.coalesce(origin, F.lit("kept")).alias("origin"))
+    kept = unchanged.unionByName(stored.other_rows()).selectExpr(*table.columns, "'kept' AS origin")
+    origin = "if(was_stored, 'updated', 'inserted') AS origin"
+    return kept.unionByName(written.selectExpr(*table.columns, origin))
 
 
 def merge_purchases(warehouse: Warehouse, feed: DataFrame) -> DataFrame:

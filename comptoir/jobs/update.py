@@ -16,6 +16,7 @@ from comptoir.model import DATABASE_TABLES, DELIVERED_TABLES, LINKS, PURCHASES,
 from comptoir.operators.joins import join_lookup
 from comptoir.operators.tables import latest_per_key, union_all
 from comptoir.plans import rfm
+from comptoir.sources.feed import CANCEL
 from comptoir.sources.scratch import stage
 from comptoir.sources.tables import open_warehouse
 from comptoir.sources.warehouse import Warehouse
@@ -43,7 +44,7 @@ def update_database(
     with warehouse.one_release():
         _update_catalog(warehouse, catalog_feed)
         messages = stage(with_assigned_keys(warehouse, purchase_feed))
-        merge_purchases(warehouse, messages)
+        merged = merge_purchases(warehouse, messages)
         rfm.store_scores(warehouse, rfm.customer_scores(warehouse, as_of))
         refused = cascade_delete(warehouse, delete_requests).where("outcome != 'deleted'")
         reason = "if(outcome = 'refused', 'has_purchases', outcome) AS reason"
@@ -57,11 +58,16 @@ def update_database(
     for row in warehouse[BROKEN_REFERENCES].groupBy("entity", "parent").sum("n_records").collect():
         log.warning("Rows of %s that refer to missing %s: %d", *row)
 
-    named = stage(messages.select("id_transaction").distinct())
+    # Only purchases that may have been replaced or cancelled are looked up; the merge has the rest.
+    cancels = messages.where(F.col("event_kind") == CANCEL).select("id_transaction")
+    updates = merged.where("origin = 'updated'").select("id_transaction")
+    named = stage(cancels.union(updates).distinct())
     after = {table.name: warehouse[table.name] for table in DATABASE_TABLES}
     for tables in (before, after):
         purchases = tables[PURCHASES.name]
         tables[PURCHASES.name] = join_lookup(purchases, named, "id_transaction", "left_semi")
+    inserted = merged.where("origin = 'inserted'")
+    after[PURCHASES.name] = union_all([after[PURCHASES.name], inserted])
     return union_all(_changes(t, before[t.name], after[t.name]) for t in DATABASE_TABLES)
 
 

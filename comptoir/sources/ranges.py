@@ -49,6 +49,12 @@ class TouchedRanges:
         folders = Counter(starts.values())
         self._needs_rewrite = bool(loose) or any(folders[s] >= FOLDERS_PER_RANGE for s in touched)
 
+    def other_rows(self) -> DataFrame:
+        """What the other ranges hold."""
+        if not self._untouched:
+            return self.rows.limit(0)
+        return self._warehouse.read(self._name, self._untouched)
+
     def replaced_by(self, rows: DataFrame) -> Draft:
         """The whole table with ``rows`` in place of these ranges, which split as they grow."""
         return self._write(rows, sorted({*self._starts, *self._splits(rows)}), self._untouched)

@@ -1,11 +1,15 @@
 """What jobs shuffle, store and hold in one task as their tables grow. All rows are made up."""
 
+from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
+from comptoir.jobs.update import run_database_update
 from comptoir.learning.lookalikes import champion_lookalikes
 from comptoir.operators.naive_bayes import cross_fitted_labels
+from tests import shops
 from tests.compare import plan_of, tuples
 
 
@@ -39,3 +43,21 @@ def test_naive_bayes_shuffles_no_row_per_item_and_label(spark):
     shuffles = [line for line in plan_of(labels).splitlines() if "hashpartitioning" in line]
     assert shuffles and not any("label" in line for line in shuffles)
     assert sorted(tuples(labels)) == [(n, str(n % 20)) for n in range(600)]
+
+
+@pytest.fixture
+def mostly_new_sales(without_broadcast, tmp_path):
+    """A session and a shop whose new sales are too many to broadcast, unlike its two changes."""
+    without_broadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    lines = [shops.purchase(n, 1, 1, "2023-01-01", 5) for n in range(3_000)]
+    feed = [shops.message(n, "sale", lines[n]) for n in range(100, 3_000)]
+    feed += [shops.message(1, "correction", shops.purchase(1, 1, 1, "2023-01-01", 6))]
+    tables = {"purchases": lines[:100], "purchase_feed": [*feed, shops.cancellation(2, 2)]}
+    return without_broadcast, shops.write_shop(tmp_path, shops.small_shop() | tables)
+
+
+def test_listing_changes_does_not_shuffle_the_stored_purchases(mostly_new_sales):
+    changes = run_database_update(*mostly_new_sales).where("entity = 'purchases'")
+    assert "SortMergeJoin" not in plan_of(changes)
+    outcomes = Counter(row.outcome for row in changes.collect())
+    assert outcomes == {"inserted": 2_900, "updated": 1, "deleted": 1}
