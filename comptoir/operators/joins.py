@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from comptoir.operators.partitions import partition_by, partitions_for
 from comptoir.operators.tables import quoted, unused_name
 from comptoir.session import shuffle_partitions
 from comptoir.sources.scratch import stage
@@ -17,6 +18,8 @@ FILE_FOOTER_BYTES = 16 * 2**10
 KEY_SAMPLE_FRACTION = 0.01
 # A key is spread once it fills more than one such share of a shuffle partition.
 SHARES_PER_PARTITION = 2
+# The commonest keys that are fetched before the number of partitions is known.
+KEYS_FETCHED = 2_048
 _SCAN = {"Project", "LogicalRelation", "LocalRelation"}
 
 
@@ -88,8 +91,8 @@ def join_lookup(
     lookup = _cheap_to_reread(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    common = commonest_keys(rows if keys_from is None else keys_from, keys)
-    return salted_join(rows, lookup, keys, common, how)
+    n_rows, common = _sample_keys(rows if keys_from is None else keys_from, keys)
+    return salted_join(rows, lookup, keys, common, how, partitions_for(rows.sparkSession, n_rows))
 
 
 def salted_join(
@@ -98,28 +101,70 @@ def salted_join(
     keys: Sequence[str],
     common: Mapping[int, int],
     how: str = "inner",
+    partitions: int | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads the :func:`commonest_keys` of ``rows`` over many partitions.
 
     Only the lookup rows of those keys are repeated. ``common`` decides balance, never the
     result. A row's salt is a hash of its content, so that a retried task sends it to the
     same place; keep an identifying column in ``rows`` to spread otherwise equal rows.
+    Spark chooses the number of ``partitions`` unless it is given.
     """
-    salt, salts = unused_name(rows, "_salt"), F.lit(1)
-    for count in set(common.values()):
-        spread = [key for key in common if common[key] == count]
-        salts = F.when(F.xxhash64(*keys).isin(spread), count).otherwise(salts)
-    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
-    row_salt = F.pmod(F.xxhash64(*hashable), salts).cast("int")
+    salt, salts = unused_name(rows, "_salt"), _salts(keys, common)
+    salted = rows.withColumn(salt, _row_salt(rows.dtypes, salts).otherwise(0))
     # Equal keys hash alike only if both sides give them the same type.
     aligned = lookup.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys})
     repeated = aligned.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    # Without the hint, Spark would itself broadcast a lookup whose files are small.
-    return (
-        rows.withColumn(salt, F.when(salts > 1, row_salt).otherwise(0))
-        .join(repeated.hint("merge"), [*keys, salt], how)
-        .drop(salt)
-    )
+    on = [*keys, salt] if common else list(keys)
+    if not common:
+        salted, repeated = rows, aligned
+    return _merge_join(salted, repeated, on, how, partitions).drop(salt)
+
+
+def _merge_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, partitions: int | None
+) -> DataFrame:
+    # Without the hints, Spark would itself broadcast a lookup whose files are small.
+    if not partitions:
+        return rows.join(lookup.hint("merge"), on, how)
+    rows, lookup = rows.repartition(partitions, *on), lookup.repartition(partitions, *on)
+    if how not in ("left_semi", "left_anti"):
+        return rows.join(lookup.hint("merge"), on, how)
+    # Spark would move a semi or anti join ahead of the shuffle, back into its own partitions.
+    found = unused_name(rows, "_found")
+    present = lookup.select(*on).distinct().withColumn(found, F.lit(True))
+    is_kept = F.col(found).isNotNull() if how == "left_semi" else F.col(found).isNull()
+    return rows.join(present.hint("merge"), on, "left").where(is_kept).drop(found)
+
+
+def salted_partitions(
+    rows: DataFrame,
+    keys: Sequence[str],
+    split_by: Sequence[str],
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle ``rows`` into partitions of bounded size, ready to group by ``keys`` and ``salt``.
+
+    ``salt`` is null where all rows of a key are together. A key that would crowd a partition is
+    split by the columns ``split_by``, and its partial results must be combined afterwards.
+    """
+    n_rows, common = _sample_keys(rows if keys_from is None else keys_from, keys)
+    salt = _row_salt(rows.select(*split_by).dtypes, _salts(keys, common))
+    # A generator keeps Spark from folding a constant salt away and shuffling a second time.
+    return partition_by(rows.withColumn("salt", F.explode(F.array(salt))), [*keys, "salt"], n_rows)
+
+
+def _salts(keys: Sequence[str], common: Mapping[int, int]) -> Column:
+    salts = F.lit(1)
+    for count in set(common.values()):
+        spread = [key for key in common if common[key] == count]
+        salts = F.when(F.xxhash64(*keys).isin(spread), count).otherwise(salts)
+    return salts
+
+
+def _row_salt(columns: Sequence[tuple[str, str]], salts: Column) -> Column:
+    hashable = [quoted(name) for name, kind in columns if "map<" not in kind]
+    return F.when(salts > 1, F.pmod(F.xxhash64(*hashable), salts).cast("int"))
 
 
 def commonest_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -127,12 +172,23 @@ def commonest_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     Shares are estimated from a sample. They sum to one, which bounds the number of such keys.
     """
-    shares = SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return _sample_keys(rows, keys)[1]
+
+
+def _sample_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, dict[int, int]]:
+    """The estimated number of rows and the :func:`commonest_keys`, from one sample."""
+    spark = rows.sparkSession
     sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(KEY_SAMPLE_FRACTION, seed=0)
     counted = sampled.rollup("key").count().orderBy(F.desc("count"), "key")
-    counts = dict(counted.take(shares + 1))
+    fetched = max(SHARES_PER_PARTITION * shuffle_partitions(spark), KEYS_FETCHED)
+    counts = dict(counted.take(fetched + 1))
+    n_rows = round(counts.get(None, 0) / KEY_SAMPLE_FRACTION)
+    shares = SHARES_PER_PARTITION * (partitions_for(spark, n_rows) or shuffle_partitions(spark))
+    if shares > fetched:
+        counts = dict(counted.take(shares + 1))
     share = max(counts.pop(None, 0) / shares, 2)
-    return {key: 2 ** math.ceil(math.log2(2 * n / share)) for key, n in counts.items() if n > share}
+    crowding = {key: n / share for key, n in counts.items() if n > share}
+    return n_rows, {key: 2 ** math.ceil(math.log2(2 * filled)) for key, filled in crowding.items()}
 
 
 def with_presence(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.dates import month_label, month_number
 from comptoir.functions.money import or_zero, total
-from comptoir.operators.joins import join_lookup
+from comptoir.operators.joins import join_lookup, salted_partitions
 from comptoir.plans import rfm
 from comptoir.plans.catalog import with_categories
 from comptoir.sources.scratch import stage
@@ -107,17 +107,23 @@ def profile_top_categories(tables: Tables, limit: int = 3) -> DataFrame:
     age_band = (F.floor(F.col("age") / AGE_BAND_YEARS) * AGE_BAND_YEARS).cast("int")
     profile = ("pays", "statut_membre", "tranche_age", "saison")
     best_first = Window.partitionBy(*profile).orderBy(F.desc("ca_total"), "categorie")
-    return (
-        join_lookup(purchases, categories.drop("id_group"), "id_article")
-        .groupBy("id_client", "saison", "categorie")
+    buyers = tables["customers"].withColumn("tranche_age", age_band)
+    buyers = buyers.select("id_client", "pays", "statut_membre", "tranche_age")
+    sales = join_lookup(purchases, categories.drop("id_group"), "id_article")
+    per_buyer = (
+        salted_partitions(sales, ["id_client"], ["id_transaction"], keys_from=purchases)
+        .groupBy("id_client", "salt", "saison", "categorie")
         .agg(total("prix_total").alias("ca_total"), F.count("*").alias("nb_ventes"))
-        .join(tables["customers"].withColumn("tranche_age", age_band), "id_client")
+    )
+    # A buyer who was split over several partitions still counts once.
+    split_buyer = F.when(F.col("salt").isNotNull(), F.col("id_client")).alias("split_buyer")
+    sums = [total("ca_total").alias("ca_total"), F.sum("nb_ventes").alias("nb_ventes")]
+    return (
+        join_lookup(per_buyer, buyers, "id_client", keys_from=purchases)
+        .groupBy(*profile, "categorie", split_buyer)
+        .agg(*sums, F.count("*").alias("nb_parts"))
         .groupBy(*profile, "categorie")
-        .agg(
-            total("ca_total").alias("ca_total"),
-            F.sum("nb_ventes").alias("nb_ventes"),
-            F.count("*").alias("nb_clients"),
-        )
+        .agg(*sums, F.expr("sum(if(split_buyer IS NULL, nb_parts, 1)) AS nb_clients"))
         .withColumn("rang", F.row_number().over(best_first))
         .where(F.col("rang") <= limit)
         .select(*profile, "rang", "categorie", "ca_total", "nb_ventes", "nb_clients")
