@@ -3,12 +3,12 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.learning.models import FORECAST_START
 from comptoir.operators.cooccurrence import Baskets
-from comptoir.operators.joins import join_lookup
+from comptoir.operators.joins import join_lookup, salted_partitions
 from comptoir.operators.ranking import with_position
 from comptoir.operators.tables import union_all
 from comptoir.plans.baskets import CONNECTING_BASKETS, article_baskets
@@ -25,6 +25,8 @@ LINK_PERCENT = 2
 SHRINKAGE = 10
 # A buyer who owns very much has the popularity chart searched in stretches of this length.
 PLACES_PER_TASK = 10_000
+# The top of the chart is this many lists long. It is enough for all who do not own most of it.
+LISTS_AT_TOP = 5
 # Weights are whole millionths, whose sum does not depend on the order of the rows.
 MILLION = 1_000_000
 
@@ -64,42 +66,107 @@ def popular_candidates(owned: DataFrame, chart: DataFrame, limit: int) -> DataFr
     return join_lookup(places, chart, "place").select(*PAIR, "place")
 
 
-def best_unbought(candidates: list[DataFrame], history: DataFrame, limit: int) -> DataFrame:
+def popular_unbought(history: DataFrame, chart: DataFrame, limit: int) -> DataFrame:
+    """Per buyer, ``populaires``: the ``limit`` most popular articles that they do not have.
+
+    Most lists are filled from the top of the chart, which takes one row per buyer. Only those who
+    own nearly all of the top have their whole history set against the chart.
+    """
+    top = chart.where(F.col("place") <= LISTS_AT_TOP * limit)
+    in_order = top.selectExpr("sort_array(collect_list((place, id_article)))").scalar()
+    owned = stage(
+        history.alias("own")
+        .join(F.broadcast(top.alias("top")), F.expr("own.id_article <=> top.id_article"), "left")
+        .groupBy("id_client", "place")
+        .count()
+        .groupBy("id_client")
+        .agg(F.sum("count").alias("nb_articles"), F.collect_list("place").alias("places"))
+    )
+    top_is_enough = F.size("places") <= (LISTS_AT_TOP - 1) * limit
+    free = f"slice(filter(top, entry -> NOT array_contains(places, entry.place)), 1, {limit})"
+    from_top = (
+        owned.where(top_is_enough)
+        .withColumn("top", in_order)
+        .selectExpr("id_client", f"{free}.id_article AS populaires")
+    )
+    collectors = stage(owned.where(~top_is_enough).drop("places"))
+    if collectors.isEmpty():
+        return from_top
+    is_bought = F.expr(" AND ".join(f"offer.{name} <=> own.{name}" for name in PAIR))
+    theirs = join_lookup(history, collectors.select("id_client"), "id_client", "left_semi")
+    theirs = theirs.unionByName(history.where("id_client IS NULL"))
+    further_down = (
+        popular_candidates(collectors, chart, limit)
+        .alias("offer")
+        .join(theirs.alias("own"), is_bought, "left_anti")
+        .withColumn("rang", F.row_number().over(Window.partitionBy("id_client").orderBy("place")))
+        .where(F.col("rang") <= limit)
+        .groupBy("id_client")
+        .agg(F.expr("sort_array(collect_list((place, id_article))).id_article AS populaires"))
+    )
+    return from_top.unionByName(further_down)
+
+
+def best_unbought(history: DataFrame, links: DataFrame, fill: DataFrame, limit: int) -> DataFrame:
     """Each buyer's ``limit`` best candidates that are not in their history.
 
-    Votes, with a ``poids``, add up to a positive score. Articles that only have a ``place``
-    in the chart get a negative one, and so fill the list from the end.
+    Each article that they have votes for its ``links``, whose ``poids`` add up to a positive
+    score. Articles that are only among the ``populaires`` of ``fill`` get a negative one, and so
+    fill the list from the end. Votes become rows only after a buyer's history is gathered.
     """
-    bought = history.selectExpr(*PAIR, "true AS bought", "0L AS poids")
-    score = F.coalesce(F.sum("poids") / MILLION, 1 / (F.max("place") + 1) - 1)
-    best_first = Window.partitionBy("id_client").orderBy(F.desc("score"), "id_article")
+    link = F.struct("voisin", F.col("poids").cast("int").alias("poids"))
+    linked = links.groupBy("id_article").agg(F.collect_list(link).alias("links"))
+    linked = stage(linked.selectExpr("id_article", "links.voisin AS voisins", "links.poids"))
+    buyers = history.groupBy("id_article").count().join(linked, "id_article", "left")
+    mean_votes = buyers.selectExpr("sum(count * array_size(voisins)) / sum(count)").first()[0] or 0
+    bought = join_lookup(history, linked, "id_article", "left").withColumn("bought", F.lit(True))
+    lists = union_all([bought, fill.withColumnRenamed("populaires", "voisins")])
+    gathered = salted_partitions(lists, ["id_client"], ["id_article"], history, 1 + mean_votes)
+    itself_first = "posexplode(array(id_article) || coalesce(voisins, array())) AS (index, article)"
+    entries = gathered.selectExpr("*", itself_first).where("bought OR index > 0")
+    votes = entries.selectExpr(
+        "id_client",
+        "salt",
+        "article AS id_article",
+        "get(poids, index - 1) AS poids",
+        "if(bought, NULL, index) AS place",
+        "index = 0 AS bought",
+    )
+    is_listed, is_split = ~F.col("bought") & (F.col("rang") <= limit), F.col("salt").isNotNull()
+    ranked = stage(_ranked(votes, "id_client", "salt").where(is_listed | is_split))
+    whole = union_all([ranked.where(~is_split), _ranked(ranked.where(is_split), "id_client")])
+    return whole.where(is_listed).select("id_client", "rang", "id_article", _score().alias("score"))
+
+
+def _ranked(votes: DataFrame, *group: str) -> DataFrame:
+    """Add up a group's votes per article and give each its ``rang``, those bought coming last."""
+    best_first = Window.partitionBy(*group).orderBy("bought", _score().desc(), "id_article")
     return (
-        union_all([bought, *candidates])
-        .groupBy(*PAIR)
-        .agg(score.alias("score"), F.bool_or("bought").alias("bought"))
-        .where("bought IS NULL")
+        votes.groupBy(*group, "id_article")
+        .agg(
+            F.sum("poids").alias("poids"),
+            F.max("place").alias("place"),
+            F.bool_or("bought").alias("bought"),
+        )
         .withColumn("rang", F.row_number().over(best_first))
-        .where(F.col("rang") <= limit)
-        .select("id_client", "rang", "id_article", "score")
     )
 
 
+def _score() -> Column:
+    return F.coalesce(F.col("poids") / MILLION, 1 / (F.col("place") + 1) - 1)
+
+
 def recommend(warehouse: Warehouse, start: date = FORECAST_START, limit: int = 10) -> DataFrame:
     """Publish recommendations from the purchases before ``start``, and count later hits."""
     purchases = warehouse["purchases"]
     earlier = purchases.where(F.col("date_achat") < start)
     history = stage(earlier.select(*PAIR).distinct())
-    owned = history.groupBy("id_client").agg(F.count("*").alias("nb_articles"))
-    popular = popular_candidates(stage(owned), stage(popularity_chart(history)), limit)
-    baseline = stage(best_unbought([popular], history, limit))
+    baseline = stage(popular_unbought(history, stage(popularity_chart(history)), limit))
     links = related_articles(article_baskets(earlier))
-    votes = join_lookup(history, links, "id_article").selectExpr(
-        "id_client", "voisin AS id_article", "poids"
-    )
-    fill = baseline.selectExpr(*PAIR, "rang AS place")
-    warehouse.publish(replace={"recommendations": best_unbought([votes, fill], history, limit)})
+    warehouse.publish(replace={"recommendations": best_unbought(history, links, baseline, limit)})
 
     later = purchases.where(F.col("date_achat") >= start).select(*PAIR).distinct()
+    baseline = baseline.select("id_client", F.explode("populaires").alias("id_article"))
     baseline = baseline.withColumn("is_baseline", F.lit(True))
     hits = union_all([warehouse["recommendations"], baseline]).join(later, PAIR, "left_semi")
     counts = hits.selectExpr(

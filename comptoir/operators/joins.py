@@ -142,13 +142,15 @@ def salted_partitions(
     keys: Sequence[str],
     split_by: Sequence[str],
     keys_from: DataFrame | None = None,
+    growth: float = 1,
 ) -> DataFrame:
     """Shuffle ``rows`` into partitions of bounded size, ready to group by ``keys`` and ``salt``.
 
     ``salt`` is null where all rows of a key are together. A key that would crowd a partition is
     split by the columns ``split_by``, and its partial results must be combined afterwards.
+    ``growth`` says how many rows each will become after the shuffle.
     """
-    n_rows, common = _sample_keys(rows if keys_from is None else keys_from, keys)
+    n_rows, common = _sample_keys(rows if keys_from is None else keys_from, keys, growth)
     salt = _row_salt(rows.select(*split_by).dtypes, _salts(keys, common))
     # A generator keeps Spark from folding a constant salt away and shuffling a second time.
     return partition_by(rows.withColumn("salt", F.explode(F.array(salt))), [*keys, "salt"], n_rows)
@@ -175,14 +177,16 @@ def commonest_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return _sample_keys(rows, keys)[1]
 
 
-def _sample_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, dict[int, int]]:
+def _sample_keys(
+    rows: DataFrame, keys: Sequence[str], growth: float = 1
+) -> tuple[int, dict[int, int]]:
     """The estimated number of rows and the :func:`commonest_keys`, from one sample."""
     spark = rows.sparkSession
     sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(KEY_SAMPLE_FRACTION, seed=0)
     counted = sampled.rollup("key").count().orderBy(F.desc("count"), "key")
     fetched = max(SHARES_PER_PARTITION * shuffle_partitions(spark), KEYS_FETCHED)
     counts = dict(counted.take(fetched + 1))
-    n_rows = round(counts.get(None, 0) / KEY_SAMPLE_FRACTION)
+    n_rows = round(growth * counts.get(None, 0) / KEY_SAMPLE_FRACTION)
     shares = SHARES_PER_PARTITION * (partitions_for(spark, n_rows) or shuffle_partitions(spark))
     if shares > fetched:
         counts = dict(counted.take(shares + 1))

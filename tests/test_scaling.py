@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from comptoir.jobs.update import run_database_update
+from comptoir.learning import recommendations
 from comptoir.learning.lookalikes import champion_lookalikes
 from comptoir.operators.naive_bayes import cross_fitted_labels
 from tests import shops
@@ -61,3 +63,24 @@ def test_listing_changes_does_not_shuffle_the_stored_purchases(mostly_new_sales)
     assert "SortMergeJoin" not in plan_of(changes)
     outcomes = Counter(row.outcome for row in changes.collect())
     assert outcomes == {"inserted": 2_900, "updated": 1, "deleted": 1}
+
+
+def test_only_collectors_are_set_against_the_whole_chart(shop_with, monkeypatch):
+    searched, search = set(), recommendations.popular_candidates
+
+    def watched(owned, *rest):
+        searched.update(owned.select(F.collect_set("id_client")).first()[0])
+        return search(owned, *rest)
+
+    monkeypatch.setattr(recommendations, "popular_candidates", watched)
+    pairs = [(1, n) for n in range(2_000)] + [(2, 0), (3, 5_000), (4, 1), (4, 6_000)]
+    pairs += [(5, 1), (5, 6_000)]
+    rows = [shops.purchase(n, *pair, "2022-01-01", 5) for n, pair in enumerate(pairs)]
+    found = recommendations.recommend(shop_with(purchases=rows), limit=2).where("id_client < 3")
+    assert sorted(tuples(found.drop("score"))) == [
+        (1, 1, 6_000),
+        (1, 2, 5_000),
+        (2, 1, 1),
+        (2, 2, 6_000),
+    ]
+    assert searched == {1}
