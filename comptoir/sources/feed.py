@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.model import PURCHASES
-from comptoir.operators.constraints import value_fault
-from comptoir.operators.joins import with_presence
+from comptoir.operators.constraints import missing_parents, value_fault
+from comptoir.operators.joins import join_lookup
 from comptoir.sources.tables import Tables
 
 SALE, CORRECTION, CANCEL = "sale", "correction", "cancel"
@@ -24,7 +24,8 @@ def with_reason(messages: DataFrame, known: Tables | None = None) -> DataFrame:
     """Add ``reason``: why a message is unusable, or null.
 
     A cancellation needs only a purchase id. With ``known`` tables, any other message must also
-    name a customer and an article in them.
+    name a customer and an article in them. Only the unknown ids are looked up: they are usually
+    few enough to broadcast, so that the messages are not shuffled.
     """
     kind = F.col("event_kind")
     reason = (
@@ -35,8 +36,11 @@ def with_reason(messages: DataFrame, known: Tables | None = None) -> DataFrame:
     checked = messages
     if known is not None:
         for column, parent in PURCHASES.parents.items():
-            checked = with_presence(checked, known[parent], column, f"in_{parent}", messages)
-            reason = F.coalesce(reason, F.when((kind != CANCEL) & ~F.col(f"in_{parent}"), "orphan"))
+            unknown = missing_parents(messages, column, known[parent]).select(column)
+            flagged = unknown.withColumn(f"not_in_{parent}", F.lit(True))
+            checked = join_lookup(checked, flagged, column, "left", keys_from=messages)
+            is_orphan = (kind != CANCEL) & F.col(f"not_in_{parent}")
+            reason = F.coalesce(reason, F.when(is_orphan, "orphan"))
     return checked.select(*messages.columns, reason.alias("reason"))
 
 

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from comptoir.jobs.merge import run_purchases_merge
 from comptoir.jobs.update import run_database_update
 from comptoir.learning import recommendations
 from comptoir.learning.lookalikes import champion_lookalikes
 from comptoir.operators.naive_bayes import cross_fitted_labels
+from comptoir.sources.feed import with_reason
 from tests import shops
 from tests.compare import plan_of, tuples
 
@@ -84,3 +86,23 @@ def test_only_collectors_are_set_against_the_whole_chart(shop_with, monkeypatch)
         (2, 2, 6_000),
     ]
     assert searched == {1}
+
+
+def test_new_sales_do_not_shuffle_the_merged_table_for_its_origins(mostly_new_sales):
+    merged = run_purchases_merge(*mostly_new_sales)
+    assert "hashpartitioning" not in plan_of(merged)
+    origins = Counter(row.origin for row in merged.collect())
+    assert origins == {"inserted": 2_900, "updated": 1, "kept": 98}
+
+
+def test_messages_are_not_shuffled_to_find_a_few_orphans(mostly_new_sales):
+    session, _ = mostly_new_sales
+    sales = [shops.message(n, "sale", shops.purchase(n, n, n, "2023-01-01", 5)) for n in range(999)]
+    feed = session.createDataFrame(shops.arrow_table("purchase_feed", sales))
+    known = {
+        "customers": session.range(1, 999).toDF("id_client"),
+        "articles": session.range(998).toDF("id_article"),
+    }
+    checked = with_reason(feed, known).select("id_message", "reason")
+    assert "_salt" not in plan_of(checked) and "SortMergeJoin LeftOuter" not in plan_of(checked)
+    assert sorted(tuples(checked.dropna())) == [(0, "orphan"), (998, "orphan")]
