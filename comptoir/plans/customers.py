@@ -84,7 +84,7 @@ def segment_profile(scores: DataFrame, customers: DataFrame) -> DataFrame:
 def segment_category_affinity(tables: Tables, segments: DataFrame) -> DataFrame:
     """Sales per segment and category; a ``lift`` above 1 means the segment favours it."""
     purchases = tables["purchases"].drop("date_achat", "quantite", "canal")
-    per_article = (
+    per_article = stage(
         join_lookup(purchases, segments, "id_client")
         .groupBy("id_article", "segment")
         .agg(F.count("*").alias("nb_ventes"), total("prix_total").alias("ca_total"))

@@ -60,3 +60,8 @@ def test_a_large_join_takes_more_partitions(crowded, key, how):
 def test_profile_top_categories_counts_a_split_buyer_once(sized_shuffles):
     query, statement = customers.run_profile_top_categories, customers_sql.PROFILE_TOP_CATEGORIES
     assert sized_shuffles(query, statement) == {"id_client", "id_article"}
+
+
+def test_segment_category_affinity_spreads_the_purchases(sized_shuffles):
+    query = customers.run_segment_category_affinity
+    assert sized_shuffles(query, customers_sql.SEGMENT_CATEGORY_AFFINITY) == {"id_client"}
