@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.money import AMOUNT
+from comptoir.operators.joins import salted_partitions
 from comptoir.operators.ranking import quantile_bin, with_position
 from comptoir.plans.rfm import QUINTILES
 from comptoir.sources.tables import open_tables
@@ -23,9 +24,14 @@ def double_scans(purchases: DataFrame) -> DataFrame:
     Every report counts them all. ``ca_en_trop`` is the revenue beyond that of the first line.
     """
     line = [name for name in purchases.columns if name != "id_transaction"]
+    # Nearly all lines differ, so grouping before the shuffle would only hold them all in memory.
     return (
-        purchases.groupBy(*line)
-        .agg(F.min("id_transaction").alias("premiere_transaction"), F.count("*").alias("nb_lignes"))
+        salted_partitions(purchases, line, ["id_transaction"])
+        .groupBy(*line, "salt")
+        .agg(F.min("id_transaction").alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1 OR salt IS NOT NULL")
+        .groupBy(*line)
+        .agg(F.min("first").alias("premiere_transaction"), F.sum("copies").alias("nb_lignes"))
         .where("nb_lignes > 1")
         .withColumn("ca_en_trop", F.expr("(nb_lignes - 1) * prix_total").cast(AMOUNT))
     )

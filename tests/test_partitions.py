@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from comptoir.operators import partitions
 from comptoir.operators.joins import join_lookup
-from comptoir.plans import customers, customers_sql
+from comptoir.plans import customers, customers_sql, purchases, purchases_sql
 from tests.compare import assert_equals_sql, assert_same_rows, plan_of, tuples
 from tests.shops import purchase, small_shop, write_shop
 
@@ -65,3 +65,7 @@ def test_profile_top_categories_counts_a_split_buyer_once(sized_shuffles):
 def test_segment_category_affinity_spreads_the_purchases(sized_shuffles):
     query = customers.run_segment_category_affinity
     assert sized_shuffles(query, customers_sql.SEGMENT_CATEGORY_AFFINITY) == {"id_client"}
+
+
+def test_double_scans_spreads_the_lines_and_adds_up_split_ones(sized_shuffles):
+    assert sized_shuffles(purchases.run_double_scans, purchases_sql.DOUBLE_SCANS) == {"id_client"}
