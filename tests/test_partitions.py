@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from comptoir.operators import partitions
 from comptoir.operators.joins import join_lookup
-from comptoir.plans import customers, customers_sql, purchases, purchases_sql
+from comptoir.plans import (
+    customers,
+    customers_sql,
+    dashboard,
+    dashboard_sql,
+    purchases,
+    purchases_sql,
+)
 from tests.compare import assert_equals_sql, assert_same_rows, plan_of, tuples
 from tests.shops import purchase, small_shop, write_shop
 
@@ -69,3 +76,8 @@ def test_segment_category_affinity_spreads_the_purchases(sized_shuffles):
 
 def test_double_scans_spreads_the_lines_and_adds_up_split_ones(sized_shuffles):
     assert sized_shuffles(purchases.run_double_scans, purchases_sql.DOUBLE_SCANS) == {"id_client"}
+
+
+def test_facet_values_spreads_both_joins(sized_shuffles):
+    query, statement = dashboard.run_facet_values, dashboard_sql.FACET_VALUES
+    assert sized_shuffles(query, statement) == {"id_client", "id_article"}
