@@ -81,3 +81,8 @@ def test_double_scans_spreads_the_lines_and_adds_up_split_ones(sized_shuffles):
 def test_facet_values_spreads_both_joins(sized_shuffles):
     query, statement = dashboard.run_facet_values, dashboard_sql.FACET_VALUES
     assert sized_shuffles(query, statement) == {"id_client", "id_article"}
+
+
+def test_top_categories_spreads_the_customer_filter(sized_shuffles):
+    query, statement = dashboard.run_top_categories, dashboard_sql.TOP_CATEGORIES
+    assert sized_shuffles(query, statement) == {"id_client"}
