@@ -86,3 +86,8 @@ def test_facet_values_spreads_both_joins(sized_shuffles):
 def test_top_categories_spreads_the_customer_filter(sized_shuffles):
     query, statement = dashboard.run_top_categories, dashboard_sql.TOP_CATEGORIES
     assert sized_shuffles(query, statement) == {"id_client"}
+
+
+def test_season_category_revenue_spreads_the_customer_filter(sized_shuffles):
+    query, statement = dashboard.run_season_category_revenue, dashboard_sql.SEASON_CATEGORY_REVENUE
+    assert sized_shuffles(query, statement) == {"id_client"}
