@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.dates import month_label, month_number
 from comptoir.functions.money import euro_text, mean_amount, or_zero, percent_of, total
-from comptoir.operators.joins import fits_broadcast, join_lookup
+from comptoir.operators.joins import join_lookup
 from comptoir.plans.catalog import article_totals, with_categories
 from comptoir.plans.rfm import current_segments
 from comptoir.sources.tables import Tables, open_tables
@@ -136,14 +136,11 @@ def _both_grains(measures: dict[str, list[Column]]) -> Column:
 
 
 def _revenue_per_grain(tables: Tables, selection: Selection, key: str, value: Column) -> DataFrame:
-    """Lines are shuffled once at most: articles too many to broadcast meet only their sums."""
-    lines = _of_selected_customers(_lines(tables, selection, value.alias(key)), tables, selection)
-    articles = _linked_articles(tables, selection)
-    if fits_broadcast(selection.articles(tables).select("id_article", "prix")):
-        linked = lines.join(F.broadcast(articles), "id_article")
-    else:
-        sold = lines.groupBy("id_article", key).agg(total("prix_total").alias("prix_total"))
-        linked = sold.join(articles, "id_article")
+    """Revenue per ``key`` in both grains, from one pass over the joined lines."""
+    lines = _lines(tables, selection, value.alias(key))
+    sold = _of_selected_customers(lines, tables, selection)
+    articles = _linked_articles(tables, selection).drop("prix")
+    linked = join_lookup(sold, articles, "id_article", keys_from=lines)
     revenue = {
         grain: [total("prix_total", times=F.expr(count)).alias("prix_total")]
         for grain, count in LINES_PER_PURCHASE.items()
