@@ -96,3 +96,8 @@ def test_season_category_revenue_spreads_the_customer_filter(sized_shuffles):
 def test_channel_share_spreads_both_joins(sized_shuffles):
     query, statement = dashboard.run_channel_share, dashboard_sql.CHANNEL_SHARE
     assert sized_shuffles(query, statement) == {"id_client", "id_article"}
+
+
+def test_monthly_revenue_spreads_both_joins(sized_shuffles):
+    query, statement = dashboard.run_monthly_revenue, dashboard_sql.MONTHLY_REVENUE
+    assert sized_shuffles(query, statement) == {"id_client", "id_article"}
