@@ -101,3 +101,8 @@ def test_channel_share_spreads_both_joins(sized_shuffles):
 def test_monthly_revenue_spreads_both_joins(sized_shuffles):
     query, statement = dashboard.run_monthly_revenue, dashboard_sql.MONTHLY_REVENUE
     assert sized_shuffles(query, statement) == {"id_client", "id_article"}
+
+
+def test_revenue_reconciliation_spreads_both_joins(sized_shuffles):
+    query, statement = dashboard.run_revenue_reconciliation, dashboard_sql.REVENUE_RECONCILIATION
+    assert sized_shuffles(query, statement) == {"id_client", "id_article"}
