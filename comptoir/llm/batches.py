@@ -14,11 +14,15 @@ SLICE_BYTES = 2**20
 GOLDEN, SCRAMBLE = np.uint64(0x9E3779B97F4A7C15).view(np.int64), np.uint64(0xBF58476D1CE4E5B9)
 
 
+def portions(sizes: np.ndarray, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges whose ``sizes`` add up to ``max_bytes`` plus one whole size at most."""
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes, prepend=-1))
+    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive row ranges that hold ``max_bytes`` of text plus one whole text at most."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
-    starts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1))
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, max_bytes)
 
 
 def sliced(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.batches import as_lists, hash_pairs, ranges, sliced
+from comptoir.llm.batches import as_lists, hash_pairs, portions, ranges, sliced
 from comptoir.llm.bloom import BloomFilter
 from comptoir.llm.tokens import Words
 from comptoir.operators.joins import join_lookup
@@ -87,13 +87,13 @@ def _search(
     shingle_sizes = windows.select(F.least(F.size("words"), F.lit(SHINGLE_WORDS))).distinct()
     sizes = sorted(size for (size,) in shingle_sizes.collect())
     prefixes = stage(_prefixes(corpus, windows, sizes))
-    scanned = stage(
-        corpus.mapInArrow(
-            partial(_probe, BloomFilter.of(prefixes, "shingle"), sizes, window_words),
-            f"doc_id {corpus.dtypes[0][1]}, digest binary, n_words long, shingle long, "
-            "position long, context_start long, context array<string>",
-        )
+    probed = corpus.mapInArrow(
+        partial(_probe, BloomFilter.of(prefixes, "shingle"), sizes, window_words),
+        f"doc_id {corpus.dtypes[0][1]}, digest binary, n_words long, shingle long, "
+        "position long, context_start long, context array<string>",
     )
+    # A scan keeps little of its input, and would otherwise write a tiny file for every split.
+    scanned = stage(probed.hint("rebalance"))
     occurrence = F.struct("start", (F.col("start") + F.size("words")).alias("end"))
     covered = """aggregate(occurrences, struct(0L AS words, 0L AS reach), (so_far, next) -> struct(
         so_far.words + greatest(0, next.end - greatest(next.start, so_far.reach)) AS words,
@@ -146,8 +146,12 @@ def _shingles(words: Words, size: int) -> np.ndarray:
     return hashes
 
 
-def _passages(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return as_lists(words.spellings(ranges(starts, lengths)), lengths)
+def _passages(
+    words: Words, starts: np.ndarray, lengths: np.ndarray
+) -> Iterator[tuple[slice, pa.ListArray]]:
+    """The words of passages, a portion at a time: overlapping ones hold many times their text."""
+    for rows in portions(words.extents(starts, starts + lengths - 1)):
+        yield rows, as_lists(words.spellings(ranges(starts[rows], lengths[rows])), lengths[rows])
 
 
 def _cut_items(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,16 +161,17 @@ def _cut_items(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         for size in range(1, SHINGLE_WORDS + 1):
             windows = (words.counts - length + 1) * (np.minimum(length, SHINGLE_WORDS) == size)
             starts = ranges(np.cumsum(words.counts) - words.counts, windows)
-            item = words.text[starts]
-            counts = length[item] - size + 1
-            shingles = pa.array(_shingles(words, size)[ranges(starts, counts)])
-            yield pa.record_batch(
-                {
-                    "item_id": items["item_id"].take(item),
-                    "words": _passages(words, starts, length[item]),
-                    "shingles": as_lists(shingles, counts),
-                }
-            )
+            item, hashes = words.text[starts], _shingles(words, size)
+            for rows, passages in _passages(words, starts, length[item]):
+                counts = length[item[rows]] - size + 1
+                shingles = pa.array(hashes[ranges(starts[rows], counts)])
+                yield pa.record_batch(
+                    {
+                        "item_id": items["item_id"].take(item[rows]),
+                        "words": passages,
+                        "shingles": as_lists(shingles, counts),
+                    }
+                )
 
 
 def _passing(words: Words, size: int, wanted: BloomFilter) -> tuple[np.ndarray, np.ndarray]:
@@ -206,5 +211,7 @@ def _probe(
             reach = window_words - size if size == SHINGLE_WORDS else 0
             first = np.maximum(position - reach, 0)
             length = np.minimum(position + size + reach, words.counts[text]) - first
-            found = [hashes, position, first, _passages(words, origins[text] + first, length)]
-            yield pa.record_batch([*(column.take(text) for column in texts), *found], names)
+            for rows, context in _passages(words, origins[text] + first, length):
+                of_text = [column.take(text[rows]) for column in texts]
+                found = [hashes[rows], position[rows], first[rows], context]
+                yield pa.record_batch([*of_text, *found], names)

@@ -34,6 +34,10 @@ class Words:
         pieces = self._piece_hashes(self._start[word] + skipped, self._length[word] - skipped)
         np.add.at(self.hashes, word, pieces)
 
+    def extents(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The bytes from the start of each ``first`` word to the end of its ``last``."""
+        return self._start[last] + self._length[last] - self._start[first]
+
     def spellings(self, words: np.ndarray) -> pa.Array:
         lengths = self._length[words]
         offsets = np.r_[0, np.cumsum(lengths)].astype(np.int32)

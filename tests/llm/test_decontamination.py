@@ -2,11 +2,15 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from comptoir.llm import bloom
+from comptoir.llm import bloom, decontamination
 from comptoir.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpora import DOCUMENTS, LONG_TEXT, ODD_DOCUMENTS, bag, prose, with_clashing_columns
 
@@ -78,3 +82,38 @@ def test_either_table_may_be_empty(spark):
     report = find_contamination(docs, spark.createDataFrame([], ITEMS))
     assert bag(report.selectExpr(*REPORT)) == {(1, 2, 0, "[]", False): 1}
     assert find_contamination(docs.limit(0), docs.toDF("item_id", "text")).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("task", "n_rows"),
+    [
+        (partial(decontamination._probe, bloom.BloomFilter(np.full(1, -1)), [3], 13), 199_999),
+        (partial(decontamination._cut_items, 13), 199_988),
+    ],
+    ids=["document", "item"],
+)
+def test_overlapping_passages_of_a_long_text_are_not_held_at_once(task, n_rows):
+    row = {"doc_id": [1], "item_id": [1], "digest": [b""], "text": ["word " * 200_000]}
+    tracemalloc.start()
+    try:
+        assert sum(map(len, task([pa.record_batch(row)]))) == n_rows
+        assert tracemalloc.get_traced_memory()[1] < 64 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def test_passages_are_found_across_portions(spark):
+    long_words = [f"{number:0200}" for number in range(1_500)]
+    docs = [(1, "first"), (2, " ".join(long_words[:900])), (3, " ".join(long_words[700:]))]
+    items = [(1, " ".join(long_words[:650])), (2, " ".join(long_words[800:]))]
+    report = find_contamination(
+        spark.createDataFrame(docs, DOCUMENTS).coalesce(1),
+        spark.createDataFrame(items, ITEMS).coalesce(1),
+    )
+    assert bag(report.selectExpr(*REPORT)) == Counter(search(*doc, items) for doc in docs)
+
+
+def test_a_scan_does_not_write_a_file_for_every_split(spark):
+    docs = spark.range(24, numPartitions=24).selectExpr("id AS doc_id", "'some words' AS text")
+    report = find_contamination(docs, spark.createDataFrame([(1, "words")], ITEMS))
+    assert report.where("contaminated").count() == 24 and len(report.inputFiles()) <= 4
