@@ -20,6 +20,8 @@ KEY_SAMPLE_FRACTION = 0.01
 SHARES_PER_PARTITION = 2
 # The commonest keys that are fetched before the number of partitions is known.
 KEYS_FETCHED = 2_048
+# A hash table cannot spill, so a task builds one only of at most this many decoded bytes.
+HASHED_BYTES = 32 * 2**20
 _SCAN = {"Project", "LogicalRelation", "LocalRelation"}
 
 
@@ -42,13 +44,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     elif _operators(rows) <= _SCAN:
         if _size(rows) > limit + FILE_FOOTER_BYTES * len(rows._jdf.inputFiles()):
             return False
-    row_bytes = sum(map(_decoded_bytes, rows.schema), F.lit(8))
-    return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= DECODED_FACTOR * limit
+    return (rows.agg(_total_bytes(rows)).collect()[0][0] or 0) <= DECODED_FACTOR * limit
+
+
+def _fits_hash_tables(lookup: DataFrame, on: Sequence[str], partitions: int) -> bool:
+    """Whether every one of the ``partitions`` of ``lookup`` is small enough to hash."""
+    shares = lookup.groupBy(F.pmod(F.hash(*on), F.lit(partitions)))
+    largest = shares.agg(_total_bytes(lookup).alias("bytes")).agg(F.max("bytes"))
+    return (largest.collect()[0][0] or 0) <= HASHED_BYTES
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.sum(sum(map(_decoded_bytes, rows.schema), F.lit(8)))
 
 
 def _decoded_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
-        return 8 + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        return 8 + F.coalesce(F.octet_length(F.col(quoted(field.name)).cast("string")), F.lit(0))
     return F.lit(8)
 
 
@@ -66,10 +78,13 @@ def _operators(rows: DataFrame) -> set[str]:
     return names
 
 
+def _is_scan(rows: DataFrame) -> bool:
+    return _operators(rows) <= _SCAN | {"Filter"}
+
+
 def _cheap_to_reread(lookup: DataFrame) -> DataFrame:
     """Stage a large derived lookup, so that measuring it does not compute it twice."""
-    limit = broadcast_limit(lookup.sparkSession)
-    if limit < 0 or _size(lookup) <= limit or _operators(lookup) <= _SCAN | {"Filter"}:
+    if _size(lookup) <= broadcast_limit(lookup.sparkSession) or _is_scan(lookup):
         return lookup
     return stage(lookup)
 
@@ -88,11 +103,15 @@ def join_lookup(
     names a table with the same keys as ``rows`` that is cheaper to sample.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    lookup = _cheap_to_reread(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
+    if broadcast_limit(lookup.sparkSession) >= 0:
+        lookup = _cheap_to_reread(lookup)
+        if fits_broadcast(lookup):
+            return rows.join(F.broadcast(lookup), keys, how)
     n_rows, common = _sample_keys(rows if keys_from is None else keys_from, keys)
-    return salted_join(rows, lookup, keys, common, how, partitions_for(rows.sparkSession, n_rows))
+    partitions = partitions_for(rows.sparkSession, n_rows)
+    if partitions:
+        lookup = _cheap_to_reread(lookup)
+    return salted_join(rows, lookup, keys, common, how, partitions)
 
 
 def salted_join(
@@ -108,7 +127,8 @@ def salted_join(
     Only the lookup rows of those keys are repeated. ``common`` decides balance, never the
     result. A row's salt is a hash of its content, so that a retried task sends it to the
     same place; keep an identifying column in ``rows`` to spread otherwise equal rows.
-    Spark chooses the number of ``partitions`` unless it is given.
+    Spark chooses the number of ``partitions`` unless it is given. If it is, and each partition of
+    the lookup is measured to be small, ``rows`` stream past a hash table and are never sorted.
     """
     salt, salts = unused_name(rows, "_salt"), _salts(keys, common)
     salted = rows.withColumn(salt, _row_salt(rows.dtypes, salts).otherwise(0))
@@ -118,23 +138,24 @@ def salted_join(
     on = [*keys, salt] if common else list(keys)
     if not common:
         salted, repeated = rows, aligned
-    return _merge_join(salted, repeated, on, how, partitions).drop(salt)
+    return _shuffle_join(salted, repeated, on, how, partitions).drop(salt)
 
 
-def _merge_join(
+def _shuffle_join(
     rows: DataFrame, lookup: DataFrame, on: list[str], how: str, partitions: int | None
 ) -> DataFrame:
     # Without the hints, Spark would itself broadcast a lookup whose files are small.
     if not partitions:
         return rows.join(lookup.hint("merge"), on, how)
+    method = "shuffle_hash" if _fits_hash_tables(lookup, on, partitions) else "merge"
     rows, lookup = rows.repartition(partitions, *on), lookup.repartition(partitions, *on)
     if how not in ("left_semi", "left_anti"):
-        return rows.join(lookup.hint("merge"), on, how)
+        return rows.join(lookup.hint(method), on, how)
     # Spark would move a semi or anti join ahead of the shuffle, back into its own partitions.
     found = unused_name(rows, "_found")
     present = lookup.select(*on).distinct().withColumn(found, F.lit(True))
     is_kept = F.col(found).isNotNull() if how == "left_semi" else F.col(found).isNull()
-    return rows.join(present.hint("merge"), on, "left").where(is_kept).drop(found)
+    return rows.join(present.hint(method), on, "left").where(is_kept).drop(found)
 
 
 def salted_partitions(
