@@ -148,11 +148,14 @@ def _shuffle_join(
     if not partitions:
         return rows.join(lookup.hint("merge"), on, how)
     method = "shuffle_hash" if _fits_hash_tables(lookup, on, partitions) else "merge"
-    rows, lookup = rows.repartition(partitions, *on), lookup.repartition(partitions, *on)
+    lookup = lookup.repartition(partitions, *on)
     if how not in ("left_semi", "left_anti"):
+        return rows.repartition(partitions, *on).join(lookup.hint(method), on, how)
+    if _is_scan(rows):
+        # A scan has no partitioning of its own to keep, so Spark gives it that of the lookup.
         return rows.join(lookup.hint(method), on, how)
     # Spark would move a semi or anti join ahead of the shuffle, back into its own partitions.
-    found = unused_name(rows, "_found")
+    rows, found = rows.repartition(partitions, *on), unused_name(rows, "_found")
     present = lookup.select(*on).distinct().withColumn(found, F.lit(True))
     is_kept = F.col(found).isNotNull() if how == "left_semi" else F.col(found).isNull()
     return rows.join(present.hint(method), on, "left").where(is_kept).drop(found)

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from comptoir.operators import joins, partitions
 from comptoir.plans import dashboard, dashboard_sql
@@ -68,3 +69,21 @@ def test_a_lookup_is_hashed_only_if_every_partition_is_small(crowded, monkeypatc
     joined = joins.join_lookup(rows, lookup, "key", "left")
     assert f"{method}Join" in plan_of(joined)
     assert_same_rows(tuples(joined), tuples(rows.join(lookup, "key", "left")))
+
+
+def test_top_categories_filters_on_customers_without_grouping_them(plans_of):
+    plan = plans_of(dashboard.run_top_categories, dashboard_sql.TOP_CATEGORIES)[-1]
+    assert "ShuffledHashJoin LeftSemi" in plan
+
+
+@pytest.mark.parametrize("key", ["nullif(id, 1)", "if(id % 3 = 0, 8, nullif(id, 1))"])
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_scan_is_filtered_in_many_tasks_by_keys_that_repeat(crowded, tmp_path, key, how):
+    crowded.range(2 * ROWS).selectExpr("id", f"{key} AS key").write.parquet(str(tmp_path / "rows"))
+    rows = crowded.read.parquet(str(tmp_path / "rows"))
+    lookup = crowded.range(ROWS + 10).selectExpr(f"nullif(2 * (id % {ROWS}), 4) AS key")
+    joined = joins.join_lookup(rows, lookup, "key", how)
+    assert "Aggregate" not in plan_of(joined)
+    assert_same_rows(tuples(joined), tuples(rows.join(lookup, "key", how)))
+    sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(size for _, size in tuples(sizes)) < joined.count() / 3
