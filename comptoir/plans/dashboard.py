@@ -212,8 +212,9 @@ def _category_revenue(tables: Tables, selection: Selection, keys: Sequence[str])
     """Revenue per ``keys``, highest first. Charts have no bar for a null label."""
     sold = article_totals(_of_selected_customers(_lines(tables, selection), tables, selection))
     seasons = selection.articles(tables).select("id_article", "saison")
+    labels = with_categories(seasons, tables).dropna(subset=keys).select("id_article", *keys)
     return (
-        sold.join(with_categories(seasons, tables).dropna(subset=keys), "id_article")
+        join_lookup(sold, labels, "id_article", keys_from=tables["articles"])
         .groupBy(*keys)
         .agg(total("ca_total").alias("prix_total"))
         .orderBy(F.desc("prix_total"), *keys)

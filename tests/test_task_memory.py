@@ -87,3 +87,8 @@ def test_a_scan_is_filtered_in_many_tasks_by_keys_that_repeat(crowded, tmp_path,
     assert_same_rows(tuples(joined), tuples(rows.join(lookup, "key", how)))
     sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert max(size for _, size in tuples(sizes)) < joined.count() / 3
+
+
+def test_season_category_revenue_sorts_no_articles(plans_of):
+    query, statement = dashboard.run_season_category_revenue, dashboard_sql.SEASON_CATEGORY_REVENUE
+    assert not any("SortMergeJoin" in plan for plan in plans_of(query, statement))
