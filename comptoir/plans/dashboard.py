@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.dates import month_label, month_number
 from comptoir.functions.money import euro_text, mean_amount, or_zero, percent_of, total
 from comptoir.operators.joins import join_lookup
+from comptoir.operators.partitions import partition_by
 from comptoir.plans.catalog import article_totals, with_categories
 from comptoir.plans.rfm import current_segments
 from comptoir.sources.tables import Tables, open_tables
@@ -114,9 +115,11 @@ def sales_wide(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
 
 def _linked_articles(tables: Tables, selection: Selection) -> DataFrame:
     """Selected articles with ``nb_liens``, so that both grains need no repeated rows."""
-    links = tables["article_product_groups"].groupBy("id_article").count()
-    articles = selection.articles(tables).join(links, "id_article", "left")
-    return articles.select("id_article", "prix", F.zeroifnull("count").alias("nb_liens"))
+    links = tables["article_product_groups"]
+    counts = partition_by(links, ["id_article"], links.count()).groupBy("id_article").count()
+    articles = selection.articles(tables).select("id_article", "prix")
+    linked = join_lookup(articles, counts, "id_article", "left")
+    return linked.select(*articles.columns, F.zeroifnull("count").alias("nb_liens"))
 
 
 def _lines(tables: Tables, selection: Selection, *columns: Column | str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Large joins hold a share of the lookup in memory, not the purchases. All rows are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -92,3 +94,9 @@ def test_a_scan_is_filtered_in_many_tasks_by_keys_that_repeat(crowded, tmp_path,
 def test_season_category_revenue_sorts_no_articles(plans_of):
     query, statement = dashboard.run_season_category_revenue, dashboard_sql.SEASON_CATEGORY_REVENUE
     assert not any("SortMergeJoin" in plan for plan in plans_of(query, statement))
+
+
+def test_monthly_revenue_spreads_the_catalogue_too(plans_of):
+    plans = "\n".join(plans_of(dashboard.run_monthly_revenue, dashboard_sql.MONTHLY_REVENUE))
+    counts = re.findall(r"hashpartitioning\(id_article#.*, (\d+)\), [A-Z]", plans)
+    assert min(map(int, counts)) > 2 and "SortMergeJoin" not in plans
