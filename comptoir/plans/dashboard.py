@@ -113,11 +113,11 @@ def sales_wide(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
     ).select(*WIDE_COLUMNS)
 
 
-def _linked_articles(tables: Tables, selection: Selection) -> DataFrame:
-    """Selected articles with ``nb_liens``, so that both grains need no repeated rows."""
+def _linked_articles(tables: Tables, selection: Selection, *columns: str) -> DataFrame:
+    """Selected articles with ``columns`` and ``nb_liens``, so that neither grain repeats rows."""
     links = tables["article_product_groups"]
     counts = partition_by(links, ["id_article"], links.count()).groupBy("id_article").count()
-    articles = selection.articles(tables).select("id_article", "prix")
+    articles = selection.articles(tables).select("id_article", *columns)
     linked = join_lookup(articles, counts, "id_article", "left")
     return linked.select(*articles.columns, F.zeroifnull("count").alias("nb_liens"))
 
@@ -142,8 +142,7 @@ def _revenue_per_grain(tables: Tables, selection: Selection, key: str, value: Co
     """Revenue per ``key`` in both grains, from one pass over the joined lines."""
     lines = _lines(tables, selection, value.alias(key))
     sold = _of_selected_customers(lines, tables, selection)
-    articles = _linked_articles(tables, selection).drop("prix")
-    linked = join_lookup(sold, articles, "id_article", keys_from=lines)
+    linked = join_lookup(sold, _linked_articles(tables, selection), "id_article", keys_from=lines)
     revenue = {
         grain: [total("prix_total", times=F.expr(count)).alias("prix_total")]
         for grain, count in LINES_PER_PURCHASE.items()
@@ -165,8 +164,9 @@ def kpis(tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
             F.zeroifnull(F.sum(f"lignes_{grain}")).alias("nb_lignes"),
             total(f"prix_{grain}").alias("somme_prix"),
         ]
+    articles = _linked_articles(tables, selection, "prix")
     totals = (
-        join_lookup(_lines(tables, selection), _linked_articles(tables, selection), "id_article")
+        join_lookup(_lines(tables, selection), articles, "id_article")
         .groupBy("id_client")
         .agg(*per_buyer)
         .join(selection.customers(tables), "id_client", "left_semi")

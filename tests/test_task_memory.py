@@ -100,3 +100,8 @@ def test_monthly_revenue_spreads_the_catalogue_too(plans_of):
     plans = "\n".join(plans_of(dashboard.run_monthly_revenue, dashboard_sql.MONTHLY_REVENUE))
     counts = re.findall(r"hashpartitioning\(id_article#.*, (\d+)\), [A-Z]", plans)
     assert min(map(int, counts)) > 2 and "SortMergeJoin" not in plans
+
+
+def test_revenue_reconciliation_sorts_no_purchases_and_reads_no_list_prices(plans_of):
+    query, statement = dashboard.run_revenue_reconciliation, dashboard_sql.REVENUE_RECONCILIATION
+    assert not re.search(r"SortMergeJoin|\bprix#", "\n".join(plans_of(query, statement)))
