@@ -64,9 +64,11 @@ def assign_keys(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         waiting = waiting.join(warehouse[ASSIGNED_KEYS], "id_message", "left_anti")
     waiting = stage(waiting)
 
-    used = warehouse[PURCHASES.name].select("id_transaction").union(feed.select("id_transaction"))
-    highest = used.agg(F.max("id_transaction")).collect()[0][0]
-    mark = max(0, highest or 0, warehouse.note(HIGH_WATER_MARK) or 0)
+    # The feed usually has the newest ids, so Parquet's statistics rule out most stored purchases.
+    mark = max(0, warehouse.note(HIGH_WATER_MARK) or 0)
+    for used in (feed, warehouse[PURCHASES.name]):
+        higher = used.where(F.col("id_transaction") > mark)
+        mark = higher.agg(F.max("id_transaction")).collect()[0][0] or mark
     assigned = with_position(waiting, ["id_message"], "position").select(
         "id_message", (F.col("position") + mark).alias("id_transaction")
     )

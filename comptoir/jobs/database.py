@@ -16,7 +16,7 @@ from comptoir.model import (
     RFM_SCORES,
     Table,
 )
-from comptoir.operators.constraints import count_faults, missing_parents, value_fault
+from comptoir.operators.constraints import KnownUses, count_faults, missing_parents, value_fault
 from comptoir.operators.tables import union_all
 from comptoir.plans.reports import publish_views
 from comptoir.sources.tables import Tables, open_tables
@@ -95,10 +95,15 @@ def audit_tables(tables: Tables) -> DataFrame:
     return union_all(count_faults(tables, table, value_fault(table)) for table in stored)
 
 
-def broken_references(tables: Tables) -> DataFrame:
+def broken_references(tables: Tables, uses: KnownUses | None = None) -> DataFrame:
     """Each id that rows of one of the six tables refer to in vain, with their ``n_records``."""
+
+    def missing(name: str, column: str, parent: str) -> DataFrame:
+        used = (uses or {}).get((name, column))
+        return missing_parents(tables[name], column, tables[parent], used)
+
     return union_all(
-        missing_parents(tables[table.name], column, tables[parent]).selectExpr(
+        missing(table.name, column, parent).selectExpr(
             f"'{table.name}' AS entity", f"'{parent}' AS parent", f"{column} AS id", "n_records"
         )
         for table in DATABASE_TABLES

@@ -21,14 +21,20 @@ def history_of(table: Table) -> str:
 
 
 def merge_changes(
-    warehouse: Warehouse, table: Table, changes: DataFrame, version: str, rejected: DataFrame
+    warehouse: Warehouse,
+    table: Table,
+    changes: DataFrame,
+    version: str,
+    rejected: DataFrame,
+    with_removed: bool = False,
 ) -> DataFrame:
     """Let each key's change with the highest ``version`` insert, replace or remove its row.
 
     Applied versions are remembered, so that a change which arrives again, or after a newer
     one from an earlier run, does nothing. The first merge lays the table out in ranges of its key;
     later ones read and rewrite only the ranges that they change. Returns the merged table with
-    each row's ``origin`` in this run: kept, updated or inserted.
+    each row's ``origin`` in this run: kept, updated or inserted. ``with_removed`` adds the changes
+    that took a stored row away, with the origin removed.
     """
     require_tables(warehouse, [table.name])
     (key,), history = table.keys[0], history_of(table)
@@ -59,14 +65,26 @@ def merge_changes(
     )
     kept = unchanged.unionByName(stored.other_rows()).selectExpr(*table.columns, "'kept' AS origin")
     origin = "if(was_stored, 'updated', 'inserted') AS origin"
-    return kept.unionByName(written.selectExpr(*table.columns, origin))
-
+    listed = kept.unionByName(written.selectExpr(*table.columns, origin))
+    if not with_removed:
+        return listed
+    removed = winners.where("was_stored AND removes IS NOT FALSE")
+    return listed.unionByName(removed.selectExpr(*table.columns, "'removed' AS origin"))
+
+
+def merge_purchases(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    keys_from: DataFrame | None = None,
+    with_removed: bool = False,
+) -> DataFrame:
+    """Apply sales, corrections and cancellations from the tills to the stored purchases.
 
-def merge_purchases(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Apply sales, corrections and cancellations from the tills to the stored purchases."""
-    checked = stage(till.with_reason(feed, known=warehouse))
-    rejected = checked.where("reason IS NOT NULL").distinct()
-    return merge_changes(warehouse, PURCHASES, till.as_changes(checked), "id_message", rejected)
+    ``keys_from`` names a table with the feed's customer and article ids that is cheaper to read.
+    """
+    checked = stage(till.with_reason(feed, known=warehouse, keys_from=keys_from))
+    changes, rejected = till.as_changes(checked), checked.where("reason IS NOT NULL").distinct()
+    return merge_changes(warehouse, PURCHASES, changes, "id_message", rejected, with_removed)
 
 
 def check_catalog(feed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from comptoir.jobs.deletion import cascade_delete
 from comptoir.jobs.incremental import MID_YEAR_SCORING_DATE
 from comptoir.jobs.merge import check_catalog, merge_purchases, upsert_catalog
 from comptoir.model import DATABASE_TABLES, DELIVERED_TABLES, LINKS, PURCHASES, RFM_SCORES, Table
+from comptoir.operators.constraints import count_uses
 from comptoir.operators.joins import join_lookup
 from comptoir.operators.tables import latest_per_key, union_all
 from comptoir.plans import rfm
@@ -43,31 +44,38 @@ def update_database(
     before[RFM_SCORES.name] = warehouse[RFM_SCORES.name] if scored else rfm.customer_scores(before)
     with warehouse.one_release():
         _update_catalog(warehouse, catalog_feed)
-        messages = stage(with_assigned_keys(warehouse, purchase_feed))
-        merged = merge_purchases(warehouse, messages)
-        rfm.store_scores(warehouse, rfm.customer_scores(warehouse, as_of))
-        refused = cascade_delete(warehouse, delete_requests).where("outcome != 'deleted'")
+        messages = with_assigned_keys(warehouse, purchase_feed)
+        merged = merge_purchases(warehouse, messages, keys_from=purchase_feed, with_removed=True)
+
+        # The purchases are final here, so scores, deletions and the audit share their totals.
+        purchases = warehouse[PURCHASES.name]
+        metrics = stage(rfm.rfm_metrics(purchases, as_of))
+        uses = {
+            (PURCHASES.name, "id_client"): rfm.buyer_uses(metrics),
+            (PURCHASES.name, "id_article"): stage(count_uses(purchases, "id_article")),
+        }
+        rfm.store_scores(warehouse, rfm.customer_scores(warehouse, as_of, metrics))
+        refused = cascade_delete(warehouse, delete_requests, uses).where("outcome != 'deleted'")
         reason = "if(outcome = 'refused', 'has_purchases', outcome) AS reason"
         warehouse.publish(
             replace={
                 REFUSED_DELETIONS: refused.selectExpr("entity", "target_id", reason),
-                BROKEN_REFERENCES: broken_references(warehouse),
+                BROKEN_REFERENCES: broken_references(warehouse, uses),
             }
         )
     register_database(warehouse)
     for row in warehouse[BROKEN_REFERENCES].groupBy("entity", "parent").sum("n_records").collect():
         log.warning("Rows of %s that refer to missing %s: %d", *row)
 
-    # Only purchases that may have been replaced or cancelled are looked up; the merge has the rest.
-    cancels = messages.where(F.col("event_kind") == CANCEL).select("id_transaction")
+    # Only purchases that were replaced or cancelled are looked up; the merge has all new rows.
+    cancels = purchase_feed.where(F.col("event_kind") == CANCEL).select("id_transaction")
+    removals = merged.where("origin = 'removed'").select("id_transaction")
     updates = merged.where("origin = 'updated'").select("id_transaction")
-    named = stage(cancels.union(updates).distinct())
+    named = stage(cancels.distinct().join(removals, "id_transaction", "left_semi").union(updates))
+    old = before[PURCHASES.name]
+    before[PURCHASES.name] = join_lookup(old, named, "id_transaction", "left_semi")
     after = {table.name: warehouse[table.name] for table in DATABASE_TABLES}
-    for tables in (before, after):
-        purchases = tables[PURCHASES.name]
-        tables[PURCHASES.name] = join_lookup(purchases, named, "id_transaction", "left_semi")
-    inserted = merged.where("origin = 'inserted'")
-    after[PURCHASES.name] = union_all([after[PURCHASES.name], inserted])
+    after[PURCHASES.name] = merged.where("origin IN ('updated', 'inserted')")
     return union_all(_changes(t, before[t.name], after[t.name]) for t in DATABASE_TABLES)
 
 

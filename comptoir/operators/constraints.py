@@ -17,6 +17,9 @@ from comptoir.model import Table
 from comptoir.operators.joins import join_lookup
 from comptoir.session import side_by_side
 
+# By table and column, the :func:`count_uses` that a job has already computed.
+KnownUses = Mapping[tuple[str, str], DataFrame]
+
 
 def with_types(text: DataFrame, table: Table) -> DataFrame:
     """Type the table's text columns; ``bad_columns`` names those that became null by it."""
@@ -52,9 +55,20 @@ def repeated_keys(records: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.where("n_records > 1").dropna(subset=list(key))
 
 
-def missing_parents(records: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """Ids in ``column`` that no parent carries under the same name, with ``n_records``."""
-    used = records.groupBy(column).agg(F.count("*").alias("n_records"))
+def count_uses(records: DataFrame, column: str) -> DataFrame:
+    """Each id in ``column`` with the ``n_records`` that carry it."""
+    return records.groupBy(column).agg(F.count("*").alias("n_records"))
+
+
+def missing_parents(
+    records: DataFrame, column: str, parents: DataFrame, used: DataFrame | None = None
+) -> DataFrame:
+    """Ids in ``column`` that no parent carries under the same name, with ``n_records``.
+
+    Given their :func:`count_uses` as ``used``, the records are not read again.
+    """
+    if used is None:
+        used = count_uses(records, column)
     return used.join(parents.select(column).distinct(), column, "left_anti").dropna()
 
 

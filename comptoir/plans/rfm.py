@@ -72,6 +72,11 @@ def rfm_metrics(purchases: DataFrame, as_of: date = SCORING_DATE) -> DataFrame:
     return with_recency(buyer_totals(purchases), as_of)
 
 
+def buyer_uses(metrics: DataFrame) -> DataFrame:
+    """From :func:`rfm_metrics`, the ``n_records`` among the purchases that refer to each buyer."""
+    return metrics.selectExpr("id_client", "frequence AS n_records")
+
+
 def with_segment(metrics: DataFrame, is_beyond: Callable[[str, int], str]) -> DataFrame:
     """Add the three scores, their sum and its segment.
 
@@ -153,9 +158,15 @@ def rfm_segmentation(
     return score_buyers(rfm_metrics(purchases, as_of), strict=strict)
 
 
-def customer_scores(tables: Tables, as_of: date = SCORING_DATE) -> DataFrame:
-    """Scores of the known customers alone, so that each refers to a stored customer."""
-    metrics = rfm_metrics(tables["purchases"], as_of)
+def customer_scores(
+    tables: Tables, as_of: date = SCORING_DATE, metrics: DataFrame | None = None
+) -> DataFrame:
+    """Scores of the known customers alone, so that each refers to a stored customer.
+
+    Given their :func:`rfm_metrics` on that day, the purchases are not read again.
+    """
+    if metrics is None:
+        metrics = rfm_metrics(tables["purchases"], as_of)
     return score_buyers(metrics.join(tables["customers"], "id_client", "left_semi"))
 
 

@@ -20,12 +20,15 @@ def sound_sales(feed: DataFrame) -> DataFrame:
     return sales(feed).where(value_fault(PURCHASES).isNull())
 
 
-def with_reason(messages: DataFrame, known: Tables | None = None) -> DataFrame:
+def with_reason(
+    messages: DataFrame, known: Tables | None = None, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add ``reason``: why a message is unusable, or null.
 
     A cancellation needs only a purchase id. With ``known`` tables, any other message must also
     name a customer and an article in them. Only the unknown ids are looked up: they are usually
-    few enough to broadcast, so that the messages are not shuffled.
+    few enough to broadcast, so that the messages are not shuffled. ``keys_from`` names a table
+    with the same customer and article ids as ``messages`` that is cheaper to read.
     """
     kind = F.col("event_kind")
     reason = (
@@ -33,12 +36,12 @@ def with_reason(messages: DataFrame, known: Tables | None = None) -> DataFrame:
         .when(kind.isin(SALE, CORRECTION), value_fault(PURCHASES))
         .otherwise("unknown_kind")
     )
-    checked = messages
+    checked, source = messages, messages if keys_from is None else keys_from
     if known is not None:
         for column, parent in PURCHASES.parents.items():
-            unknown = missing_parents(messages, column, known[parent]).select(column)
+            unknown = missing_parents(source, column, known[parent]).select(column)
             flagged = unknown.withColumn(f"not_in_{parent}", F.lit(True))
-            checked = join_lookup(checked, flagged, column, "left", keys_from=messages)
+            checked = join_lookup(checked, flagged, column, "left", keys_from=source)
             is_orphan = (kind != CANCEL) & F.col(f"not_in_{parent}")
             reason = F.coalesce(reason, F.when(is_orphan, "orphan"))
     return checked.select(*messages.columns, reason.alias("reason"))

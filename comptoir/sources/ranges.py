@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from itertools import groupby
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,12 +69,19 @@ class TouchedRanges:
         return self._write(rows, self._starts, self._warehouse.parts(self._name))
 
     def _splits(self, rows: DataFrame) -> list[int]:
-        count = rows.count()
-        size = max(RANGE_ROWS * len(self._starts), math.isqrt(RANGE_ROWS * count))
-        if count < 2 * size:
-            return []
-        sample = rows.select(self._key).sample(min(SAMPLES_PER_RANGE / size, 1.0), seed=0)
-        keys = sorted(key for (key,) in sample.collect())
+        """Where to cut. One sample tells the number of rows, and is then thinned to suit it."""
+        smallest = RANGE_ROWS * len(self._starts)
+        fraction = min(SAMPLES_PER_RANGE / smallest, 1.0)
+        sample = rows.select(self._key).sample(fraction, seed=0).persist(StorageLevel.DISK_ONLY)
+        try:
+            count = round(sample.count() / fraction)
+            size = max(smallest, math.isqrt(RANGE_ROWS * count))
+            if count < 2 * size:
+                return []
+            thinned = sample.sample(min(SAMPLES_PER_RANGE / size / fraction, 1.0), seed=1)
+            keys = sorted(key for (key,) in thinned.collect())
+        finally:
+            sample.unpersist()
         by_range = groupby(keys, lambda key: bisect_right(self._starts, key))
         step = min(SAMPLES_PER_RANGE, size)
         return [cut for _, inside in by_range for cut in list(inside)[step:-step:step]]
