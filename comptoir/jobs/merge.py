Read the purchases fewer times in database_update

Symptom: database_update went over the whole purchases table eight times in one update.
Evidence: On 6 million purchases it read 75,085,010 rows. It sampled the stored ids twice, to size a join and to cut ranges, and summed every purchase per buyer twice, for the starting and the new scores.
Fix: Share passes. One id sample sizes the joins and cuts the ranges, the purchases that a merge keeps are summed once for both scorings, and the merge hands back the rows it displaced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1353 -> 1163 s, shuffle 4.00 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 4.46 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 570 -> 403 MB; at 6 GB of input CPU 4820 -> 4000 s, shuffle 24.02 -> 24.04 GB, spill 0.05 -> 0.13 GB, read 38.21 -> 26.47 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 1879 -> 1778 MB; with hot keys, at 1 GB of input CPU 1384 -> 1024 s, shuffle 3.94 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 4.39 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -34,7 +34,8 @@ def merge_changes(
     one from an earlier run, does nothing. The first merge lays the table out in ranges of its key;
     later ones read and rewrite only the ranges that they change. Returns the merged table with
     each row's ``origin`` in this run: kept, updated or inserted. ``with_removed`` adds the changes
-    that took a stored row away, with the origin removed.
+    that took a stored row away, with the origin removed, and the stored rows that were updated or
+    removed, as they were, with the origin displaced.
     """
     require_tables(warehouse, [table.name])
     (key,), history = table.keys[0], history_of(table)
@@ -46,19 +47,24 @@ def merge_changes(
         is_news = f"applied IS NULL OR {version} > applied"
         winners = stage(winners.join(applied, key, "left").where(is_news))
     stored = TouchedRanges(warehouse, table.name, key, winners)
-    winners = stage(with_presence(winners, stored.rows, key, "was_stored", keys_from=changes))
+    n_stored = stored.estimated_rows()
+    winners = stage(with_presence(winners, stored.rows, key, "was_stored", changes, n_stored))
 
     # New keys displace nothing. Leaving them out usually spares the stored rows a shuffle.
     displaced = winners.where("was_stored").select(key)
     if fits_broadcast(displaced):
         unchanged = stored.rows.join(F.broadcast(displaced), key, "left_anti")
+        former = stored.rows.join(F.broadcast(displaced), key, "left_semi")
     else:
-        unchanged = stage(join_lookup(stored.rows, displaced, key, "left_anti"))
+        flagged = displaced.distinct().withColumn("is_displaced", F.lit(True))
+        marked = stage(join_lookup(stored.rows, flagged, key, "left", n_unique=n_stored))
+        unchanged = marked.where("is_displaced IS NULL").drop("is_displaced")
+        former = marked.where("is_displaced")
     written = winners.where("NOT removes")
     merged = unchanged.unionByName(written.select(*table.columns))
     warehouse.publish(
         replace={
-            table.name: stored.replaced_by(merged),
+            table.name: stored.replaced_by(merged, added=written.where("NOT was_stored")),
             history: versions.extended_by(winners.select(key, version)),
             f"{table.name}_rejected_changes": rejected,
         }
@@ -69,7 +75,9 @@ def merge_changes(
     if not with_removed:
         return listed
     removed = winners.where("was_stored AND removes IS NOT FALSE")
-    return listed.unionByName(removed.selectExpr(*table.columns, "'removed' AS origin"))
+    listed = listed.unionByName(removed.selectExpr(*table.columns, "'removed' AS origin"))
+    former = stage(former.select(*table.columns))
+    return listed.unionByName(former.withColumn("origin", F.lit("displaced")))
 
 
 def merge_purchases(

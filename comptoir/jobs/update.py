@@ -41,15 +41,25 @@ def update_database(
     """
     before = {table.name: warehouse[table.name] for table in DELIVERED_TABLES}
     scored = RFM_SCORES.name in warehouse
-    before[RFM_SCORES.name] = warehouse[RFM_SCORES.name] if scored else rfm.customer_scores(before)
+    if scored:
+        before[RFM_SCORES.name] = warehouse[RFM_SCORES.name]
     with warehouse.one_release():
         _update_catalog(warehouse, catalog_feed)
         messages = with_assigned_keys(warehouse, purchase_feed)
         merged = merge_purchases(warehouse, messages, keys_from=purchase_feed, with_removed=True)
+        written = merged.where("origin IN ('updated', 'inserted')")
+        displaced = merged.where("origin = 'displaced'")
 
         # The purchases are final here, so scores, deletions and the audit share their totals.
         purchases = warehouse[PURCHASES.name]
-        metrics = stage(rfm.rfm_metrics(purchases, as_of))
+        if scored:
+            metrics = stage(rfm.rfm_metrics(purchases, as_of))
+        else:
+            # The starting scores are wanted too. What the merge kept is summed once for both.
+            kept = stage(rfm.buyer_totals(merged.where("origin = 'kept'")))
+            metrics = stage(rfm.rfm_metrics(written, as_of, others=kept))
+            at_start = rfm.rfm_metrics(displaced, others=kept)
+            before[RFM_SCORES.name] = rfm.customer_scores(before, metrics=at_start)
         uses = {
             (PURCHASES.name, "id_client"): rfm.buyer_uses(metrics),
             (PURCHASES.name, "id_article"): stage(count_uses(purchases, "id_article")),
@@ -67,15 +77,14 @@ def update_database(
     for row in warehouse[BROKEN_REFERENCES].groupBy("entity", "parent").sum("n_records").collect():
         log.warning("Rows of %s that refer to missing %s: %d", *row)
 
-    # Only purchases that were replaced or cancelled are looked up; the merge has all new rows.
+    # Only purchases that were replaced or cancelled are compared; the merge has both versions.
     cancels = purchase_feed.where(F.col("event_kind") == CANCEL).select("id_transaction")
     removals = merged.where("origin = 'removed'").select("id_transaction")
     updates = merged.where("origin = 'updated'").select("id_transaction")
     named = stage(cancels.distinct().join(removals, "id_transaction", "left_semi").union(updates))
-    old = before[PURCHASES.name]
-    before[PURCHASES.name] = join_lookup(old, named, "id_transaction", "left_semi")
+    before[PURCHASES.name] = join_lookup(displaced, named, "id_transaction", "left_semi")
     after = {table.name: warehouse[table.name] for table in DATABASE_TABLES}
-    after[PURCHASES.name] = merged.where("origin IN ('updated', 'inserted')")
+    after[PURCHASES.name] = written
     return union_all(_changes(t, before[t.name], after[t.name]) for t in DATABASE_TABLES)
 
 

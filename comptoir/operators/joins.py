@@ -95,19 +95,23 @@ def join_lookup(
     on: str | Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    n_unique: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key.
 
     A lookup of checked size is broadcast, so that ``rows`` are not shuffled at all; a larger
     one takes a salted join. ``how`` is inner, left, left_semi or left_anti. ``keys_from``
-    names a table with the same keys as ``rows`` that is cheaper to sample.
+    names a table with the same keys as ``rows`` that is cheaper to sample. Nothing is sampled if
+    ``n_unique`` says about how many ``rows`` there are, each with a key of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if broadcast_limit(lookup.sparkSession) >= 0:
         lookup = _cheap_to_reread(lookup)
         if fits_broadcast(lookup):
             return rows.join(F.broadcast(lookup), keys, how)
-    n_rows, common = _sample_keys(rows if keys_from is None else keys_from, keys)
+    n_rows, common = n_unique, {}
+    if n_unique is None:
+        n_rows, common = _sample_keys(rows if keys_from is None else keys_from, keys)
     partitions = partitions_for(rows.sparkSession, n_rows)
     if partitions:
         lookup = _cheap_to_reread(lookup)
@@ -220,16 +224,22 @@ def _sample_keys(
 
 
 def with_presence(
-    rows: DataFrame, table: DataFrame, key: str, flag: str, keys_from: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    flag: str,
+    keys_from: DataFrame | None = None,
+    n_unique: int | None = None,
 ) -> DataFrame:
     """Add ``flag``: whether a row's ``key`` occurs in ``table``, where it is unique.
 
     A large table is first cut down to the wanted keys, so a small batch never moves it.
     ``keys_from`` names a table with all the keys of ``rows`` that is cheaper to read.
+    ``n_unique``, about how many rows ``table`` has, saves sampling it.
     """
     source = rows if keys_from is None else keys_from
     known, wanted = table.select(key), source.select(key).distinct()
     if _size(known) > min(broadcast_limit(rows.sparkSession), _size(wanted)):
-        known = join_lookup(known, wanted, key, "left_semi")
+        known = join_lookup(known, wanted, key, "left_semi", n_unique=n_unique)
     marked = join_lookup(rows, known.withColumn(flag, F.lit(True)), key, "left", source)
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))

@@ -67,9 +67,19 @@ def with_recency(totals: DataFrame, as_of: date | Column) -> DataFrame:
     return totals.withColumn("dernier_achat", recency).withColumnRenamed("dernier_achat", "recence")
 
 
-def rfm_metrics(purchases: DataFrame, as_of: date = SCORING_DATE) -> DataFrame:
-    """Recency, frequency and spend of every buyer. Refunds count like any purchase."""
-    return with_recency(buyer_totals(purchases), as_of)
+def rfm_metrics(
+    purchases: DataFrame, as_of: date = SCORING_DATE, others: DataFrame | None = None
+) -> DataFrame:
+    """Recency, frequency and spend of every buyer. Refunds count like any purchase.
+
+    ``others`` are the :func:`buyer_totals` of further purchases that count as well.
+    """
+    if others is None:
+        return with_recency(buyer_totals(purchases), as_of)
+    singles = purchases.selectExpr(
+        "id_client", "date_achat AS dernier_achat", "1L AS frequence", "prix_total AS montant"
+    )
+    return with_recency(combine_totals(others.unionByName(singles)), as_of)
 
 
 def buyer_uses(metrics: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from itertools import groupby
 
 from pyspark import StorageLevel
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.sources import storage
+from comptoir.sources.scratch import stage
 from comptoir.sources.warehouse import Draft, Warehouse
 
 # A table of n ranges aims at n times this many rows in each, so that both the number of
@@ -56,9 +58,21 @@ class TouchedRanges:
             return self.rows.limit(0)
         return self._warehouse.read(self._name, self._untouched)
 
-    def replaced_by(self, rows: DataFrame) -> Draft:
-        """The whole table with ``rows`` in place of these ranges, which split as they grow."""
-        return self._write(rows, sorted({*self._starts, *self._splits(rows)}), self._untouched)
+    def estimated_rows(self) -> int:
+        """About how many rows these ranges hold."""
+        return round(self._stored_sample.count() / self._sampled_fraction)
+
+    def replaced_by(self, rows: DataFrame, added: DataFrame | None = None) -> Draft:
+        """The whole table with ``rows`` in place of these ranges, which split as they grow.
+
+        Given the ``added`` ones, whose keys are new, ``rows`` are not read to find the cuts: the
+        sample behind :meth:`estimated_rows` stands for all others.
+        """
+        if added is None:
+            sample = self._sample(rows)
+        else:
+            sample = self._stored_sample.union(self._sample(added))
+        return self._write(rows, sorted({*self._starts, *self._splits(sample)}), self._untouched)
 
     def extended_by(
         self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -68,11 +82,21 @@ class TouchedRanges:
             return self.replaced_by(compact(self.rows.unionByName(rows)))
         return self._write(rows, self._starts, self._warehouse.parts(self._name))
 
-    def _splits(self, rows: DataFrame) -> list[int]:
+    @property
+    def _sampled_fraction(self) -> float:
+        return min(SAMPLES_PER_RANGE / (RANGE_ROWS * len(self._starts)), 1.0)
+
+    def _sample(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._key).sample(self._sampled_fraction, seed=0)
+
+    @cached_property
+    def _stored_sample(self) -> DataFrame:
+        return stage(self._sample(self.rows))
+
+    def _splits(self, sample: DataFrame) -> list[int]:
         """Where to cut. One sample tells the number of rows, and is then thinned to suit it."""
-        smallest = RANGE_ROWS * len(self._starts)
-        fraction = min(SAMPLES_PER_RANGE / smallest, 1.0)
-        sample = rows.select(self._key).sample(fraction, seed=0).persist(StorageLevel.DISK_ONLY)
+        smallest, fraction = RANGE_ROWS * len(self._starts), self._sampled_fraction
+        sample = sample.persist(StorageLevel.DISK_ONLY)
         try:
             count = round(sample.count() / fraction)
             size = max(smallest, math.isqrt(RANGE_ROWS * count))

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from comptoir.model import DELIVERED_TABLES, FORMER_NAMES
 from comptoir.session import local_session
@@ -89,6 +90,26 @@ def touched_rows(monkeypatch) -> dict:
     return seen
 
 
+@pytest.fixture
+def passes_over(spark, monkeypatch):
+    """Counts the actions since the test began that read a file with some text in its path."""
+    read = []
+
+    def watch(kind, name, rows_of=lambda rows: rows):
+        action = getattr(kind, name)
+
+        def watched(self, *arguments):
+            read.append(rows_of(self).inputFiles())
+            return action(self, *arguments)
+
+        monkeypatch.setattr(kind, name, watched)
+
+    for name in ("collect", "count", "isEmpty"):
+        watch(type(spark.range(0)), name)
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return lambda text: sum(any(text in file for file in files) for files in read)
+
+
 @pytest.fixture
 def csv_dir(tmp_path) -> Path:
     """The small shop as five CSV files, with the purchases under their former name."""
