Shuffle narrower rows in dashboard_snapshot

Symptom: dashboard_snapshot shuffled about ten times what it read, 609 MB for 0.058 GB of tables.
Evidence: Every purchase carried its buyer's country and segment as text into the article join (186 MB). Rows per buyer then carried those texts and three sums into the grouping (217 MB), and the sums into the count of distinct buyers (59 MB).
Fix: Carry less. One number stands for country and segment until selections are matched, and the cards take their sums from the monthly rows, so rows per buyer have none. No table that grows with the sales is newly broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1009 -> 784 s, shuffle 7.02 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.63 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 4782 -> 4366 s, shuffle 41.26 -> 27.69 GB, spill 3.59 -> 1.21 GB, read 12.17 -> 9.78 GB, longest task 63 -> 86 s, peak JVM execution memory of a task 1443 -> 671 MB; with hot keys, at 1 GB of input CPU 992 -> 869 s, shuffle 6.77 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.59 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -16,6 +16,7 @@ from comptoir.sources.tables import Tables, open_tables, open_warehouse, require
 
 # A cell is one combination of values of the four filters.
 CELL = ("saison", "canal", "pays", "segment")
+DETAILS = ("mois", "categorie", "id_client")
 TOP_CATEGORIES = 10
 
 
@@ -28,19 +29,22 @@ def dashboard_snapshot(tables: Tables, selections: DataFrame) -> DataFrame:
     require_tables(tables, (table.name for table in DELIVERED_TABLES))
     segments = current_segments(tables)
     choices = _choices(selections, has_scores=not segments.isEmpty())
-    sums = stage(_cell_sums(tables, segments))
-    matches = stage(_matches(sums.where("mois IS NOT NULL").select("cell").distinct(), choices))
+    customers, profiles = _numbered_profiles(tables["customers"], segments)
+    details = stage(_cell_sums(tables, customers))
+    sums = stage(details.where("id_client IS NULL"))
+    cells = sums.where("mois IS NOT NULL").select("cell").distinct()
+    matches = stage(_matches(cells, profiles, choices))
 
-    def selected(detail: str) -> DataFrame:
-        rows = join_lookup(sums.where(F.col(detail).isNotNull()), matches, "cell")
-        return rows.select("*", "cell.*")
+    def selected(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, matches, "cell").select("*", "cell.*")
 
-    by_month = selected("mois")
+    by_month = selected(sums.where("categorie IS NULL"))
+    dated = by_month.where("mois IS NOT NULL")
     figures = [
-        _cards(selections, selected("id_client")),
-        _chart(by_month, "canal", F.col("canal")),
-        _chart(by_month, "mois", month_label(F.col("mois"))),
-        *_category_charts(selected("categorie")),
+        _cards(selections, by_month, selected(details.where("id_client IS NOT NULL"))),
+        _chart(dated, "canal", F.col("canal")),
+        _chart(dated, "mois", month_label(F.col("mois"))),
+        *_category_charts(selected(sums.where("categorie IS NOT NULL"))),
         _segment_chart(segments, choices),
     ]
     return union_all(figures).select("id_filter", "figure", "label_1", "label_2", "valeur")
@@ -63,35 +67,59 @@ def _choices(selections: DataFrame, has_scores: bool) -> DataFrame:
     )
 
 
-def _cell_sums(tables: Tables, segments: DataFrame) -> DataFrame:
-    """The flat table summed per cell and month, per cell and category, and per cell and buyer."""
+def _numbered_profiles(customers: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each customer's ``id_profile``, and the country and segment that each such number means.
+
+    Purchases carry the number through their shuffles, which is much shorter than the two texts.
+    """
+    profile = F.struct("pays", "segment").alias("profile")
+    described = stage(customers.join(segments, "id_client", "left").select("id_client", profile))
+    profiles = described.select("profile").distinct()
+    profiles = stage(profiles.withColumn("id_profile", F.monotonically_increasing_id()))
+    numbered = join_lookup(described, profiles, "profile").drop("profile")
+    return numbered, profiles.select("id_profile", "profile.*")
+
+
+def _cell_sums(tables: Tables, customers: DataFrame) -> DataFrame:
+    """The flat table per cell and month, per cell and category, and per cell and buyer.
+
+    A row with none of the three holds a cell's undated purchases. Each row has only the sums that
+    its figures use; the buyers' rows, which are by far the most, have none.
+    """
     month = month_number("date_achat").alias("mois")
     articles = tables["articles"].select("id_article", "saison", "prix")
     lines = join_dimensions(
         tables["purchases"].select("*", month).drop("date_achat", "quantite"),
-        tables["customers"].select("id_client", "pays").join(segments, "id_client", "left"),
+        customers,
         with_categories(articles, tables, "left").drop("id_group"),
     )
-    details = ("mois", "categorie", "id_client")
+
+    def only_for(column: str, *details: str) -> Column:
+        return F.when(F.col("detail").isin(*details), F.col(column))
+
+    cell = ("id_profile", "saison", "canal")
     return (
-        lines.groupingSets([(*CELL, detail) for detail in details], *CELL, *details)
+        lines.withColumn("detail", F.explode(F.lit(list(DETAILS))))
+        .where("detail != 'categorie' OR categorie IS NOT NULL")
+        .groupBy(*cell, *(only_for(name, name).alias(name) for name in DETAILS))
         .agg(
-            total("prix_total").alias("ca_total"),
-            F.count("*").alias("nb_lignes"),
-            total("prix").alias("somme_prix"),
+            total(only_for("prix_total", "mois", "categorie")).alias("ca_total"),
+            F.count_if(F.col("detail") == "mois").alias("nb_lignes"),
+            total(only_for("prix", "mois")).alias("somme_prix"),
         )
-        .withColumn("cell", F.struct(*CELL))
-        .drop(*CELL)
+        .withColumn("cell", F.struct(*cell))
+        .drop(*cell)
     )
 
 
-def _matches(cells: DataFrame, choices: DataFrame) -> DataFrame:
+def _matches(cells: DataFrame, profiles: DataFrame, choices: DataFrame) -> DataFrame:
     """Pairs of a cell and a selection that accepts it.
 
     A cell is offered with each subset of its values blanked, which makes this an equi-join.
     """
+    cells = cells.select("cell", "cell.*").join(profiles, "id_profile")
     for name in CELL:
-        kept_or_blank = F.array_distinct(F.array(F.col("cell")[name], F.lit(None)))
+        kept_or_blank = F.array_distinct(F.array(name, F.lit(None)))
         cells = cells.withColumn(name, F.explode(kept_or_blank))
         choices = choices.withColumn(name, F.explode(name))
     pattern = F.struct(*CELL).alias("pattern")
@@ -99,11 +127,11 @@ def _matches(cells: DataFrame, choices: DataFrame) -> DataFrame:
     return offered.join(asked, "pattern").drop("pattern")
 
 
-def _cards(selections: DataFrame, by_buyer: DataFrame) -> DataFrame:
-    totals = by_buyer.groupBy("id_filter").agg(
+def _cards(selections: DataFrame, by_month: DataFrame, by_buyer: DataFrame) -> DataFrame:
+    buyers = by_buyer.groupBy("id_filter").agg(F.count_distinct("id_client").alias("nb_clients"))
+    totals = by_month.groupBy("id_filter").agg(
         total("ca_total").alias("ca_total"),
         F.sum("nb_lignes").alias("nb_lignes"),
-        F.count_distinct("id_client").alias("nb_clients"),
         total("somme_prix").alias("somme_prix"),
     )
     values = {
@@ -115,6 +143,7 @@ def _cards(selections: DataFrame, by_buyer: DataFrame) -> DataFrame:
     }
     return (
         selections.join(totals, "id_filter", "left")
+        .join(buyers, "id_filter", "left")
         .select("id_filter", *(or_zero(value).alias(name) for name, value in values.items()))
         .unpivot("id_filter", list(values), "figure", "valeur")
     )

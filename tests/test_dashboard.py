@@ -4,11 +4,11 @@ from decimal import Decimal
 
 import pytest
 
-from comptoir.plans import dashboard
+from comptoir.plans import dashboard, snapshot
 from comptoir.plans.dashboard import Selection
 from comptoir.plans.snapshot import dashboard_snapshot
 from comptoir.sources.warehouse import MissingTableError
-from tests.compare import column, tuples
+from tests.compare import column, plan_of, tuples
 from tests.shops import purchase
 
 
@@ -106,6 +106,48 @@ def test_the_snapshot_agrees_with_the_single_figures(shop_with):
         assert shown["canal", row.canal] == row.prix_total
 
 
+def test_the_snapshot_shuffles_sales_without_the_texts_of_their_buyer(
+    without_broadcast, small_dir, monkeypatch
+):
+    staged, stage = [], snapshot.stage
+    monkeypatch.setattr(snapshot, "stage", lambda rows: staged.append(rows) or stage(rows))
+    figures = snapshot.run_dashboard_snapshot(without_broadcast, small_dir)
+    (sales,) = [plan for plan in map(plan_of, staged) if "date_achat" in plan]
+    assert "hashpartitioning(id_article" in sales
+    assert "pays#" not in sales and "segment#" not in sales
+    by_buyer = [line for line in plan_of(figures).splitlines() if "id_client#" in line]
+    assert by_buyer and not any("sum(" in line for line in by_buyer)
+
+
+def test_the_snapshot_keeps_undated_sales_null_labels_and_repeated_customers(spark, shop_with):
+    shop = shop_with(dashboard_filters=[(1, None, None, None, None), (2, None, None, None, "Inde")])
+    customers = [(1, None), (2, "Inde"), (2, "Pérou")]
+    sold = [purchase(1, 1, 1, "2023-01-01", 5), (2, 1, 1, None, 1, Decimal(7), "online")]
+    sold += [purchase(3, 2, 1, "2023-02-01", 10, 1, None), purchase(4, None, 1, "2023-01-01", 99)]
+    tables = dict(shop) | {
+        "customers": spark.createDataFrame(customers, "id_client bigint, pays string"),
+        "purchases": spark.createDataFrame(sold, shop["purchases"].schema.simpleString()),
+        "article_product_groups": shop["article_product_groups"].limit(0),
+    }
+    figures = dashboard_snapshot(tables, shop["dashboard_filters"]).where(
+        "figure NOT IN ('segments', 'panier_moyen', 'prix_unitaire_moyen')"
+    )
+    assert set(tuples(figures.drop("label_2"))) == {
+        (1, "ca_total", None, 32),
+        (1, "nb_lignes", None, 4),
+        (1, "nb_clients", None, 2),
+        (1, "canal", "online", 5),
+        (1, "canal", None, 20),
+        (1, "mois", "2023-01", 5),
+        (1, "mois", "2023-02", 20),
+        (2, "ca_total", None, 10),
+        (2, "nb_lignes", None, 1),
+        (2, "nb_clients", None, 1),
+        (2, "canal", None, 10),
+        (2, "mois", "2023-02", 10),
+    }
+
+
 def test_the_snapshot_names_a_missing_table(small):
     tables = {name: rows for name, rows in small.items() if name != "articles"}
     with pytest.raises(MissingTableError, match="'articles' is missing"):
