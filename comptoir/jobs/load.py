@@ -30,14 +30,17 @@ LOADED = "loaded"
 
 
 def load_all_or_nothing(
-    warehouse: Warehouse, delivered: Mapping[str, DataFrame | Draft], source: str | None = None
+    warehouse: Warehouse,
+    delivered: Mapping[str, DataFrame | Draft],
+    source: str | None = None,
+    tallies: Mapping[str, DataFrame] | None = None,
 ) -> tuple[bool, DataFrame]:
     """Load typed records only if all five tables came and no record is faulty.
 
     Otherwise every table is left empty. Records are parsed and written once, as drafts, and
     audited where they lie; a table may already come as such a draft. Returns whether they were
     published and, per table, ``n_records`` and ``n_faulty``. ``source`` identifies the input for
-    a restart.
+    a restart. ``tallies`` has, by table, those that :func:`count_faults` can use.
     """
     spark = warehouse.spark
 
@@ -53,7 +56,8 @@ def load_all_or_nothing(
     records = {name: draft.rows for name, draft in drafts.items()}
 
     def audit(table: Table) -> DataFrame:
-        return stage(count_faults(records, table, record_fault(table)))
+        counted = (tallies or {}).get(table.name)
+        return stage(count_faults(records, table, record_fault(table), counted))
 
     counts = union_all(side_by_side(spark, audit, DELIVERED_TABLES))
     absent = [name for name in records if name not in delivered]

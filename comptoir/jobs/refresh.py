@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from comptoir.jobs.database import AWAITING_SCORES, load_counts, register_database, register_tables
 from comptoir.jobs.load import load_all_or_nothing, load_with_quarantine
-from comptoir.model import DELIVERED_TABLES, RFM_SCORES, TABLES
+from comptoir.model import DELIVERED_TABLES, PURCHASES, RFM_SCORES, TABLES
+from comptoir.operators.constraints import record_fault
 from comptoir.plans import rfm
 from comptoir.plans.reports import top_spenders
 from comptoir.plans.weather import home_temperatures, report_preview, with_month_temperature
 from comptoir.session import side_by_side
 from comptoir.sources import csv_files
+from comptoir.sources.scratch import stage
 from comptoir.sources.tables import open_warehouse
 from comptoir.sources.warehouse import Draft, Warehouse
 
@@ -66,6 +68,7 @@ def refresh_from_csv(
     warehouse = Warehouse(spark, output)
     paths = csv_files.find_inputs(spark, csv_dir)
     source = csv_files.fingerprint(spark, list(paths.values())) if paths else None
+    metrics, tallies = None, {}
     if source is not None and warehouse.notes.get(AWAITING_SCORES) == source:
         log.info("The files in %s are loaded already; resuming with the scores", csv_dir)
         register_database(warehouse)
@@ -75,12 +78,14 @@ def refresh_from_csv(
             return name, warehouse.draft(name, csv_files.read_csv(spark, paths[name], TABLES[name]))
 
         delivered = dict(side_by_side(spark, parse, paths))
-        published, _ = load_all_or_nothing(warehouse, delivered, source)
+        if PURCHASES.name in delivered:
+            metrics, tallies[PURCHASES.name] = _sum_buyers(delivered[PURCHASES.name].rows, as_of)
+        published, _ = load_all_or_nothing(warehouse, delivered, source, tallies)
         if not published:
             return RefreshReport(warehouse, published=False)
     if stop_after_load:
         return RefreshReport(warehouse, published=True)
-    return _enrich_and_score(warehouse, weather, as_of)
+    return _enrich_and_score(warehouse, weather, as_of, metrics)
 
 
 def refresh_from_delivery(
@@ -91,7 +96,20 @@ def refresh_from_delivery(
     return _enrich_and_score(warehouse, weather, as_of)
 
 
-def _enrich_and_score(warehouse: Warehouse, weather: DataFrame, as_of: date) -> RefreshReport:
+def _sum_buyers(records: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """The buyers' metrics and the audit's tallies, from one pass over the parsed purchases.
+
+    The metrics hold once the audit has passed: no record has a fault then, so no buyer is split.
+    """
+    judged = records.withColumn("has_fault", record_fault(PURCHASES).isNotNull())
+    sums = stage(rfm.rfm_metrics(judged, as_of, by=["has_fault"]))
+    tallies = sums.selectExpr("id_client", "has_fault", "frequence AS n_records")
+    return sums.drop("has_fault"), tallies
+
+
+def _enrich_and_score(
+    warehouse: Warehouse, weather: DataFrame, as_of: date, metrics: DataFrame | None = None
+) -> RefreshReport:
     purchases = warehouse["purchases"]
 
     def write_temperatures() -> tuple[Draft, bool]:
@@ -99,7 +117,7 @@ def _enrich_and_score(warehouse: Warehouse, weather: DataFrame, as_of: date) ->
         return warehouse.draft(TEMPERATURES, months), is_fallback
 
     def write_scores() -> Draft:
-        buyers = rfm.rfm_segmentation(purchases, as_of)
+        buyers = rfm.rfm_segmentation(purchases, as_of, False, metrics)
         return warehouse.draft(RFM_SCORES.name, buyers.select(*RFM_SCORES.columns))
 
     steps = (write_temperatures, write_scores)
@@ -113,7 +131,10 @@ def _enrich_and_score(warehouse: Warehouse, weather: DataFrame, as_of: date) ->
     # A view, because a stored copy would double the largest table to add one column.
     with_month_temperature(purchases, series).createOrReplaceTempView(WEATHER_VIEW)
 
-    sizes = load_counts(warehouse, DELIVERED_TABLES).select("entity", "n_rows")
+    # Scoring has counted every purchase already.
+    others = [table for table in DELIVERED_TABLES if table is not PURCHASES]
+    n_purchases = scores.agg(F.lit(PURCHASES.name), F.zeroifnull(F.sum("frequence")))
+    sizes = load_counts(warehouse, others).select("entity", "n_rows").union(n_purchases)
     spend = scores.selectExpr("id_client", "montant AS depense_totale", "frequence AS nb_achats")
     best = top_spenders(spend, warehouse["customers"], HOME_COUNTRY, TOP_CUSTOMERS)
     summaries = {

@@ -73,26 +73,44 @@ def missing_parents(
 
 
 def _offending_keys(
-    records: Mapping[str, DataFrame], table: Table
+    records: Mapping[str, DataFrame], table: Table, tallies: DataFrame | None
 ) -> list[tuple[Sequence[str], DataFrame]]:
     """The columns of each key and reference of a table, with the values that break it."""
     own = records[table.name]
+
+    def used(column: str) -> DataFrame | None:
+        if tallies is None or column not in tallies.columns:
+            return None
+        return tallies.groupBy(column).agg(F.sum("n_records").alias("n_records"))
+
     return [(key, repeated_keys(own, key)) for key in table.keys] + [
-        ((column,), missing_parents(own, column, records[parent]))
+        ((column,), missing_parents(own, column, records[parent], used(column)))
         for column, parent in table.parents.items()
     ]
 
 
-def count_faults(records: Mapping[str, DataFrame], table: Table, fault: Column) -> DataFrame:
+def count_faults(
+    records: Mapping[str, DataFrame], table: Table, fault: Column, tallies: DataFrame | None = None
+) -> DataFrame:
     """One row with a table's ``n_records`` and how many of them are faulty.
 
     A record is faulty if it has a ``fault`` of its own, shares a key or lacks a parent. The
     constraints are checked side by side, and only those that are broken are joined back.
+
+    ``tallies`` are the table's ``n_records`` per id of one parent and ``has_fault``, if a job has
+    counted them already. They replace the records in checking that reference and, unless a key or
+    a reference is broken, in the totals.
     """
     own = records[table.name]
     marked = own.withColumn("fault", fault)
-    offenders = _offending_keys(records, table)
+    offenders = _offending_keys(records, table, tallies)
     broken = side_by_side(own.sparkSession, lambda pair: not pair[1].isEmpty(), offenders)
+    if tallies is not None and not any(broken):
+        return tallies.selectExpr(
+            f"'{table.name}' AS entity",
+            "zeroifnull(sum(n_records)) AS n_records",
+            "zeroifnull(sum(if(has_fault, n_records, 0))) AS n_faulty",
+        )
     for key, values in compress(offenders, broken):
         marked = (
             join_lookup(marked, values, key, "left", keys_from=own)

@@ -68,18 +68,22 @@ def with_recency(totals: DataFrame, as_of: date | Column) -> DataFrame:
 
 
 def rfm_metrics(
-    purchases: DataFrame, as_of: date = SCORING_DATE, others: DataFrame | None = None
+    purchases: DataFrame,
+    as_of: date = SCORING_DATE,
+    others: DataFrame | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Recency, frequency and spend of every buyer. Refunds count like any purchase.
 
-    ``others`` are the :func:`buyer_totals` of further purchases that count as well.
+    ``others`` are the :func:`buyer_totals` of further purchases that count as well. The columns
+    ``by`` split a buyer's row.
     """
     if others is None:
-        return with_recency(buyer_totals(purchases), as_of)
+        return with_recency(buyer_totals(purchases, by), as_of)
     singles = purchases.selectExpr(
-        "id_client", "date_achat AS dernier_achat", "1L AS frequence", "prix_total AS montant"
+        "id_client", *by, "date_achat AS dernier_achat", "1L AS frequence", "prix_total AS montant"
     )
-    return with_recency(combine_totals(others.unionByName(singles)), as_of)
+    return with_recency(combine_totals(others.unionByName(singles), by), as_of)
 
 
 def buyer_uses(metrics: DataFrame) -> DataFrame:
@@ -162,10 +166,18 @@ def _require_distinct_edges(metrics: DataFrame) -> None:
 
 
 def rfm_segmentation(
-    purchases: DataFrame, as_of: date = SCORING_DATE, strict: bool = False
+    purchases: DataFrame,
+    as_of: date = SCORING_DATE,
+    strict: bool = False,
+    metrics: DataFrame | None = None,
 ) -> DataFrame:
-    """Measures, scores and segment of every buyer."""
-    return score_buyers(rfm_metrics(purchases, as_of), strict=strict)
+    """Measures, scores and segment of every buyer.
+
+    Given their :func:`rfm_metrics` on that day, the purchases are not read again.
+    """
+    if metrics is None:
+        metrics = rfm_metrics(purchases, as_of)
+    return score_buyers(metrics, strict=strict)
 
 
 def customer_scores(

@@ -6,6 +6,7 @@ import pytest
 
 from comptoir.jobs.incremental import MID_YEAR_SCORING_DATE
 from comptoir.jobs.merge import merge_purchases
+from comptoir.jobs.refresh import refresh_from_csv
 from comptoir.jobs.update import run_database_update
 from comptoir.plans import rfm
 from comptoir.sources.tables import open_warehouse
@@ -74,3 +75,32 @@ def test_kept_totals_give_the_metrics_before_and_after_a_merge(request, session,
         plain = rfm.rfm_metrics(whole, as_of)
         assert shared.dtypes == plain.dtypes
         assert sorted(tuples(shared), key=str) == sorted(tuples(plain), key=str)
+
+
+def test_a_refresh_sums_the_loaded_purchases_once(spark, small, csv_dir, tmp_path, passes_over):
+    output = str(tmp_path / "warehouse")
+    report = refresh_from_csv(spark, str(csv_dir), small["weather_responses"], output)
+    # The sums per buyer, repeated ids, unknown articles and the preview.
+    assert passes_over("/warehouse/purchases/") == 4
+    assert report.rows_loaded["purchases"] == 11
+    stored = report.warehouse["rfm_scores"]
+    scores = rfm.rfm_segmentation(small["purchases"]).select(*stored.columns)
+    assert sorted(tuples(stored)) == sorted(tuples(scores))
+
+
+@pytest.mark.parametrize(
+    ("lines", "n_faulty"),
+    [
+        (["12,,1,2023-01-01,1,5,online", "13,1,1,never,1,5,online", "14,1,1,,0,,"], 3),
+        (["1,1,1,2023-01-01,1,5,online", "12,99,1,2023-01-01,0,5,online"], 3),
+    ],
+)
+def test_a_refresh_counts_each_faulty_purchase_once_and_loads_nothing(
+    spark, small, csv_dir, tmp_path, caplog, lines, n_faulty
+):
+    with open(csv_dir / "transactions.csv", "a", newline="", encoding="utf-8") as file:
+        file.writelines(f"{line}\r\n" for line in lines)
+    output = str(tmp_path / "warehouse")
+    report = refresh_from_csv(spark, str(csv_dir), small["weather_responses"], output)
+    assert not report.published and report.warehouse["purchases"].isEmpty()
+    assert f"Faulty records: {{'purchases': {n_faulty}}}" in caplog.text
